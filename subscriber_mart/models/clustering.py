@@ -15,8 +15,10 @@ def assign_clusters(points: DataFrame, clusters: int, max_iterations: int) -> Da
 
     ``points`` is read several times, so it should come from a stored table.
     """
-    subscribers = points.count()
-    if subscribers == 0:
+    digest = F.xxhash64("features")
+    [(subscribers, differ)] = points.agg(F.count("*"), F.min(digest) != F.max(digest)).collect()
+    # MLlib fails unless there are two different points.
+    if not differ:
         return points.withColumn("cluster", F.lit(0))
 
     # The first centres are sampled by position, so positions must not depend on the cluster's size

@@ -77,21 +77,21 @@ def parse_csv(lines: DataFrame, feeds: Sequence[Feed], required: Sequence[str] =
 
 def parse_scores(lines: DataFrame) -> DataFrame:
     """One row per non-empty line of the score files. Only the score itself may be missing."""
-    # Spark stops reading after a line's first value. Inside a list, anything after it shows.
-    listed = F.concat(F.lit('{"objects": ['), "line_text", F.lit("]}"))
-    schema = f"objects ARRAY<{_SCORE_OBJECT}>, {_UNREADABLE} STRING"
+    # Spark ignores whatever follows a line's first value. Inside an envelope that is an error.
+    enveloped = F.concat(F.lit('{"record": '), "line_text", F.lit(', "whole": true}'))
+    schema = f"record {_SCORE_OBJECT}, whole BOOLEAN, {_UNREADABLE} STRING"
     read = _compute_once(
-        lines.where(is_json_data()), {"_json": F.from_json(listed, schema, _JSON_OPTIONS)}
+        lines.where(is_json_data()), {"_json": F.from_json(enveloped, schema, _JSON_OPTIONS)}
     )
 
-    record = F.get("_json.objects", 0)
+    record = F.col("_json.record")
     values = {
         "score_id": record["score_id"],
         "subscriber_id": record["subscriber_id"],
         "score": record["score"].try_cast(FIELD_TYPES["score"]),
         "scored_at": parse_iso_instant(record["scored_at"]),
     }
-    unreadable = F.isnotnull(f"_json.{_UNREADABLE}") | (F.array_size("_json.objects") != 1)
+    unreadable = F.isnotnull(f"_json.{_UNREADABLE}") | F.isnull("_json.whole")
     reason = F.coalesce(
         F.when(unreadable, "not one score object"),
         _field_fault(
