@@ -33,13 +33,8 @@ def uri_file_name(uri: ColumnOrName) -> Column:
     return F.substring_index(uri, "/", -1)
 
 
-def split_uri(uri: ColumnOrName) -> list[Column]:
-    """The columns ``host``, ``object_key`` and ``file_name``."""
-    return [
-        uri_host(uri).alias("host"),
-        uri_key(uri).alias("object_key"),
-        uri_file_name(uri).alias("file_name"),
-    ]
+def split_uri(uri: ColumnOrName) -> dict[str, Column]:
+    return {"host": uri_host(uri), "object_key": uri_key(uri), "file_name": uri_file_name(uri)}
 
 
 def make_uri(host: ColumnOrName, key: ColumnOrName) -> Column:

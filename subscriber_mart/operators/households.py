@@ -1,8 +1,6 @@
 """Households: lines connected through any chain of shared accounts, contacts and subscribers."""
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subscriber_mart.functions.columns import filled
@@ -35,20 +33,18 @@ def households(base: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of the edges ``(a, b)`` a ``label``: one node of its component.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). In each pass every node takes the name of its lowest-hashing neighbour, and
-    edges within a name vanish. The graph shrinks by a constant factor each time, so even a long
-    chain needs only logarithmically many passes, each smaller than the last.
+    This is graph contraction, after Bögeholz, Brand and Todor, "In-database connected component
+    analysis" (2020). In each pass every node takes the name with the lowest hash among itself and
+    its neighbours, and edges within one name vanish. Hashes rank the nodes at random, so a chain
+    shrinks along its whole length at once, and each pass is much smaller than the last.
 
     Both sides of every join are stored tables, which lets adaptive execution split a hub's edges.
     """
     edges = materialize(edges)
     renamings = []
-    for seed in count():
-        renamings.append(materialize(_lowest_neighbours(edges, seed)))
+    while not (renamings and edges.isEmpty()):
+        renamings.append(materialize(_lowest_neighbours(edges)))
         edges = materialize(_contract(edges, renamings[-1]))
-        if edges.isEmpty():
-            break
 
     labels = renamings.pop()
     for earlier in reversed(renamings):
@@ -59,28 +55,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _links(lines: DataFrame) -> DataFrame:
-    """Edges from each subscriber to the smallest one of its account and of its contact.
+    """Edges from each subscriber to one hub of its account and to one of its contact.
 
     A star connects the same lines as all pairs would, with one edge per line.
     """
     shared = lines.unpivot("subscriber_id", LINKING_COLUMNS, "link", "value").where(filled("value"))
     hubs = (
         shared.groupBy("link", "value")
-        .agg(F.min("subscriber_id").alias("a"), F.count("*").alias("lines"))
+        .agg(_lowest("subscriber_id").alias("a"), F.count("*").alias("lines"))
         .where(F.col("lines") > 1)
     )
     edges = shared.join(materialize(hubs), ["link", "value"])
     return edges.select("a", F.col("subscriber_id").alias("b")).where("a != b")
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower = F.when(F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed)), F.col("a"))
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.coalesce(lower, "b").alias("label")
-    )
-    return ends.groupBy("node").agg(
-        F.min_by("label", F.xxhash64("label", F.lit(seed))).alias("label")
-    )
+def _lowest(node: str) -> Column:
+    return F.min_by(node, F.xxhash64(node))
+
+
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    lower_end = F.when(F.xxhash64("a") < F.xxhash64("b"), F.col("a")).otherwise(F.col("b"))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("label"))
+    return ends.groupBy("node").agg(_lowest("label").alias("label"))
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,16 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
+def compute_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add costly columns so that they are computed here and only here.
+
+    After ``withColumns`` the optimizer copies an expression into every filter that uses it, and
+    moves those filters below aggregates. It does neither with the output of a generator.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
 def latest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key by the ``order`` columns, taken whole, nulls included.
 
@@ -39,12 +49,18 @@ def require_unique(rows: DataFrame, key: str = "subscriber_id") -> None:
         raise DataCheckError(f"{keys} values of {key} have several rows, such as {example}")
 
 
-def require_all_accounted(source: DataFrame, *parts: DataFrame) -> None:
-    """Fail unless ``parts`` together have as many rows as the ``source`` they were split from."""
+def rows_unaccounted(source: DataFrame, *parts: DataFrame) -> int:
+    """How many more rows ``source`` has than the ``parts`` that it was split into."""
     balance = source.select(F.lit(1).alias("rows"))
     for part in parts:
         balance = balance.union(part.select(F.lit(-1)))
     [(difference,)] = balance.agg(F.sum("rows")).collect()
+    return difference or 0
+
+
+def require_all_accounted(source: DataFrame, *parts: DataFrame) -> None:
+    """Fail unless ``parts`` together have as many rows as their ``source``."""
+    difference = rows_unaccounted(source, *parts)
     if difference:
         fault = "lost" if difference > 0 else "gained"
         raise DataCheckError(f"The load {fault} {abs(difference)} rows")

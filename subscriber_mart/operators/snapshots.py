@@ -33,6 +33,26 @@ def presence(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(filled("subscriber_id")).select(*LINE, "dt").distinct()
 
 
+def days_present(snapshots: DataFrame) -> DataFrame:
+    """One row per line with the sorted ``days`` on which it is in a snapshot.
+
+    The calendar bounds that list however many rows a line has, and it takes one shuffle where
+    distinct rows and a window over them take two.
+    """
+    lines = snapshots.where(filled("subscriber_id")).groupBy(*LINE)
+    return lines.agg(F.sort_array(F.collect_set("dt")).alias("days"))
+
+
+def sightings(lines: DataFrame) -> DataFrame:
+    """From ``days_present``, one row per line and ``dt`` with its ``last_seen`` and ``next_seen``."""
+    return lines.select("*", F.posexplode("days").alias("position", "dt")).select(
+        *LINE,
+        "dt",
+        F.get("days", F.col("position") - 1).alias("last_seen"),
+        F.get("days", F.col("position") + 1).alias("next_seen"),
+    )
+
+
 def snapshot_calendar(snapshots: DataFrame) -> DataFrame:
     """Every ``market`` and ``dt`` with that market's ``previous_dt`` and ``next_dt``."""
     in_order = Window.partitionBy("market").orderBy("dt")
@@ -86,18 +106,15 @@ def days_to_retain(snapshots: DataFrame, as_of: date, keep_days: int) -> DataFra
     return days.withColumn("kept", is_kept).where("kept").drop("kept")
 
 
-def departures(lines: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The rows of ``lines`` that are missing from their market's next snapshot.
+def departures(seen: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The sightings of lines whose ``next_seen`` is not their market's next snapshot.
 
-    ``lines`` has one row per line and day. ``churn_dt`` is the day of that next snapshot, so a day
-    without a snapshot makes nobody leave, and ``return_dt`` is when the line is back, if ever.
+    ``churn_dt`` is the day of that snapshot, so a day without a snapshot makes nobody leave.
     """
-    next_seen = F.lead("dt").over(Window.partitionBy(*LINE).orderBy("dt"))
     next_snapshots = calendar.select("market", "dt", F.col("next_dt").alias("churn_dt"))
     return (
-        lines.withColumn("return_dt", next_seen)
-        .join(broadcast_if_small(next_snapshots.where(filled("churn_dt"))), ["market", "dt"])
-        .where(~F.col("return_dt").eqNullSafe(F.col("churn_dt")))
+        seen.join(broadcast_if_small(next_snapshots.where(filled("churn_dt"))), ["market", "dt"])
+        .where(~F.equal_null("next_seen", "churn_dt"))
         .withColumnRenamed("dt", "last_seen_dt")
     )
 

@@ -101,28 +101,33 @@ def mobile_base_refresh(
 ) -> DataFrame:
     """Stage the newest snapshot of each mobile market, going by its numeric day key."""
     warehouse = Warehouse(spark, warehouse_dir)
-    snapshots = Lake(spark, lake_dir).read("subscriber_snapshots")
+    reason = (
+        F.when(F.isnull("snap_key"), "missing snap_key")
+        .when(F.isnull("key_dt"), "invalid snap_key")
+        .when(F.isnull("subscriber_id"), "missing subscriber_id")
+    )
+    rows = (
+        filter_market(Lake(spark, lake_dir).read("subscriber_snapshots"), *markets)
+        .withColumn("key_dt", parse_day_key("snap_key"))
+        .withColumn("reject_reason", reason)
+    )
+    sound = rows.where(F.isnull("reject_reason")).withColumn("dt", F.col("key_dt"))
 
-    def stage_market(market: str) -> DataFrame:
-        rows = filter_market(snapshots, market).where(filled("subscriber_id"))
-        days = rows.select("snap_key").distinct().withColumn("dt", parse_day_key("snap_key"))
-        day = last_day(days.where(F.col("dt") <= run_date), "dt")
-        newest = rows.where(F.col("snap_key") == to_day_key(day))
-        base = as_base(newest.withColumn("dt", as_day(day)))
-        return warehouse.staged_bases.replace_partition(base, market=market)
-
-    def set_aside(market: str) -> None:
-        reason = (
-            F.when(F.isnull("snap_key"), "missing snap_key")
-            .when(parse_day_key("snap_key").isNull(), "invalid snap_key")
-            .when(F.isnull("subscriber_id"), "missing subscriber_id")
-        )
-        rows = filter_market(snapshots, market).withColumn("reject_reason", reason)
-        rejects = rows.where(filled("reject_reason"))
-        warehouse.rejected_snapshot_rows.replace_partition(rejects, market=market)
+    def stage_market(market: str, day: date | None) -> DataFrame:
+        newest = filter_market(sound, market).where(F.col("snap_key") == to_day_key(day))
+        return warehouse.staged_bases.replace_partition(as_base(newest), market=market)
+
+    def stage_markets() -> list[DataFrame]:
+        days = served_days(sound, markets, run_date)
+        return run_together(spark, *(partial(stage_market, *served) for served in days.items()))
+
+    def set_rejects_aside() -> None:
+        with cached(rows.where(filled("reject_reason"))) as rejects:
+            for market in markets:
+                own_rejects = filter_market(rejects, market)
+                warehouse.rejected_snapshot_rows.replace_partition(own_rejects, market=market)
 
-    steps = [partial(step, market) for step in (stage_market, set_aside) for market in markets]
-    staged = run_together(spark, *steps)[: len(markets)]
+    staged, _ = run_together(spark, stage_markets, set_rejects_aside)
     return reduce(DataFrame.union, staged)
 
 

@@ -1,17 +1,15 @@
 """Taking a market's lake table into landing by way of a published CSV extract."""
 
 from datetime import date
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_mart.functions.columns import money_sum, or_zero
 from subscriber_mart.functions.days import midnight
 from subscriber_mart.operators import freshness
-from subscriber_mart.operators.rows import require_all_accounted
+from subscriber_mart.operators.rows import require_all_accounted, rows_unaccounted
 from subscriber_mart.operators.snapshots import filter_market
-from subscriber_mart.session import cached, run_together
 from subscriber_mart.settings import FIXED, POSTPAID, RUN_DATE
 from subscriber_mart.sinks import extracts
 from subscriber_mart.sinks.warehouse import Warehouse
@@ -34,7 +32,8 @@ def fixed_snapshot_intake(
         freshness.watermark(landed, "dt"), _published_watermark(lake, warehouse, FIXED)
     )
     check = freshness.market_states(pair.withColumn("market", F.lit(FIXED)), run_date)
-    _log_check(warehouse, check, "fixed_snapshot_intake", midnight(run_date))
+    entry = {"job": "fixed_snapshot_intake", "checked_at": midnight(run_date), "action": None}
+    warehouse.check_log.append(check.withColumns({name: F.lit(entry[name]) for name in entry}))
     return landed
 
 
@@ -77,32 +76,22 @@ def _published_watermark(lake: Lake, warehouse: Warehouse, market: str) -> DataF
     return freshness.watermark(published, "data_dt")
 
 
-def _log_check(warehouse: Warehouse, check: DataFrame, job: str, at: Column) -> None:
-    no_action = F.lit(None).cast("string")
-    warehouse.check_log.append(
-        check.withColumns({"job": F.lit(job), "checked_at": at, "action": no_action})
-    )
-
-
 def _land_through_extract(
     rows: DataFrame, warehouse: Warehouse, market: str, name: str, run_date: date
 ) -> DataFrame:
-    spark = warehouse.spark
-    extract = extracts.export_csv(rows, warehouse.folder("extracts/runs"))
-    publish_to = partial(extracts.publish_extract, spark, extract, rows.columns)
-
-    def publish_and_land() -> list[DataFrame]:
-        published = warehouse.folder(f"extracts/published/{name}")
-        publish_to(published)
-        with cached(extracts.read_extract(spark, published, SNAPSHOTS)) as records:
-            good, bad = records.where("raw_record IS NULL"), records.where("raw_record IS NOT NULL")
-            return run_together(
-                spark,
-                lambda: warehouse.landed_extracts.replace_partition(good, market=market),
-                lambda: warehouse.rejected_records.replace_partition(bad, market=market),
-            )
-
-    backup = warehouse.folder(f"backups/extracts/{run_date}/{name}")
-    (landed, rejects), _ = run_together(spark, publish_and_land, lambda: publish_to(backup))
-    require_all_accounted(rows, landed, rejects)
+    """Each run's own export stays as the dated backup. Its published copy is what gets landed."""
+    spark, published = warehouse.spark, warehouse.folder(f"extracts/published/{name}")
+    backup = extracts.export_csv(rows, warehouse.folder(f"backups/extracts/{run_date}/{name}"))
+    extracts.publish_extract(spark, backup, rows.columns, published)
+
+    records = extracts.read_extract(spark, published, SNAPSHOTS)
+    is_sound = F.isnull("raw_record")
+    landed = warehouse.landed_extracts.replace_partition(records.where(is_sound), market=market)
+
+    # The extract is parsed a second time only if there are rejects to be found.
+    is_complete = rows_unaccounted(rows, landed) == 0
+    malformed = records.limit(0) if is_complete else records.where(~is_sound)
+    rejects = warehouse.rejected_records.replace_partition(malformed, market=market)
+    if not is_complete:
+        require_all_accounted(rows, landed, rejects)
     return landed

@@ -76,12 +76,13 @@ def postpaid_view(
     lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
 
     def publish_view() -> DataFrame:
-        base = as_base(_land_if_newer(lake, warehouse, POSTPAID, run_date)).select(BASE_COLUMNS)
+        base = _land_if_newer(lake, warehouse, POSTPAID, run_date)
         responses = _known_responses(lake, warehouse, POSTPAID_PRODUCT)
-        view = attach_responses(base, summarize_responses(responses, run_date))
+        view = attach_responses(base.rows, summarize_responses(responses, run_date))
         view = warehouse.postpaid_view.replace(view, audit=require_unique)
-        dated_copy = view.withColumn("run_dt", as_day(run_date))
-        warehouse.postpaid_view_history.replace_partitions(dated_copy)
+        if base.day is not None:
+            dated_copy = view.withColumn("run_dt", as_day(run_date))
+            warehouse.postpaid_view_history.replace_partition(dated_copy, base.day)
         return view
 
     view, _ = run_together(
@@ -153,14 +154,16 @@ def _known_responses(lake: Lake, warehouse: Warehouse, product: str) -> DataFram
     )
 
 
-def _land_if_newer(lake: Lake, warehouse: Warehouse, market: str, run_date: date) -> DataFrame:
-    """The market's landed snapshot, after replacing it if the lake has a newer one."""
+def _land_if_newer(lake: Lake, warehouse: Warehouse, market: str, run_date: date) -> MarketBase:
+    """The base of the market's landed snapshot, which is first replaced if the lake has a newer."""
     snapshots = lake.read("subscriber_snapshots")
     landed = warehouse.landed_snapshot.read_partition(market)
-    lake_day, landed_day = served_days(snapshots, [market], run_date)[market], last_day(landed, "dt")
-    if landed_day is not None and landed_day > run_date:
-        raise ValueError(f"{landed_day} is landed already; use the backfill to replay {run_date}")
-    if lake_day is None or (landed_day is not None and lake_day <= landed_day):
-        return landed
-    newest = snapshot_of(snapshots, market, lake_day)
-    return warehouse.landed_snapshot.replace_partition(newest, market)
+    day = last_day(landed, "dt")
+    if day is not None and day > run_date:
+        raise ValueError(f"{day} is landed already; use the backfill to replay {run_date}")
+
+    lake_day = served_days(snapshots, [market], run_date)[market]
+    if (lake_day or date.min) > (day or date.min):
+        newest = snapshot_of(snapshots, market, lake_day)
+        landed, day = warehouse.landed_snapshot.replace_partition(newest, market), lake_day
+    return MarketBase(as_base(landed).select(BASE_COLUMNS), day)

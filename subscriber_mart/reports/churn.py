@@ -1,7 +1,7 @@
 """Who joins, leaves and comes back, read from lines' presence in successive snapshots.
 
-Windows here run over one row per line and snapshot day, so the calendar bounds their size however
-many rows a subscriber has in the lake.
+A line is first reduced to one entry per snapshot day, so the calendar bounds its windows and lists
+however many rows it has in the lake.
 """
 
 from datetime import date
@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from subscriber_mart.functions.columns import filled, or_zero
 from subscriber_mart.functions.days import as_day
-from subscriber_mart.operators.joins import as_of_join, broadcast_if_small
+from subscriber_mart.operators.joins import broadcast_if_small
 from subscriber_mart.operators.snapshots import (
     LINE,
     current_base,
+    days_present,
     departures,
-    presence,
+    sightings,
     snapshot_calendar,
     stage,
 )
@@ -35,42 +36,44 @@ def snapshot_fallback(
 def detect_churn(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Every departure from a market, with the plan and balance that the line was last seen with."""
     snapshots = Lake(spark, lake_dir).read("subscriber_snapshots")
-    left = departures(stage(snapshots), snapshot_calendar(snapshots))
+    next_seen = F.lead("dt").over(Window.partitionBy(*LINE).orderBy("dt"))
+    seen = stage(snapshots).withColumn("next_seen", next_seen)
+    left = departures(seen, snapshot_calendar(snapshots))
     return left.select(*LINE, "churn_dt", "last_seen_dt", "plan_id", "balance")
 
 
 def churn_outcomes(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Every departure followed to the subscriber's next appearance: returned, moved or lost."""
     snapshots = Lake(spark, lake_dir).read("subscriber_snapshots")
-    present = presence(snapshots)
-    appearances = present.groupBy("subscriber_id", "dt").agg(
-        F.struct("dt", F.min("market").alias("market")).alias("next")
+    lines = days_present(snapshots)
+    left = departures(sightings(lines), snapshot_calendar(snapshots))
+
+    next_day = F.array_min(F.filter("days", lambda day: day >= F.col("churn_dt")))
+    is_move = (F.col("next_market") != F.col("market")).alias("is_move")
+    appearance = F.when(filled("next_dt"), F.struct("next_dt", is_move, "next_market"))
+    followed = (
+        left.join(lines.withColumnRenamed("market", "next_market"), "subscriber_id")
+        .withColumn("next_dt", next_day)
+        .groupBy(*LINE, "churn_dt")
+        .agg(F.min(appearance).alias("next"))
+    )
+    outcome = (
+        F.when(F.isnull("next"), "LOST").when(F.col("next.is_move"), "MOVED").otherwise("RETURNED")
     )
-    left = departures(present, snapshot_calendar(snapshots))
-    followed = as_of_join(left, appearances, ["subscriber_id"], "churn_dt", "dt", forward=True)
-
-    is_back = F.col("return_dt") == F.col("next.dt")
-    outcome = F.when(F.isnull("next"), "LOST").when(is_back, "RETURNED").otherwise("MOVED")
     return followed.select(
         *LINE,
         "churn_dt",
         outcome.alias("outcome"),
-        F.when(is_back, F.col("market")).otherwise(F.col("next.market")).alias("next_market"),
-        F.col("next.dt").alias("next_dt"),
-        F.datediff("next.dt", "churn_dt").alias("days_away"),
+        "next.next_market",
+        "next.next_dt",
+        F.datediff("next.next_dt", "churn_dt").alias("days_away"),
     )
 
 
 def base_movement(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Each market's base from snapshot to snapshot: opening, joiners, returners and leavers."""
     snapshots = Lake(spark, lake_dir).read("subscriber_snapshots")
-    last_seen = F.lag("dt").over(Window.partitionBy(*LINE).orderBy("dt"))
-    arrivals = (
-        presence(snapshots)
-        .withColumn("last_seen", last_seen)
-        .groupBy("market", "dt", "last_seen")
-        .count()
-    )
+    arrivals = sightings(days_present(snapshots)).groupBy("market", "dt", "last_seen").count()
 
     def lines(condition: Column) -> Column:
         return or_zero(F.sum(F.when(condition, F.col("count"))))
@@ -96,33 +99,24 @@ def base_movement(spark: SparkSession, lake_dir: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, lake_dir: str) -> DataFrame:
     """How much of each month's intake is in the last snapshot of that and each later month."""
     snapshots = Lake(spark, lake_dir).read("subscriber_snapshots")
-    month_ends = broadcast_if_small(
-        snapshots.groupBy("market", F.trunc("dt", "month").alias("report_month")).agg(
-            F.max("dt").alias("dt")
-        )
-    )
-    # Of all the days that close no month, only a line's first matters, so they shrink to one row.
-    sightings = (
-        snapshots.where(filled("subscriber_id"))
-        .join(month_ends, ["market", "dt"], "left")
-        .groupBy(*LINE, "report_month")
-        .agg(F.min("dt").alias("dt"))
-        .withColumn("first_dt", F.min("dt").over(Window.partitionBy(*LINE)))
-    )
+    months = snapshots.groupBy("market", F.trunc("dt", "month").alias("report_month"))
+    closings = broadcast_if_small(months.agg(F.max("dt").alias("dt")))
+
     cohort = ["market", "cohort_month"]
-    counts = (
-        sightings.withColumn("cohort_month", F.trunc("first_dt", "month"))
-        .groupBy(*cohort, "report_month")
-        .agg(F.count("*").alias("lines"), F.count_if(F.expr("dt = first_dt")).alias("new_lines"))
+    by_day = (
+        days_present(snapshots)
+        .withColumn("cohort_month", F.trunc(F.get("days", 0), "month"))
+        .select(*cohort, F.posexplode("days").alias("position", "dt"))
+        .groupBy(*cohort, "dt")
+        .agg(F.count("*").alias("lines"), F.count_if(F.col("position") == 0).alias("joiners"))
     )
-    month_count = F.when(filled("report_month"), F.struct("report_month", "lines"))
-    cohorts = counts.groupBy(*cohort).agg(
-        F.sum("new_lines").alias("cohort_size"),
-        F.map_from_entries(F.collect_list(month_count)).alias("lines_by_month"),
+    cohorts = by_day.groupBy(*cohort).agg(
+        F.sum("joiners").alias("cohort_size"),
+        F.map_from_entries(F.collect_list(F.struct("dt", "lines"))).alias("lines_by_day"),
     )
-    retained = or_zero(F.try_element_at("lines_by_month", "report_month"))
+    retained = or_zero(F.try_element_at("lines_by_day", "dt"))
     return (
-        cohorts.join(month_ends, "market")
+        cohorts.join(closings, "market")
         .where(F.col("report_month") >= F.col("cohort_month"))
         .select(*cohort, "report_month", "cohort_size", retained.alias("retained"))
         .withColumn("retention", F.col("retained") / F.col("cohort_size"))

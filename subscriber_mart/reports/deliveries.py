@@ -2,12 +2,13 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subscriber_mart.functions.columns import filled, or_zero
 from subscriber_mart.functions.days import as_day, at_time
 from subscriber_mart.functions.uris import make_uri, split_uri, uri_file_name, uri_folder, uri_host
+from subscriber_mart.operators.rows import compute_once
 from subscriber_mart.settings import DEADLINE, RUN_DATE
 from subscriber_mart.sources.depot import DELIVERY, open_depot
 from subscriber_mart.sources.feeds import FEEDBACK_FEEDS
@@ -26,12 +27,14 @@ def list_deliveries(
             F.count("*").alias("line_count"),
             F.sum(F.octet_length("line_text") + 1).alias("size_bytes"),
         )
-        .select(*DELIVERY, *split_uri("uri"), "line_count", "size_bytes")
+    )
+    address = split_uri("uri")
+    is_current = F.col("delivered_at") == F.max("delivered_at").over(Window.partitionBy("uri"))
+    return (
+        compute_once(deliveries, address)
         .where(F.col("object_key").startswith(prefix))
+        .select(*DELIVERY, *address, "line_count", "size_bytes", is_current.alias("is_current"))
     )
-    latest = deliveries.groupBy("uri").agg(F.max("delivered_at").alias("latest"))
-    is_current = F.col("delivered_at") == F.col("latest")
-    return deliveries.join(latest, "uri").withColumn("is_current", is_current).drop("latest")
 
 
 def pick_delivery(
@@ -67,15 +70,15 @@ def missing_deliveries(
 ) -> DataFrame:
     """Every feedback file that was due in the last ``days``: on time, late, empty or missing."""
     lines = open_depot(spark, lake_dir, depot_dir).all_lines()
-    hosts = lines.select("uri").distinct().select(uri_host("uri").alias("host")).distinct()
+    files = compute_once(lines.select("uri").distinct(), {"host": uri_host("uri")})
+    hosts = files.where(filled("host")).select("host").distinct()
     file_days = F.sequence(as_day(run_date - timedelta(days=days - 1)), as_day(run_date))
     addresses = (
         F.struct(F.lit(name), make_uri("host", feed.key_on("file_dt")))
         for name, feed in FEEDBACK_FEEDS.items()
     )
-    due = (
-        hosts.select("host", F.explode(F.when(filled("host"), file_days)).alias("file_dt"))
-        .select("*", F.inline(F.array(*addresses)).alias("feed", "expected_uri"))
+    due = hosts.withColumn("file_dt", F.explode(file_days)).select(
+        "*", F.inline(F.array(*addresses)).alias("feed", "expected_uri")
     )
 
     delivered = (

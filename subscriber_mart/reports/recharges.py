@@ -6,7 +6,7 @@ a third of all recharges weighs no more there than any other.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subscriber_mart.functions.columns import MONEY_TOTAL, as_money, filled, money_sum, or_zero
@@ -34,15 +34,20 @@ def rolling_topups(spark: SparkSession, lake_dir: str) -> DataFrame:
     timeline = lines.drop("market").unionByName(topups, allowMissingColumns=True)
 
     by_day = Window.partitionBy("subscriber_id").orderBy("day")
-    four_weeks = by_day.rangeBetween(-28, -1)
     all_before = by_day.rangeBetween(Window.unboundedPreceding, -1)
+    older = by_day.rangeBetween(Window.unboundedPreceding, -29)
+
+    def in_four_weeks(measure: str) -> Column:
+        # Spark adds up a sliding frame anew for every row, but carries running totals along.
+        return F.sum(measure).over(all_before) - or_zero(F.sum(measure).over(older))
+
     last_topup = F.max(F.when(filled("topups"), F.col("day"))).over(all_before)
     return (
         timeline.withColumn("day", F.unix_date("dt"))
         .withColumns(
             {
-                "topups_28d": or_zero(F.sum("topups").over(four_weeks)),
-                "amount_28d": as_money(F.sum("amount").over(four_weeks)),
+                "topups_28d": or_zero(in_four_weeks("topups")),
+                "amount_28d": as_money(in_four_weeks("amount")),
                 "days_since": F.col("day") - last_topup,
             }
         )

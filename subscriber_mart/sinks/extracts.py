@@ -44,10 +44,7 @@ def publish_extract(spark: SparkSession, extract: str, columns: list[str], targe
 
 
 def read_extract(spark: SparkSession, extract: str, schema: str) -> DataFrame:
-    """The typed records of an extract. ``raw_record`` is null unless a record is malformed.
-
-    Spark checks only the columns that a query reads, so cache the result before splitting it.
-    """
+    """The typed records of an extract. ``raw_record`` is null unless a record is malformed."""
     return _read(spark, extract, f"{schema}, raw_record STRING")
 
 
@@ -62,5 +59,6 @@ def read_date_marker(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    reader = spark.read.options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord="raw_record")
-    return reader.schema(schema).csv(folder)
+    # With column pruning Spark would check only the fields that a query happens to use.
+    reader = spark.read.options(**_DIALECT, columnPruning=False).schema(schema)
+    return reader.csv(folder, multiLine=True, columnNameOfCorruptRecord="raw_record")

@@ -1,81 +1,17 @@
-"""The warehouse: every table that the jobs write, with its place and its columns."""
+"""The warehouse: every table that the jobs write, with its place and how it is written."""
+
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 from subscriber_mart.session import scratch_folder
+from subscriber_mart.sinks import schemas
 from subscriber_mart.sinks.tables import AppendTable, Table, VersionedTable
 from subscriber_mart.sources import lake
 
-BASE = """
-    subscriber_id BIGINT, account_id BIGINT, plan_id BIGINT, status STRING,
-    balance DECIMAL(12,2), data_dt DATE"""
-
-DELIVERED_SNAPSHOTS = """
-    uri STRING, subscriber_id BIGINT, account_id BIGINT, dt DATE, plan_id BIGINT, status STRING,
-    balance DECIMAL(12,2), remark STRING"""
-LANDED_OFFERS = "uri STRING, subscriber_id BIGINT, offer_id BIGINT, score DECIMAL(3,2)"
-LANDED_RECHARGES = """
-    recharge_id BIGINT, subscriber_id BIGINT, dt DATE, ts TIMESTAMP, amount DECIMAL(12,2),
-    late BOOLEAN"""
-DATED_EVENTS = f"{lake.ACCOUNT_EVENTS}, dt DATE"
-
-REJECTED_LINES = f"job STRING, load STRING, {lake.DELIVERY_LINES}, reject_reason STRING"
-REJECTED_RECORDS = "market STRING, raw_record STRING"
-REJECTED_SNAPSHOT_ROWS = f"{lake.SNAPSHOTS}, reject_reason STRING"
-SET_ASIDE_EVENTS = f"job STRING, load STRING, {lake.ACCOUNT_EVENTS}"
-
-STAGED_SNAPSHOTS = """
-    market STRING, subscriber_id BIGINT, dt DATE, account_id BIGINT, plan_id BIGINT,
-    status STRING, balance DECIMAL(12,2), district STRING, remark STRING"""
-STAGED_BASES = """
-    market STRING, subscriber_id BIGINT, data_dt DATE, account_id BIGINT, plan_id BIGINT,
-    status STRING, balance DECIMAL(12,2), usage_mb INT, district STRING, activated_on DATE"""
-RESPONSES = f"{lake.RESPONSE_HISTORY}, promised_amount DECIMAL(12,2), delivered_at TIMESTAMP"
-RANKED_OFFERS = "subscriber_id BIGINT, offer_rank INT, offer_id BIGINT, score DECIMAL(3,2)"
-DELIVERED_OFFERS = f"load STRING, uri STRING, delivered_at TIMESTAMP, {RANKED_OFFERS}"
-MAIL_ENGAGEMENT = """
-    market STRING, subscriber_id BIGINT, campaign_id BIGINT, open_count BIGINT,
-    click_count BIGINT, bounce_count BIGINT, last_event_at TIMESTAMP, last_kind STRING"""
-
-SUBSCRIBERS = """
-    market STRING, subscriber_id BIGINT, data_dt DATE, account_id BIGINT, plan_id BIGINT,
-    status STRING, balance DECIMAL(12,2), first_seen DATE, outcome STRING"""
-PROFILE = """
-    subscriber_id BIGINT, data_dt DATE, account_id BIGINT, plan_id BIGINT, status STRING,
-    balance DECIMAL(12,2)"""
-PREPAID_PROFILES = f"""{PROFILE},
-    plan_name STRING, fee DECIMAL(12,2), topups_28d BIGINT, amount_28d DECIMAL(22,2),
-    no_recharge BOOLEAN, last_topup_dt DATE, low_balance_28d BIGINT, adjustments_28d BIGINT,
-    first_seen DATE"""
-POSTPAID_PROFILES = f"""{PROFILE},
-    plan_name STRING, family STRING, fee DECIMAL(12,2), unknown_plan BOOLEAN, status_since DATE,
-    plan_changes BIGINT, first_seen DATE"""
-RANGES = "market STRING, subscriber_id BIGINT, valid_from DATE, valid_to DATE"
-PLANS = """
-    plan_id BIGINT, in_catalogue BOOLEAN, version_id BIGINT, valid_from DATE, plan_name STRING,
-    family STRING, fee DECIMAL(12,2), subscribers BIGINT"""
-PLAN_CHANGES = """
-    subscriber_id BIGINT, change_dt DATE, old_plan_id BIGINT, new_plan_id BIGINT,
-    fee_difference DECIMAL(13,2), direction STRING"""
-RECOMMENDED_OFFERS = "subscriber_id BIGINT, offer_rank INT, offer_id BIGINT, score DOUBLE"
-EVENT_TOTALS = """
-    hour_start TIMESTAMP, kind STRING, event_count BIGINT, total_amount DECIMAL(22,2),
-    late_events BIGINT"""
-EPISODES = """
-    subscriber_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, event_count BIGINT,
-    lowest_amount DECIMAL(12,2), end_dt DATE"""
-
-FIXED_VIEW = f"""{BASE},
-    postpaid_lines BIGINT, postpaid_balance DECIMAL(22,2), is_convergent BOOLEAN,
-    score DECIMAL(3,2), response_count BIGINT, last_code STRING"""
-POSTPAID_VIEW = f"{BASE}, response_count BIGINT, last_code STRING, last_response_at TIMESTAMP"
-WINBACK_AUDIENCE = """
-    subscriber_id BIGINT, status STRING, last_topup_dt DATE, offer_id BIGINT, score DECIMAL(3,2)"""
-
-CHECK_LOG = """
-    job STRING, checked_at TIMESTAMP, market STRING, src DATE, tgt DATE, state INT,
-    action STRING"""
-FEED_STATES = "feed STRING, loads BIGINT, src DATE, tgt DATE, state INT"
+
+def _table(kind: type, name: str, schema: str, *partition_by: str) -> cached_property:
+    return cached_property(lambda self: kind(self.spark, self.folder(name), schema, partition_by))
 
 
 class Warehouse:
@@ -85,120 +21,80 @@ class Warehouse:
     runs. Jobs that build on earlier runs need to be given the same root every time.
     """
 
+    landed_extracts = _table(Table, "landing/extracts", lake.SNAPSHOTS, "market")
+    landed_snapshot = _table(VersionedTable, "landing/snapshot", lake.SNAPSHOTS, "market")
+    delivered_snapshots = _table(Table, "landing/delivered_snapshots", schemas.DELIVERED_SNAPSHOTS)
+    landed_scores = _table(Table, "landing/scores", schemas.LANDED_SCORES)
+    landed_offers = _table(Table, "landing/offers", schemas.LANDED_OFFERS)
+    landed_recharges = _table(AppendTable, "landing/recharges", schemas.LANDED_RECHARGES, "dt")
+    landed_events = _table(AppendTable, "landing/events", schemas.DATED_EVENTS, "dt")
+    landed_low_balances = _table(AppendTable, "landing/low_balances", schemas.DATED_EVENTS, "dt")
+
+    rejected_lines = _table(Table, "rejects/lines", schemas.REJECTED_LINES, "job", "load")
+    rejected_records = _table(Table, "rejects/extract_records", schemas.REJECTED_RECORDS, "market")
+    rejected_snapshot_rows = _table(Table, "rejects/snapshot_rows", schemas.REJECTED_ROWS, "market")
+    undated_recharges = _table(Table, "rejects/undated_recharges", lake.RECHARGES)
+    set_aside_events = _table(Table, "rejects/events", schemas.SET_ASIDE_EVENTS, "job", "load")
+
+    staged_snapshots = _table(Table, "staging/snapshots", schemas.STAGED_SNAPSHOTS, "market", "dt")
+    staged_bases = _table(Table, "staging/bases", schemas.STAGED_BASES, "market")
+    churned_lines = _table(Table, "staging/churned_lines", schemas.STAGED_BASES, "market")
+    staged_feedback = _table(Table, "staging/feedback", schemas.STAGED_FEEDBACK, "product")
+    staged_scores = _table(Table, "staging/scores", lake.MODEL_SCORES)
+    fixed_scores = _table(Table, "staging/fixed_scores", lake.MODEL_SCORES)
+    staged_offers = _table(Table, "staging/offers", schemas.RANKED_OFFERS)
+    delivered_offers = _table(Table, "staging/delivered_offers", schemas.DELIVERED_OFFERS, "load")
+    mail_engagement = _table(Table, "staging/mail_engagement", schemas.MAIL_ENGAGEMENT, "market")
+    prepaid_profiles = _table(Table, "staging/prepaid_profiles", schemas.PREPAID_PROFILES)
+    postpaid_profiles = _table(Table, "staging/postpaid_profiles", schemas.POSTPAID_PROFILES)
+
+    subscribers = _table(VersionedTable, "mart/subscribers", schemas.SUBSCRIBERS)
+    prepaid_subscribers = _table(VersionedTable, "mart/prepaid", schemas.PREPAID_PROFILES)
+    postpaid_subscribers = _table(VersionedTable, "mart/postpaid", schemas.POSTPAID_PROFILES)
+    status_history = _table(VersionedTable, "mart/status_history", schemas.STATUS_RANGES, "market")
+    plan_history = _table(VersionedTable, "mart/plan_history", schemas.PLAN_RANGES, "market")
+    line_history = _table(VersionedTable, "mart/line_history", schemas.LINE_RANGES, "market")
+    postpaid_plans = _table(Table, "mart/postpaid_plans", schemas.PLANS)
+    plan_changes = _table(Table, "mart/plan_changes", schemas.PLAN_CHANGES)
+    prepaid_offers = _table(Table, "mart/prepaid_offers", schemas.RANKED_OFFERS)
+    response_history = _table(AppendTable, "mart/response_history", schemas.RESPONSES)
+    events = _table(AppendTable, "mart/events", schemas.DATED_EVENTS, "dt")
+    latest_scores = _table(VersionedTable, "mart/latest_scores", lake.MODEL_SCORES)
+    event_totals = _table(VersionedTable, "mart/event_totals", schemas.EVENT_TOTALS)
+    low_balance_episodes = _table(VersionedTable, "mart/episodes", schemas.EPISODES, "end_dt")
+
+    churn_weights = _table(VersionedTable, "models/churn_weights", schemas.WEIGHTS)
+    recommended_offers = _table(Table, "models/recommended_offers", schemas.RECOMMENDED_OFFERS)
+
+    published = _table(VersionedTable, "published/subscribers", lake.PUBLISHED_VIEW, "market")
+    fixed_view = _table(VersionedTable, "published/fixed_view", schemas.FIXED_VIEW)
+    postpaid_view = _table(VersionedTable, "published/postpaid_view", schemas.POSTPAID_VIEW)
+    postpaid_view_history = _table(
+        VersionedTable, "published/postpaid_view_history", schemas.VIEW_HISTORY, "data_dt"
+    )
+    winback_audience = _table(VersionedTable, "published/winback", schemas.WINBACK_AUDIENCE)
+
+    snapshot_backups = _table(
+        Table, "backups/snapshots", schemas.SNAPSHOT_COPY, "market", "backup_dt"
+    )
+    plan_backups = _table(Table, "backups/rate_plans", schemas.PLANS_COPY, "market", "backup_dt")
+    event_backups = _table(Table, "backups/events", schemas.EVENTS_COPY, "kind", "backup_dt")
+
+    safekept_snapshots = _table(Table, "archive/snapshots", lake.SNAPSHOTS, "market", "dt")
+    event_archive = _table(Table, "archive/events", schemas.DATED_EVENTS, "kind", "dt")
+    delivery_archive = _table(AppendTable, "archive/deliveries", schemas.RAW_LINES, "delivery_dt")
+
+    check_log = _table(AppendTable, "control/check_log", schemas.CHECK_LOG)
+    feed_states = _table(VersionedTable, "control/feed_states", schemas.FEED_STATES)
+
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = scratch_folder(spark, "warehouse") if root is None else str(root).rstrip("/")
 
-        self._declare_landing()
-        self._declare_rejects()
-        self._declare_staging()
-        self._declare_marts()
-        self._declare_published()
-        self._declare_safekeeping()
-        self._declare_control()
-
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _plain(self, name: str, schema: str, *partition_by: str) -> Table:
-        return Table(self.spark, self.folder(name), schema, partition_by)
-
-    def _versioned(self, name: str, schema: str, *partition_by: str) -> VersionedTable:
-        return VersionedTable(self.spark, self.folder(name), schema, partition_by)
-
-    def _growing(self, name: str, schema: str, *partition_by: str) -> AppendTable:
-        return AppendTable(self.spark, self.folder(name), schema, partition_by)
-
-    def _declare_landing(self) -> None:
-        self.landed_extracts = self._plain("landing/extracts", lake.SNAPSHOTS, "market")
-        self.landed_snapshot = self._versioned("landing/snapshot", lake.SNAPSHOTS, "market")
-        self.delivered_snapshots = self._plain("landing/delivered_snapshots", DELIVERED_SNAPSHOTS)
-        self.landed_scores = self._plain("landing/scores", f"uri STRING, {lake.MODEL_SCORES}")
-        self.landed_offers = self._plain("landing/offers", LANDED_OFFERS)
-        self.landed_recharges = self._growing("landing/recharges", LANDED_RECHARGES, "dt")
-        self.landed_events = self._growing("landing/events", DATED_EVENTS, "dt")
-        self.landed_low_balances = self._growing("landing/low_balances", DATED_EVENTS, "dt")
-
-    def _declare_rejects(self) -> None:
-        self.rejected_lines = self._plain("rejects/lines", REJECTED_LINES, "job", "load")
-        self.rejected_records = self._plain("rejects/extract_records", REJECTED_RECORDS, "market")
-        self.rejected_snapshot_rows = self._plain(
-            "rejects/snapshot_rows", REJECTED_SNAPSHOT_ROWS, "market"
-        )
-        self.undated_recharges = self._plain("rejects/undated_recharges", lake.RECHARGES)
-        self.set_aside_events = self._plain("rejects/events", SET_ASIDE_EVENTS, "job", "load")
-
-    def _declare_staging(self) -> None:
-        self.staged_snapshots = self._plain("staging/snapshots", STAGED_SNAPSHOTS, "market", "dt")
-        self.staged_bases = self._plain("staging/bases", STAGED_BASES, "market")
-        self.churned_lines = self._plain("staging/churned_lines", STAGED_BASES, "market")
-        self.staged_feedback = self._plain(
-            "staging/feedback", f"product STRING, {RESPONSES}", "product"
-        )
-        self.staged_scores = self._plain("staging/scores", lake.MODEL_SCORES)
-        self.fixed_scores = self._plain("staging/fixed_scores", lake.MODEL_SCORES)
-        self.staged_offers = self._plain("staging/offers", RANKED_OFFERS)
-        self.delivered_offers = self._plain("staging/delivered_offers", DELIVERED_OFFERS, "load")
-        self.mail_engagement = self._plain("staging/mail_engagement", MAIL_ENGAGEMENT, "market")
-        self.prepaid_profiles = self._plain("staging/prepaid_profiles", PREPAID_PROFILES)
-        self.postpaid_profiles = self._plain("staging/postpaid_profiles", POSTPAID_PROFILES)
-
-    def _declare_marts(self) -> None:
-        self.subscribers = self._versioned("mart/subscribers", SUBSCRIBERS)
-        self.prepaid_subscribers = self._versioned("mart/prepaid_subscribers", PREPAID_PROFILES)
-        self.postpaid_subscribers = self._versioned("mart/postpaid_subscribers", POSTPAID_PROFILES)
-        self.status_history = self._versioned(
-            "mart/status_history", f"{RANGES}, status STRING", "market"
-        )
-        self.plan_history = self._versioned(
-            "mart/plan_history", f"{RANGES}, plan_id BIGINT", "market"
-        )
-        self.status_plan_history = self._versioned(
-            "mart/status_plan_history", f"{RANGES}, status STRING, plan_id BIGINT", "market"
-        )
-        self.postpaid_plans = self._plain("mart/postpaid_plans", PLANS)
-        self.plan_changes = self._plain("mart/plan_changes", PLAN_CHANGES)
-        self.prepaid_offers = self._plain("mart/prepaid_offers", RANKED_OFFERS)
-        self.response_history = self._growing("mart/response_history", RESPONSES)
-        self.events = self._growing("mart/events", DATED_EVENTS, "dt")
-        self.churn_weights = self._versioned("mart/churn_weights", "feature STRING, weight DOUBLE")
-        self.recommended_offers = self._plain("mart/recommended_offers", RECOMMENDED_OFFERS)
-        self.latest_scores = self._versioned("mart/latest_scores", lake.MODEL_SCORES)
-        self.event_totals = self._versioned("mart/event_totals", EVENT_TOTALS)
-        self.low_balance_episodes = self._versioned("mart/low_balance_episodes", EPISODES, "end_dt")
-
-    def _declare_published(self) -> None:
-        self.published = self._versioned("published/subscribers", lake.PUBLISHED_VIEW, "market")
-        self.fixed_view = self._versioned("published/fixed_view", FIXED_VIEW)
-        self.postpaid_view = self._versioned("published/postpaid_view", POSTPAID_VIEW)
-        self.postpaid_view_history = self._versioned(
-            "published/postpaid_view_history", f"{POSTPAID_VIEW}, run_dt DATE", "data_dt"
-        )
-        self.winback_audience = self._versioned("published/winback_audience", WINBACK_AUDIENCE)
-
-    def _declare_safekeeping(self) -> None:
-        dated = "backup_dt DATE"
-        self.snapshot_backups = self._plain(
-            "backups/snapshots", f"{lake.SNAPSHOTS}, {dated}", "market", "backup_dt"
-        )
-        self.plan_backups = self._plain(
-            "backups/rate_plans", f"{lake.RATE_PLANS}, {dated}", "market", "backup_dt"
-        )
-        self.event_backups = self._plain(
-            "backups/events", f"{lake.ACCOUNT_EVENTS}, {dated}", "kind", "backup_dt"
-        )
-        self.safekept_snapshots = self._plain("archive/snapshots", lake.SNAPSHOTS, "market", "dt")
-        self.event_archive = self._plain("archive/events", DATED_EVENTS, "kind", "dt")
-        self.delivery_archive = self._growing(
-            "archive/deliveries", f"{lake.DELIVERY_LINES}, delivery_dt DATE", "delivery_dt"
-        )
-
-    def _declare_control(self) -> None:
-        self.check_log = self._growing("control/check_log", CHECK_LOG)
-        self.feed_states = self._versioned("control/feed_states", FEED_STATES)
-
     def consumed_deliveries(self, job: str) -> AppendTable:
         """The raw lines of the deliveries that a streaming job has finished with."""
-        return self._growing(
-            f"backups/deliveries/{job}", f"{lake.DELIVERY_LINES}, delivery_dt DATE", "delivery_dt"
-        )
+        folder = self.folder(f"backups/deliveries/{job}")
+        return AppendTable(self.spark, folder, schemas.RAW_LINES, ["delivery_dt"])

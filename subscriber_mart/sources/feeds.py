@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from subscriber_mart.functions.days import Day, format_day, parse_day
 from subscriber_mart.functions.uris import uri_key
+from subscriber_mart.operators.rows import compute_once
 
 # A field has the same type in every feed.
 FIELD_TYPES = {
@@ -99,7 +100,8 @@ def files_of(files: DataFrame, feeds: Iterable[Feed]) -> DataFrame:
     A file in another day's folder, or with another ending, belongs to no feed.
     """
     day_in_name = F.regexp_extract("uri", r"_(\d{8})\.\w+\z", 1)
-    described = files.withColumns({"_key": uri_key("uri"), "file_dt": parse_day(day_in_name)})
-    owners = [F.when(feed.owns(F.col("_key"), F.col("file_dt")), feed.name) for feed in feeds]
-    owner = F.explode(F.array_compact(F.array(*owners)))
-    return described.withColumn("feed", owner).drop("_key")
+    described = files.withColumns({"_key": uri_key("uri"), "_day": parse_day(day_in_name)})
+    key, day = F.col("_key"), F.col("_day")
+    owner = F.coalesce(*(F.when(feed.owns(key, day), feed.name) for feed in feeds))
+    identified = compute_once(described, {"feed": owner, "file_dt": day})
+    return identified.where(F.isnotnull("feed")).drop("_key", "_day")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subscriber_mart.functions.days import parse_iso_day, parse_iso_instant, parse_utc_time
+from subscriber_mart.operators.rows import compute_once
 from subscriber_mart.sources.feeds import FIELD_TYPES, Feed
 
 _UNREADABLE = "_unreadable"
@@ -71,7 +72,7 @@ def parse_csv(lines: DataFrame, feeds: Sequence[Feed], required: Sequence[str] =
     reason = F.coalesce(
         F.when(unreadable.isNotNull(), "wrong number of fields"), _field_fault(texts, required)
     )
-    typed = _compute_once(_compute_once(lines.where(is_csv_data()), records), values)
+    typed = compute_once(compute_once(lines.where(is_csv_data()), records), values)
     return typed.withColumn("reject_reason", reason).drop(*records)
 
 
@@ -80,7 +81,7 @@ def parse_scores(lines: DataFrame) -> DataFrame:
     # Spark ignores whatever follows a line's first value. Inside an envelope that is an error.
     enveloped = F.concat(F.lit('{"record": '), "line_text", F.lit(', "whole": true}'))
     schema = f"record {_SCORE_OBJECT}, whole BOOLEAN, {_UNREADABLE} STRING"
-    read = _compute_once(
+    read = compute_once(
         lines.where(is_json_data()), {"_json": F.from_json(enveloped, schema, _JSON_OPTIONS)}
     )
 
@@ -99,7 +100,7 @@ def parse_scores(lines: DataFrame) -> DataFrame:
             required=("score_id", "subscriber_id", "scored_at"),
         ),
     )
-    return _compute_once(read, values).withColumn("reject_reason", reason).drop("_json")
+    return compute_once(read, values).withColumn("reject_reason", reason).drop("_json")
 
 
 def parse_date_markers(lines: DataFrame) -> DataFrame:
@@ -111,12 +112,6 @@ def parse_date_markers(lines: DataFrame) -> DataFrame:
     return first_lines.select("uri", "delivered_at", parse_iso_day(first_cell).alias("marker_dt"))
 
 
-def _compute_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Like ``withColumns``, but a later filter on the new columns does not parse lines again."""
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
-
-
 def _typed(text: Column, data_type: str) -> Column:
     """The value that ``text`` spells, or null if it is not of ``data_type``."""
     if data_type == "string":

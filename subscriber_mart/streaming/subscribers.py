@@ -23,7 +23,7 @@ def stream_status_history(
     and never reads an earlier snapshot.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    history, tracked = warehouse.status_plan_history, ["status", "plan_id"]
+    history, tracked = warehouse.line_history, ["status", "plan_id"]
 
     def apply_snapshots(snapshots: DataFrame, _batch_id: int) -> None:
         ranges = history.read()
@@ -33,7 +33,7 @@ def stream_status_history(
 
     stream = Lake(spark, lake_dir).stream("subscriber_snapshots", files_per_batch)
     needed = stream.select(*LINE, "dt", "row_id", *tracked)
-    catch_up(needed, warehouse, "status_plan_history", apply_snapshots)
+    catch_up(needed, warehouse, "line_history", apply_snapshots)
     return history.read()
 
 

@@ -63,7 +63,7 @@ def test_cleaning_trims_only_spaces(spark):
 
 def test_addresses_are_split_without_being_decoded(spark):
     uris = frame(spark, "uri STRING", [("store://Host/a b/c%20d.csv?x",), ("no-slash",)])
-    assert rows(uris.select(*split_uri("uri"), uri_folder("uri"))) == [
+    assert rows(uris.select(*split_uri("uri").values(), uri_folder("uri"))) == [
         (None, None, "no-slash", ""),
         ("Host", "a b/c%20d.csv?x", "c%20d.csv?x", "store://Host/a b/"),
     ]

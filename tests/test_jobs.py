@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 
 from subscriber_mart import plans
+from subscriber_mart.errors import DataCheckError
 from subscriber_mart.plans import feedback
+from subscriber_mart.sinks import extracts
 from subscriber_mart.sinks.warehouse import Warehouse
 from tests.support import Outage, at, fail, jan, rows, values
 
@@ -24,12 +26,31 @@ def test_the_fixed_intake_publishes_backs_up_and_logs(spark, lake, warehouse):
         landed = plans.fixed_snapshot_intake(spark, lake.root, warehouse.root)
 
     assert values(landed, "subscriber_id") == [1, 2]
-    assert len(names_in(warehouse.folder("extracts/runs"))) == 2
     assert names_in(warehouse.folder("extracts/published")) == ["fixed_2024-01-31"]
-    assert names_in(warehouse.folder("backups/extracts/2024-01-31")) == ["fixed_2024-01-31"]
+    assert len(names_in(warehouse.folder("backups/extracts/2024-01-31/fixed_2024-01-31"))) == 2
     assert rows(warehouse.check_log.read(), "src", "tgt", "state") == [(jan(29), None, 1)] * 2
 
 
+def test_records_damaged_in_an_extract_are_set_aside_and_lost_ones_fail_the_job(
+    spark, lake, warehouse, monkeypatch
+):
+    def publish_altered(alter):
+        def publish(_spark, extract, _columns, target):
+            extracts.write_extract(alter(spark.read.csv(extract, header=True)), target)
+
+        monkeypatch.setattr(extracts, "publish_extract", publish)
+
+    lake.add_snapshot("FIXED", jan(29), {1: {}, 2: {"usage_mb": 5}})
+    publish_altered(lambda records: records.replace("5", "five", "usage_mb"))
+    landed = plans.fixed_snapshot_intake(spark, lake.root, warehouse.root)
+    assert values(landed, "subscriber_id") == [1]
+    assert "five" in values(warehouse.rejected_records.read(), "raw_record")[0]
+
+    publish_altered(lambda records: records.limit(1))
+    with pytest.raises(DataCheckError, match="lost 1 rows"):
+        plans.fixed_snapshot_intake(spark, lake.root, warehouse.root)
+
+
 def test_the_postpaid_intake_extracts_only_when_there_is_a_new_day(spark, lake, warehouse):
     lake.add("published_view", [{"market": "POSTPAID", "subscriber_id": 1, "data_dt": jan(28)}])
     lake.add_snapshot("POSTPAID", jan(28), {1: {}})
