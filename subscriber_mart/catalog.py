@@ -1,4 +1,4 @@
-"""Everything that can be run by name. Each entry is a function of a session and the lake's folder."""
+"""Everything that can be run by name. Each is a function of a session and the lake's folder."""
 
 from collections.abc import Callable
 

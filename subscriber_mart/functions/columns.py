@@ -33,6 +33,11 @@ def or_zero(number: ColumnOrName) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+def sum_if(number: ColumnOrName, condition: Column) -> Column:
+    """Aggregate: the sum over the rows that meet ``condition``; 0 if there are none."""
+    return or_zero(F.sum(F.when(condition, as_column(number))))
+
+
 def as_money(total: ColumnOrName) -> Column:
     """A sum of amounts in the type of all money totals; 0 if there was nothing to add."""
     return or_zero(total).cast(MONEY_TOTAL)
@@ -40,4 +45,4 @@ def as_money(total: ColumnOrName) -> Column:
 
 def money_sum(amount: ColumnOrName, where: Column | None = None) -> Column:
     """Aggregate: the exact sum of the amounts, of the rows that meet ``where`` if it is given."""
-    return as_money(F.sum(amount if where is None else F.when(where, as_column(amount))))
+    return as_money(F.sum(amount) if where is None else sum_if(amount, where))

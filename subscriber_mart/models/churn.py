@@ -49,7 +49,7 @@ def churn_model(
 def churn_risk(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Score the current base with the stored churn model, which is trained first if there is none."""
+    """Score the current base with the stored churn model, training one first if there is none."""
     snapshots = Lake(spark, lake_dir).read("subscriber_snapshots")
     stored = Warehouse(spark, warehouse_dir).churn_weights
     if stored.exists():
@@ -86,7 +86,8 @@ def fit_weights(labelled: DataFrame) -> Weights:
         F.array(*inputs.values()).alias("inputs"), F.col("churned").cast("double").alias("label")
     )
     with cached(examples):
-        [(left, stayed)] = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").collect()
+        outcomes = dict(examples.groupBy("label").count().collect())
+        left, stayed = outcomes.get(1.0, 0), outcomes.get(0.0, 0)
         if not (left and stayed):
             return {INTERCEPT: math.log((left + 1) / (stayed + 1))}
         learner = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS)

@@ -24,6 +24,6 @@ def assign_clusters(points: DataFrame, clusters: int, max_iterations: int) -> Da
     # The first centres are sampled by position, so positions must not depend on the cluster's size
     # or on the order in which tasks happened to finish.
     tasks = math.ceil(subscribers / SUBSCRIBERS_PER_TASK)
-    in_fixed_order = points.repartition(tasks, "subscriber_id").sortWithinPartitions("subscriber_id")
+    in_order = points.repartition(tasks, "subscriber_id").sortWithinPartitions("subscriber_id")
     learner = KMeans(k=clusters, seed=SEED, maxIter=max_iterations, predictionCol="cluster")
-    return learner.fit(in_fixed_order).transform(points)
+    return learner.fit(in_order).transform(points)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subscriber_mart.functions.columns import or_zero
+from subscriber_mart.functions.columns import sum_if
 from subscriber_mart.operators.snapshots import LINE, snapshot_calendar, stage
 from subscriber_mart.sources.lake import Lake
 
@@ -23,7 +23,7 @@ def status_projection(spark: SparkSession, lake_dir: str, days: int = 30) -> Dat
     moves = snapshot_calendar(snapshots).join(_count_moves(snapshots), ["market", "dt"], "left")
 
     def lines(state: str, condition: Column) -> Column:
-        return or_zero(F.sum(F.when((F.col("state") == state) & condition, F.col("count"))))
+        return sum_if("count", (F.col("state") == state) & condition)
 
     is_observed = F.datediff("next_dt", "dt") == 1
     moved = (
@@ -38,7 +38,7 @@ def status_projection(spark: SparkSession, lake_dir: str, days: int = 30) -> Dat
     course = F.aggregate(
         F.array_repeat(F.lit(None), days),
         F.array(F.col("start").cast("array<double>")),
-        lambda so_far, _: F.array_append(so_far, _next_day(F.element_at(so_far, -1), F.col("rates"))),
+        lambda past, _: F.array_append(past, _next_day(F.element_at(past, -1), F.col("rates"))),
     )
     by_state = F.map_from_arrays(F.lit(list(STATES)), "expected")
     return (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from subscriber_mart.functions.columns import filled, or_zero
 from subscriber_mart.models.clustering import assign_clusters
+from subscriber_mart.operators.joins import broadcast_if_small
 from subscriber_mart.operators.recharges import recharges_before
 from subscriber_mart.session import materialize
 from subscriber_mart.settings import OFFERS_PER_SUBSCRIBER, RUN_DATE
@@ -30,7 +31,7 @@ def offer_recommender(
     lake_dir: str,
     warehouse_dir: str | None = None,
     learn_before: date = RUN_DATE.replace(day=1),
-    taste_groups: int = 16,
+    taste_groups: int = 12,
 ) -> DataFrame:
     """Recommend new offers to everyone who has bought one, and write them as an offer file.
 
@@ -50,13 +51,14 @@ def offer_recommender(
 def recommend(
     purchases: DataFrame, taste_groups: int, count: int = OFFERS_PER_SUBSCRIBER
 ) -> DataFrame:
-    """Each buyer's ``count`` best unbought offers, with ``offer_rank`` and a ``score`` from 0 to 1."""
+    """Each buyer's ``count`` best unbought offers, ranked, with a ``score`` from 0 to 1."""
     # A basket holds each offer once, so the catalogue bounds it however often a line recharges.
     baskets = materialize(
         purchases.groupBy("subscriber_id").agg(F.collect_set("offer_id").alias("bought"))
     )
-    hashed = HashingTF(inputCol="bought", outputCol="hashed", numFeatures=HASHED_OFFERS)
-    points = Normalizer(inputCol="hashed", outputCol="features").transform(hashed.transform(baskets))
+    hasher = HashingTF(inputCol="bought", outputCol="hashed", numFeatures=HASHED_OFFERS)
+    normalizer = Normalizer(inputCol="hashed", outputCol="features")
+    points = normalizer.transform(hasher.transform(baskets))
     members = materialize(
         assign_clusters(points, taste_groups, MAX_ITERATIONS).select(*baskets.columns, "cluster")
     )
@@ -66,7 +68,7 @@ def recommend(
     best_first = Window.partitionBy("subscriber_id").orderBy("position")
     return (
         members.withColumn("position", positions)
-        .join(materialize(_group_rankings(members, taste_groups)), ["cluster", "position"])
+        .join(broadcast_if_small(_group_rankings(members, taste_groups)), ["cluster", "position"])
         .where(~F.array_contains("bought", F.col("offer_id")))
         .withColumn("offer_rank", F.row_number().over(best_first))
         .where(F.col("offer_rank") <= count)

@@ -4,18 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subscriber_mart.functions.columns import filled
-from subscriber_mart.operators.joins import hot_keys, salted_lookup
+from subscriber_mart.operators.joins import HOT_KEY_ROWS, hot_keys, salted_lookup
 from subscriber_mart.operators.snapshots import LINE
 from subscriber_mart.session import materialize
 from subscriber_mart.settings import FIXED, POSTPAID
 
-LINKING_COLUMNS = ["account_id", "contact_id"]
-
 
 def households(base: DataFrame) -> DataFrame:
     """Each line with its household's id, which is its smallest subscriber, and its figures."""
-    lines = materialize(base.select(*LINE, *LINKING_COLUMNS))
-    components = connected_components(_links(lines)).withColumnRenamed("node", "subscriber_id")
+    lines = materialize(base.select(*LINE, "account_id", "contact_id"))
+    links = _star(lines, "account_id").union(_star(lines, "contact_id"))
+    components = connected_components(links).withColumnRenamed("node", "subscriber_id")
     members = materialize(
         lines.join(components, "subscriber_id", "left").select(
             *LINE, F.coalesce("label", "subscriber_id").alias("label")
@@ -37,53 +36,55 @@ def connected_components(edges: DataFrame) -> DataFrame:
     analysis" (2020). In each pass every node takes the name with the lowest hash among itself and
     its neighbours, and edges within one name vanish. Hashes rank the nodes at random, so a chain
     shrinks along its whole length at once, and each pass is much smaller than the last.
-
-    Both sides of every join are stored tables, which lets adaptive execution split a hub's edges.
     """
     edges = materialize(edges)
-    renamings = []
-    while not (renamings and edges.isEmpty()):
-        renamings.append(materialize(_lowest_neighbours(edges)))
-        edges = materialize(_contract(edges, renamings[-1]))
-
-    labels = renamings.pop()
-    for earlier in reversed(renamings):
-        labels = earlier.join(labels.toDF("label", "final"), "label", "left").select(
+    passes = []
+    while edge_count := edges.count():
+        hubs = hot_keys(_ends(edges), "node") if edge_count >= HOT_KEY_ROWS else []
+        labels = materialize(_lowest_neighbours(edges))
+        passes.append((labels, hubs))
+        edges = materialize(_contract(edges, labels, hubs))
+    if not passes:
+        return edges.toDF("node", "label")
+
+    final, _ = passes.pop()
+    for labels, hubs in reversed(passes):
+        final = salted_lookup(labels, final.toDF("label", "final"), "label", hubs).select(
             "node", F.coalesce("final", "label").alias("label")
         )
-    return labels
+    return final
 
 
-def _links(lines: DataFrame) -> DataFrame:
-    """Edges from each subscriber to one hub of its account and to one of its contact.
+def _star(lines: DataFrame, shared: str) -> DataFrame:
+    """Edges to one hub from all subscribers that have the same value of ``shared``.
 
     A star connects the same lines as all pairs would, with one edge per line.
     """
-    shared = lines.unpivot("subscriber_id", LINKING_COLUMNS, "link", "value").where(filled("value"))
-    hubs = (
-        shared.groupBy("link", "value")
-        .agg(_lowest("subscriber_id").alias("a"), F.count("*").alias("lines"))
-        .where(F.col("lines") > 1)
-    )
-    edges = shared.join(materialize(hubs), ["link", "value"])
-    return edges.select("a", F.col("subscriber_id").alias("b")).where("a != b")
+    linked = lines.where(filled(shared)).select(shared, F.col("subscriber_id").alias("a"))
+    hubs = linked.groupBy(shared).agg(_lowest("a").alias("b"))
+    edges = salted_lookup(linked, hubs, shared, hot_keys(linked, shared))
+    return edges.select("a", "b").where("a != b")
 
 
 def _lowest(node: str) -> Column:
     return F.min_by(node, F.xxhash64(node))
 
 
+def _ends(edges: DataFrame) -> DataFrame:
+    """Both ends of every edge as ``node``, each with the lower of the two."""
+    lower = F.when(F.xxhash64("a") < F.xxhash64("b"), F.col("a")).otherwise(F.col("b"))
+    return edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    lower_end = F.when(F.xxhash64("a") < F.xxhash64("b"), F.col("a")).otherwise(F.col("b"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("label"))
-    return ends.groupBy("node").agg(_lowest("label").alias("label"))
+    return _ends(edges).groupBy("node").agg(_lowest("lower").alias("label"))
 
 
-def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, labels: DataFrame, hubs: list[int]) -> DataFrame:
+    for end in ("a", "b"):
+        edges = salted_lookup(edges, labels.toDF(end, f"new_{end}"), end, hubs)
     return (
-        edges.join(labels.toDF("a", "new_a"), "a")
-        .join(labels.toDF("b", "new_b"), "b")
-        .where("new_a != new_b")
+        edges.where("new_a != new_b")
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )

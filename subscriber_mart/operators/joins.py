@@ -11,12 +11,14 @@ from pyspark.sql.types import DateType
 
 from subscriber_mart.functions.columns import all_of, any_of, filled
 from subscriber_mart.functions.days import micros
+from subscriber_mart.session import materialize
 
 MAX_BROADCAST_ROWS = 50_000
 MAX_FILTER_KEYS = 200
 
-HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 200
+HOT_KEY_ROWS = 10_000
+MAX_HOT_KEYS = 1_000
+SALTS = 1_024
 
 AS_OF_SLICE = timedelta(hours=1)
 
@@ -28,14 +30,15 @@ def _fetch_up_to(table: DataFrame, max_rows: int) -> pa.Table | None:
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A narrow summary table, ready to be broadcast if it proves small and unchanged otherwise.
+    """A narrow summary table, ready to be broadcast if it proves small.
 
     Spark takes an aggregate of a large table to be large, and would shuffle the other side of the
-    join before finding out that it is not.
+    join before finding out that it is not. A table that does prove large is stored and joined by
+    shuffle, where adaptive execution can split skewed keys.
     """
     rows = _fetch_up_to(table, max_rows)
     if rows is None:
-        return table
+        return materialize(table)
     return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
 
 
@@ -48,19 +51,18 @@ def keep_listed(rows: DataFrame, listed: DataFrame, max_keys: int = MAX_FILTER_K
     if keys is None:
         renamed = listed.toDF(*(f"_{name}" for name in listed.columns))
         same = all_of(F.equal_null(name, f"_{name}") for name in listed.columns)
-        return rows.join(renamed, same, "left_semi")
+        return rows.join(broadcast_if_small(renamed), same, "left_semi")
 
     *leading, last = listed.columns
     endings = defaultdict(list)
     for key in keys.to_pylist():
         endings[tuple(key[name] for name in leading)].append(key[last])
-    return rows.where(
-        any_of(
-            all_of(F.col(name).eqNullSafe(value) for name, value in zip(leading, start, strict=True))
-            & _is_among(last, values)
-            for start, values in endings.items()
-        )
-    )
+
+    def matches(start: tuple) -> Column:
+        same_start = (_is_among(name, [value]) for name, value in zip(leading, start, strict=True))
+        return all_of(same_start) & _is_among(last, endings[start])
+
+    return rows.where(any_of(map(matches, endings)))
 
 
 def _is_among(name: str, values: Sequence) -> Column:
@@ -70,20 +72,21 @@ def _is_among(name: str, values: Sequence) -> Column:
 
 def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
     """The most frequent values of ``key``, as far as they have too many rows for one task."""
-    sizes = rows.where(filled(key)).groupBy(key).count().where(F.col("count") >= min_rows)
+    sizes = rows.groupBy(key).count().where(F.col("count") >= min_rows)
     return [row[key] for row in sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
 
 
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence) -> DataFrame:
-    """Left join on ``key`` that spreads the rows of ``hot`` and null keys over all tasks.
+    """Left join on ``key`` that spreads the rows of the ``hot`` keys over many tasks.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate on the same key.
     Only the lookup rows of hot keys are copied, and the result is the same whichever keys are hot.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    is_hot = F.col(key).isin(list(hot))
-    salt = F.when(F.isnull(key) | is_hot, F.pmod(F.hash(*rows.columns), salts)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    if not hot:
+        return rows.join(lookup, key, "left")
+    is_hot = _is_among(key, hot)
+    salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), SALTS)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
     return (
         rows.withColumn("_salt", salt)
         .join(lookup.withColumn("_salt", every_salt), [key, "_salt"], "left")

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscriber_mart.functions.columns import filled
-from subscriber_mart.functions.days import before, utc_hour
+from subscriber_mart.functions.days import before, in_days_before, utc_hour
 from subscriber_mart.functions.text import clean_code
 
 SENT = "SENT"
 OPEN = "OPEN"
 CLICK = "CLICK"
 BOUNCE = "BOUNCE"
+UNSUBSCRIBE = "UNSUBSCRIBE"
 
 
 def mail_of_kind(events: DataFrame, *kinds: str) -> DataFrame:
@@ -40,8 +41,36 @@ def engagement(events: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def suppressions(events: DataFrame, as_of: date, max_weekly_sends: int) -> DataFrame:
+    """The subscribers who are not to be mailed on ``as_of``, each with the strongest ``reason``.
+
+    An address counts as bouncing until a later open or click shows that it works again.
+    """
+    kind, ts = F.col("kind"), F.col("ts")
+    is_recent_send = (kind == SENT) & in_days_before("ts", as_of, 7)
+    subscribers = (
+        mail_of_kind(events.where(before("ts", as_of)), SENT, OPEN, CLICK, BOUNCE, UNSUBSCRIBE)
+        .groupBy("subscriber_id")
+        .agg(
+            F.bool_or(kind == UNSUBSCRIBE).alias("unsubscribed"),
+            F.max(F.when(kind == BOUNCE, ts)).alias("bounced_at"),
+            F.max(F.when(kind.isin(OPEN, CLICK), ts)).alias("engaged_at"),
+            F.count_distinct(F.when(is_recent_send, F.col("event_id"))).alias("sends_7d"),
+        )
+    )
+    works_again = (F.col("engaged_at") > F.col("bounced_at")).eqNullSafe(True)
+    reason = (
+        F.when(F.col("unsubscribed"), "UNSUBSCRIBED")
+        .when(filled("bounced_at") & ~works_again, "BOUNCING")
+        .when(F.col("sends_7d") >= max_weekly_sends, "MAILED_ENOUGH")
+    )
+    return subscribers.select("subscriber_id", reason.alias("reason"), "sends_7d").where(
+        filled("reason")
+    )
+
+
 def funnel_steps(events: DataFrame) -> DataFrame:
-    """Whether each recipient of a campaign ``opened``, then ``clicked``, and whether it ``bounced``.
+    """Whether each recipient's mail was ``opened``, then ``clicked``, and whether it ``bounced``.
 
     An open counts from the first send on, and a click from that open on. A mail scanner can open
     one mail without limit, so a recipient's events are first summarized hour by hour: only in the

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from subscriber_mart.functions.columns import as_money, filled, or_zero
 from subscriber_mart.operators.events import count_recent_events
-from subscriber_mart.operators.joins import hot_keys, salted_lookup
+from subscriber_mart.operators.joins import broadcast_if_small, hot_keys, salted_lookup
 from subscriber_mart.operators.recharges import summarize_topups
 
 
@@ -50,7 +50,8 @@ def prepaid_profile(
     """Add the plan in force, and the top-ups and events of the four weeks before ``as_of``."""
     topups = summarize_topups(recharges, as_of, [28]).drop("days_since")
     active = subscriber_view(base, topups, count_recent_events(events, as_of, 28))
-    priced = subscriber_view(active, plans.select("plan_id", "plan_name", "fee"), key="plan_id")
+    details = broadcast_if_small(plans.select("plan_id", "plan_name", "fee"))
+    priced = subscriber_view(active, details, key="plan_id")
     counts = {name: or_zero(name) for name in ("topups_28d", "low_balance_28d", "adjustments_28d")}
     return priced.withColumns(
         {**counts, "amount_28d": as_money("amount_28d"), "no_recharge": counts["topups_28d"] == 0}
@@ -61,7 +62,7 @@ def postpaid_profile(base: DataFrame, plans: DataFrame) -> DataFrame:
     """Add the plan in force. Subscribers on a plan that is not catalogued stay, and are flagged."""
     details = plans.select("plan_id", "version_id", "plan_name", "family", "fee")
     return (
-        subscriber_view(base, details, key="plan_id")
+        subscriber_view(base, broadcast_if_small(details), key="plan_id")
         .withColumn("unknown_plan", F.isnull("version_id"))
         .drop("version_id")
     )

@@ -1,8 +1,4 @@
-"""The plan catalogue over time, and subscribers' moves between plans.
-
-The catalogue does not grow with subscribers. Its joins carry no hint: Spark broadcasts it as long
-as its files are below the broadcast threshold.
-"""
+"""The plan catalogue over time, and subscribers' moves between plans."""
 
 from datetime import date
 
@@ -10,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscriber_mart.functions.columns import filled, or_zero
+from subscriber_mart.operators.joins import broadcast_if_small
 from subscriber_mart.operators.rows import latest_per
 from subscriber_mart.operators.snapshots import LINE
 
@@ -20,26 +17,24 @@ def plans_in_force(versions: DataFrame, as_of: date) -> DataFrame:
     return latest_per(started, ["plan_id"], ["valid_from", "version_id"])
 
 
+def plan_periods(versions: DataFrame) -> DataFrame:
+    """Each version that was ever in force, from ``valid_from`` until just before ``valid_to``."""
+    replaced_on = F.lead("valid_from").over(Window.partitionBy("plan_id").orderBy("valid_from"))
+    in_force = latest_per(versions, ["plan_id", "valid_from"], ["version_id"])
+    return broadcast_if_small(in_force.withColumn("valid_to", replaced_on))
+
+
 def attach_plan_on_day(
-    rows: DataFrame, versions: DataFrame, plan: str, day: str, **attributes: str
+    rows: DataFrame, periods: DataFrame, plan_id: str, day: str, name: str = "plan"
 ) -> DataFrame:
-    """Add attributes of each row's ``plan`` as they stood on the row's ``day``; null if unknown.
-
-    Each keyword names a new column and gives the catalogue column that fills it.
-    """
-    replaced_on = F.lead("valid_from").over(Window.partitionBy("plan_id").orderBy("valid_from"))
-    periods = latest_per(versions, ["plan_id", "valid_from"], ["version_id"]).select(
-        F.col("plan_id").alias("_plan"),
-        F.col("valid_from").alias("_from"),
-        replaced_on.alias("_until"),
-        *(F.col(source).alias(name) for name, source in attributes.items()),
-    )
+    """Add the struct ``name``: the version of each row's plan in force on its ``day``, or null."""
+    plan = F.col(name)
     in_force = (
-        (F.col(plan) == F.col("_plan"))
-        & (F.col(day) >= F.col("_from"))
-        & (F.isnull("_until") | (F.col(day) < F.col("_until")))
+        (F.col(plan_id) == plan["plan_id"])
+        & (F.col(day) >= plan["valid_from"])
+        & (plan["valid_to"].isNull() | (F.col(day) < plan["valid_to"]))
     )
-    return rows.join(periods, in_force, "left").drop("_plan", "_from", "_until")
+    return rows.join(periods.select(F.struct("*").alias(name)), in_force, "left")
 
 
 def plan_table(base: DataFrame, plans: DataFrame) -> DataFrame:
@@ -71,9 +66,10 @@ def plan_changes(plan_ranges: DataFrame, versions: DataFrame) -> DataFrame:
         F.col("plan_id").alias("new_plan_id"),
     ).where(filled("old_plan_id"))
 
-    priced = attach_plan_on_day(changes, versions, "old_plan_id", "change_dt", old_fee="fee")
-    priced = attach_plan_on_day(priced, versions, "new_plan_id", "change_dt", new_fee="fee")
-    difference = F.col("new_fee") - F.col("old_fee")
+    periods = plan_periods(versions)
+    priced = attach_plan_on_day(changes, periods, "old_plan_id", "change_dt", "old_plan")
+    priced = attach_plan_on_day(priced, periods, "new_plan_id", "change_dt", "new_plan")
+    difference = F.col("new_plan.fee") - F.col("old_plan.fee")
     direction = (
         F.when(difference > 0, "UPGRADE")
         .when(difference < 0, "DOWNGRADE")

@@ -16,8 +16,8 @@ from subscriber_mart.operators.events import arrived_late
 from subscriber_mart.settings import ALLOWED_LATENESS, INACTIVITY_DAYS
 
 
-def each_recharge_once(recharges: DataFrame, *more_columns: str) -> DataFrame:
-    return recharges.select("recharge_id", "subscriber_id", "ts", "amount", *more_columns).distinct()
+def each_recharge_once(recharges: DataFrame, *more: str) -> DataFrame:
+    return recharges.select("recharge_id", "subscriber_id", "ts", "amount", *more).distinct()
 
 
 def recharges_before(recharges: DataFrame, as_of: date) -> DataFrame:
@@ -35,7 +35,7 @@ def daily_topups(recharges: DataFrame) -> DataFrame:
 
 
 def summarize_topups(recharges: DataFrame, as_of: date, periods: Sequence[int]) -> DataFrame:
-    """Per subscriber: count and amount over each period of days before ``as_of``, and the last day."""
+    """Per subscriber: count and amount in each period of days before ``as_of``, and last day."""
     within = {days: in_days_before("ts", as_of, days) for days in periods}
     return (
         each_recharge_once(recharges_before(recharges, as_of))

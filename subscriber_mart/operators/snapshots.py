@@ -22,7 +22,7 @@ def filter_market(rows: DataFrame, *markets: str) -> DataFrame:
 
 
 def stage(snapshots: DataFrame) -> DataFrame:
-    """One clean row per line and day: its last correction. Rows without a subscriber are left out."""
+    """One clean row per line and day: its last correction. Rows of no subscriber are left out."""
     rows = latest_per(snapshots.where(filled("subscriber_id")), [*LINE, "dt"], ["row_id"])
     cleaned = {name: clean(name) for name, clean in _CLEANING.items() if name in rows.columns}
     return rows.withColumns(cleaned).drop("row_id")
@@ -44,7 +44,7 @@ def days_present(snapshots: DataFrame) -> DataFrame:
 
 
 def sightings(lines: DataFrame) -> DataFrame:
-    """From ``days_present``, one row per line and ``dt`` with its ``last_seen`` and ``next_seen``."""
+    """From ``days_present``, each line and ``dt`` with its ``last_seen`` and ``next_seen``."""
     return lines.select("*", F.posexplode("days").alias("position", "dt")).select(
         *LINE,
         "dt",
@@ -93,17 +93,19 @@ def current_base(snapshots: DataFrame, as_of: date) -> DataFrame:
 
 
 def base_with_churn(snapshots: DataFrame, as_of: date, judged_on: date) -> DataFrame:
-    """The base of ``as_of``, with ``churned`` for lines that their market lacks on ``judged_on``."""
+    """The base of ``as_of``, with ``churned`` for the lines that are gone on ``judged_on``."""
     staying = current_base(snapshots, judged_on).select(*LINE, F.lit(False).alias("churned"))
     return current_base(snapshots, as_of).join(staying, LINE, "left").fillna({"churned": True})
 
 
-def days_to_retain(snapshots: DataFrame, as_of: date, keep_days: int) -> DataFrame:
-    """The snapshots worth keeping: those of the last ``keep_days`` days, and each month's last."""
-    days = snapshots.where(F.col("dt") <= as_of).select("market", "dt").distinct()
+def with_retention(days: DataFrame, as_of: date, keep_days: int) -> DataFrame:
+    """From one row per snapshot, those up to ``as_of`` with whether they are to be ``kept``.
+
+    Kept are the snapshots of the last ``keep_days`` days, and each market's last of every month.
+    """
     month_end = F.max("dt").over(Window.partitionBy("market", F.trunc("dt", "month")))
     is_kept = (F.col("dt") == month_end) | (F.col("dt") > as_of - timedelta(days=keep_days))
-    return days.withColumn("kept", is_kept).where("kept").drop("kept")
+    return days.where(F.col("dt") <= as_of).withColumn("kept", is_kept)
 
 
 def departures(seen: DataFrame, calendar: DataFrame) -> DataFrame:

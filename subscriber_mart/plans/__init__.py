@@ -7,7 +7,7 @@ from subscriber_mart.plans.backups import (
     prepaid_backups,
 )
 from subscriber_mart.plans.bases import fixed_base_refresh, mobile_base_refresh, stage_subscribers
-from subscriber_mart.plans.campaigns import mail_engagement, winback_audience
+from subscriber_mart.plans.campaigns import mail_engagement, mail_suppression, winback_audience
 from subscriber_mart.plans.daily import daily_refresh
 from subscriber_mart.plans.feedback import (
     fixed_feedback_history,
@@ -51,6 +51,7 @@ __all__ = [
     "land_scores",
     "land_snapshot",
     "mail_engagement",
+    "mail_suppression",
     "mobile_base_refresh",
     "offer_intake",
     "postpaid_backups",

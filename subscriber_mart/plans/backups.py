@@ -10,9 +10,9 @@ from subscriber_mart.functions.columns import money_sum
 from subscriber_mart.functions.days import before, in_days_before
 from subscriber_mart.operators.events import with_event_day
 from subscriber_mart.operators.joins import broadcast_if_small, keep_listed
-from subscriber_mart.operators.snapshots import days_to_retain, filter_market, served_snapshots
+from subscriber_mart.operators.snapshots import filter_market, served_snapshots, with_retention
 from subscriber_mart.session import run_together
-from subscriber_mart.settings import EVENT_KINDS, POSTPAID, PREPAID, RUN_DATE
+from subscriber_mart.settings import EVENT_KINDS, KEEP_DAYS, POSTPAID, PREPAID, RUN_DATE
 from subscriber_mart.sinks.archives import archive_lines
 from subscriber_mart.sinks.backups import Copy, backup_table, verify_copies
 from subscriber_mart.sinks.warehouse import Warehouse
@@ -48,7 +48,7 @@ def postpaid_backups(
     lake_dir: str,
     warehouse_dir: str | None = None,
     run_date: date = RUN_DATE,
-    keep_days: int = 7,
+    keep_days: int = KEEP_DAYS,
 ) -> DataFrame:
     """Back up the postpaid snapshot and plans, safekeep recent and month-end snapshots, and verify.
 
@@ -58,7 +58,8 @@ def postpaid_backups(
 
     def safekeep() -> Copy:
         postpaid = filter_market(lake.read("subscriber_snapshots"), POSTPAID)
-        kept_days = broadcast_if_small(days_to_retain(postpaid, run_date, keep_days))
+        days = with_retention(postpaid.select("market", "dt").distinct(), run_date, keep_days)
+        kept_days = broadcast_if_small(days.where("kept").select("dt"))
         kept = keep_listed(postpaid, kept_days)
         warehouse.safekept_snapshots.replace_partitions(kept)
         stored = warehouse.safekept_snapshots.read_partition(market=POSTPAID)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from subscriber_mart.functions.columns import filled
 from subscriber_mart.functions.days import as_day, parse_day_key, to_day_key
-from subscriber_mart.operators.freshness import last_day
 from subscriber_mart.operators.rows import latest_per
 from subscriber_mart.operators.snapshots import (
     LINE,

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subscriber_mart.operators.mail import engagement
+from subscriber_mart.operators.mail import engagement, suppressions
 from subscriber_mart.operators.offers import best_offers, current_batch
 from subscriber_mart.operators.recharges import no_recharge
 from subscriber_mart.operators.snapshots import filter_market
@@ -28,6 +28,18 @@ def stage_market_mail(lake: Lake, warehouse: Warehouse, market: str, run_date: d
     warehouse.mail_engagement.replace_partition(engagement(events, run_date), market=market)
 
 
+def mail_suppression(
+    spark: SparkSession,
+    lake_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    max_weekly_sends: int = 2,
+) -> DataFrame:
+    """List whom campaigns must leave out: unsubscribed, bouncing or mailed enough this week."""
+    excluded = suppressions(Lake(spark, lake_dir).read("mail_events"), run_date, max_weekly_sends)
+    return Warehouse(spark, warehouse_dir).mail_suppression.replace(excluded)
+
+
 def winback_audience(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:

@@ -108,7 +108,9 @@ def _refresh(
     elif market == POSTPAID:
         build_postpaid_mart(lake, warehouse, bases[POSTPAID], run_date)
     else:
-        postpaid = bases[POSTPAID].rows if POSTPAID in bases else _published_base(warehouse, POSTPAID)
+        postpaid = (
+            bases[POSTPAID].rows if POSTPAID in bases else _published_base(warehouse, POSTPAID)
+        )
         view = build_fixed_view(lake, warehouse, bases[FIXED], postpaid, run_date)
         rows = with_first_seen(view, warehouse.published.read_partition(FIXED))
         publish(rows, warehouse.published, FIXED)

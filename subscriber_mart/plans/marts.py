@@ -1,6 +1,7 @@
 """The mobile marts: subscriber profiles, their dimensions and histories, and the published market.
 
-Every step replaces or merges, so a job that is repeated or restarted leaves the same tables.
+Each mart ends by taking its market's backups. Every step replaces or merges, so a job that is
+repeated or restarted leaves the same tables.
 """
 
 from datetime import date
@@ -30,7 +31,7 @@ from subscriber_mart.sources.lake import Lake
 def prepaid_mart(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Profile the prepaid base by top-ups, plan and events, update the mart, publish and back up."""
+    """Profile the prepaid base by top-ups, plan and events, update the mart and publish it."""
     lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
     base = _open_market(lake, warehouse, PREPAID, run_date)
     return build_prepaid_mart(lake, warehouse, base, run_date).drop("account_id")
@@ -70,7 +71,7 @@ def build_prepaid_mart(
 def postpaid_mart(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Profile the postpaid base by plan and history, update the mart, publish and back up."""
+    """Profile the postpaid base by plan and history, update the mart and publish it."""
     lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
     base = _open_market(lake, warehouse, POSTPAID, run_date)
     return build_postpaid_mart(lake, warehouse, base, run_date)
@@ -170,7 +171,7 @@ def _update_plan_history(
 
 
 def _staged_since(lake: Lake, ranges: DataFrame, market: str, up_to: date | None) -> DataFrame:
-    """The snapshots that a history may lack: those from its last change on. Older ones stay unread."""
+    """The snapshots that a history may lack: those from the day of its last change on."""
     since = last_day(ranges, "valid_from")
     snapshots = filter_market(lake.read("subscriber_snapshots"), market)
     if since is not None:

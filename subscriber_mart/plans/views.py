@@ -147,7 +147,7 @@ def publish_market(
 
 
 def _known_responses(lake: Lake, warehouse: Warehouse, product: str) -> DataFrame:
-    """A product's responses: the warehouse's history once feedback is loaded there, or the lake's."""
+    """A product's responses: the lake's, until feedback has been loaded into the warehouse."""
     history = warehouse.response_history
     return responses_of(
         history.read() if history.exists() else lake.read("response_history"), product

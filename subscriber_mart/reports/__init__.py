@@ -15,9 +15,16 @@ from subscriber_mart.reports.churn import (
     detect_churn,
     snapshot_fallback,
 )
-from subscriber_mart.reports.deliveries import list_deliveries, missing_deliveries, pick_delivery
+from subscriber_mart.reports.deliveries import (
+    delivery_quality,
+    list_deliveries,
+    missing_deliveries,
+    pick_delivery,
+    redelivery_changes,
+)
 from subscriber_mart.reports.freshness import (
     feed_freshness,
+    lake_watermarks,
     latest_check,
     load_timeliness,
     load_volume_anomalies,
@@ -30,7 +37,9 @@ from subscriber_mart.reports.quality import (
     approx_balance_quantiles,
     day_key_audit,
     late_recharges,
+    orphan_records,
     snapshot_quality,
+    snapshot_retention,
     topup_reconciliation,
     view_reconciliation,
 )
@@ -44,7 +53,7 @@ from subscriber_mart.reports.recharges import (
     rolling_topups,
     topup_summary,
 )
-from subscriber_mart.reports.scores import attach_scores, score_band_churn
+from subscriber_mart.reports.scores import attach_scores, score_band_churn, score_drift
 
 __all__ = [
     "account_convergence",
@@ -59,9 +68,11 @@ __all__ = [
     "cohort_retention",
     "collections_outcomes",
     "day_key_audit",
+    "delivery_quality",
     "detect_churn",
     "feed_freshness",
     "household_links",
+    "lake_watermarks",
     "late_recharges",
     "latest_check",
     "list_deliveries",
@@ -72,6 +83,7 @@ __all__ = [
     "market_freshness",
     "missing_deliveries",
     "offer_uptake",
+    "orphan_records",
     "pick_delivery",
     "plan_dimension",
     "plan_fee_rollup",
@@ -79,12 +91,15 @@ __all__ = [
     "recharge_lapses",
     "recharge_value_deciles",
     "recharges_by_status",
+    "redelivery_changes",
     "refresh_action",
     "replication_lag",
     "rolling_topups",
     "score_band_churn",
+    "score_drift",
     "snapshot_fallback",
     "snapshot_quality",
+    "snapshot_retention",
     "stage_offers",
     "topup_reconciliation",
     "topup_summary",

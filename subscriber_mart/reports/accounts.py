@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from subscriber_mart.functions.columns import filled, money_sum
 from subscriber_mart.operators.households import households
+from subscriber_mart.operators.joins import broadcast_if_small
 from subscriber_mart.operators.rate_plans import plans_in_force
 from subscriber_mart.operators.snapshots import current_base, filter_market
 from subscriber_mart.settings import FIXED, MARKETS, POSTPAID, RUN_DATE
@@ -21,7 +22,7 @@ def account_convergence(spark: SparkSession, lake_dir: str, run_date: date = RUN
     lines = {market: F.count_if(F.col("market") == market) for market in MARKETS}
     return (
         base.where(filled("account_id"))
-        .join(fees, "plan_id", "left")
+        .join(broadcast_if_small(fees), "plan_id", "left")
         .groupBy("account_id")
         .agg(
             *(lines[market].alias(f"{market.lower()}_lines") for market in MARKETS),

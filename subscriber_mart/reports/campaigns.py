@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subscriber_mart.functions.columns import filled, or_zero
+from subscriber_mart.functions.columns import filled, or_zero, sum_if
 from subscriber_mart.functions.days import micros, micros_between, utc_day
 from subscriber_mart.functions.sketches import distinct_sketch, merged_count
 from subscriber_mart.functions.text import clean_code
@@ -153,13 +153,10 @@ def collections_outcomes(spark: SparkSession, lake_dir: str, days: int = 14) ->
         .withColumn("change", F.when(F.col("after.dt") > F.col("dt"), change))
     )
 
-    def responses_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("responses")).otherwise(0))
-
     total_change = or_zero(F.sum(F.col("change") * F.col("responses"))).cast("decimal(23,2)")
     return measured.groupBy("feed", "code").agg(
         F.sum("responses").alias("responses"),
-        responses_where(filled("change")).alias("measured"),
-        responses_where(F.col("change") < 0).alias("reduced"),
+        sum_if("responses", filled("change")).alias("measured"),
+        sum_if("responses", F.col("change") < 0).alias("reduced"),
         total_change.alias("balance_change"),
     )

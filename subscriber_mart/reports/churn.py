@@ -4,12 +4,12 @@ A line is first reduced to one entry per snapshot day, so the calendar bounds it
 however many rows it has in the lake.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subscriber_mart.functions.columns import filled, or_zero
+from subscriber_mart.functions.columns import filled, or_zero, sum_if
 from subscriber_mart.functions.days import as_day
 from subscriber_mart.operators.joins import broadcast_if_small
 from subscriber_mart.operators.snapshots import (
@@ -21,11 +21,12 @@ from subscriber_mart.operators.snapshots import (
     snapshot_calendar,
     stage,
 )
+from subscriber_mart.settings import RUN_DATE
 from subscriber_mart.sources.lake import Lake
 
 
 def snapshot_fallback(
-    spark: SparkSession, lake_dir: str, run_date: date = date(2024, 1, 24)
+    spark: SparkSession, lake_dir: str, run_date: date = RUN_DATE - timedelta(weeks=1)
 ) -> DataFrame:
     """The base that each market is served on a day, and how stale it is if it has not delivered."""
     base = current_base(Lake(spark, lake_dir).read("subscriber_snapshots"), run_date)
@@ -75,23 +76,21 @@ def base_movement(spark: SparkSession, lake_dir: str) -> DataFrame:
     snapshots = Lake(spark, lake_dir).read("subscriber_snapshots")
     arrivals = sightings(days_present(snapshots)).groupBy("market", "dt", "last_seen").count()
 
-    def lines(condition: Column) -> Column:
-        return or_zero(F.sum(F.when(condition, F.col("count"))))
-
+    step = ["market", "dt", "previous_dt"]
     stayed = F.col("closing") - F.col("joined") - F.col("returned")
     return (
         snapshot_calendar(snapshots)
         .join(arrivals, ["market", "dt"], "left")
-        .groupBy("market", "dt", "previous_dt")
+        .groupBy(*step)
         .agg(
-            lines(F.isnull("last_seen")).alias("joined"),
-            lines(F.col("last_seen") < F.col("previous_dt")).alias("returned"),
+            sum_if("count", F.isnull("last_seen")).alias("joined"),
+            sum_if("count", F.col("last_seen") < F.col("previous_dt")).alias("returned"),
             or_zero(F.sum("count")).alias("closing"),
         )
         .withColumn("opening", F.lag("closing").over(Window.partitionBy("market").orderBy("dt")))
         .withColumn("churned", F.col("opening") - stayed)
         .where(filled("previous_dt"))
-        .select("market", "dt", "previous_dt", "opening", "joined", "returned", "churned", "closing")
+        .select(*step, "opening", "joined", "returned", "churned", "closing")
         .withColumn("churn_rate", F.try_divide("churned", "opening"))
     )
 

@@ -12,7 +12,7 @@ from subscriber_mart.operators.rows import compute_once
 from subscriber_mart.settings import DEADLINE, RUN_DATE
 from subscriber_mart.sources.depot import DELIVERY, open_depot
 from subscriber_mart.sources.feeds import FEEDBACK_FEEDS
-from subscriber_mart.sources.parsing import is_csv_data
+from subscriber_mart.sources.parsing import is_csv_data, parse_csv
 
 
 def list_deliveries(
@@ -107,3 +107,43 @@ def missing_deliveries(
         "first_delivered_at",
         outcome.alias("outcome"),
     )
+
+
+def delivery_quality(spark: SparkSession, lake_dir: str, depot_dir: str | None = None) -> DataFrame:
+    """The share of malformed lines in each current feedback file, to take up with its provider."""
+    feeds = list(FEEDBACK_FEEDS.values())
+    parsed = parse_csv(open_depot(spark, lake_dir, depot_dir).feed_lines(feeds), feeds)
+    return (
+        parsed.groupBy("uri", "feed", "file_dt")
+        .agg(F.count("*").alias("data_lines"), F.count("reject_reason").alias("malformed_lines"))
+        .withColumn("malformed_share", F.col("malformed_lines") / F.col("data_lines"))
+    )
+
+
+def redelivery_changes(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """For each file delivered again, the distinct lines that it kept, added and removed.
+
+    Loads read only a name's latest delivery, so removed lines are data that may have been lost.
+    """
+    lines = open_depot(spark, lake_dir).all_lines().select(*DELIVERY, "line_text").distinct()
+    same_line = Window.partitionBy("uri", "line_text").orderBy("delivered_at")
+    by_origin = (
+        lines.withColumn("last_seen", F.lag("delivered_at").over(same_line))
+        .groupBy(*DELIVERY, "last_seen")
+        .count()
+    )
+    # Lines kept from the previous delivery, if there are any, are the most recently seen ones.
+    deliveries = by_origin.groupBy(*DELIVERY).agg(
+        F.sum("count").alias("lines"), F.max(F.struct("last_seen", "count")).alias("recent")
+    )
+
+    same_name = Window.partitionBy("uri").orderBy("delivered_at")
+    previous_at = F.lag("delivered_at").over(same_name)
+    kept = F.when(F.col("recent.last_seen") == previous_at, F.col("recent.count")).otherwise(0)
+    return deliveries.select(
+        *DELIVERY,
+        previous_at.alias("previous_delivered_at"),
+        kept.alias("kept_lines"),
+        (F.col("lines") - kept).alias("added_lines"),
+        (F.lag("lines").over(same_name) - kept).alias("removed_lines"),
+    ).where(filled("previous_delivered_at"))

@@ -1,6 +1,7 @@
 """Which tables are fresh, late or behind, and what runs should do about it."""
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from subscriber_mart.functions.columns import filled
 from subscriber_mart.functions.days import (
     as_day,
     at_time,
+    days_behind,
     expected_day,
     micros_between,
     parse_day_key,
@@ -20,6 +22,46 @@ from subscriber_mart.operators.rows import latest_per
 from subscriber_mart.settings import DEADLINE, FIXED, MARKETS, RUN_DATE
 from subscriber_mart.sources.lake import Lake
 
+# The column that dates the rows of each lake table that grows day by day.
+DAY_COLUMNS = {
+    "subscriber_snapshots": "dt",
+    "published_view": "data_dt",
+    "offer_scores": "batch_dt",
+}
+TIME_COLUMNS = {
+    "recharges": "ts",
+    "account_events": "ts",
+    "mail_events": "ts",
+    "response_history": "ts",
+    "model_scores": "scored_at",
+    "delivery_lines": "delivered_at",
+}
+
+
+def lake_watermarks(spark: SparkSession, lake_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Each lake table's last day up to the run date, its age, and its undated and future rows.
+
+    Future rows are counted apart, as a single one would make a stalled table look fresh.
+    """
+    lake = Lake(spark, lake_dir)
+    days = DAY_COLUMNS | {table: utc_day(column) for table, column in TIME_COLUMNS.items()}
+    dated = (
+        lake.read(table).select(F.lit(table).alias("table_name"), as_day(day).alias("day"))
+        for table, day in days.items()
+    )
+    day = F.col("day")
+    return (
+        reduce(DataFrame.union, dated)
+        .groupBy("table_name")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(day.isNull()).alias("undated_rows"),
+            F.count_if(day > run_date).alias("future_rows"),
+            F.max(F.when(day <= run_date, day)).alias("watermark"),
+        )
+        .withColumn("days_behind", days_behind(run_date, "watermark"))
+    )
+
 
 def market_freshness(spark: SparkSession, lake_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """For each market, whether the lake holds a newer snapshot than the published view.

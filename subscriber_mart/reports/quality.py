@@ -1,11 +1,12 @@
 """Checks to read before the lake's data is trusted."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subscriber_mart.functions.columns import any_of, filled, money_sum
+from subscriber_mart.functions.columns import any_of, filled, money_sum, sum_if
 from subscriber_mart.functions.days import (
     format_day,
     in_days_before,
@@ -15,13 +16,22 @@ from subscriber_mart.functions.days import (
 )
 from subscriber_mart.functions.text import clean_code, clean_text
 from subscriber_mart.operators.joins import broadcast_if_small
-from subscriber_mart.operators.snapshots import LINE, current_base, stage
-from subscriber_mart.settings import RUN_DATE, TOPUP
+from subscriber_mart.operators.snapshots import LINE, current_base, stage, with_retention
+from subscriber_mart.settings import KEEP_DAYS, RUN_DATE, TOPUP
 from subscriber_mart.sources.lake import Lake
 
 # Estimated quantiles are off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 1_000
 
+SUBSCRIBER_FACTS = (
+    "recharges",
+    "account_events",
+    "mail_events",
+    "response_history",
+    "model_scores",
+    "offer_scores",
+)
+
 
 def snapshot_quality(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Each snapshot's repeats, corrections, missing keys and statuses, and unknown plans."""
@@ -36,7 +46,7 @@ def snapshot_quality(spark: SparkSession, lake_dir: str) -> DataFrame:
     line = [*LINE, "dt"]
     distinct_rows = (
         lake.read("subscriber_snapshots")
-        .join(catalogue, "plan_id", "left")
+        .join(broadcast_if_small(catalogue), "plan_id", "left")
         .withColumns(faults)
         .groupBy(*line, "row_id", *faults)
         .agg(F.count("*").alias("copies"))
@@ -57,7 +67,7 @@ def snapshot_quality(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def day_key_audit(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Every numeric day key in the lake: its date, its rows of another day, and the true last day."""
+    """Every numeric day key in the lake: its date, its misdated rows, and the true last day."""
     lake = Lake(spark, lake_dir)
 
     def count_keys(table: str, key: str, own_day: Column) -> DataFrame:
@@ -81,6 +91,39 @@ def day_key_audit(spark: SparkSession, lake_dir: str) -> DataFrame:
     return keys.withColumn("is_watermark", filled("key_dt") & is_last)
 
 
+def orphan_records(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per table, the rows that no view will show because their subscriber is in no snapshot."""
+    lake = Lake(spark, lake_dir)
+    known = lake.read("subscriber_snapshots").select("subscriber_id", F.lit(True).alias("known"))
+    facts = (
+        lake.read(table).select(F.lit(table).alias("table_name"), "subscriber_id")
+        for table in SUBSCRIBER_FACTS
+    )
+    is_orphan = filled("subscriber_id") & F.isnull("known")
+    return (
+        reduce(DataFrame.union, facts)
+        .groupBy("table_name", "subscriber_id")
+        .count()
+        .join(known.distinct(), "subscriber_id", "left")
+        .groupBy("table_name")
+        .agg(
+            F.sum("count").alias("row_count"),
+            sum_if("count", F.isnull("subscriber_id")).alias("keyless_rows"),
+            sum_if("count", is_orphan).alias("orphan_rows"),
+            F.count_if(is_orphan).alias("orphan_subscribers"),
+        )
+    )
+
+
+def snapshot_retention(
+    spark: SparkSession, lake_dir: str, run_date: date = RUN_DATE, keep_days: int = KEEP_DAYS
+) -> DataFrame:
+    """Every snapshot up to the run date with its size, and whether it is still worth keeping."""
+    snapshots = Lake(spark, lake_dir).read("subscriber_snapshots")
+    sizes = snapshots.groupBy("market", "dt").agg(F.count("*").alias("row_count"))
+    return with_retention(sizes, run_date, keep_days)
+
+
 def late_recharges(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The recharges that a nightly load of newer days misses, as their day was loaded already."""
     recharges = Lake(spark, lake_dir).read("recharges")

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscriber_mart.functions.columns import filled, money_sum
+from subscriber_mart.functions.columns import filled, money_sum, sum_if
 from subscriber_mart.operators.history import to_ranges
 from subscriber_mart.operators.rate_plans import (
     attach_plan_on_day,
     plan_changes,
+    plan_periods,
     plan_table,
     plans_in_force,
 )
@@ -43,15 +44,15 @@ def plan_fee_rollup(spark: SparkSession, lake_dir: str) -> DataFrame:
         .agg(F.count("*").alias("lines"))
     )
     priced = attach_plan_on_day(
-        by_plan, lake.read("rate_plans"), "plan_id", "dt", family="family", fee="fee"
-    )
+        by_plan, plan_periods(lake.read("rate_plans")), "plan_id", "dt"
+    ).select("market", "dt", "lines", "plan.family", "plan.fee")
     snapshot, family = ["market", "dt"], ["market", "dt", "family"]
     return (
         priced.groupingSets([family, snapshot], *family)
         .agg(
             (F.grouping("family") == 1).alias("is_total"),
             F.sum("lines").alias("active_lines"),
-            F.sum(F.when(F.isnull("fee"), F.col("lines")).otherwise(0)).alias("unpriced_lines"),
+            sum_if("lines", F.isnull("fee")).alias("unpriced_lines"),
             money_sum(F.col("fee") * F.col("lines")).alias("monthly_fees"),
         )
         .select(*snapshot, "is_total", "family", "active_lines", "unpriced_lines", "monthly_fees")

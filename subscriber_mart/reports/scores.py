@@ -2,15 +2,18 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subscriber_mart.functions.days import before, previous_month_end
+from subscriber_mart.functions.columns import filled
+from subscriber_mart.functions.days import before, previous_month_end, utc_day
 from subscriber_mart.operators.scores import attach_current_score, latest_scores
 from subscriber_mart.operators.snapshots import base_with_churn, presence
 from subscriber_mart.settings import RUN_DATE
 from subscriber_mart.sources.lake import Lake
 
+BANDS = 10
+
 
 def attach_scores(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Every line of every snapshot with the model score that was current on that day."""
@@ -24,16 +27,44 @@ def score_band_churn(spark: SparkSession, lake_dir: str, run_date: date = RUN_DA
     lake = Lake(spark, lake_dir)
     scored_by = previous_month_end(run_date)
     known = lake.read("model_scores").where(before("scored_at", scored_by + timedelta(days=1)))
-    tenth = F.floor(F.col("score") * 10).cast("int")
-    band = F.when(tenth < 0, 0).when(tenth > 9, 9).otherwise(tenth)
-
     bands = (
         base_with_churn(lake.read("subscriber_snapshots"), scored_by, run_date)
         .join(latest_scores(known), "subscriber_id", "left")
-        .groupBy("market", band.alias("band"))
+        .groupBy("market", _band().alias("band"))
         .agg(F.count("*").alias("subscribers"), F.count_if("churned").alias("churned"))
         .withColumn("churn_rate", F.col("churned") / F.col("subscribers"))
     )
     market = Window.partitionBy("market")
     market_rate = F.sum("churned").over(market) / F.sum("subscribers").over(market)
     return bands.withColumn("lift", F.try_divide("churn_rate", market_rate))
+
+
+def score_drift(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How much each week's scores differ in distribution from those of the week before.
+
+    ``stability_index`` is the population stability index over the score bands, with one score added
+    to each band so that none is empty. Above about 0.25 the model or its inputs have changed. It is
+    null after a week without scores.
+    """
+    scores = Lake(spark, lake_dir).read("model_scores").where(filled("score", "scored_at"))
+    day = utc_day("scored_at")
+    shares = ((F.count_if(_band() == band) + 1) / (F.count("*") + BANDS) for band in range(BANDS))
+    weeks = (
+        scores.distinct()
+        .groupBy(F.date_sub(day, F.weekday(day)).alias("week_start"))
+        .agg(F.count("*").alias("scores"), F.array(*shares).alias("shares"))
+    )
+    earlier = weeks.select(
+        F.date_add("week_start", 7).alias("week_start"), F.col("shares").alias("earlier")
+    )
+    terms = F.zip_with("shares", "earlier", lambda now, then: (now - then) * F.log(now / then))
+    index = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    return weeks.join(earlier, "week_start", "left").select(
+        "week_start", "scores", F.round(index, 6).alias("stability_index")
+    )
+
+
+def _band() -> Column:
+    """The tenth of the range from 0 to 1 that a score is in, or nearest to."""
+    band = F.floor(F.col("score") * BANDS).cast("int")
+    return F.when(band < 0, 0).when(band >= BANDS, BANDS - 1).otherwise(band)

@@ -24,6 +24,7 @@ TOPUP = "TOPUP"
 EVENT_KINDS = (LOW_BALANCE, ADJUSTMENT, TOPUP)
 
 INACTIVITY_DAYS = 28
+KEEP_DAYS = 7
 SCORE_MAX_AGE_DAYS = 30
 OFFERS_PER_SUBSCRIBER = 3
 ALLOWED_LATENESS = timedelta(hours=72)

@@ -4,7 +4,6 @@ import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from subscriber_mart.functions.days import format_day, parse_iso_day
 
@@ -44,7 +43,10 @@ def publish_extract(spark: SparkSession, extract: str, columns: list[str], targe
 
 
 def read_extract(spark: SparkSession, extract: str, schema: str) -> DataFrame:
-    """The typed records of an extract. ``raw_record`` is null unless a record is malformed."""
+    """The typed records of an extract. ``raw_record`` is null unless a record is malformed.
+
+    Spark checks the types of only those fields that a query uses, so store all of them.
+    """
     return _read(spark, extract, f"{schema}, raw_record STRING")
 
 
@@ -59,6 +61,6 @@ def read_date_marker(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    # With column pruning Spark would check only the fields that a query happens to use.
+    # With column pruning Spark would overlook records with a wrong number of fields.
     reader = spark.read.options(**_DIALECT, columnPruning=False).schema(schema)
     return reader.csv(folder, multiLine=True, columnNameOfCorruptRecord="raw_record")

@@ -40,7 +40,7 @@ def write_raw_files(lines: DataFrame, root: str, lines_per_piece: int = LINES_PE
         .sortWithinPartitions("folder", "piece", "line_no")
         .select("folder", "piece", "line_text")
         .write.partitionBy("folder", "piece")
-        .option("partitionOverwriteMode", "static")
+        .options(partitionOverwriteMode="static", maxRecordsPerFile=0)
         .mode("overwrite")
         .text(root)
     )
@@ -51,7 +51,7 @@ def has_raw_files(spark: SparkSession, root: str) -> bool:
 
 
 def read_raw_files(spark: SparkSession, root: str, feeds: Sequence[Feed]) -> DataFrame:
-    """The lines of the files of ``feeds`` under ``root``, each with its ``feed`` and ``file_dt``."""
+    """The lines of the files of ``feeds`` under ``root``, with their ``feed`` and ``file_dt``."""
     if has_raw_files(spark, root):
         pieces = spark.read.schema(_PIECES).text(root, wholetext=True)
     else:

@@ -15,7 +15,7 @@ DATED_EVENTS = f"{lake.ACCOUNT_EVENTS}, dt DATE"
 
 # Rejects
 REJECTED_LINES = f"job STRING, load STRING, {lake.DELIVERY_LINES}, reject_reason STRING"
-REJECTED_RECORDS = "market STRING, row_id BIGINT, raw_record STRING"
+REJECTED_RECORDS = f"{lake.SNAPSHOTS}, raw_record STRING"
 REJECTED_ROWS = f"{lake.SNAPSHOTS}, reject_reason STRING"
 SET_ASIDE_EVENTS = f"job STRING, load STRING, {lake.ACCOUNT_EVENTS}"
 
@@ -76,6 +76,7 @@ POSTPAID_VIEW = f"{_VIEW}, response_count BIGINT, last_code STRING, last_respons
 VIEW_HISTORY = f"{POSTPAID_VIEW}, run_dt DATE"
 WINBACK_AUDIENCE = """
     subscriber_id BIGINT, status STRING, last_topup_dt DATE, offer_id BIGINT, score DECIMAL(3,2)"""
+SUPPRESSIONS = "subscriber_id BIGINT, reason STRING, sends_7d BIGINT"
 
 # Backups and archives
 SNAPSHOT_COPY = f"{lake.SNAPSHOTS}, backup_dt DATE"

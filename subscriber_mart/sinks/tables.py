@@ -78,7 +78,8 @@ class Table(_ParquetFolder):
 
     def replace_partition(self, rows: DataFrame, **partition: PartitionValue) -> DataFrame:
         """Replace the named partition, even by nothing, and return what it now holds."""
-        self._writer(rows, in_path=partition).mode("overwrite").parquet(self._folder(partition))
+        writer = self._writer(rows, in_path=partition).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(self._folder(partition))
         return self.read_partition(**partition)
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -132,7 +133,7 @@ class AppendTable(_NumberedWrites):
         return self._scan([folder for folder in folders if _write_number(folder) > after_write])
 
     def append(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
-        """Add all ``rows`` or, if the write or its ``audit`` fails, none. Returns them as stored."""
+        """Add all ``rows``, or none if the write or its ``audit`` fails. Returns them as stored."""
         folder = self._new_folder()
         self._writer(rows).parquet(folder)
         return self._complete(folder, audit)
@@ -198,13 +199,15 @@ class VersionedTable(_NumberedWrites):
 
     def _versions(self) -> list[tuple[str, str]]:
         """Partition value and folder of everything that was written completely, oldest first."""
-        complete = self._complete_folders()
         if not self.partition_by:
-            return [("", folder) for folder in complete]
+            return [("", folder) for folder in self._complete_folders()]
         [column] = self.partition_by
-        folders = filesystem.glob(self.spark, f"{self.path}/write=*/{column}=*")
-        split = ((folder, *folder.rsplit(f"/{column}=", 1)) for folder in folders)
-        return [(value, folder) for folder, write, value in split if write in complete]
+        complete, versions = set(self._complete_folders()), []
+        for folder in filesystem.glob(self.spark, f"{self.path}/write=*/{column}=*"):
+            write, _, value = folder.rpartition(f"/{column}=")
+            if write in complete:
+                versions.append((value, folder))
+        return versions
 
 
 def flag_added(before: DataFrame, added: DataFrame) -> DataFrame:

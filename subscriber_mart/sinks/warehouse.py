@@ -73,6 +73,7 @@ class Warehouse:
         VersionedTable, "published/postpaid_view_history", schemas.VIEW_HISTORY, "data_dt"
     )
     winback_audience = _table(VersionedTable, "published/winback", schemas.WINBACK_AUDIENCE)
+    mail_suppression = _table(VersionedTable, "published/mail_suppression", schemas.SUPPRESSIONS)
 
     snapshot_backups = _table(
         Table, "backups/snapshots", schemas.SNAPSHOT_COPY, "market", "backup_dt"

@@ -47,7 +47,8 @@ def ingest_on_arrival(
                 lambda: FileLoad(warehouse, job, batch_id).set_aside(parsed),
             )
 
-    Inbox(warehouse, job, [OFFERS]).consume(open_depot(spark, lake_dir, depot_dir), stage_deliveries)
+    inbox = Inbox(warehouse, job, [OFFERS])
+    inbox.consume(open_depot(spark, lake_dir, depot_dir), stage_deliveries)
     return warehouse.delivered_offers.read().drop("load")
 
 

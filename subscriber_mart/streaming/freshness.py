@@ -39,7 +39,8 @@ def stream_freshness(
             .agg(F.max("data_dt").alias("tgt"))
         )
         state = freshness_newer_first(expected_day(run_date, 1))
-        warehouse.feed_states.replace(feeds.join(targets, "feed", "left").withColumn("state", state))
+        states = feeds.join(targets, "feed", "left").withColumn("state", state)
+        warehouse.feed_states.replace(states)
 
     catch_up(sources, warehouse, "feed_states", classify, output_mode="complete")
     return warehouse.feed_states.read()

@@ -27,7 +27,10 @@ CLOCKS = [time(0), time(0, 0, 0, 1), time(6), time(12), time(15), time(15, 0, 0,
 DELAYS = [timedelta(hours=hours) for hours in (-1, 0, 0, 1, 30, 72, 500)] + [
     timedelta(hours=72, microseconds=1)
 ]
-STATUSES = ["ACTIVE"] * 6 + [" active ", "Suspended", "BARRED", "PENDING", "\tACTIVE", "", " ", None]
+STATUSES = [
+    *["ACTIVE"] * 6,
+    *(" active ", "Suspended", "BARRED", "PENDING", "\tACTIVE", "", " ", None),
+]
 CODES = ["ACCEPTED", " accepted", "PROMISED", "Paid ", "  ", "", None]
 TEXTS = [
     *(None, "", " ", " padded ", "a,b", '"', 'say "hi"', '""', "back\\", '\\"', "año 回線 📶"),
@@ -315,4 +318,5 @@ class _Maker:
             del members[self.pick(list(members))]
         line = json.dumps(members)
         broken = ["", " ", "null", "7", f"[{line}]", line[:-1], line * 2, f"{line},{line}"]
-        return self.pick([*broken, f"{line}]}}", line.replace('"', "'")]) if self.chance(0.2) else line
+        broken += [f"{line}]}}", f"{line}}}", line.replace('"', "'")]
+        return self.pick(broken) if self.chance(0.2) else line

@@ -12,7 +12,7 @@ from subscriber_mart.sinks.tables import AppendTable
 from subscriber_mart.sources.lake import Lake
 from tests.support import at, frame, jan, rows, sql_rows, values
 
-PREPAID_DATASETS = """
+PREPAID_ROWS = """
     WITH snapshots AS (FROM subscriber_snapshots WHERE market = 'PREPAID' AND dt <= '2024-01-31')
     SELECT 'snapshot', count(*) FROM snapshots WHERE dt = (SELECT max(dt) FROM snapshots)
     UNION ALL
@@ -22,7 +22,7 @@ PREPAID_DATASETS = """
     FROM (VALUES ('LOWBALANCE'), ('ADJUSTMENT'), ('TOPUP')) kinds (kind)
     LEFT JOIN (FROM account_events WHERE ts::DATE = '2024-01-30') USING (kind)
     GROUP BY kind"""
-POSTPAID_DATASETS = """
+POSTPAID_ROWS = """
     WITH days AS (
         SELECT dt, count(*) FROM subscriber_snapshots
         WHERE market = 'POSTPAID' AND dt <= '2024-01-31' GROUP BY dt
@@ -39,9 +39,10 @@ POSTPAID_DATASETS = """
 @pytest.mark.parametrize("which_lake", ["sample_lake", "awkward_lake", "empty_lake"])
 def test_backups_hold_the_right_rows(request, spark, which_lake):
     lake_dir = request.getfixturevalue(which_lake)
-    prepaid, postpaid = plans.prepaid_backups(spark, lake_dir), plans.postpaid_backups(spark, lake_dir)
-    assert rows(prepaid, "dataset", "backup_rows") == sql_rows(lake_dir, PREPAID_DATASETS)
-    assert rows(postpaid, "dataset", "data_dt", "backup_rows") == sql_rows(lake_dir, POSTPAID_DATASETS)
+    prepaid = plans.prepaid_backups(spark, lake_dir)
+    postpaid = plans.postpaid_backups(spark, lake_dir)
+    assert rows(prepaid, "dataset", "backup_rows") == sql_rows(lake_dir, PREPAID_ROWS)
+    assert rows(postpaid, "dataset", "data_dt", "backup_rows") == sql_rows(lake_dir, POSTPAID_ROWS)
     for report in (prepaid, postpaid):
         source = rows(report, "dataset", "source_rows", "source_checksum")
         assert source == rows(report, "dataset", "backup_rows", "backup_checksum")
@@ -72,7 +73,8 @@ def test_a_rerun_replaces_only_its_own_days_backup(spark, lake, warehouse):
 
     backups = rows(warehouse.snapshot_backups.read(), "backup_dt", "subscriber_id")
     assert backups == [(jan(30), 1), (jan(31), 1), (jan(31), 2)]
-    assert values(warehouse.safekept_snapshots.read(), "dt") == [date(2023, 12, 2), jan(29), jan(29)]
+    safekept = values(warehouse.safekept_snapshots.read(), "dt")
+    assert safekept == [date(2023, 12, 2), jan(29), jan(29)]
 
 
 def test_archiving_one_day_again_leaves_the_other_days(spark, lake, warehouse):

@@ -3,13 +3,14 @@
 import pytest
 
 from subscriber_mart import plans
-from subscriber_mart.plans import daily, marts
+from subscriber_mart.plans import marts
 from subscriber_mart.sinks.warehouse import Warehouse
 from tests.support import Outage, at, fail, jan, money, rows, values
 
 
 def published_line(market: str, subscriber: int, day: int) -> dict:
-    return {"market": market, "subscriber_id": subscriber, "data_dt": jan(day), "first_seen": jan(2)}
+    line = {"market": market, "subscriber_id": subscriber}
+    return line | {"data_dt": jan(day), "first_seen": jan(2)}
 
 
 def test_each_market_gets_the_action_it_is_due(spark, lake, warehouse):
@@ -39,7 +40,8 @@ def test_a_run_waits_until_the_deadline_and_then_goes_on(spark, lake, warehouse)
     lake.add("published_view", [published_line("FIXED", 1, 20)])
 
     def action_at(clock: str) -> list[str]:
-        run = plans.daily_refresh(spark, lake.root, warehouse.root, at(31, clock), markets=["FIXED"])
+        now = at(31, clock)
+        run = plans.daily_refresh(spark, lake.root, warehouse.root, now, markets=["FIXED"])
         return values(run, "action")
 
     assert action_at("15:00") == ["WAIT"]
@@ -49,13 +51,13 @@ def test_a_run_waits_until_the_deadline_and_then_goes_on(spark, lake, warehouse)
     assert warehouse.check_log.read().count() == 2
 
 
-@pytest.mark.parametrize(("failing_step", "visible"), [("publish", [1]), ("postpaid_backups", [2, 3])])
-def test_a_restart_finishes_a_failed_run(spark, lake, warehouse, monkeypatch, failing_step, visible):
+@pytest.mark.parametrize(("step", "visible"), [("publish", [1]), ("postpaid_backups", [2, 3])])
+def test_a_restart_finishes_a_failed_run(spark, lake, warehouse, monkeypatch, step, visible):
     lake.add("published_view", [published_line("POSTPAID", 1, 20)])
     lake.add_snapshot("POSTPAID", jan(25), {2: {}, 3: {}})
 
     with monkeypatch.context() as patch, pytest.raises(Outage):
-        patch.setattr(marts, failing_step, fail)
+        patch.setattr(marts, step, fail)
         plans.daily_refresh(spark, lake.root, warehouse.root)
     assert values(warehouse.published.read(), "subscriber_id") == visible
 
@@ -67,10 +69,10 @@ def test_a_restart_finishes_a_failed_run(spark, lake, warehouse, monkeypatch, fa
 
 def test_unknown_markets_are_refused(spark, lake):
     with pytest.raises(ValueError, match="SATELLITE"):
-        daily.daily_refresh(spark, lake.root, markets=["SATELLITE"])
+        plans.daily_refresh(spark, lake.root, markets=["SATELLITE"])
 
 
-def test_the_postpaid_mart_built_day_by_day_equals_one_built_at_once(spark, awkward_lake, warehouse):
+def test_a_postpaid_mart_built_by_days_equals_one_built_at_once(spark, awkward_lake, warehouse):
     for day in (15, 28, 31, 31):
         stepwise = plans.postpaid_mart(spark, awkward_lake, warehouse.root, jan(day))
     at_once = Warehouse(spark)

@@ -23,17 +23,17 @@ def test_a_day_key_may_be_stored_as_a_decimal(spark):
 
 
 def test_days_in_text_must_be_spelled_exactly(spark):
-    invalid = ["0000-00-00", "0000-01-01", "2024-1-30", "2024-0130", "2024-01-30\n", " 20240130", ""]
-    expected = {"2024-01-30": jan(30), "20240130": jan(30)} | dict.fromkeys(invalid)
+    invalid = ["0000-00-00", "0000-01-01", "2024-1-30", "2024-0130", "2024-01-30\n", " 20240130"]
+    expected = {"2024-01-30": jan(30), "20240130": jan(30), "": None} | dict.fromkeys(invalid)
     assert_maps(spark, "STRING", days.parse_day("value"), expected)
 
 
 def test_times_in_text_are_utc_and_must_be_spelled_exactly(spark):
     plain, iso = "2024-01-30 23:59:59", "2024-01-30T23:59:59Z"
     invalid = dict.fromkeys(["2024-01-30", "2024-02-30 00:00:00", "2024-01-30 24:00:00"])
-    instant = at(30, "23:59:59")
-    assert_maps(spark, "STRING", days.parse_utc_time("value"), {plain: instant, iso: None} | invalid)
-    assert_maps(spark, "STRING", days.parse_iso_instant("value"), {iso: instant, plain: None})
+    ts = at(30, "23:59:59")
+    assert_maps(spark, "STRING", days.parse_utc_time("value"), {plain: ts, iso: None} | invalid)
+    assert_maps(spark, "STRING", days.parse_iso_instant("value"), {iso: ts, plain: None})
 
 
 def test_days_are_formatted_in_both_styles_and_as_keys(spark):
@@ -44,8 +44,8 @@ def test_days_are_formatted_in_both_styles_and_as_keys(spark):
 
 
 def test_an_instant_belongs_to_its_utc_day_and_hour(spark):
-    before_1970 = datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC)
-    expected = {at(30, "23:59:59.999999"): jan(30), at(31): jan(31), before_1970: before_1970.date()}
+    in_1969 = datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC)
+    expected = {at(30, "23:59:59.999999"): jan(30), at(31): jan(31), in_1969: in_1969.date()}
     assert_maps(spark, "TIMESTAMP", days.utc_day("value"), expected)
     assert_maps(spark, "TIMESTAMP", days.utc_hour("value"), {at(30, "10:59"): at(30, "10:00")})
 

@@ -127,7 +127,8 @@ def test_feedback_is_added_once_despite_a_failure_and_a_replay(spark, lake, ware
         plans.fixed_feedback_history(spark, lake.root, warehouse.root)
     for added in (True, False):
         history = plans.fixed_feedback_history(spark, lake.root, warehouse.root)
-        assert rows(history, "response_id", "code", "added") == [(1, " old", False), (2, "DONE", added)]
+        expected = [(1, " old", False), (2, "DONE", added)]
+        assert rows(history, "response_id", "code", "added") == expected
 
     assert values(warehouse.rejected_lines.read(), "line_text") == ["3,x,,"]
     assert len(list(Path(warehouse.folder("backups/files")).rglob("*.txt"))) == 2
@@ -174,6 +175,7 @@ def test_copying_events_picks_up_late_ones_within_the_look_back(spark, lake, war
 
     lake.add("account_events", [{"event_id": 1, "ts": at(24)}] * 2)
     assert copy() == [(1, True)]
-    lake.add("account_events", [{"event_id": 2, "ts": at(24)}, {"event_id": 3, "ts": at(23, "23:59")}])
+    late = [{"event_id": 2, "ts": at(24)}, {"event_id": 3, "ts": at(23, "23:59")}]
+    lake.add("account_events", late)
     assert copy() == [(1, False), (2, True)]
     assert copy() == [(1, False), (2, False)]

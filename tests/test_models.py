@@ -134,9 +134,9 @@ def test_an_empty_lake_gives_no_rows(spark, empty_lake, name):
 def test_the_projection_equals_powers_of_the_matrix_of_rates(request, spark, which_lake):
     lake_dir = request.getfixturevalue(which_lake)
     markets = defaultdict(lambda: defaultdict(dict))
-    in_load_order = (
-        "SELECT row_id, market, dt, subscriber_id, upper(trim(status, ' ')) FROM subscriber_snapshots"
-    )
+    in_load_order = """
+        SELECT row_id, market, dt, subscriber_id, upper(trim(status, ' '))
+        FROM subscriber_snapshots"""
     for _, market, day, subscriber, status in sql_rows(lake_dir, in_load_order):
         snapshot = markets[market][day]
         if subscriber is not None:

@@ -10,6 +10,7 @@ from subscriber_mart.errors import DataCheckError
 from subscriber_mart.operators.history import extend_ranges, to_ranges
 from subscriber_mart.operators.households import connected_components
 from subscriber_mart.operators.joins import (
+    HOT_KEY_ROWS,
     as_of_join,
     broadcast_if_small,
     hot_keys,
@@ -72,10 +73,12 @@ def test_salting_spreads_a_hot_key_without_changing_the_join(spark):
     assert rows(salted_lookup(lines, lookup, "key", hot)) == rows(lines.join(lookup, "key", "left"))
 
 
-def test_only_a_table_that_proves_small_is_broadcast(spark):
-    table = spark.range(10)
-    assert broadcast_if_small(table, max_rows=9) is table
-    assert rows(broadcast_if_small(table, max_rows=10)) == rows(table)
+@pytest.mark.parametrize(("max_rows", "is_broadcast"), [(9, False), (10, True)])
+def test_only_a_table_that_proves_small_is_broadcast(spark, capsys, max_rows, is_broadcast):
+    table = broadcast_if_small(spark.range(10), max_rows)
+    table.explain("extended")
+    assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
+    assert rows(table) == rows(spark.range(10))
 
 
 @pytest.mark.parametrize("max_keys", [0, 100])
@@ -97,13 +100,14 @@ def test_the_latest_row_is_taken_whole(spark):
 
 def test_a_long_chain_and_a_hub_each_become_one_component(spark):
     chain = [(node, node + 1) for node in range(600)]
-    hub = [(5_000, node) for node in range(1_000, 1_400)]
+    spokes = range(1_000, 1_000 + HOT_KEY_ROWS)
+    hub = [(999, node) for node in spokes]
     edges = frame(spark, "a BIGINT, b BIGINT", [*chain, *hub, (-1, -2), (-2, -1)])
 
     members = {}
     for node, label in rows(connected_components(edges)):
         members.setdefault(label, []).append(node)
-    assert sorted(members.values()) == [[-2, -1], [*range(601)], [*range(1_000, 1_400), 5_000]]
+    assert sorted(members.values()) == [[-2, -1], [*range(601)], [999, *spokes]]
     assert all(label in nodes for label, nodes in members.items())
 
 
@@ -114,7 +118,8 @@ def test_ranks_are_exact_within_and_across_bands(spark):
 
     def figures(amount):
         share = sum(other for other in amounts if other >= amount) / sum(amounts)
-        return amount, 1 + sum(other > amount for other in amounts), 400, pytest.approx(float(share))
+        rank = 1 + sum(other > amount for other in amounts)
+        return amount, rank, len(amounts), pytest.approx(float(share))
 
     assert rows(ranked) == [figures(amount) for amount in sorted(amounts)]
 

@@ -33,7 +33,8 @@ def test_the_served_days_reach_the_scan(spark, sample_lake, plan_of):
 
 
 def test_time_limits_and_watermarks_reach_the_scan(spark, sample_lake, plan_of):
-    assert re.search(r"PushedFilters: .*LessThan\(ts", plan_of(reports.topup_summary(spark, sample_lake)))
+    summary = reports.topup_summary(spark, sample_lake)
+    assert re.search(r"PushedFilters: .*LessThan\(ts", plan_of(summary))
     newer = rows_after_watermark(Lake(spark, sample_lake).read("recharges"), "day_key", jan(29))
     assert "GreaterThan(day_key,20240129)" in plan_of(newer)
 
@@ -47,7 +48,7 @@ def test_a_lake_partitioned_by_day_is_pruned(spark, sample_lake, plan_of, tmp_pa
 
 
 def test_offers_are_cut_to_the_best_before_the_window_shuffle(spark, sample_lake, plan_of):
-    assert re.search(r"row_number\(\), 3, Partial", plan_of(reports.stage_offers(spark, sample_lake)))
+    assert "row_number(), 3, Partial" in plan_of(reports.stage_offers(spark, sample_lake))
 
 
 def test_each_line_is_parsed_once(spark, sample_lake, plan_of):

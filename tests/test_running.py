@@ -29,7 +29,8 @@ def test_a_result_can_be_saved(spark, lake, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda _name: spark)
     lake.add_snapshot("FIXED", jan(3), {1: {}})
     output = str(tmp_path / "result")
-    cli.main(["snapshot_fallback", "--lake-dir", lake.root, "--run-date=2024-01-05", "--output", output])
+    options = ["--lake-dir", lake.root, "--run-date", "2024-01-05", "--output", output]
+    cli.main(["snapshot_fallback", *options])
     assert rows(spark.read.parquet(output), "subscriber_id", "stale_days") == [(1, 2)]
 
 

@@ -127,7 +127,7 @@ def test_a_failed_backup_leaves_the_delivery_in_the_inbox(
     assert warehouse.consumed_deliveries("offer_stream").read().count() == 2
 
 
-def test_a_batch_that_failed_halfway_is_staged_once(spark, lake, warehouse, offer_inbox, monkeypatch):
+def test_a_half_done_batch_is_staged_once(spark, lake, warehouse, offer_inbox, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr("subscriber_mart.plans.file_loads.FileLoad.set_aside", fail)
         streaming.ingest_on_arrival(spark, lake.root, warehouse.root)

@@ -18,7 +18,7 @@ def records(spark):
 def failing_rows(spark):
     """Rows of which some are written before a task fails."""
     value = F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("disk on fire"))
-    return spark.range(100, numPartitions=4).select(F.lit("A").alias("market"), value.alias("value"))
+    return spark.range(100, numPartitions=4).withColumns({"market": F.lit("A"), "value": value})
 
 
 def test_a_table_that_was_never_written_reads_as_empty(spark, tmp_path):
