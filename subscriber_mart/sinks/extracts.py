@@ -6,11 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from subscriber_mart.functions.days import format_day, parse_iso_day
+from subscriber_mart.sources.parsing import DOUBLED_QUOTES
 
 # With these options outer spaces, quotes, backslashes and line breaks survive a round trip.
 _DIALECT = {
+    **DOUBLED_QUOTES,
     "header": "true",
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

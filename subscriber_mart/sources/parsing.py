@@ -15,8 +15,18 @@ from subscriber_mart.functions.days import parse_iso_day, parse_iso_instant, par
 from subscriber_mart.operators.rows import compute_once
 from subscriber_mart.sources.feeds import FIELD_TYPES, Feed
 
+# Inner quotes are doubled and a backslash is ordinary. Without the second option the parser takes
+# NUL characters in quoted fields for escapes, and drops them.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _UNREADABLE = "_unreadable"
-_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNREADABLE}
+_MAX_FIELDS = 20_000
+_CSV_OPTIONS = {
+    **DOUBLED_QUOTES,
+    "maxColumns": str(_MAX_FIELDS),
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _UNREADABLE,
+}
 _JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -61,7 +71,7 @@ def parse_csv(lines: DataFrame, feeds: Sequence[Feed], required: Sequence[str] =
     for fields, names in layouts.items():
         record, members = f"_{names[0]}", (*fields, _UNREADABLE)
         schema = ", ".join(f"{member} STRING" for member in members)
-        split = F.from_csv("line_text", schema, _CSV_OPTIONS)
+        split = _split_fields(schema)
         records[record] = F.when(F.col("feed").isin(names), split)
         for member in members:
             found_in[member].append(f"{record}.{member}")
@@ -108,10 +118,19 @@ def parse_date_markers(lines: DataFrame) -> DataFrame:
     first_lines = lines.groupBy("uri", "delivered_at").agg(
         F.min_by("line_text", F.when(is_csv_data(), F.col("line_no"))).alias("line_text")
     )
-    first_cell = F.from_csv("line_text", "cell STRING", _CSV_OPTIONS)["cell"]
+    first_cell = _split_fields("cell STRING")["cell"]
     return first_lines.select("uri", "delivered_at", parse_iso_day(first_cell).alias("marker_dt"))
 
 
+def _split_fields(schema: str) -> Column:
+    # Beyond its limit on fields Spark fails the job instead of flagging the line, so it is given
+    # empty fields in that line's place: still far too many, but within the limit.
+    separators = F.regexp_count(F.regexp_replace("line_text", '"[^"]*"', ""), F.lit(","))
+    too_wide = (F.octet_length("line_text") >= _MAX_FIELDS) & (separators >= _MAX_FIELDS)
+    text = F.when(too_wide, F.repeat(F.lit(","), 100)).otherwise(F.col("line_text"))
+    return F.from_csv(text, schema, _CSV_OPTIONS)
+
+
 def _typed(text: Column, data_type: str) -> Column:
     """The value that ``text`` spells, or null if it is not of ``data_type``."""
     if data_type == "string":

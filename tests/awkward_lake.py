@@ -34,9 +34,9 @@ STATUSES = [
 CODES = ["ACCEPTED", " accepted", "PROMISED", "Paid ", "  ", "", None]
 TEXTS = [
     *(None, "", " ", " padded ", "a,b", '"', 'say "hi"', '""', "back\\", '\\"', "año 回線 📶"),
-    *("#note", "NULL", "\\N", "'", "\ttab\t", "long " * 2_000),
+    *("#note", "NULL", "\\N", "'", "\ttab\t", "nul\0,", "long " * 2_000),
 ]
-BROKEN_TEXTS = ["two\nlines", "\n", "dos\r\nend", "mac\rend\r", '"\n"', "nul\0"]
+BROKEN_TEXTS = ["two\nlines", "\n", "dos\r\nend", "mac\rend\r", '"\n"']
 BAD_DAY_KEYS = [None, 0, -20240130, 240130, 20240230, 20241301, 99999999, 202401300]
 BAD_CELLS = ["12x4", "n/a", " ", "-", "1.2.3", "9" * 20, "2024-02-30", "2024-01-30 25:00:00"]
 

@@ -37,6 +37,7 @@ def test_a_rejected_csv_line_says_what_is_wrong(spark):
         "1,2": "wrong number of fields",
         "1,2,0.5,": "wrong number of fields",
         " ": "wrong number of fields",
+        "1,2,0.5\r" * 20_000: "wrong number of fields",
         "1,12x4,0.5": "invalid offer_id",
         "1,2,10.00": "invalid score",
         '1,2,"0,5"': "invalid score",
