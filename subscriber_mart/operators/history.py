@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subscriber_mart.operators.snapshots import LINE
+from subscriber_mart.operators.snapshots import LINE, stage
+
+_BEFORE_ALL_ROWS = -(2**63)
 
 
 def upsert(
@@ -52,16 +54,12 @@ def to_ranges(observations: DataFrame, tracked: Sequence[str]) -> DataFrame:
     )
 
 
-def extend_ranges(ranges: DataFrame, observations: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    """Carry a history of ranges forward by newer observations, without its old snapshots.
+def stage_after(ranges: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Stage newer snapshots together with a history, so that ``to_ranges`` carries it forward.
 
-    The start of a range says all that its snapshots said, so it stands in for them. Observations
-    that were applied before change nothing, and one on the first day of a range corrects it.
+    The start of a range says all that its old snapshots said, and stands in for them as a row that
+    any real row corrects. Snapshots that were applied before therefore change nothing.
     """
-    starts = ranges.select(*LINE, F.col("valid_from").alias("dt"), *tracked)
-    timeline = starts.withColumn("is_new", F.lit(False)).unionByName(
-        observations.select(*starts.columns).withColumn("is_new", F.lit(True))
-    )
-    following_day = F.lead("dt").over(Window.partitionBy(*LINE).orderBy("dt", "is_new"))
-    corrected = timeline.withColumn("is_last", ~F.col("dt").eqNullSafe(following_day))
-    return to_ranges(corrected.where("is_last"), tracked)
+    starts = ranges.drop("valid_to").withColumnRenamed("valid_from", "dt")
+    starts = starts.withColumn("row_id", F.lit(_BEFORE_ALL_ROWS))
+    return stage(snapshots.select(*starts.columns).union(starts))

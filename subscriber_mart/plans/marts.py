@@ -13,7 +13,7 @@ from subscriber_mart.functions.columns import filled, or_zero
 from subscriber_mart.functions.days import as_day
 from subscriber_mart.functions.text import clean_code
 from subscriber_mart.operators.freshness import last_day
-from subscriber_mart.operators.history import extend_ranges, to_ranges, upsert
+from subscriber_mart.operators.history import stage_after, to_ranges, upsert
 from subscriber_mart.operators.offers import best_offers, current_batch, for_known_subscribers
 from subscriber_mart.operators.profiles import postpaid_profile, prepaid_profile, subscriber_view
 from subscriber_mart.operators.rate_plans import plan_changes, plan_table, plans_in_force
@@ -157,23 +157,22 @@ def _update_status_history(
     lake: Lake, warehouse: Warehouse, market: str, up_to: date | None
 ) -> DataFrame:
     ranges = warehouse.status_history.read_partition(market)
-    extended = extend_ranges(ranges, _staged_since(lake, ranges, market, up_to), ["status"])
-    return warehouse.status_history.replace_partition(extended, market)
+    staged = _stage_for_history(lake, ranges, market, up_to)
+    return warehouse.status_history.replace_partition(to_ranges(staged, ["status"]), market)
 
 
 def _update_plan_history(
     lake: Lake, warehouse: Warehouse, market: str, up_to: date | None
 ) -> DataFrame:
     ranges = warehouse.plan_history.read_partition(market)
-    on_a_plan = _staged_since(lake, ranges, market, up_to).where(filled("plan_id"))
-    extended = extend_ranges(ranges, on_a_plan, ["plan_id"])
-    return warehouse.plan_history.replace_partition(extended, market)
+    on_a_plan = _stage_for_history(lake, ranges, market, up_to).where(filled("plan_id"))
+    return warehouse.plan_history.replace_partition(to_ranges(on_a_plan, ["plan_id"]), market)
 
 
-def _staged_since(lake: Lake, ranges: DataFrame, market: str, up_to: date | None) -> DataFrame:
-    """The snapshots that a history may lack: those from the day of its last change on."""
+def _stage_for_history(lake: Lake, ranges: DataFrame, market: str, up_to: date | None) -> DataFrame:
+    """A history with the snapshots that it may lack: those from the day of its last change on."""
     since = last_day(ranges, "valid_from")
     snapshots = filter_market(lake.read("subscriber_snapshots"), market)
     if since is not None:
         snapshots = snapshots.where(F.col("dt") >= since)
-    return stage(snapshots.where(F.col("dt") <= as_day(up_to)))
+    return stage_after(ranges, snapshots.where(F.col("dt") <= as_day(up_to)))

@@ -10,7 +10,7 @@ from subscriber_mart.functions.days import as_day, at_time
 from subscriber_mart.functions.uris import make_uri, split_uri, uri_file_name, uri_folder, uri_host
 from subscriber_mart.operators.rows import compute_once
 from subscriber_mart.settings import DEADLINE, RUN_DATE
-from subscriber_mart.sources.depot import DELIVERY, open_depot
+from subscriber_mart.sources.depot import DELIVERY, latest_deliveries, open_depot
 from subscriber_mart.sources.feeds import FEEDBACK_FEEDS
 from subscriber_mart.sources.parsing import is_csv_data, parse_csv
 
@@ -44,11 +44,9 @@ def pick_delivery(
 
     The two are kept apart, so that a stray file never stands in for a missing one.
     """
-    lines = open_depot(spark, lake_dir, depot_dir).all_lines()
     is_named = uri_file_name("uri") == file_name
     return (
-        lines.groupBy("uri")
-        .agg(F.max("delivered_at").alias("delivered_at"))
+        latest_deliveries(open_depot(spark, lake_dir, depot_dir).deliveries())
         .groupBy(uri_folder("uri").alias("folder"))
         .agg(
             F.count("*").alias("file_count"),
@@ -69,8 +67,8 @@ def missing_deliveries(
     depot_dir: str | None = None,
 ) -> DataFrame:
     """Every feedback file that was due in the last ``days``: on time, late, empty or missing."""
-    lines = open_depot(spark, lake_dir, depot_dir).all_lines()
-    files = compute_once(lines.select("uri").distinct(), {"host": uri_host("uri")})
+    depot = open_depot(spark, lake_dir, depot_dir)
+    files = compute_once(depot.deliveries(), {"host": uri_host("uri")})
     hosts = files.where(filled("host")).select("host").distinct()
     file_days = F.sequence(as_day(run_date - timedelta(days=days - 1)), as_day(run_date))
     addresses = (
@@ -82,7 +80,8 @@ def missing_deliveries(
     )
 
     delivered = (
-        lines.where(F.col("uri").contains("/feedback/"))
+        depot.narrowed_to({feed.folder for feed in FEEDBACK_FEEDS.values()})
+        .all_lines()
         .groupBy(*DELIVERY)
         .agg(F.bool_or(is_csv_data()).alias("has_data"))
         .groupBy(F.col("uri").alias("expected_uri"))

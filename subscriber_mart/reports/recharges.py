@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subscriber_mart.functions.columns import MONEY_TOTAL, as_money, filled, money_sum, or_zero
-from subscriber_mart.functions.days import as_day, in_days_before, micros, micros_between, utc_day
+from subscriber_mart.functions.days import (
+    as_day,
+    in_days_before,
+    micros,
+    micros_between,
+    midnight,
+    utc_day,
+)
 from subscriber_mart.functions.sketches import distinct_sketch, merged_count
 from subscriber_mart.operators.joins import as_of_join
 from subscriber_mart.operators.ranking import rank_by_value
@@ -110,19 +117,23 @@ def recharge_value_deciles(
 def low_balance_conversion(spark: SparkSession, lake_dir: str, hours: int = 24) -> DataFrame:
     """Each low-balance event with the first recharge that followed it within ``hours``."""
     lake = Lake(spark, lake_dir)
-    warnings = (
-        lake.read("account_events")
-        .where((F.col("kind") == LOW_BALANCE) & filled("subscriber_id", "ts"))
-        .select("event_id", "subscriber_id", F.col("ts").alias("event_at"))
-        .distinct()
+    events = lake.read("account_events").where(
+        (F.col("kind") == LOW_BALANCE) & filled("subscriber_id", "ts")
     )
+    warnings = events.select("event_id", "subscriber_id", F.col("ts").alias("event_at")).distinct()
+
+    # Recharges are kept for longer than events, and the older ones need not be read.
+    [(first_day,)] = events.agg(utc_day(F.min("ts"))).collect()
     first_of_instant = F.struct(
         F.min("recharge_id").alias("recharge_id"),
         F.col("ts").alias("recharged_at"),
         F.min_by("amount", "recharge_id").alias("amount"),
     )
     recharges = (
-        lake.read("recharges").groupBy("subscriber_id", "ts").agg(first_of_instant.alias("next"))
+        lake.read("recharges")
+        .where(F.col("ts") >= midnight(first_day))
+        .groupBy("subscriber_id", "ts")
+        .agg(first_of_instant.alias("next"))
     )
     followed = as_of_join(
         warnings, recharges, ["subscriber_id"], "event_at", "ts", forward=True, strict=True

@@ -7,16 +7,13 @@ from subscriber_mart.errors import DataCheckError
 from subscriber_mart.filesystem import OwnFolder
 from subscriber_mart.functions.days import utc_day
 from subscriber_mart.operators.joins import broadcast_if_small
+from subscriber_mart.operators.rows import unseen
 from subscriber_mart.sinks.tables import AppendTable
-from subscriber_mart.sources.depot import DELIVERY
+from subscriber_mart.sources.depot import DELIVERY, TableDepot
 
 
-def not_archived(lines: DataFrame, archive: AppendTable) -> DataFrame:
-    """The lines of the deliveries that ``archive`` does not hold yet."""
-    if not archive.exists():
-        return lines
-    archived = archive.read().select(*DELIVERY).distinct()
-    return lines.join(broadcast_if_small(archived), DELIVERY, "left_anti")
+def archived_deliveries(archive: AppendTable) -> DataFrame:
+    return TableDepot(archive.read()).deliveries()
 
 
 def archive_lines(lines: DataFrame, archive: AppendTable, consume: OwnFolder | None = None) -> None:
@@ -25,7 +22,9 @@ def archive_lines(lines: DataFrame, archive: AppendTable, consume: OwnFolder | N
     ``consume`` is the folder of the job's own inbox that the lines were read from. It is removed
     once the copy has passed, and stays if anything fails. Providers' files are never removed.
     """
-    new = not_archived(lines, archive).withColumn("delivery_dt", utc_day("delivered_at"))
+    if archive.exists():
+        lines = unseen(lines, broadcast_if_small(archived_deliveries(archive)), DELIVERY)
+    new = lines.withColumn("delivery_dt", utc_day("delivered_at"))
     archive.append(new, audit=lambda stored: _require_same_size(new, stored))
     if consume is not None:
         consume.remove()

@@ -4,17 +4,18 @@ A delivery is one address (``uri``) at one time (``delivered_at``). Jobs see del
 lines, whether those come from the lake's ``delivery_lines`` table or from a folder of files.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date
-from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subscriber_mart import filesystem
 from subscriber_mart.functions.columns import any_of
 from subscriber_mart.functions.uris import SCHEME
-from subscriber_mart.operators.joins import broadcast_if_small
+from subscriber_mart.operators.joins import broadcast_if_small, keep_listed
+from subscriber_mart.operators.rows import unseen
 from subscriber_mart.session import materialize
 from subscriber_mart.sources.feeds import Feed, files_of
 from subscriber_mart.sources.lake import Lake
@@ -24,50 +25,69 @@ DELIVERY = ["uri", "delivered_at"]
 DayRange = tuple[date, date]
 
 
-class Depot(Protocol):
+class Depot(ABC):
+    @abstractmethod
+    def deliveries(self) -> DataFrame:
+        """``uri`` and ``delivered_at`` of every delivery, stray files included."""
+
+    @abstractmethod
     def all_lines(self) -> DataFrame:
-        """``uri, delivered_at, line_no, line_text`` of every delivery, stray files included."""
+        """``line_no`` and ``line_text`` of every line of those deliveries."""
+
+    @abstractmethod
+    def lines_of(self, deliveries: DataFrame) -> DataFrame:
+        """The lines of some deliveries, each with all the columns of its delivery."""
+
+    def narrowed_to(self, folders: set[str]) -> "Depot":
+        """A depot with at least the files under these top folders, and cheaper to scan."""
+        return self
 
     def feed_lines(
-        self, feeds: Sequence[Feed], days: DayRange | None = None, superseded: bool = False
+        self,
+        feeds: Sequence[Feed],
+        days: DayRange | None = None,
+        superseded: bool = False,
+        except_for: DataFrame | None = None,
     ) -> DataFrame:
         """The lines of the files of ``feeds``, each with its ``feed`` and ``file_dt``.
 
         ``days`` is the first and last file day wanted. Only the latest delivery of an address is
-        read unless the ``superseded`` ones are asked for.
+        read unless the ``superseded`` ones are asked for. Deliveries listed in ``except_for`` are
+        not read at all.
         """
-
-
-def open_depot(spark: SparkSession, lake_dir: str, depot_dir: str | None = None) -> Depot:
-    """The files under ``depot_dir`` if it is given, otherwise those captured in the lake."""
-    if depot_dir is not None:
-        return FolderDepot(spark, depot_dir)
-    return TableDepot(Lake(spark, lake_dir).read("delivery_lines"))
-
-
-class TableDepot:
+        depot = self.narrowed_to({feed.folder for feed in feeds})
+        wanted = depot.deliveries()
+        if not superseded:
+            wanted = latest_deliveries(wanted)
+        wanted = files_of(wanted, feeds)
+        if days is not None:
+            wanted = wanted.where(F.col("file_dt").between(*days))
+        if except_for is not None:
+            wanted = unseen(wanted, except_for, DELIVERY)
+        return depot.lines_of(broadcast_if_small(wanted))
+
+
+class TableDepot(Depot):
     """Deliveries held as a table of lines, such as the lake's or the delivery archive."""
 
     def __init__(self, lines: DataFrame):
         self._lines = lines.select(*DELIVERY, "line_no", "line_text")
 
+    def deliveries(self) -> DataFrame:
+        return self._lines.select(*DELIVERY).distinct()
+
     def all_lines(self) -> DataFrame:
         return self._lines
 
-    def feed_lines(
-        self, feeds: Sequence[Feed], days: DayRange | None = None, superseded: bool = False
-    ) -> DataFrame:
-        # The folder test reaches the scan. Addresses are then taken apart per file, not per line.
-        folders = sorted({feed.folder for feed in feeds})
-        lines = self._lines.where(any_of(F.col("uri").contains(f"/{name}/") for name in folders))
-        if superseded:
-            deliveries = lines.select(*DELIVERY).distinct()
-        else:
-            deliveries = lines.groupBy("uri").agg(F.max("delivered_at").alias("delivered_at"))
-        return lines.join(broadcast_if_small(_wanted(deliveries, feeds, days)), DELIVERY)
+    def lines_of(self, deliveries: DataFrame) -> DataFrame:
+        return self._lines.join(deliveries, DELIVERY)
+
+    def narrowed_to(self, folders: set[str]) -> Depot:
+        in_folders = any_of(F.col("uri").contains(f"/{folder}/") for folder in sorted(folders))
+        return TableDepot(self._lines.where(in_folders))
 
 
-class FolderDepot:
+class FolderDepot(Depot):
     """Files at ``<root>/<host>/<key>``, delivered when they were last modified.
 
     A folder holds only the latest delivery of each name.
@@ -77,29 +97,43 @@ class FolderDepot:
         self._spark = spark
         self._root = root
 
+    def deliveries(self) -> DataFrame:
+        listing = self._spark.read.load(self._root, "binaryFile", recursiveFileLookup=True)
+        return listing.select(*self._delivery_columns())
+
     def all_lines(self) -> DataFrame:
         return _number_lines(self._scan())
 
-    def feed_lines(
-        self, feeds: Sequence[Feed], days: DayRange | None = None, superseded: bool = False
-    ) -> DataFrame:
-        return _number_lines(_wanted(self._scan(), feeds, days))
+    def lines_of(self, deliveries: DataFrame) -> DataFrame:
+        wanted = keep_listed(self._scan(), deliveries.select("uri"))
+        return _number_lines(wanted).join(deliveries.drop("delivered_at"), "uri")
 
     def _scan(self) -> DataFrame:
+        return self._spark.read.text(self._root, recursiveFileLookup=True).select(
+            *self._delivery_columns(),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.col("value").alias("line_text"),
+        )
+
+    def _delivery_columns(self) -> list[Column]:
         encoded = F.parse_url("_metadata.file_path", F.lit("PATH"))
         path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         root = filesystem.absolute_path(self._spark, self._root).rstrip("/") + "/"
-        return self._spark.read.text(self._root, recursiveFileLookup=True).select(
+        return [
             F.concat(F.lit(SCHEME), F.substr(path, F.lit(len(root) + 1))).alias("uri"),
             F.col("_metadata.file_modification_time").alias("delivered_at"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.col("value").alias("line_text"),
-        )
+        ]
+
+
+def open_depot(spark: SparkSession, lake_dir: str, depot_dir: str | None = None) -> Depot:
+    """The files under ``depot_dir`` if it is given, otherwise those captured in the lake."""
+    if depot_dir is not None:
+        return FolderDepot(spark, depot_dir)
+    return TableDepot(Lake(spark, lake_dir).read("delivery_lines"))
 
 
-def _wanted(files: DataFrame, feeds: Sequence[Feed], days: DayRange | None) -> DataFrame:
-    files = files_of(files, feeds)
-    return files if days is None else files.where(F.col("file_dt").between(*days))
+def latest_deliveries(deliveries: DataFrame) -> DataFrame:
+    return deliveries.groupBy("uri").agg(F.max("delivered_at").alias("delivered_at"))
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:

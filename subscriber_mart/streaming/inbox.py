@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subscriber_mart import filesystem
-from subscriber_mart.sinks.archives import archive_lines, not_archived
+from subscriber_mart.sinks.archives import archive_lines, archived_deliveries
 from subscriber_mart.sinks.raw_files import (
     has_raw_files,
     read_raw_files,
@@ -46,8 +46,8 @@ class Inbox:
         self._finish_stopped_runs(handle_batch)
 
         fetch = filesystem.OwnFolder(self._spark, self.path, prefix="fetch=run-")
-        delivered = depot.feed_lines(self._feeds, superseded=True)
-        write_raw_files(not_archived(delivered, self.backup), fetch.path)
+        done = archived_deliveries(self.backup)
+        write_raw_files(depot.feed_lines(self._feeds, superseded=True, except_for=done), fetch.path)
         if not has_raw_files(self._spark, fetch.path):
             fetch.remove()
             return

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subscriber_mart.operators.history import extend_ranges
+from subscriber_mart.operators.history import stage_after, to_ranges
 from subscriber_mart.operators.joins import keep_listed
 from subscriber_mart.operators.scores import latest_scores
-from subscriber_mart.operators.snapshots import LINE, stage
+from subscriber_mart.operators.snapshots import LINE
 from subscriber_mart.sinks.warehouse import Warehouse
 from subscriber_mart.sources.lake import Lake
 from subscriber_mart.streaming.batches import catch_up
@@ -29,7 +29,7 @@ def stream_status_history(
         ranges = history.read()
         if history.exists():
             ranges = keep_listed(ranges, snapshots.select("market").distinct())
-        history.replace_partitions(extend_ranges(ranges, stage(snapshots), tracked))
+        history.replace_partitions(to_ranges(stage_after(ranges, snapshots), tracked))
 
     stream = Lake(spark, lake_dir).stream("subscriber_snapshots", files_per_batch)
     needed = stream.select(*LINE, "dt", "row_id", *tracked)

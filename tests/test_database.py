@@ -1,7 +1,8 @@
-"""JDBC reads, against the embedded Derby that comes with Spark and needs no server."""
+"""JDBC, against the embedded Derby that comes with Spark and needs no server."""
 
 import pytest
 
+from subscriber_mart.sinks.database import reload_table
 from subscriber_mart.sources.database import Database, scan_current_view, scan_jdbc
 from subscriber_mart.sources.lake import Lake
 from tests.support import rows, sql_rows, values
@@ -13,8 +14,8 @@ def database(spark, awkward_lake, tmp_path_factory) -> Database:
     spark._jvm.System.setProperty("derby.stream.error.file", str(log))
     url = "jdbc:derby:memory:test_warehouse;create=true"
     view = Lake(spark, awkward_lake).read("published_view")
-    writer = view.toDF(*(name.upper() for name in view.columns)).write
-    writer.option("createTableColumnTypes", "MARKET VARCHAR(20)").jdbc(url, "published_view")
+    loader = Database(url, {"createTableColumnTypes": "MARKET VARCHAR(20)"})
+    reload_table(view.toDF(*map(str.upper, view.columns)), loader, "published_view")
     return Database(url, max_connections=5)
 
 
@@ -41,3 +42,9 @@ def test_a_market_without_rows_gives_none(spark, database):
 def test_names_cannot_carry_sql(spark, database):
     with pytest.raises(ValueError, match="not a plain"):
         scan_current_view(spark, database, markets=["x' OR 'a' = 'a"])
+
+
+def test_a_reload_replaces_the_tables_rows(spark, database):
+    for size in (5, 2):
+        reload_table(spark.range(size), database, "staged")
+    assert rows(scan_jdbc(spark, database, "SELECT * FROM staged")) == [(0,), (1,)]

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from subscriber_mart import plans, reports
+from subscriber_mart import plans, reports, streaming
 from subscriber_mart.sinks import extracts
 from subscriber_mart.sinks.raw_files import read_raw_files, write_raw_files
 from subscriber_mart.sources import feeds
@@ -125,6 +125,18 @@ def test_a_folder_of_files_loads_like_its_captured_lines(spark, sample_lake, dep
     assert rows(job(spark, sample_lake, depot_dir=depot_folder)) == rows(job(spark, sample_lake))
 
 
+def test_a_file_overwritten_in_a_folder_is_a_new_delivery(spark, lake, warehouse, tmp_path):
+    depot = tmp_path / "depot"
+    lake.add_snapshot("PREPAID", jan(20), {1: {}})
+    put_file(depot, f"{HOST}/offers/stray.csv.gz", "fails any job that opens it")
+    for day in (29, 30, 30):
+        put_file(depot, f"{HOST}/offers/offers.csv", f"header\n1,{day},0.5\n", at(day))
+        staged = streaming.ingest_on_arrival(spark, lake.root, warehouse.root, depot_dir=str(depot))
+
+    assert rows(staged, "delivered_at", "offer_id") == [(at(29), 29), (at(30), 30)]
+    assert len(list(depot.rglob("*.csv*"))) == 2
+
+
 def test_any_feedback_feeds_and_days_can_be_scanned(spark, lake):
     for day in (3, 4):
         lake.deliver(f"feedback/onboarding_2024010{day}.csv", at(day), ["h", f"{day},1,,DONE"])

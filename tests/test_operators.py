@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from subscriber_mart.errors import DataCheckError
-from subscriber_mart.operators.history import extend_ranges, to_ranges
+from subscriber_mart.operators.history import stage_after, to_ranges
 from subscriber_mart.operators.households import connected_components
 from subscriber_mart.operators.joins import (
     HOT_KEY_ROWS,
@@ -136,9 +136,9 @@ def test_ranges_survive_absence_and_treat_null_as_a_value(spark):
 
 def test_a_correction_can_take_back_the_last_change(spark):
     first = frame(spark, OBSERVATIONS, [("M", 1, jan(1), "A"), ("M", 1, jan(2), "B")])
-    correction = frame(spark, OBSERVATIONS, [("M", 1, jan(2), "A")])
-    extended = extend_ranges(to_ranges(first, ["status"]), correction, ["status"])
-    assert rows(extended) == [("M", 1, jan(1), None, "A")]
+    correction = frame(spark, f"{OBSERVATIONS}, row_id BIGINT", [("M", 1, jan(2), "A", 0)])
+    staged = stage_after(to_ranges(first, ["status"]), correction)
+    assert rows(to_ranges(staged, ["status"])) == [("M", 1, jan(1), None, "A")]
 
 
 def test_a_view_refuses_features_whose_names_clash(spark):
