@@ -22,8 +22,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        summary = description.splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         _session, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))

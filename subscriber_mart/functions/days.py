@@ -4,7 +4,7 @@ Days are UTC days. Nothing here depends on the session's time zone, and text or
 calendar day become null instead of failing the job.
 """
 
-from datetime import date, time, timedelta
+from datetime import date, datetime, timedelta
 from typing import Literal
 
 from pyspark.sql import Column
@@ -49,7 +49,7 @@ def utc_hour(ts: ColumnOrName) -> Column:
 
 def at_time(day: Day, hh_mm: str) -> Column:
     """The instant at which a UTC clock shows ``HH:MM`` on ``day``."""
-    clock = time.fromisoformat(hh_mm.zfill(5))
+    clock = datetime.strptime(hh_mm, "%H:%M")
     day_start = F.unix_date(as_day(day)).cast("long") * SECONDS_PER_DAY
     return F.timestamp_seconds(day_start + (clock.hour * 3600 + clock.minute * 60))
 

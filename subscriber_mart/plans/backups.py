@@ -14,7 +14,7 @@ from subscriber_mart.operators.snapshots import filter_market, served_snapshots,
 from subscriber_mart.session import run_together
 from subscriber_mart.settings import EVENT_KINDS, KEEP_DAYS, POSTPAID, PREPAID, RUN_DATE
 from subscriber_mart.sinks.archives import archive_lines
-from subscriber_mart.sinks.backups import Copy, backup_table, verify_copies
+from subscriber_mart.sinks.backups import Copy, backup_table, days_that_differ, verify_copies
 from subscriber_mart.sinks.warehouse import Warehouse
 from subscriber_mart.sources.depot import DELIVERY, open_depot
 from subscriber_mart.sources.lake import Lake
@@ -55,21 +55,11 @@ def postpaid_backups(
     Returns the row counts and checksums of the sources and their copies, by dataset and day.
     """
     lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
-
-    def safekeep() -> Copy:
-        postpaid = filter_market(lake.read("subscriber_snapshots"), POSTPAID)
-        days = with_retention(postpaid.select("market", "dt").distinct(), run_date, keep_days)
-        kept_days = broadcast_if_small(days.where("kept").select("dt"))
-        kept = keep_listed(postpaid, kept_days)
-        warehouse.safekept_snapshots.replace_partitions(kept)
-        stored = warehouse.safekept_snapshots.read_partition(market=POSTPAID)
-        return Copy("safekeeping", kept, keep_listed(stored, kept_days), day="dt")
-
     copies = run_together(
         spark,
         lambda: _copy_snapshot(lake, warehouse, POSTPAID, run_date)._replace(day="dt"),
         lambda: _copy_plans(lake, warehouse, POSTPAID, run_date),
-        safekeep,
+        lambda: _safekeep(lake, warehouse, POSTPAID, run_date, keep_days),
     )
     return verify_copies(copies).where(F.col("source_rows") > 0)
 
@@ -127,3 +117,22 @@ def _copy_snapshot(lake: Lake, warehouse: Warehouse, market: str, run_date: date
 def _copy_plans(lake: Lake, warehouse: Warehouse, market: str, run_date: date) -> Copy:
     plans = filter_market(lake.read("rate_plans"), market)
     return backup_table("plans", plans, warehouse.plan_backups, run_date, market=market)
+
+
+def _safekeep(
+    lake: Lake, warehouse: Warehouse, market: str, run_date: date, keep_days: int
+) -> Copy:
+    """Store the snapshots worth keeping. Those that are stored soundly are not written again."""
+    archive = warehouse.safekept_snapshots
+    snapshots = filter_market(lake.read("subscriber_snapshots"), market)
+    days = with_retention(snapshots.select("market", "dt").distinct(), run_date, keep_days)
+    kept_days = broadcast_if_small(days.where("kept").select("dt"))
+    kept = keep_listed(snapshots, kept_days)
+
+    def current_copy() -> Copy:
+        stored = keep_listed(archive.read_partition(market=market), kept_days)
+        return Copy("safekeeping", kept, stored, day="dt")
+
+    due = keep_listed(kept, days_that_differ(current_copy())) if archive.exists() else kept
+    archive.replace_partitions(due)
+    return current_copy()

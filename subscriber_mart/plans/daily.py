@@ -52,7 +52,7 @@ def daily_refresh(
     due = [
         check
         for check in checks.collect()
-        if check.action != freshness.WAIT or _was_interrupted(warehouse, check.market, run_date)
+        if check.action != freshness.WAIT or _was_interrupted(warehouse, check, run_date)
     ]
 
     opened = run_together(spark, *(partial(_open_base, lake, warehouse, check) for check in due))
@@ -102,7 +102,8 @@ def _published_base(warehouse: Warehouse, market: str) -> DataFrame:
 def _refresh(
     lake: Lake, warehouse: Warehouse, market: str, bases: dict[str, MarketBase], run_date: date
 ) -> None:
-    filesystem.touch(lake.spark, _marker(warehouse, market, run_date, "STARTED"))
+    started, finished = _markers(warehouse, market, bases[market].day, run_date)
+    filesystem.touch(lake.spark, started)
     if market == PREPAID:
         build_prepaid_mart(lake, warehouse, bases[PREPAID], run_date)
     elif market == POSTPAID:
@@ -114,17 +115,19 @@ def _refresh(
         view = build_fixed_view(lake, warehouse, bases[FIXED], postpaid, run_date)
         rows = with_first_seen(view, warehouse.published.read_partition(FIXED))
         publish(rows, warehouse.published, FIXED)
-    filesystem.touch(lake.spark, _marker(warehouse, market, run_date, "FINISHED"))
+    filesystem.touch(lake.spark, finished)
 
 
-def _was_interrupted(warehouse: Warehouse, market: str, run_date: date) -> bool:
+def _was_interrupted(warehouse: Warehouse, check: Row, run_date: date) -> bool:
     """A run that stopped after publishing leaves nothing new to find, but may still owe backups."""
-    started, finished = (
-        filesystem.exists(warehouse.spark, _marker(warehouse, market, run_date, step))
-        for step in ("STARTED", "FINISHED")
-    )
-    return started and not finished
+    started, finished = _markers(warehouse, check.market, check.tgt, run_date)
+    spark = warehouse.spark
+    return filesystem.exists(spark, started) and not filesystem.exists(spark, finished)
 
 
-def _marker(warehouse: Warehouse, market: str, run_date: date, step: str) -> str:
-    return warehouse.folder(f"control/runs/{run_date}/{market}_{step}")
+def _markers(
+    warehouse: Warehouse, market: str, data_day: date | None, run_date: date
+) -> tuple[str, str]:
+    """The files that say that a refresh from one snapshot has started and that it has finished."""
+    stem = warehouse.folder(f"control/runs/{run_date}/{market}_{data_day}")
+    return f"{stem}_STARTED", f"{stem}_FINISHED"

@@ -89,6 +89,8 @@ def scan_dated_feed(
     depot_dir: str | None = None,
 ) -> DataFrame:
     """Read the well-formed lines of some feedback feeds over a range of file days."""
+    if not feed_names or not set(feed_names) <= set(feeds.FEEDBACK_FEEDS):
+        raise ValueError(f"Feeds must be among {list(feeds.FEEDBACK_FEEDS)}, not {feed_names}")
     wanted = [feeds.FEEDBACK_FEEDS[name] for name in feed_names]
     load = FileLoad(Warehouse(spark, warehouse_dir), "dated_feeds", last_day)
     lines = load.fetch(open_depot(spark, lake_dir, depot_dir), wanted, (first_day, last_day))

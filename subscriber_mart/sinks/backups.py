@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from subscriber_mart.errors import DataCheckError
 from subscriber_mart.functions.columns import or_zero
 from subscriber_mart.functions.days import as_day
+from subscriber_mart.session import materialize
 from subscriber_mart.sinks.tables import Table
 
 _SIDES = ("source", "backup")
+_DIFFERS = "source_rows != backup_rows OR source_checksum != backup_checksum"
 
 
 class Copy(NamedTuple):
@@ -33,23 +35,29 @@ def backup_table(dataset: str, rows: DataFrame, table: Table, day: date, **parti
 def verify_copies(copies: Sequence[Copy]) -> DataFrame:
     """Fail if any backup differs from its source, and otherwise report the figures of both.
 
-    A checksum is the sum of the rows' hashes, so it ignores their order but not their repeats. The
-    report has one row per dataset and day, and all copies are checked in one pass.
+    The report has one row per dataset and day, and all copies are checked in one pass.
     """
+    report = materialize(_compare(copies))
+    if (damaged := report.where(_DIFFERS).first()) is not None:
+        raise DataCheckError(f"A backup differs from its source: {damaged.asDict()}")
+    return report
+
+
+def days_that_differ(copy: Copy) -> DataFrame:
+    """The days ``dt`` that a backup lacks or holds in an outdated form."""
+    return _compare([copy]).where(_DIFFERS).select(F.col("data_dt").alias("dt"))
+
+
+def _compare(copies: Sequence[Copy]) -> DataFrame:
+    """A checksum is the sum of the rows' hashes, so it ignores their order but not repeats."""
     digests = reduce(DataFrame.union, (part for copy in copies for part in _digests(copy)))
     of_side = {side: F.when(F.col("side") == side, F.col("digest")) for side in _SIDES}
     checksum = {side: or_zero(F.sum(of_side[side].cast("decimal(28,0)"))) for side in _SIDES}
-    report = digests.groupBy("dataset", "data_dt").agg(
+    return digests.groupBy("dataset", "data_dt").agg(
         *(F.count(of_side[side]).alias(f"{side}_rows") for side in _SIDES),
         *(checksum[side].cast("string").alias(f"{side}_checksum") for side in _SIDES),
     )
 
-    figures = report.toArrow()
-    for row in figures.to_pylist():
-        if any(row[f"source_{name}"] != row[f"backup_{name}"] for name in ("rows", "checksum")):
-            raise DataCheckError(f"A backup differs from its source: {row}")
-    return report.sparkSession.createDataFrame(figures, report.schema)
-
 
 def _digests(copy: Copy) -> list[DataFrame]:
     # The hash skips nulls, so without the flags a value could move to its neighbour unnoticed.

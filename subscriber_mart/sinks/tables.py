@@ -64,6 +64,9 @@ class _ParquetFolder:
 class Table(_ParquetFolder):
     """A plain Parquet table."""
 
+    def exists(self) -> bool:
+        return filesystem.exists(self.spark, self.path)
+
     def read(self) -> DataFrame:
         return self.read_partition()
 

@@ -67,6 +67,7 @@ def test_a_rerun_replaces_only_its_own_days_backup(spark, lake, warehouse):
     lake.add_snapshot("POSTPAID", date(2023, 12, 2), {1: {}})
     lake.add_snapshot("POSTPAID", jan(29), {1: {}})
     plans.postpaid_backups(spark, lake.root, warehouse.root, jan(30))
+    month_end = warehouse.safekept_snapshots.read_partition(market="POSTPAID", dt=date(2023, 12, 2))
     plans.postpaid_backups(spark, lake.root, warehouse.root, jan(31))
     lake.add_snapshot("POSTPAID", jan(29), {2: {}})
     plans.postpaid_backups(spark, lake.root, warehouse.root, jan(31))
@@ -75,6 +76,7 @@ def test_a_rerun_replaces_only_its_own_days_backup(spark, lake, warehouse):
     assert backups == [(jan(30), 1), (jan(31), 1), (jan(31), 2)]
     safekept = values(warehouse.safekept_snapshots.read(), "dt")
     assert safekept == [date(2023, 12, 2), jan(29), jan(29)]
+    assert set(month_end.inputFiles()) < set(warehouse.safekept_snapshots.read().inputFiles())
 
 
 def test_archiving_one_day_again_leaves_the_other_days(spark, lake, warehouse):
