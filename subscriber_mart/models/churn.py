@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from subscriber_mart.functions.days import previous_month_end
 from subscriber_mart.operators.snapshots import LINE, base_with_churn, current_base
-from subscriber_mart.session import cached
+from subscriber_mart.session import materialize
 from subscriber_mart.settings import FIXED, PREPAID, RUN_DATE
 from subscriber_mart.sinks.tables import VersionedTable
 from subscriber_mart.sinks.warehouse import Warehouse
@@ -24,6 +24,7 @@ INTERCEPT = "intercept"
 NEWCOMER_DAYS = 90
 REGULARIZATION = 0.002
 MAX_ITERATIONS = 50
+TOLERANCE = 1e-4
 
 # Dropping the weights' last digits hides the order in which Spark added the gradients up.
 WEIGHT_DIGITS = 6
@@ -82,17 +83,15 @@ def features() -> dict[str, Column]:
 def fit_weights(labelled: DataFrame) -> Weights:
     """Learn from a base with the label ``churned``. Without both outcomes the risk is constant."""
     inputs = features()
-    examples = labelled.select(
-        F.array(*inputs.values()).alias("inputs"), F.col("churned").cast("double").alias("label")
-    )
-    with cached(examples):
-        outcomes = dict(examples.groupBy("label").count().collect())
-        left, stayed = outcomes.get(1.0, 0), outcomes.get(0.0, 0)
-        if not (left and stayed):
-            return {INTERCEPT: math.log((left + 1) / (stayed + 1))}
-        learner = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS)
-        model = learner.fit(examples.withColumn("features", array_to_vector("inputs")))
-
+    label = F.col("churned").cast("double").alias("label")
+    examples = materialize(labelled.select(F.array(*inputs.values()).alias("inputs"), label))
+    outcomes = dict(examples.groupBy("label").count().collect())
+    left, stayed = outcomes.get(1.0, 0), outcomes.get(0.0, 0)
+    if not (left and stayed):
+        return {INTERCEPT: math.log((left + 1) / (stayed + 1))}
+
+    learner = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    model = learner.fit(examples.withColumn("features", array_to_vector("inputs")))
     weights = dict(zip(inputs, model.coefficients, strict=True)) | {INTERCEPT: model.intercept}
     return {name: round(float(weight), WEIGHT_DIGITS) for name, weight in weights.items()}
 

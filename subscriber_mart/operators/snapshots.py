@@ -28,11 +28,6 @@ def stage(snapshots: DataFrame) -> DataFrame:
     return rows.withColumns(cleaned).drop("row_id")
 
 
-def presence(snapshots: DataFrame) -> DataFrame:
-    """One row for each line and day on which it is in a snapshot."""
-    return snapshots.where(filled("subscriber_id")).select(*LINE, "dt").distinct()
-
-
 def days_present(snapshots: DataFrame) -> DataFrame:
     """One row per line with the sorted ``days`` on which it is in a snapshot.
 
@@ -43,6 +38,11 @@ def days_present(snapshots: DataFrame) -> DataFrame:
     return lines.agg(F.sort_array(F.collect_set("dt")).alias("days"))
 
 
+def presence(snapshots: DataFrame) -> DataFrame:
+    """One row for each line and ``dt`` on which it is in a snapshot."""
+    return days_present(snapshots).select(*LINE, F.explode("days").alias("dt"))
+
+
 def sightings(lines: DataFrame) -> DataFrame:
     """From ``days_present``, each line and ``dt`` with its ``last_seen`` and ``next_seen``."""
     return lines.select("*", F.posexplode("days").alias("position", "dt")).select(

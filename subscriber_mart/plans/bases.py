@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from subscriber_mart.functions.columns import filled
 from subscriber_mart.functions.days import as_day, parse_day_key, to_day_key
-from subscriber_mart.operators.rows import latest_per
+from subscriber_mart.operators.rows import unseen
 from subscriber_mart.operators.snapshots import (
     LINE,
     as_base,
@@ -61,20 +61,17 @@ def fixed_base_refresh(
     warehouse = Warehouse(spark, warehouse_dir)
     fixed = filter_market(Lake(spark, lake_dir).read("subscriber_snapshots"), FIXED)
     days = fixed.where(F.col("dt") <= run_date).select("dt").distinct()
-    last_two = [row.dt for row in days.orderBy(F.desc("dt")).limit(2).collect()]
-    served_day = as_day(max(last_two, default=None))
-
-    last_seen = latest_per(fixed.where(F.col("dt").isin(last_two)), LINE, ["dt", "row_id"])
-    lines = stage(last_seen.drop("remark")).withColumns(
-        {"churned": F.col("dt") < served_day, "data_dt": served_day}
+    newest_first = (row.dt for row in days.orderBy(F.desc("dt")).take(2))
+    served_day, previous_day = next(newest_first, None), next(newest_first, None)
+
+    base = as_base(snapshot_of(fixed, FIXED, served_day))
+    previous = stage(snapshot_of(fixed, FIXED, previous_day))
+    leavers = unseen(previous, base, LINE).withColumn("data_dt", as_day(served_day))
+    staged, churned = run_together(
+        spark,
+        lambda: warehouse.staged_bases.replace_partition(base, market=FIXED),
+        lambda: warehouse.churned_lines.replace_partition(leavers, market=FIXED),
     )
-    with cached(lines):
-        staying, leaving = lines.where("NOT churned"), lines.where("churned")
-        staged, churned = run_together(
-            spark,
-            lambda: warehouse.staged_bases.replace_partition(staying, market=FIXED),
-            lambda: warehouse.churned_lines.replace_partition(leaving, market=FIXED),
-        )
 
     both = staged.withColumn("churned", F.lit(False)).union(
         churned.withColumn("churned", F.lit(True))

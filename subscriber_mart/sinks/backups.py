@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from subscriber_mart.errors import DataCheckError
 from subscriber_mart.functions.columns import or_zero
 from subscriber_mart.functions.days import as_day
-from subscriber_mart.session import materialize
 from subscriber_mart.sinks.tables import Table
 
 _SIDES = ("source", "backup")
@@ -37,7 +36,8 @@ def verify_copies(copies: Sequence[Copy]) -> DataFrame:
 
     The report has one row per dataset and day, and all copies are checked in one pass.
     """
-    report = materialize(_compare(copies))
+    comparison = _compare(copies)
+    report = comparison.sparkSession.createDataFrame(comparison.toArrow(), comparison.schema)
     if (damaged := report.where(_DIFFERS).first()) is not None:
         raise DataCheckError(f"A backup differs from its source: {damaged.asDict()}")
     return report

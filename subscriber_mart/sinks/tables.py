@@ -6,6 +6,7 @@ counts only once it is marked complete. A failed write is therefore never seen,
 on HDFS, and a job may read the table that it is writing.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
@@ -24,6 +25,13 @@ PartitionValue = str | int | date
 COMPLETE = "_COMPLETE"
 
 
+def _spelled(value: PartitionValue) -> str:
+    """A partition value as it stands in a folder name, which it must not be able to leave."""
+    if not re.fullmatch(r"[\w-]+", str(value)):
+        raise ValueError(f"{value!r} cannot name a partition")
+    return str(value)
+
+
 class _ParquetFolder:
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
@@ -94,7 +102,7 @@ class Table(_ParquetFolder):
         leading = self.partition_by[: len(partition)]
         if set(leading) != set(partition):
             raise ValueError(f"{list(partition)} do not lead the partitions {self.partition_by}")
-        return "/".join([self.path, *(f"{name}={partition[name]}" for name in leading)])
+        return "/".join([self.path, *(f"{name}={_spelled(partition[name])}" for name in leading)])
 
 
 class _NumberedWrites(_ParquetFolder):
@@ -153,7 +161,7 @@ class VersionedTable(_NumberedWrites):
         return self._scan(list(self._current().values()))
 
     def read_partition(self, value: PartitionValue) -> DataFrame:
-        folder = self._current().get(str(value))
+        folder = self._current().get(_spelled(value))
         return self._scan([folder] if folder else [])
 
     def partitions(self) -> list[str]:
@@ -176,7 +184,7 @@ class VersionedTable(_NumberedWrites):
         """Replace one partition, even by nothing, without rewriting the others."""
         [column] = self.partition_by
         folder = self._new_folder()
-        self._writer(rows, in_path=[column]).parquet(f"{folder}/{column}={value}")
+        self._writer(rows, in_path=[column]).parquet(f"{folder}/{column}={_spelled(value)}")
         return self._complete(folder, audit)
 
     def replace_partitions(

@@ -1,6 +1,7 @@
 """The warehouse: every table that the jobs write, with its place and how it is written."""
 
 from functools import cached_property
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
@@ -9,8 +10,10 @@ from subscriber_mart.sinks import schemas
 from subscriber_mart.sinks.tables import AppendTable, Table, VersionedTable
 from subscriber_mart.sources import lake
 
+Kind = TypeVar("Kind", Table, AppendTable, VersionedTable)
 
-def _table(kind: type, name: str, schema: str, *partition_by: str) -> cached_property:
+
+def _table(kind: type[Kind], name: str, schema: str, *partition_by: str) -> cached_property[Kind]:
     return cached_property(lambda self: kind(self.spark, self.folder(name), schema, partition_by))
 
 

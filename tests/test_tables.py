@@ -41,6 +41,12 @@ def test_partitions_must_be_named_from_the_top(spark, tmp_path):
         table.read_partition(dt=jan(1))
 
 
+def test_a_partition_value_cannot_point_outside_the_table(spark, tmp_path, records):
+    table = Table(spark, str(tmp_path / "table"), SCHEMA, ["market"])
+    with pytest.raises(ValueError, match="cannot name a partition"):
+        table.replace_partition(records(), market="A/../../other")
+
+
 def test_replacing_one_market_does_not_rewrite_the_others(spark, tmp_path, records):
     table = VersionedTable(spark, str(tmp_path), SCHEMA, ["market"])
     table.replace(records(("A", 1), ("B", 2), ("", 3), ("a/b=ñ ", 4)))
