@@ -1,12 +1,11 @@
 """K-means over subscribers that gives the same clusters on every run."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUBSCRIBERS_PER_TASK = 50_000
+MIN_TASKS = 8
+SUBSCRIBERS_PER_TASK = 200_000
 SEED = 1
 
 
@@ -23,7 +22,7 @@ def assign_clusters(points: DataFrame, clusters: int, max_iterations: int) -> Da
 
     # The first centres are sampled by position, so positions must not depend on the cluster's size
     # or on the order in which tasks happened to finish.
-    tasks = math.ceil(subscribers / SUBSCRIBERS_PER_TASK)
+    tasks = max(MIN_TASKS, subscribers // SUBSCRIBERS_PER_TASK)
     in_order = points.repartition(tasks, "subscriber_id").sortWithinPartitions("subscriber_id")
     learner = KMeans(k=clusters, seed=SEED, maxIter=max_iterations, predictionCol="cluster")
     return learner.fit(in_order).transform(points)

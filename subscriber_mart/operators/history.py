@@ -54,6 +54,11 @@ def to_ranges(observations: DataFrame, tracked: Sequence[str]) -> DataFrame:
     )
 
 
+def narrow_ranges(ranges: DataFrame, tracked: Sequence[str]) -> DataFrame:
+    """The history of fewer columns: neighbours that differ only in others become one range."""
+    return to_ranges(ranges.withColumnRenamed("valid_from", "dt"), tracked)
+
+
 def stage_after(ranges: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Stage newer snapshots together with a history, so that ``to_ranges`` carries it forward.
 

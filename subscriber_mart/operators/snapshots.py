@@ -34,7 +34,7 @@ def days_present(snapshots: DataFrame) -> DataFrame:
     The calendar bounds that list however many rows a line has, and it takes one shuffle where
     distinct rows and a window over them take two.
     """
-    lines = snapshots.where(filled("subscriber_id")).groupBy(*LINE)
+    lines = snapshots.where(filled(*LINE)).groupBy(*LINE)
     return lines.agg(F.sort_array(F.collect_set("dt")).alias("days"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from subscriber_mart.functions.columns import filled
 from subscriber_mart.functions.days import as_day, parse_day_key, to_day_key
-from subscriber_mart.operators.rows import unseen
+from subscriber_mart.operators.rows import compute_once, unseen
 from subscriber_mart.operators.snapshots import (
     LINE,
     as_base,
@@ -97,28 +97,26 @@ def mobile_base_refresh(
 ) -> DataFrame:
     """Stage the newest snapshot of each mobile market, going by its numeric day key."""
     warehouse = Warehouse(spark, warehouse_dir)
-    reason = (
-        F.when(F.isnull("snap_key"), "missing snap_key")
-        .when(F.isnull("key_dt"), "invalid snap_key")
-        .when(F.isnull("subscriber_id"), "missing subscriber_id")
-    )
-    rows = (
-        filter_market(Lake(spark, lake_dir).read("subscriber_snapshots"), *markets)
-        .withColumn("key_dt", parse_day_key("snap_key"))
-        .withColumn("reject_reason", reason)
-    )
-    sound = rows.where(F.isnull("reject_reason")).withColumn("dt", F.col("key_dt"))
+    rows = filter_market(Lake(spark, lake_dir).read("subscriber_snapshots"), *markets)
+    key_day = parse_day_key("snap_key")
 
     def stage_market(market: str, day: date | None) -> DataFrame:
-        newest = filter_market(sound, market).where(F.col("snap_key") == to_day_key(day))
-        return warehouse.staged_bases.replace_partition(as_base(newest), market=market)
+        newest = filter_market(rows, market).where(F.col("snap_key") == to_day_key(day))
+        base = as_base(newest.withColumn("dt", as_day(day)))
+        return warehouse.staged_bases.replace_partition(base, market=market)
 
     def stage_markets() -> list[DataFrame]:
-        days = served_days(sound, markets, run_date)
+        keys = rows.where(filled("subscriber_id")).select("market", "snap_key").distinct()
+        days = served_days(compute_once(keys, {"dt": key_day}), markets, run_date)
         return run_together(spark, *(partial(stage_market, *served) for served in days.items()))
 
     def set_rejects_aside() -> None:
-        with cached(rows.where(filled("reject_reason"))) as rejects:
+        reason = (
+            F.when(F.isnull("snap_key"), "missing snap_key")
+            .when(key_day.isNull(), "invalid snap_key")
+            .when(F.isnull("subscriber_id"), "missing subscriber_id")
+        )
+        with cached(rows.where(reason.isNotNull()).withColumn("reject_reason", reason)) as rejects:
             for market in markets:
                 own_rejects = filter_market(rejects, market)
                 warehouse.rejected_snapshot_rows.replace_partition(own_rejects, market=market)

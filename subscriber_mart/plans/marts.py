@@ -13,7 +13,7 @@ from subscriber_mart.functions.columns import filled, or_zero
 from subscriber_mart.functions.days import as_day
 from subscriber_mart.functions.text import clean_code
 from subscriber_mart.operators.freshness import last_day
-from subscriber_mart.operators.history import stage_after, to_ranges, upsert
+from subscriber_mart.operators.history import narrow_ranges, stage_after, to_ranges, upsert
 from subscriber_mart.operators.offers import best_offers, current_batch, for_known_subscribers
 from subscriber_mart.operators.profiles import postpaid_profile, prepaid_profile, subscriber_view
 from subscriber_mart.operators.rate_plans import plan_changes, plan_table, plans_in_force
@@ -60,7 +60,7 @@ def build_prepaid_mart(
         lake.spark,
         stage_profiles,
         stage_offers,
-        lambda: _update_status_history(lake, warehouse, PREPAID, base.day),
+        lambda: _update_history(lake, warehouse.status_history, PREPAID, ["status"], base.day),
     )
     _upsert_profiles(warehouse, warehouse.prepaid_subscribers, PREPAID, profiles)
     publish(profiles, warehouse.published, PREPAID)
@@ -83,22 +83,25 @@ def build_postpaid_mart(
     """The steps of ``postpaid_mart`` that follow from a given base. Returns the profiles."""
     versions = lake.read("rate_plans")
     plans = plans_in_force(versions, run_date)
-    statuses, plan_ranges, _ = run_together(
+    tracked = ["status", "plan_id"]
+    ranges, priced, _ = run_together(
         lake.spark,
-        lambda: _update_status_history(lake, warehouse, POSTPAID, base.day),
-        lambda: _update_plan_history(lake, warehouse, POSTPAID, base.day),
+        lambda: _update_history(lake, warehouse.postpaid_history, POSTPAID, tracked, base.day),
+        lambda: postpaid_profile(base.rows, plans),
         lambda: warehouse.postpaid_plans.replace(plan_table(base.rows, plans)),
     )
+    statuses = narrow_ranges(ranges, ["status"])
+    plan_ranges = narrow_ranges(ranges.where(filled("plan_id")), ["plan_id"])
 
-    open_statuses = statuses.where(F.isnull("valid_to"))
     with_history = subscriber_view(
-        with_first_seen(base.rows, warehouse.published.read_partition(POSTPAID)),
-        open_statuses.select("subscriber_id", F.col("valid_from").alias("status_since")),
+        with_first_seen(priced, warehouse.published.read_partition(POSTPAID)),
+        statuses.groupBy("subscriber_id").agg(F.max("valid_from").alias("status_since")),
         plan_ranges.groupBy("subscriber_id").agg(F.count("valid_to").alias("plan_changes")),
     ).withColumn("plan_changes", or_zero("plan_changes"))
-    profiles, _ = run_together(
+    profiles, *_ = run_together(
         lake.spark,
-        lambda: warehouse.postpaid_profiles.replace(postpaid_profile(with_history, plans)),
+        lambda: warehouse.postpaid_profiles.replace(with_history),
+        lambda: warehouse.status_history.replace_partition(statuses, POSTPAID),
         lambda: warehouse.plan_changes.replace(plan_changes(plan_ranges, versions)),
     )
     _upsert_profiles(warehouse, warehouse.postpaid_subscribers, POSTPAID, profiles)
@@ -153,26 +156,15 @@ def _upsert_profiles(
     subscribers.replace(upsert(current, profiles, ["subscriber_id"]))
 
 
-def _update_status_history(
-    lake: Lake, warehouse: Warehouse, market: str, up_to: date | None
-) -> DataFrame:
-    ranges = warehouse.status_history.read_partition(market)
-    staged = _stage_for_history(lake, ranges, market, up_to)
-    return warehouse.status_history.replace_partition(to_ranges(staged, ["status"]), market)
-
-
-def _update_plan_history(
-    lake: Lake, warehouse: Warehouse, market: str, up_to: date | None
+def _update_history(
+    lake: Lake, history: VersionedTable, market: str, tracked: list[str], up_to: date | None
 ) -> DataFrame:
-    ranges = warehouse.plan_history.read_partition(market)
-    on_a_plan = _stage_for_history(lake, ranges, market, up_to).where(filled("plan_id"))
-    return warehouse.plan_history.replace_partition(to_ranges(on_a_plan, ["plan_id"]), market)
-
-
-def _stage_for_history(lake: Lake, ranges: DataFrame, market: str, up_to: date | None) -> DataFrame:
-    """A history with the snapshots that it may lack: those from the day of its last change on."""
-    since = last_day(ranges, "valid_from")
-    snapshots = filter_market(lake.read("subscriber_snapshots"), market)
-    if since is not None:
+    """Bring a market's ranges to the day ``up_to``, reading snapshots from their last change on."""
+    ranges = history.read_partition(market)
+    if up_to is None:
+        return ranges
+    ranges = ranges.where(F.col("valid_from") <= up_to)
+    snapshots = filter_market(lake.read("subscriber_snapshots"), market).where(F.col("dt") <= up_to)
+    if history.exists() and (since := last_day(ranges, "valid_from")):
         snapshots = snapshots.where(F.col("dt") >= since)
-    return stage_after(ranges, snapshots.where(F.col("dt") <= as_day(up_to)))
+    return history.replace_partition(to_ranges(stage_after(ranges, snapshots), tracked), market)

@@ -46,7 +46,6 @@ POSTPAID_PROFILES = f"""{_LINE},
 SUBSCRIBERS = f"market STRING, {_LINE}, first_seen DATE, outcome STRING"
 _RANGE = "market STRING, subscriber_id BIGINT, valid_from DATE, valid_to DATE"
 STATUS_RANGES = f"{_RANGE}, status STRING"
-PLAN_RANGES = f"{_RANGE}, plan_id BIGINT"
 LINE_RANGES = f"{_RANGE}, status STRING, plan_id BIGINT"
 PLANS = """
     plan_id BIGINT, in_catalogue BOOLEAN, version_id BIGINT, valid_from DATE, plan_name STRING,

@@ -14,7 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from subscriber_mart import filesystem
 from subscriber_mart.operators.rows import no_rows
@@ -33,28 +33,36 @@ def _spelled(value: PartitionValue) -> str:
 
 
 class _ParquetFolder:
+    """``rebalance`` is for tables that receive many days mixed up in one write.
+
+    It gathers each partition's rows first, as otherwise every task would write a file for every
+    day. Adaptive execution splits the days that are too large for one task.
+    """
+
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        rebalance: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
         self._ddl = schema
+        self._rebalance = rebalance
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self._ddl)
 
-    def _partition_columns(self, data_type: type) -> list[str]:
-        return [n for n in self.partition_by if isinstance(self.schema[n].dataType, data_type)]
-
     def _writer(self, rows: DataFrame, in_path: Iterable[str] = ()) -> DataFrameWriter:
         """A writer of the declared columns, but for those that the target path spells out."""
         stored = StructType([field for field in self.schema if field.name not in in_path])
         rows = rows.selectExpr(*stored.names).to(stored)
         partition_by = [name for name in self.partition_by if name in stored.names]
-        if set(partition_by) & set(self._partition_columns(DateType)):
-            # Otherwise every task writes a file for every day. Large days are still split.
+        if self._rebalance:
             rows = rows.hint("rebalance", *partition_by)
         return rows.write.partitionBy(partition_by)
 
@@ -63,7 +71,7 @@ class _ParquetFolder:
             return no_rows(self.spark, self.schema)
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         # Spark stores empty text in a folder name as null.
-        texts = self._partition_columns(StringType)
+        texts = [name for name in self.partition_by if self.schema[name].dataType == StringType()]
         return rows.selectExpr(
             *(f"coalesce({n}, '') AS {n}" if n in texts else n for n in self.schema.names)
         )

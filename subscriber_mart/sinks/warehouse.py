@@ -13,8 +13,12 @@ from subscriber_mart.sources import lake
 Kind = TypeVar("Kind", Table, AppendTable, VersionedTable)
 
 
-def _table(kind: type[Kind], name: str, schema: str, *partition_by: str) -> cached_property[Kind]:
-    return cached_property(lambda self: kind(self.spark, self.folder(name), schema, partition_by))
+def _table(
+    kind: type[Kind], name: str, schema: str, *partition_by: str, rebalance: bool = False
+) -> cached_property[Kind]:
+    return cached_property(
+        lambda self: kind(self.spark, self.folder(name), schema, partition_by, rebalance)
+    )
 
 
 class Warehouse:
@@ -29,9 +33,15 @@ class Warehouse:
     delivered_snapshots = _table(Table, "landing/delivered_snapshots", schemas.DELIVERED_SNAPSHOTS)
     landed_scores = _table(Table, "landing/scores", schemas.LANDED_SCORES)
     landed_offers = _table(Table, "landing/offers", schemas.LANDED_OFFERS)
-    landed_recharges = _table(AppendTable, "landing/recharges", schemas.LANDED_RECHARGES, "dt")
-    landed_events = _table(AppendTable, "landing/events", schemas.DATED_EVENTS, "dt")
-    landed_low_balances = _table(AppendTable, "landing/low_balances", schemas.DATED_EVENTS, "dt")
+    landed_recharges = _table(
+        AppendTable, "landing/recharges", schemas.LANDED_RECHARGES, "dt", rebalance=True
+    )
+    landed_events = _table(
+        AppendTable, "landing/events", schemas.DATED_EVENTS, "dt", rebalance=True
+    )
+    landed_low_balances = _table(
+        AppendTable, "landing/low_balances", schemas.DATED_EVENTS, "dt", rebalance=True
+    )
 
     rejected_lines = _table(Table, "rejects/lines", schemas.REJECTED_LINES, "job", "load")
     rejected_records = _table(Table, "rejects/extract_records", schemas.REJECTED_RECORDS, "market")
@@ -39,7 +49,9 @@ class Warehouse:
     undated_recharges = _table(Table, "rejects/undated_recharges", lake.RECHARGES)
     set_aside_events = _table(Table, "rejects/events", schemas.SET_ASIDE_EVENTS, "job", "load")
 
-    staged_snapshots = _table(Table, "staging/snapshots", schemas.STAGED_SNAPSHOTS, "market", "dt")
+    staged_snapshots = _table(
+        Table, "staging/snapshots", schemas.STAGED_SNAPSHOTS, "market", "dt", rebalance=True
+    )
     staged_bases = _table(Table, "staging/bases", schemas.STAGED_BASES, "market")
     churned_lines = _table(Table, "staging/churned_lines", schemas.STAGED_BASES, "market")
     staged_feedback = _table(Table, "staging/feedback", schemas.STAGED_FEEDBACK, "product")
@@ -55,16 +67,20 @@ class Warehouse:
     prepaid_subscribers = _table(VersionedTable, "mart/prepaid", schemas.PREPAID_PROFILES)
     postpaid_subscribers = _table(VersionedTable, "mart/postpaid", schemas.POSTPAID_PROFILES)
     status_history = _table(VersionedTable, "mart/status_history", schemas.STATUS_RANGES, "market")
-    plan_history = _table(VersionedTable, "mart/plan_history", schemas.PLAN_RANGES, "market")
     line_history = _table(VersionedTable, "mart/line_history", schemas.LINE_RANGES, "market")
+    postpaid_history = _table(
+        VersionedTable, "mart/postpaid_history", schemas.LINE_RANGES, "market"
+    )
     postpaid_plans = _table(Table, "mart/postpaid_plans", schemas.PLANS)
     plan_changes = _table(Table, "mart/plan_changes", schemas.PLAN_CHANGES)
     prepaid_offers = _table(Table, "mart/prepaid_offers", schemas.RANKED_OFFERS)
     response_history = _table(AppendTable, "mart/response_history", schemas.RESPONSES)
-    events = _table(AppendTable, "mart/events", schemas.DATED_EVENTS, "dt")
+    events = _table(AppendTable, "mart/events", schemas.DATED_EVENTS, "dt", rebalance=True)
     latest_scores = _table(VersionedTable, "mart/latest_scores", lake.MODEL_SCORES)
     event_totals = _table(VersionedTable, "mart/event_totals", schemas.EVENT_TOTALS)
-    low_balance_episodes = _table(VersionedTable, "mart/episodes", schemas.EPISODES, "end_dt")
+    low_balance_episodes = _table(
+        VersionedTable, "mart/episodes", schemas.EPISODES, "end_dt", rebalance=True
+    )
 
     churn_weights = _table(VersionedTable, "models/churn_weights", schemas.WEIGHTS)
     recommended_offers = _table(Table, "models/recommended_offers", schemas.RECOMMENDED_OFFERS)
@@ -85,7 +101,9 @@ class Warehouse:
     event_backups = _table(Table, "backups/events", schemas.EVENTS_COPY, "kind", "backup_dt")
 
     safekept_snapshots = _table(Table, "archive/snapshots", lake.SNAPSHOTS, "market", "dt")
-    event_archive = _table(Table, "archive/events", schemas.DATED_EVENTS, "kind", "dt")
+    event_archive = _table(
+        Table, "archive/events", schemas.DATED_EVENTS, "kind", "dt", rebalance=True
+    )
     delivery_archive = _table(AppendTable, "archive/deliveries", schemas.RAW_LINES, "delivery_dt")
 
     check_log = _table(AppendTable, "control/check_log", schemas.CHECK_LOG)

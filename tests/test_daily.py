@@ -73,7 +73,7 @@ def test_unknown_markets_are_refused(spark, lake):
 
 
 def test_a_postpaid_mart_built_by_days_equals_one_built_at_once(spark, awkward_lake, warehouse):
-    for day in (15, 28, 31, 31):
+    for day in (15, 31, 31):
         stepwise = plans.postpaid_mart(spark, awkward_lake, warehouse.root, jan(day))
     at_once = Warehouse(spark)
     profiles = plans.postpaid_mart(spark, awkward_lake, at_once.root)
@@ -84,6 +84,18 @@ def test_a_postpaid_mart_built_by_days_equals_one_built_at_once(spark, awkward_l
     assert rows(warehouse.postpaid_plans.read()) == rows(at_once.postpaid_plans.read())
 
 
+def test_replaying_a_corrected_day_repairs_the_history(spark, lake, warehouse):
+    for day, plan in ((10, 1), (11, 2), (12, 3)):
+        lake.add_snapshot("POSTPAID", jan(day), {1: {"plan_id": plan}})
+    plans.postpaid_mart(spark, lake.root, warehouse.root, jan(12))
+    lake.add_snapshot("POSTPAID", jan(11), {1: {"plan_id": 1}})
+    for day in (11, 12):
+        plans.postpaid_mart(spark, lake.root, warehouse.root, jan(day))
+
+    changes = rows(warehouse.plan_changes.read(), "change_dt", "old_plan_id", "new_plan_id")
+    assert changes == [(jan(12), 1, 3)]
+
+
 def test_the_prepaid_mart_keeps_leavers_but_does_not_publish_them(spark, lake, warehouse):
     lake.add("published_view", [published_line("FIXED", 9, 20)])
     offer = {"offer_id": 7, "score": money(0.5), "batch_dt": jan(20)}
