@@ -16,11 +16,10 @@ from subscriber_mart.operators.responses import (
     responses_of,
     with_response_columns,
 )
-from subscriber_mart.operators.rows import require_all_accounted, unseen
+from subscriber_mart.operators.rows import flag_added, require_all_accounted, unseen
 from subscriber_mart.plans.file_loads import FileLoad
 from subscriber_mart.session import cached, run_together
 from subscriber_mart.settings import RUN_DATE
-from subscriber_mart.sinks.tables import flag_added
 from subscriber_mart.sinks.warehouse import Warehouse
 from subscriber_mart.sources import feeds
 from subscriber_mart.sources.depot import Depot, open_depot

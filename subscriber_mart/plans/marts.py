@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_mart.functions.columns import filled, or_zero
-from subscriber_mart.functions.days import as_day
 from subscriber_mart.functions.text import clean_code
 from subscriber_mart.operators.freshness import last_day
 from subscriber_mart.operators.history import narrow_ranges, stage_after, to_ranges, upsert

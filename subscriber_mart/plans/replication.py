@@ -14,10 +14,9 @@ from subscriber_mart.operators.freshness import (
     with_replication_lag,
 )
 from subscriber_mart.operators.recharges import as_landed
-from subscriber_mart.operators.rows import no_rows, unseen
+from subscriber_mart.operators.rows import flag_added, no_rows, unseen
 from subscriber_mart.session import run_together
 from subscriber_mart.settings import RUN_DATE
-from subscriber_mart.sinks.tables import flag_added
 from subscriber_mart.sinks.warehouse import Warehouse
 from subscriber_mart.sources.lake import Lake
 

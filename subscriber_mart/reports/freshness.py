@@ -20,6 +20,7 @@ from subscriber_mart.operators import freshness
 from subscriber_mart.operators.freshness import SOURCE, TARGET, dated_loads, on_side
 from subscriber_mart.operators.rows import latest_per
 from subscriber_mart.settings import DEADLINE, FIXED, MARKETS, RUN_DATE
+from subscriber_mart.sources.database import Database, scan_market_watermarks
 from subscriber_mart.sources.lake import Lake
 
 # The column that dates the rows of each lake table that grows day by day.
@@ -63,19 +64,23 @@ def lake_watermarks(spark: SparkSession, lake_dir: str, run_date: date = RUN_DAT
     )
 
 
-def market_freshness(spark: SparkSession, lake_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def market_freshness(
+    spark: SparkSession, lake_dir: str, run_date: date = RUN_DATE, view_jdbc_url: str | None = None
+) -> DataFrame:
     """For each market, whether the lake holds a newer snapshot than the published view.
 
-    The fixed-line feed is dated by ``dt``, and the mobile feeds by their numeric day key.
+    The fixed-line feed is dated by ``dt``, and the mobile feeds by their numeric day key. The view
+    is the lake's, or the table ``published_view`` of the database at ``view_jdbc_url``.
     """
     lake = Lake(spark, lake_dir)
     days = lake.read("subscriber_snapshots").select("market", "dt", "snap_key").distinct()
     own_day = F.when(F.col("market") == FIXED, F.col("dt")).otherwise(parse_day_key("snap_key"))
-    pairs = freshness.pair_watermarks(
-        freshness.market_watermarks(days, own_day, MARKETS),
-        freshness.market_watermarks(lake.read("published_view"), "data_dt", MARKETS),
-        by=["market"],
-    )
+    delivered = freshness.market_watermarks(days, own_day, MARKETS)
+    if view_jdbc_url is None:
+        published = freshness.market_watermarks(lake.read("published_view"), "data_dt", MARKETS)
+    else:
+        published = scan_market_watermarks(spark, Database(view_jdbc_url), MARKETS)
+    pairs = freshness.pair_watermarks(delivered, published, by=["market"])
     return freshness.market_states(pairs, run_date)
 
 

@@ -13,7 +13,6 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from subscriber_mart import filesystem
@@ -227,10 +226,3 @@ class VersionedTable(_NumberedWrites):
             if write in complete:
                 versions.append((value, folder))
         return versions
-
-
-def flag_added(before: DataFrame, added: DataFrame) -> DataFrame:
-    """A table after a load, with ``added`` true for the rows of that load."""
-    return before.withColumn("added", F.lit(False)).unionByName(
-        added.withColumn("added", F.lit(True))
-    )

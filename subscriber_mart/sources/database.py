@@ -5,9 +5,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subscriber_mart.settings import MOBILE_MARKETS
 
+VIEW_TABLE = "published_view"
+
 _VIEW_COLUMNS = (
     "market",
     "subscriber_id",
@@ -52,32 +55,51 @@ def scan_jdbc(
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 
+def scan_market_watermarks(
+    spark: SparkSession, database: Database, markets: Sequence[str], table: str = VIEW_TABLE
+) -> DataFrame:
+    """Each market's last ``data_dt`` in a published view. Only one row per market travels."""
+    last_days = scan_jdbc(spark, database, _last_days(table, markets))
+    return last_days.select("market", F.col("last_dt").cast("date").alias("watermark"))
+
+
 def scan_current_view(
     spark: SparkSession,
     database: Database,
-    table: str = "published_view",
     markets: Sequence[str] = MOBILE_MARKETS,
+    table: str = VIEW_TABLE,
 ) -> DataFrame:
     """Each market's rows of its own last ``data_dt``, from a published view kept in a database.
 
     The database filters the markets and finds their last days, so only those rows travel.
     """
-    for name in (table, *markets):
-        if not re.fullmatch(r"[\w.]+", name):
-            raise ValueError(f"{name!r} is not a plain table or market name")
-    # Many databases ignore trailing spaces when they compare text, hence the lengths.
-    wanted = " OR ".join(
-        f"(v.market = '{market}' AND LENGTH(v.market) = {len(market)})" for market in markets
-    )
     columns = ", ".join(f"v.{column}" for column in _VIEW_COLUMNS)
     query = f"""
         SELECT {columns}
-        FROM {table} v
-        JOIN (
-            SELECT v.market, MAX(v.data_dt) AS last_dt
-            FROM {table} v
-            WHERE {wanted}
-            GROUP BY v.market
-        ) newest ON v.market = newest.market AND v.data_dt = newest.last_dt
-        WHERE {wanted}"""
+        FROM {_plain(table)} v
+        JOIN ({_last_days(table, markets)}) newest
+            ON v.market = newest.market AND v.data_dt = newest.last_dt
+        WHERE {_in_markets(markets)}"""
     return scan_jdbc(spark, database, query, split_by="subscriber_id")
+
+
+def _last_days(table: str, markets: Sequence[str]) -> str:
+    return f"""
+        SELECT v.market, MAX(v.data_dt) AS last_dt
+        FROM {_plain(table)} v
+        WHERE {_in_markets(markets)}
+        GROUP BY v.market"""
+
+
+def _in_markets(markets: Sequence[str]) -> str:
+    # Many databases ignore trailing spaces when they compare text, hence the lengths.
+    return " OR ".join(
+        f"(v.market = '{_plain(name)}' AND LENGTH(v.market) = {len(name)})" for name in markets
+    )
+
+
+def _plain(name: str) -> str:
+    """A name that is safe to write into SQL. Spark's JDBC source takes no bound parameters."""
+    if not re.fullmatch(r"[\w.]+", name):
+        raise ValueError(f"{name!r} is not a plain table or market name")
+    return name

@@ -2,6 +2,7 @@
 
 import pytest
 
+from subscriber_mart.reports import market_freshness
 from subscriber_mart.sinks.database import reload_table
 from subscriber_mart.sources.database import Database, scan_current_view, scan_jdbc
 from subscriber_mart.sources.lake import Lake
@@ -28,6 +29,11 @@ def test_the_database_picks_each_markets_last_day(spark, database, awkward_lake)
     assert rows(scan_current_view(spark, database)) == sql_rows(awkward_lake, expected)
 
 
+def test_freshness_can_be_checked_against_a_view_in_the_database(spark, database, awkward_lake):
+    across_systems = market_freshness(spark, awkward_lake, view_jdbc_url=database.url)
+    assert rows(across_systems) == rows(market_freshness(spark, awkward_lake))
+
+
 def test_a_split_read_has_every_row_once_even_with_null_keys(spark, database, awkward_lake):
     split = scan_jdbc(spark, database, "SELECT * FROM published_view", split_by="account_id")
     stored = Lake(spark, awkward_lake).read("published_view")
