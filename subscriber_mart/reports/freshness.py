@@ -79,7 +79,8 @@ def market_freshness(
     if view_jdbc_url is None:
         published = freshness.market_watermarks(lake.read("published_view"), "data_dt", MARKETS)
     else:
-        published = scan_market_watermarks(spark, Database(view_jdbc_url), MARKETS)
+        database = Database.from_session(spark, view_jdbc_url)
+        published = scan_market_watermarks(spark, database, markets=MARKETS)
     pairs = freshness.pair_watermarks(delivered, published, by=["market"])
     return freshness.market_states(pairs, run_date)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from subscriber_mart.settings import MOBILE_MARKETS
 
+OPTIONS_PREFIX = "spark.subscriberMart.jdbc."
 VIEW_TABLE = "published_view"
 
 _VIEW_COLUMNS = (
@@ -31,6 +32,16 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
+    @classmethod
+    def from_session(cls, spark: SparkSession, url: str) -> "Database":
+        """Take the options from the session, so that no password need stand on a command line."""
+        options = {
+            name.removeprefix(OPTIONS_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(OPTIONS_PREFIX)
+        }
+        return cls(url, options)
+
 
 def scan_jdbc(
     spark: SparkSession, database: Database, query: str, split_by: str | None = None
@@ -56,7 +67,7 @@ def scan_jdbc(
 
 
 def scan_market_watermarks(
-    spark: SparkSession, database: Database, markets: Sequence[str], table: str = VIEW_TABLE
+    spark: SparkSession, database: Database, *, markets: Sequence[str], table: str = VIEW_TABLE
 ) -> DataFrame:
     """Each market's last ``data_dt`` in a published view. Only one row per market travels."""
     last_days = scan_jdbc(spark, database, _last_days(table, markets))
@@ -66,6 +77,7 @@ def scan_market_watermarks(
 def scan_current_view(
     spark: SparkSession,
     database: Database,
+    *,
     markets: Sequence[str] = MOBILE_MARKETS,
     table: str = VIEW_TABLE,
 ) -> DataFrame:
@@ -92,7 +104,10 @@ def _last_days(table: str, markets: Sequence[str]) -> str:
 
 
 def _in_markets(markets: Sequence[str]) -> str:
-    # Many databases ignore trailing spaces when they compare text, hence the lengths.
+    """Markets match exactly, so their column must not be padded to a fixed width.
+
+    Many databases ignore trailing spaces when they compare text, hence the lengths.
+    """
     return " OR ".join(
         f"(v.market = '{_plain(name)}' AND LENGTH(v.market) = {len(name)})" for name in markets
     )

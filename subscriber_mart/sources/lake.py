@@ -1,4 +1,4 @@
-"""The data lake: the input tables, each read with a declared schema."""
+"""The data lake: one Parquet file or folder per table, read with a declared schema."""
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -55,20 +55,14 @@ SCHEMAS = {
 
 
 class Lake:
-    """The input tables, which jobs never write to.
-
-    ``root`` is a folder with a Parquet file or folder ``<table>.parquet`` for each table, or it is
-    ``catalog:<database>`` for the tables of a database in the session's catalog.
-    """
+    """The input tables under ``root``, each at ``<table>.parquet``. Jobs never write here."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        scheme, _, name = self.root.partition(":")
-        self._database = name if scheme == "catalog" else None
 
     def read(self, table: str) -> DataFrame:
-        return self._load(self.spark.read, table, f"{self.root}/{table}.parquet")
+        return _load(self.spark.read, table, f"{self.root}/{table}.parquet")
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that are added to it, oldest first."""
@@ -76,14 +70,13 @@ class Lake:
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = f"{self.root}/{table}.parquet"
-        if not self._database and not filesystem.is_folder(self.spark, path):
+        if not filesystem.is_folder(self.spark, path):
             # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
             path = f"{self.root}/{{{table}}}.parquet"
-        return self._load(reader, table, path)
+        return _load(reader, table, path)
+
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, table: str, path: str) -> DataFrame:
-        """The declared columns in their declared order, although Spark puts partitions last."""
-        schema = StructType.fromDDL(SCHEMAS[table])
-        if self._database:
-            return reader.table(f"{self._database}.{table}").selectExpr(*schema.names).to(schema)
-        return reader.schema(schema).parquet(path).selectExpr(*schema.names)
+def _load(reader: DataFrameReader | DataStreamReader, table: str, path: str) -> DataFrame:
+    """The table's columns in their declared order, although Spark puts partition columns last."""
+    schema = StructType.fromDDL(SCHEMAS[table])
+    return reader.schema(schema).parquet(path).selectExpr(*schema.names)

@@ -34,6 +34,15 @@ def test_freshness_can_be_checked_against_a_view_in_the_database(spark, database
     assert rows(across_systems) == rows(market_freshness(spark, awkward_lake))
 
 
+def test_connection_options_come_from_the_session_and_are_not_shown(spark):
+    session = spark.newSession()
+    # This password is made up for the test.
+    session.conf.set("spark.subscriberMart.jdbc.password", "open-sesame")
+    database = Database.from_session(session, "jdbc:example")
+    assert database.options == {"password": "open-sesame"}
+    assert "sesame" not in repr(database)
+
+
 def test_a_split_read_has_every_row_once_even_with_null_keys(spark, database, awkward_lake):
     split = scan_jdbc(spark, database, "SELECT * FROM published_view", split_by="account_id")
     stored = Lake(spark, awkward_lake).read("published_view")

@@ -12,15 +12,6 @@ def small_lake(sample_data) -> str:
     return str(sample_data / "sf0.001")
 
 
-@pytest.fixture(scope="module")
-def catalog_lake(spark, small_lake) -> str:
-    spark.sql("CREATE DATABASE test_lake")
-    for table in ("subscriber_snapshots", "published_view"):
-        writer = Lake(spark, small_lake).read(table).write.partitionBy("market")
-        writer.saveAsTable(f"test_lake.{table}")
-    return "catalog:test_lake"
-
-
 @pytest.fixture(scope="module")
 def partitioned_lake(spark, small_lake, tmp_path_factory) -> str:
     root = tmp_path_factory.mktemp("partitioned")
@@ -30,9 +21,8 @@ def partitioned_lake(spark, small_lake, tmp_path_factory) -> str:
     return str(root)
 
 
-@pytest.mark.parametrize("which_lake", ["catalog_lake", "partitioned_lake"])
 @pytest.mark.parametrize(
     "job", [plans.fixed_snapshot_intake, reports.detect_churn, streaming.stream_status_history]
 )
-def test_storage_does_not_change_results(request, spark, small_lake, job, which_lake):
-    assert rows(job(spark, request.getfixturevalue(which_lake))) == rows(job(spark, small_lake))
+def test_partitions_do_not_change_results(spark, small_lake, partitioned_lake, job):
+    assert rows(job(spark, partitioned_lake)) == rows(job(spark, small_lake))
