@@ -60,6 +60,10 @@ def snapshot_calendar(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("market", "dt").distinct().withColumns(neighbours)
 
 
+def snapshot_sizes(snapshots: DataFrame) -> DataFrame:
+    return snapshots.groupBy("market", "dt").agg(F.count("*").alias("row_count"))
+
+
 def served_days(
     snapshots: DataFrame, markets: Sequence[str], as_of: date
 ) -> dict[str, date | None]:

@@ -3,26 +3,43 @@
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subscriber_mart import filesystem
 from subscriber_mart.functions.columns import or_zero
 from subscriber_mart.functions.days import past_deadline
+from subscriber_mart.functions.text import clean_code
 from subscriber_mart.operators import freshness
 from subscriber_mart.operators.snapshots import filter_market
-from subscriber_mart.plans.bases import BASE_COLUMNS, MarketBase, stage_base
+from subscriber_mart.plans.bases import BASE_COLUMNS, MarketBase, serve_bases, stage_base
 from subscriber_mart.plans.marts import build_postpaid_mart, build_prepaid_mart
 from subscriber_mart.plans.views import build_fixed_view
 from subscriber_mart.session import run_together
-from subscriber_mart.settings import DEADLINE, FIXED, MARKETS, POSTPAID, PREPAID, RUN_DATE
+from subscriber_mart.settings import DEADLINE, MARKETS, POSTPAID, PREPAID, RUN_DATE
 from subscriber_mart.sinks.publishing import adopt_published, publish, with_first_seen
 from subscriber_mart.sinks.warehouse import Warehouse
 from subscriber_mart.sources.lake import Lake
 
 RUN_TIME = datetime.combine(RUN_DATE, time(14), UTC)
 
+_JOB = "daily_refresh"
+
+
+class _Refresh(NamedTuple):
+    """A logged decision to refresh a market from the snapshot of ``day``."""
+
+    market: str
+    checked_at: datetime
+    action: str
+    day: date | None
+
+    def finished_marker(self, warehouse: Warehouse) -> str:
+        name = f"{self.checked_at:%Y%m%dT%H%M%S}_{self.market}_{self.action}_{self.day}"
+        return warehouse.folder(f"control/finished/{name}")
+
 
 def daily_refresh(
     spark: SparkSession,
@@ -37,6 +54,7 @@ def daily_refresh(
     ``FULL`` stages the new snapshot and derives everything from it. ``DERIVED_ONLY`` keeps the
     published subscribers and brings their features up to date. ``WAIT`` changes nothing: the
     scheduler is to call again later. Markets run side by side, and a failure in any fails the run.
+    The next call, on whatever day, first finishes what that run left undone.
 
     Returns each market's check and action, and its date and size in the published table afterwards.
     A ``run_time`` without a time zone is taken as UTC.
@@ -44,22 +62,12 @@ def daily_refresh(
     if not markets or not set(markets) <= set(MARKETS):
         raise ValueError(f"Markets must be among {MARKETS}, not {markets}")
     run_time = run_time.astimezone(UTC) if run_time.tzinfo else run_time.replace(tzinfo=UTC)
-    run_date = run_time.date()
     lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
 
     adopt_published(warehouse.published, lake.read("published_view"))
+    _carry_out(lake, warehouse, _unfinished(warehouse, markets))
     checks = warehouse.check_log.append(_check(lake, warehouse, markets, run_time, deadline))
-    due = [
-        check
-        for check in checks.collect()
-        if check.action != freshness.WAIT or _was_interrupted(warehouse, check, run_date)
-    ]
-
-    opened = run_together(spark, *(partial(_open_base, lake, warehouse, check) for check in due))
-    bases = {check.market: base for check, base in zip(due, opened, strict=True)}
-    run_together(
-        spark, *(partial(_refresh, lake, warehouse, market, bases, run_date) for market in bases)
-    )
+    _carry_out(lake, warehouse, _refreshes_due(checks))
 
     published = (
         filter_market(warehouse.published.read(), *markets)
@@ -85,49 +93,53 @@ def _check(
     checked_at = F.lit(run_time)
     action = freshness.action_for(F.col("state"), past_deadline(checked_at, deadline))
     return freshness.market_states(pairs, run_time.date()).withColumns(
-        {"job": F.lit("daily_refresh"), "checked_at": checked_at, "action": action}
+        {"job": F.lit(_JOB), "checked_at": checked_at, "action": action}
     )
 
 
-def _open_base(lake: Lake, warehouse: Warehouse, check: Row) -> MarketBase:
-    if check.action == freshness.FULL:
-        return stage_base(lake, warehouse, check.market, check.src)
-    return MarketBase(_published_base(warehouse, check.market), check.tgt)
+def _refreshes_due(checks: DataFrame) -> list[_Refresh]:
+    day = F.when(F.col("action") == freshness.FULL, F.col("src")).otherwise(F.col("tgt"))
+    due = checks.where(F.col("action") != freshness.WAIT).select(
+        "market", F.unix_seconds("checked_at"), "action", day
+    )
+    return [
+        _Refresh(market, datetime.fromtimestamp(seconds, UTC), action, base_day)
+        for market, seconds, action, base_day in set(due.collect())
+    ]
 
 
-def _published_base(warehouse: Warehouse, market: str) -> DataFrame:
-    return warehouse.published.read_partition(market).select(BASE_COLUMNS)
+def _unfinished(warehouse: Warehouse, markets: Sequence[str]) -> list[_Refresh]:
+    """As every run first finishes the one before, only a market's last check can be open."""
+    if not warehouse.check_log.exists():
+        return []
+    checks = filter_market(warehouse.check_log.read(), *markets).where(F.col("job") == _JOB)
+    recency = F.rank().over(Window.partitionBy("market").orderBy(F.desc("checked_at")))
+    return [
+        refresh
+        for refresh in _refreshes_due(checks.withColumn("recency", recency).where("recency = 1"))
+        if not filesystem.exists(warehouse.spark, refresh.finished_marker(warehouse))
+    ]
+
 
+def _carry_out(lake: Lake, warehouse: Warehouse, refreshes: list[_Refresh]) -> None:
+    run_together(lake.spark, *(partial(_refresh, lake, warehouse, each) for each in refreshes))
+
+
+def _refresh(lake: Lake, warehouse: Warehouse, refresh: _Refresh) -> None:
+    market, run_date = refresh.market, refresh.checked_at.date()
+    published = warehouse.published.read_partition(market)
+    if refresh.action == freshness.FULL:
+        base = stage_base(lake, warehouse, market, refresh.day)
+    else:
+        kept = published.withColumn("status", clean_code("status")).select(BASE_COLUMNS)
+        base = MarketBase(kept, refresh.day)
 
-def _refresh(
-    lake: Lake, warehouse: Warehouse, market: str, bases: dict[str, MarketBase], run_date: date
-) -> None:
-    started, finished = _markers(warehouse, market, bases[market].day, run_date)
-    filesystem.touch(lake.spark, started)
     if market == PREPAID:
-        build_prepaid_mart(lake, warehouse, bases[PREPAID], run_date)
+        build_prepaid_mart(lake, warehouse, base, run_date)
     elif market == POSTPAID:
-        build_postpaid_mart(lake, warehouse, bases[POSTPAID], run_date)
+        build_postpaid_mart(lake, warehouse, base, run_date)
     else:
-        postpaid = (
-            bases[POSTPAID].rows if POSTPAID in bases else _published_base(warehouse, POSTPAID)
-        )
-        view = build_fixed_view(lake, warehouse, bases[FIXED], postpaid, run_date)
-        rows = with_first_seen(view, warehouse.published.read_partition(FIXED))
-        publish(rows, warehouse.published, FIXED)
-    filesystem.touch(lake.spark, finished)
-
-
-def _was_interrupted(warehouse: Warehouse, check: Row, run_date: date) -> bool:
-    """A run that stopped after publishing leaves nothing new to find, but may still owe backups."""
-    started, finished = _markers(warehouse, check.market, check.tgt, run_date)
-    spark = warehouse.spark
-    return filesystem.exists(spark, started) and not filesystem.exists(spark, finished)
-
-
-def _markers(
-    warehouse: Warehouse, market: str, data_day: date | None, run_date: date
-) -> tuple[str, str]:
-    """The files that say that a refresh from one snapshot has started and that it has finished."""
-    stem = warehouse.folder(f"control/runs/{run_date}/{market}_{data_day}")
-    return f"{stem}_STARTED", f"{stem}_FINISHED"
+        postpaid = serve_bases(lake, [POSTPAID], run_date)[POSTPAID]
+        view = build_fixed_view(lake, warehouse, base, postpaid.rows, run_date)
+        publish(with_first_seen(view, published), warehouse.published, market)
+    filesystem.touch(lake.spark, refresh.finished_marker(warehouse))

@@ -121,7 +121,7 @@ def _load_day(
     load = FileLoad(warehouse, f"{product}_feedback", day)
     fetched, _ = run_together(
         lake.spark,
-        lambda: load.fetch(depot, [*loaded, *only_backed_up], (day, day)),
+        lambda: load.fetch(depot, [*loaded, *only_backed_up], days=(day, day)),
         lambda: adopt_response_history(lake, warehouse),
     )
 

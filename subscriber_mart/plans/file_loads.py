@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,28 +20,22 @@ from subscriber_mart.sinks.raw_files import read_raw_files, write_raw_files
 from subscriber_mart.sinks.tables import Table
 from subscriber_mart.sinks.warehouse import Warehouse
 from subscriber_mart.sources import feeds, parsing
-from subscriber_mart.sources.depot import DayRange, Depot, open_depot
+from subscriber_mart.sources.depot import DELIVERY, Depot, open_depot
 from subscriber_mart.sources.lake import Lake
 
 
 @dataclass(frozen=True)
 class FileLoad:
-    """One load of one job, named by its run date or batch. Repeating it replaces what it wrote."""
+    """One load of a job, named by its run date or number. Repeating it replaces what it wrote."""
 
     warehouse: Warehouse
     job: str
     name: date | int
 
-    def fetch(
-        self,
-        depot: Depot,
-        wanted: Sequence[feeds.Feed],
-        days: DayRange | None = None,
-        superseded: bool = False,
-    ) -> DataFrame:
-        """Back up the files of the ``wanted`` feeds, and return the lines of that copy."""
+    def fetch(self, depot: Depot, wanted: Sequence[feeds.Feed], **selection) -> DataFrame:
+        """Back up the files that ``Depot.feed_lines`` selects, and return that copy's lines."""
         folder = self.warehouse.folder(f"backups/files/{self.job}/{self.name}")
-        write_raw_files(depot.feed_lines(wanted, days, superseded), folder)
+        write_raw_files(depot.feed_lines(wanted, **selection), folder)
         return read_raw_files(self.warehouse.spark, folder, wanted)
 
     def set_aside(self, parsed: DataFrame) -> DataFrame:
@@ -93,7 +88,7 @@ def scan_dated_feed(
         raise ValueError(f"Feeds must be among {list(feeds.FEEDBACK_FEEDS)}, not {feed_names}")
     wanted = [feeds.FEEDBACK_FEEDS[name] for name in feed_names]
     load = FileLoad(Warehouse(spark, warehouse_dir), "dated_feeds", last_day)
-    lines = load.fetch(open_depot(spark, lake_dir, depot_dir), wanted, (first_day, last_day))
+    lines = load.fetch(open_depot(spark, lake_dir, depot_dir), wanted, days=(first_day, last_day))
     fields = dict.fromkeys(field for feed in wanted for field in feed.fields)
     records = parsing.accepted(parsing.parse_csv(lines, wanted))
     return records.select("uri", "feed", "file_dt", *fields)
@@ -130,14 +125,24 @@ def land_scores(
     run_date: date = RUN_DATE,
     depot_dir: str | None = None,
 ) -> DataFrame:
-    """Land every delivery of the model's score files, also those since delivered again."""
+    """Land every delivery of the model's score files that is not landed yet.
+
+    A file delivered again adds to its earlier deliveries. Returns all landed scores.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    load = FileLoad(warehouse, feeds.SCORES.name, run_date)
-    lines = load.fetch(open_depot(spark, lake_dir, depot_dir), [feeds.SCORES], superseded=True)
-    landed, _ = load.land(
-        lines.where(parsing.is_json_data()), parsing.parse_scores(lines), warehouse.landed_scores
-    )
-    return landed
+    landing = warehouse.landed_scores
+    load = FileLoad(warehouse, feeds.SCORES.name, landing.last_write() + 1)
+    lines = load.fetch(
+        open_depot(spark, lake_dir, depot_dir),
+        [feeds.SCORES],
+        superseded=True,
+        except_for=landing.read().select(*DELIVERY).distinct(),
+    ).where(parsing.is_json_data())
+
+    with cached(parsing.parse_scores(lines)) as parsed:
+        rejects = load.set_aside(parsed)
+        landing.append(parsing.accepted(parsed), partial(require_all_accounted, lines, rejects))
+    return landing.read().drop("delivered_at")
 
 
 def score_intake(

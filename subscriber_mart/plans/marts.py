@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from subscriber_mart.functions.columns import filled, or_zero
 from subscriber_mart.functions.text import clean_code
-from subscriber_mart.operators.freshness import last_day
 from subscriber_mart.operators.history import narrow_ranges, stage_after, to_ranges, upsert
 from subscriber_mart.operators.offers import best_offers, current_batch, for_known_subscribers
 from subscriber_mart.operators.profiles import postpaid_profile, prepaid_profile, subscriber_view
 from subscriber_mart.operators.rate_plans import plan_changes, plan_table, plans_in_force
-from subscriber_mart.operators.snapshots import LINE, filter_market, stage
+from subscriber_mart.operators.rows import unseen
+from subscriber_mart.operators.snapshots import LINE, filter_market, snapshot_sizes, stage
 from subscriber_mart.plans.backups import postpaid_backups, prepaid_backups
 from subscriber_mart.plans.bases import MarketBase, serve_bases
 from subscriber_mart.session import run_together
@@ -40,10 +40,12 @@ def build_prepaid_mart(
     lake: Lake, warehouse: Warehouse, base: MarketBase, run_date: date
 ) -> DataFrame:
     """The steps of ``prepaid_mart`` that follow from a given base. Returns the profiles."""
+    known = _known_subscribers(warehouse, warehouse.prepaid_subscribers, PREPAID)
+    history = warehouse.status_history
 
     def stage_profiles() -> DataFrame:
         profiles = prepaid_profile(
-            with_first_seen(base.rows, warehouse.published.read_partition(PREPAID)),
+            with_first_seen(base.rows, known),
             lake.read("recharges"),
             lake.read("account_events"),
             plans_in_force(lake.read("rate_plans"), run_date),
@@ -59,9 +61,9 @@ def build_prepaid_mart(
         lake.spark,
         stage_profiles,
         stage_offers,
-        lambda: _update_history(lake, warehouse.status_history, PREPAID, ["status"], base.day),
+        lambda: _update_history(lake, warehouse, history, PREPAID, ["status"], base.day),
     )
-    _upsert_profiles(warehouse, warehouse.prepaid_subscribers, PREPAID, profiles)
+    warehouse.prepaid_subscribers.replace(upsert(known, profiles, ["subscriber_id"]))
     publish(profiles, warehouse.published, PREPAID)
     prepaid_backups(lake.spark, lake.root, warehouse.root, run_date)
     return profiles
@@ -82,10 +84,11 @@ def build_postpaid_mart(
     """The steps of ``postpaid_mart`` that follow from a given base. Returns the profiles."""
     versions = lake.read("rate_plans")
     plans = plans_in_force(versions, run_date)
-    tracked = ["status", "plan_id"]
+    known = _known_subscribers(warehouse, warehouse.postpaid_subscribers, POSTPAID)
+    history, tracked = warehouse.postpaid_history, ["status", "plan_id"]
     ranges, priced, _ = run_together(
         lake.spark,
-        lambda: _update_history(lake, warehouse.postpaid_history, POSTPAID, tracked, base.day),
+        lambda: _update_history(lake, warehouse, history, POSTPAID, tracked, base.day),
         lambda: postpaid_profile(base.rows, plans),
         lambda: warehouse.postpaid_plans.replace(plan_table(base.rows, plans)),
     )
@@ -93,7 +96,7 @@ def build_postpaid_mart(
     plan_ranges = narrow_ranges(ranges.where(filled("plan_id")), ["plan_id"])
 
     with_history = subscriber_view(
-        with_first_seen(priced, warehouse.published.read_partition(POSTPAID)),
+        with_first_seen(priced, known),
         statuses.groupBy("subscriber_id").agg(F.max("valid_from").alias("status_since")),
         plan_ranges.groupBy("subscriber_id").agg(F.count("valid_to").alias("plan_changes")),
     ).withColumn("plan_changes", or_zero("plan_changes"))
@@ -103,7 +106,7 @@ def build_postpaid_mart(
         lambda: warehouse.status_history.replace_partition(statuses, POSTPAID),
         lambda: warehouse.plan_changes.replace(plan_changes(plan_ranges, versions)),
     )
-    _upsert_profiles(warehouse, warehouse.postpaid_subscribers, POSTPAID, profiles)
+    warehouse.postpaid_subscribers.replace(upsert(known, profiles, ["subscriber_id"]))
     publish(profiles, warehouse.published, POSTPAID)
     postpaid_backups(lake.spark, lake.root, warehouse.root, run_date)
     return profiles
@@ -145,25 +148,43 @@ def _open_market(lake: Lake, warehouse: Warehouse, market: str, run_date: date)
     return bases[market]
 
 
-def _upsert_profiles(
-    warehouse: Warehouse, subscribers: VersionedTable, market: str, profiles: DataFrame
-) -> None:
-    current = subscribers.read()
-    if not subscribers.exists():
-        inherited = warehouse.published.read_partition(market).drop("market")
-        current = current.unionByName(inherited, allowMissingColumns=True)
-    subscribers.replace(upsert(current, profiles, ["subscriber_id"]))
+def _known_subscribers(warehouse: Warehouse, table: VersionedTable, market: str) -> DataFrame:
+    """A mart's subscriber table, which starts from the published market.
+
+    Unlike the published market it keeps absent subscribers, and with them their ``first_seen``.
+    """
+    if table.exists():
+        return table.read()
+    inherited = warehouse.published.read_partition(market).drop("market")
+    return table.read().unionByName(inherited, allowMissingColumns=True)
 
 
 def _update_history(
-    lake: Lake, history: VersionedTable, market: str, tracked: list[str], up_to: date | None
+    lake: Lake,
+    warehouse: Warehouse,
+    history: VersionedTable,
+    market: str,
+    tracked: list[str],
+    up_to: date | None,
 ) -> DataFrame:
-    """Bring a market's ranges to the day ``up_to``, reading snapshots from their last change on."""
+    """Bring a market's ranges to the day ``up_to``, from the first snapshot that has changed on.
+
+    Corrections add rows, so a snapshot is new, late or corrected if its size is not the one that
+    was noted when it was last applied. Usually that is only the latest.
+    """
     ranges = history.read_partition(market)
     if up_to is None:
         return ranges
-    ranges = ranges.where(F.col("valid_from") <= up_to)
     snapshots = filter_market(lake.read("subscriber_snapshots"), market).where(F.col("dt") <= up_to)
-    if history.exists() and (since := last_day(ranges, "valid_from")):
-        snapshots = snapshots.where(F.col("dt") >= since)
-    return history.replace_partition(to_ranges(stage_after(ranges, snapshots), tracked), market)
+    sizes, applied = snapshot_sizes(snapshots), warehouse.applied_snapshots
+
+    changed = unseen(sizes, applied.read_partition(market), sizes.columns).select("dt")
+    # After a stop between the two writes below, the sizes may be of more days than the ranges.
+    last_change = ranges.agg(F.max("valid_from"))
+    [(since,)] = changed.union(last_change).agg(F.least(F.min("dt"), F.lit(up_to))).collect()
+    staged = stage_after(
+        ranges.where(F.col("valid_from") < since), snapshots.where(F.col("dt") >= since)
+    )
+    updated = history.replace_partition(to_ranges(staged, tracked), market)
+    applied.replace_partition(sizes, market)
+    return updated

@@ -16,7 +16,13 @@ from subscriber_mart.functions.days import (
 )
 from subscriber_mart.functions.text import clean_code, clean_text
 from subscriber_mart.operators.joins import broadcast_if_small
-from subscriber_mart.operators.snapshots import LINE, current_base, stage, with_retention
+from subscriber_mart.operators.snapshots import (
+    LINE,
+    current_base,
+    snapshot_sizes,
+    stage,
+    with_retention,
+)
 from subscriber_mart.settings import KEEP_DAYS, RUN_DATE, TOPUP
 from subscriber_mart.sources.lake import Lake
 
@@ -119,8 +125,7 @@ def snapshot_retention(
     spark: SparkSession, lake_dir: str, run_date: date = RUN_DATE, keep_days: int = KEEP_DAYS
 ) -> DataFrame:
     """Every snapshot up to the run date with its size, and whether it is still worth keeping."""
-    snapshots = Lake(spark, lake_dir).read("subscriber_snapshots")
-    sizes = snapshots.groupBy("market", "dt").agg(F.count("*").alias("row_count"))
+    sizes = snapshot_sizes(Lake(spark, lake_dir).read("subscriber_snapshots"))
     return with_retention(sizes, run_date, keep_days)
 
 

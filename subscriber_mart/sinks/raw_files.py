@@ -11,7 +11,7 @@ read in parallel.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,10 +33,10 @@ def write_raw_files(lines: DataFrame, root: str, lines_per_piece: int = LINES_PE
         "_",
         F.unix_micros("delivered_at"),
         F.min("line_no").over(piece),
-        F.url_encode(uri_file_name("uri")),
+        _encode(uri_file_name("uri")),
     )
     (
-        lines.withColumns({"folder": F.url_encode(uri_folder("uri")), "piece": name})
+        lines.withColumns({"folder": _encode(uri_folder("uri")), "piece": name})
         .sortWithinPartitions("folder", "piece", "line_no")
         .select("folder", "piece", "line_text")
         .write.partitionBy("folder", "piece")
@@ -68,7 +68,7 @@ def _split_into_lines(pieces: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     delivered, first_line, name = (F.split("piece", "_", 3)[position] for position in range(3))
     named = pieces.withColumns(
         {
-            "uri": F.url_decode(F.concat_ws("", "folder", name)),
+            "uri": F.concat(_decode(F.col("folder")), _decode(name)),
             "delivered_at": F.timestamp_micros(delivered.cast("long")),
             "line_no": first_line.cast("long"),
         }
@@ -81,3 +81,14 @@ def _split_into_lines(pieces: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         .withColumn("line_no", F.col("line_no") + F.col("offset"))
         .drop("value", "folder", "piece", "offset")
     )
+
+
+def _encode(name: Column) -> Column:
+    """A name that any file system can hold: plain ones as they are, and others in Base64."""
+    packed = F.concat(F.lit("~"), F.translate(F.base64(name), "+/=\r\n", "-_"))
+    return F.when(name.rlike(r"\A[\w.:/=-]*\z"), name).otherwise(packed)
+
+
+def _decode(name: Column) -> Column:
+    unpacked = F.unbase64(F.translate(name, "-_~", "+/")).cast("string")
+    return F.when(name.startswith("~"), unpacked).otherwise(name)

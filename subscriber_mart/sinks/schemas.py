@@ -6,7 +6,7 @@ from subscriber_mart.sources import lake
 DELIVERED_SNAPSHOTS = """
     uri STRING, subscriber_id BIGINT, account_id BIGINT, dt DATE, plan_id BIGINT, status STRING,
     balance DECIMAL(12,2), remark STRING"""
-LANDED_SCORES = f"uri STRING, {lake.MODEL_SCORES}"
+LANDED_SCORES = f"uri STRING, delivered_at TIMESTAMP, {lake.MODEL_SCORES}"
 LANDED_OFFERS = "uri STRING, subscriber_id BIGINT, offer_id BIGINT, score DECIMAL(3,2)"
 LANDED_RECHARGES = """
     recharge_id BIGINT, subscriber_id BIGINT, dt DATE, ts TIMESTAMP, amount DECIMAL(12,2),
@@ -88,3 +88,4 @@ CHECK_LOG = """
     job STRING, checked_at TIMESTAMP, market STRING, src DATE, tgt DATE, state INT,
     action STRING"""
 FEED_STATES = "feed STRING, loads BIGINT, src DATE, tgt DATE, state INT"
+APPLIED_SNAPSHOTS = "market STRING, dt DATE, row_count BIGINT"

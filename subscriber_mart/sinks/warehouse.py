@@ -31,7 +31,7 @@ class Warehouse:
     landed_extracts = _table(Table, "landing/extracts", lake.SNAPSHOTS, "market")
     landed_snapshot = _table(VersionedTable, "landing/snapshot", lake.SNAPSHOTS, "market")
     delivered_snapshots = _table(Table, "landing/delivered_snapshots", schemas.DELIVERED_SNAPSHOTS)
-    landed_scores = _table(Table, "landing/scores", schemas.LANDED_SCORES)
+    landed_scores = _table(AppendTable, "landing/scores", schemas.LANDED_SCORES)
     landed_offers = _table(Table, "landing/offers", schemas.LANDED_OFFERS)
     landed_recharges = _table(
         AppendTable, "landing/recharges", schemas.LANDED_RECHARGES, "dt", rebalance=True
@@ -108,6 +108,9 @@ class Warehouse:
 
     check_log = _table(AppendTable, "control/check_log", schemas.CHECK_LOG)
     feed_states = _table(VersionedTable, "control/feed_states", schemas.FEED_STATES)
+    applied_snapshots = _table(
+        VersionedTable, "control/applied_snapshots", schemas.APPLIED_SNAPSHOTS, "market"
+    )
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark

@@ -66,7 +66,8 @@ class Lake:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that are added to it, oldest first."""
-        reader = self.spark.readStream
+        # By default Spark skips files that look a week old, as moved or restored ones do.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = f"{self.root}/{table}.parquet"

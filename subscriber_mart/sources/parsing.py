@@ -88,21 +88,22 @@ def parse_csv(lines: DataFrame, feeds: Sequence[Feed], required: Sequence[str] =
 
 def parse_scores(lines: DataFrame) -> DataFrame:
     """One row per non-empty line of the score files. Only the score itself may be missing."""
-    # Spark ignores whatever follows a line's first value. Inside an envelope that is an error.
-    enveloped = F.concat(F.lit('{"record": '), "line_text", F.lit(', "whole": true}'))
-    schema = f"record {_SCORE_OBJECT}, whole BOOLEAN, {_UNREADABLE} STRING"
+    # Spark ignores whatever follows a line's first value. Inside an envelope that shows.
+    enveloped = F.concat(F.lit('{"records": ['), "line_text", F.lit('], "whole": true}'))
+    schema = f"records ARRAY<{_SCORE_OBJECT}>, whole BOOLEAN, {_UNREADABLE} STRING"
     read = compute_once(
         lines.where(is_json_data()), {"_json": F.from_json(enveloped, schema, _JSON_OPTIONS)}
     )
 
-    record = F.col("_json.record")
+    record = F.get("_json.records", 0)
     values = {
         "score_id": record["score_id"],
         "subscriber_id": record["subscriber_id"],
         "score": record["score"].try_cast(FIELD_TYPES["score"]),
         "scored_at": parse_iso_instant(record["scored_at"]),
     }
-    unreadable = F.isnotnull(f"_json.{_UNREADABLE}") | F.isnull("_json.whole")
+    is_one_value = F.isnotnull("_json.whole") & (F.array_size("_json.records") == 1)
+    unreadable = F.isnotnull(f"_json.{_UNREADABLE}") | ~is_one_value
     reason = F.coalesce(
         F.when(unreadable, "not one score object"),
         _field_fault(

@@ -32,7 +32,7 @@ def stream_freshness(
         .agg(F.count("*").alias("loads"), F.max("data_dt").alias("src"))
     )
 
-    def classify(feeds: DataFrame, _batch_id: int) -> None:
+    def classify(feeds: DataFrame) -> None:
         targets = (
             dated_loads(lake.read("feed_loads").where(F.col("side") == TARGET))
             .groupBy("feed")
@@ -42,5 +42,9 @@ def stream_freshness(
         states = feeds.join(targets, "feed", "left").withColumn("state", state)
         warehouse.feed_states.replace(states)
 
-    catch_up(sources, warehouse, "feed_states", classify, output_mode="complete")
+    last_write = warehouse.feed_states.last_write()
+    catch_up(sources, warehouse, "feed_states", lambda feeds, _: classify(feeds), "complete")
+    if warehouse.feed_states.last_write() == last_write:
+        # When all loading has stalled there is no batch, but the expected day still moves on.
+        classify(warehouse.feed_states.read().select(*sources.columns))
     return warehouse.feed_states.read()

@@ -12,15 +12,12 @@ from subscriber_mart.streaming.batches import catch_up
 
 
 def stream_status_history(
-    spark: SparkSession,
-    lake_dir: str,
-    warehouse_dir: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Maintain each line's history of status and plan as snapshots arrive.
 
-    Snapshots must arrive whole and in order of their days. A batch rewrites only its own markets,
-    and never reads an earlier snapshot.
+    Snapshots must arrive whole and in order of their days, so a batch takes all new files. It
+    rewrites only its own markets, and never reads an earlier snapshot.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     history, tracked = warehouse.line_history, ["status", "plan_id"]
@@ -31,7 +28,7 @@ def stream_status_history(
             ranges = keep_listed(ranges, snapshots.select("market").distinct())
         history.replace_partitions(to_ranges(stage_after(ranges, snapshots), tracked))
 
-    stream = Lake(spark, lake_dir).stream("subscriber_snapshots", files_per_batch)
+    stream = Lake(spark, lake_dir).stream("subscriber_snapshots")
     needed = stream.select(*LINE, "dt", "row_id", *tracked)
     catch_up(needed, warehouse, "line_history", apply_snapshots)
     return history.read()

@@ -259,7 +259,7 @@ class _Maker:
         yield "feedback/dt=2024-02-30/callme_post_20240230.csv", feeds.CALLME_POST
         yield "feedback/dt=2024-01-31/onboarding_20240131.csv", feeds.ONBOARDING
         yield "old/feedback/onboarding_20240131.csv", feeds.ONBOARDING
-        for name in ("fixed", "a b+c%20*", "año", "x.csv", "_hidden"):
+        for name in ("fixed", "a b+c%20*", "año", "回線" * 25, "x.csv", "_hidden"):
             yield f"snapshots/{name}.csv", feeds.SNAPSHOT_EXTRACTS
             yield f"markers/{name}.csv", feeds.DATE_MARKERS
         for name in ("offers.csv", "Offers.csv", "zz.txt"):
@@ -318,5 +318,5 @@ class _Maker:
             del members[self.pick(list(members))]
         line = json.dumps(members)
         broken = ["", " ", "null", "7", f"[{line}]", line[:-1], line * 2, f"{line},{line}"]
-        broken += [f"{line}]}}", f"{line}}}", line.replace('"', "'")]
+        broken += [f"{line}]}}", f"{line}}}", f'{line}, "x": 1', line.replace('"', "'")]
         return self.pick(broken) if self.chance(0.2) else line

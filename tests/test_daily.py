@@ -37,7 +37,9 @@ def test_each_market_gets_the_action_it_is_due(spark, lake, warehouse):
 
 
 def test_a_run_waits_until_the_deadline_and_then_goes_on(spark, lake, warehouse):
-    lake.add("published_view", [published_line("FIXED", 1, 20)])
+    line = published_line("FIXED", 1, 20) | {"account_id": 7, "status": " active"}
+    lake.add("published_view", [line])
+    lake.add_snapshot("POSTPAID", jan(30), {2: {"account_id": 7}})
 
     def action_at(clock: str) -> list[str]:
         now = at(31, clock)
@@ -47,24 +49,26 @@ def test_a_run_waits_until_the_deadline_and_then_goes_on(spark, lake, warehouse)
     assert action_at("15:00") == ["WAIT"]
     assert not warehouse.fixed_view.exists()
     assert action_at("15:01") == ["DERIVED_ONLY"]
-    assert rows(warehouse.fixed_view.read(), "subscriber_id", "data_dt") == [(1, jan(20))]
+    view = rows(warehouse.fixed_view.read(), "subscriber_id", "data_dt", "status", "postpaid_lines")
+    assert view == [(1, jan(20), "ACTIVE", 1)]
     assert warehouse.check_log.read().count() == 2
 
 
 @pytest.mark.parametrize(("step", "visible"), [("publish", [1]), ("postpaid_backups", [2, 3])])
-def test_a_restart_finishes_a_failed_run(spark, lake, warehouse, monkeypatch, step, visible):
+def test_the_next_call_finishes_a_failed_run(spark, lake, warehouse, monkeypatch, step, visible):
     lake.add("published_view", [published_line("POSTPAID", 1, 20)])
     lake.add_snapshot("POSTPAID", jan(25), {2: {}, 3: {}})
 
     with monkeypatch.context() as patch, pytest.raises(Outage):
         patch.setattr(marts, step, fail)
-        plans.daily_refresh(spark, lake.root, warehouse.root)
+        plans.daily_refresh(spark, lake.root, warehouse.root, at(30, "14:00"))
     assert values(warehouse.published.read(), "subscriber_id") == visible
 
-    plans.daily_refresh(spark, lake.root, warehouse.root)
+    plans.daily_refresh(spark, lake.root, warehouse.root, at(31, "00:10"))
     assert values(warehouse.published.read(), "subscriber_id") == [2, 3]
     assert values(warehouse.postpaid_subscribers.read(), "subscriber_id") == [1, 2, 3]
-    assert values(warehouse.snapshot_backups.read(), "subscriber_id") == [2, 3]
+    backups = rows(warehouse.snapshot_backups.read(), "backup_dt", "subscriber_id")
+    assert backups == [(jan(30), 2), (jan(30), 3)]
 
 
 def test_unknown_markets_are_refused(spark, lake):
@@ -84,16 +88,26 @@ def test_a_postpaid_mart_built_by_days_equals_one_built_at_once(spark, awkward_l
     assert rows(warehouse.postpaid_plans.read()) == rows(at_once.postpaid_plans.read())
 
 
-def test_replaying_a_corrected_day_repairs_the_history(spark, lake, warehouse):
-    for day, plan in ((10, 1), (11, 2), (12, 3)):
+def test_late_and_corrected_snapshots_reach_the_history(spark, lake, warehouse):
+    for day, plan in ((10, 1), (11, 2), (13, 3)):
         lake.add_snapshot("POSTPAID", jan(day), {1: {"plan_id": plan}})
-    plans.postpaid_mart(spark, lake.root, warehouse.root, jan(12))
-    lake.add_snapshot("POSTPAID", jan(11), {1: {"plan_id": 1}})
-    for day in (11, 12):
-        plans.postpaid_mart(spark, lake.root, warehouse.root, jan(day))
+    plans.postpaid_mart(spark, lake.root, warehouse.root)
+    for day, plan in ((11, 1), (12, 4)):
+        lake.add_snapshot("POSTPAID", jan(day), {1: {"plan_id": plan}})
+    plans.postpaid_mart(spark, lake.root, warehouse.root)
 
     changes = rows(warehouse.plan_changes.read(), "change_dt", "old_plan_id", "new_plan_id")
-    assert changes == [(jan(12), 1, 3)]
+    assert changes == [(jan(12), 1, 4), (jan(13), 4, 3)]
+
+
+def test_replaying_an_earlier_day_does_not_lose_first_sight(spark, lake, warehouse):
+    lake.add("published_view", [published_line("PREPAID", 2, 12)])
+    lake.add_snapshot("PREPAID", jan(1), {1: {}})
+    lake.add_snapshot("PREPAID", jan(20), {1: {}, 2: {}})
+    for day in (1, 20):
+        plans.prepaid_mart(spark, lake.root, warehouse.root, jan(day))
+    published = rows(warehouse.published.read(), "subscriber_id", "first_seen")
+    assert published == [(1, jan(1)), (2, jan(2))]
 
 
 def test_the_prepaid_mart_keeps_leavers_but_does_not_publish_them(spark, lake, warehouse):

@@ -1,5 +1,6 @@
 """Delivered files and extracts. The broken lines here are made up for the tests."""
 
+import json
 import os
 from pathlib import Path
 
@@ -68,6 +69,7 @@ def test_a_rejected_score_line_says_what_is_wrong(spark):
         good.replace("T00:00:00Z", ""): "invalid scored_at",
         good.replace('"score_id": 1, ', ""): "missing score_id",
         f"{good} and more": "not one score object",
+        f'{good}, "whole": true': "not one score object",
         "<h1>Busy</h1>": "not one score object",
     }
     parsed = parse_scores(lines_of(spark, feeds.SCORES, reasons))
@@ -137,6 +139,18 @@ def test_a_file_overwritten_in_a_folder_is_a_new_delivery(spark, lake, warehouse
     assert len(list(depot.rglob("*.csv*"))) == 2
 
 
+def test_a_score_file_overwritten_in_a_folder_adds_to_the_landed_scores(
+    spark, lake, warehouse, tmp_path
+):
+    depot, uri = tmp_path / "depot", f"{HOST}/scores/scores_20240105.jsonl"
+    for day in (29, 30, 30):
+        score = {"score_id": 1, "subscriber_id": day, "scored_at": "2024-01-05T00:00:00Z"}
+        put_file(depot, uri, f"{json.dumps(score)}\n?\n", at(day))
+        landed = plans.land_scores(spark, lake.root, warehouse.root, depot_dir=str(depot))
+    assert values(landed, "subscriber_id") == [29, 30]
+    assert values(warehouse.rejected_lines.read(), "delivered_at") == [at(29), at(30)]
+
+
 def test_any_feedback_feeds_and_days_can_be_scanned(spark, lake):
     for day in (3, 4):
         lake.deliver(f"feedback/onboarding_2024010{day}.csv", at(day), ["h", f"{day},1,,DONE"])

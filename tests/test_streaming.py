@@ -1,5 +1,6 @@
 """Streams must end up with the same tables however their input is cut and wherever they stop."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -71,6 +72,24 @@ def test_a_snapshot_applied_twice_changes_nothing(spark, lake, warehouse):
     assert values(history, "valid_from") == [jan(1), jan(2), jan(3)]
 
 
+def test_a_feed_turns_stale_even_if_nothing_at_all_is_loaded(spark, lake, warehouse):
+    load = {"feed": "base", "data_day": "2024-01-20"}
+    lake.add("feed_loads", [load | {"side": "SOURCE"}, load | {"side": "TARGET"}])
+    for day, state in ((21, 2), (22, 0)):
+        states = streaming.stream_freshness(spark, lake.root, warehouse.root, jan(day))
+        assert rows(states, "loads", "state") == [(1, state)]
+
+
+def test_a_restored_file_is_streamed_however_old_it_looks(spark, lake, warehouse):
+    times = {"ts": at(1), "arrived_at": at(1)}
+    lake.add("recharges", [{"recharge_id": 1} | times])
+    streaming.stream_recharges(spark, lake.root, warehouse.root)
+    lake.add("recharges", [{"recharge_id": 2} | times])
+    os.utime(max(Path(lake.root, "recharges.parquet").iterdir()), (at(1).timestamp(),) * 2)
+    landed = streaming.stream_recharges(spark, lake.root, warehouse.root)
+    assert values(landed, "recharge_id") == [1, 2]
+
+
 def test_an_event_out_of_order_unites_two_episodes(spark, lake, warehouse):
     def arrive(event_id: int, ts, arrived_at) -> list[tuple]:
         event = {"event_id": event_id, "subscriber_id": 1, "kind": "LOWBALANCE"}
