@@ -23,7 +23,10 @@ _CLOCK = r"\d{2}:\d{2}:\d{2}"
 
 def as_day(day: Day) -> Column:
     """A date column from a column, a column's name, or a fixed date that may be missing."""
-    return as_column(day) if isinstance(day, ColumnOrName) else F.lit(day).cast("date")
+    if isinstance(day, ColumnOrName):
+        return as_column(day)
+    # A date literal would pass through Java's old calendar, which fails on days such as 0001-01-01.
+    return F.lit(day and day.isoformat()).cast("date")
 
 
 def previous_month_end(day: date) -> date:

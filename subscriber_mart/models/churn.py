@@ -50,12 +50,14 @@ def churn_model(
 def churn_risk(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Score the current base with the stored churn model, training one first if there is none."""
+    """Score the current base with the stored churn model, training one first if there is none.
+
+    A constant risk that was stored for want of examples does not count as a model.
+    """
     snapshots = Lake(spark, lake_dir).read("subscriber_snapshots")
     stored = Warehouse(spark, warehouse_dir).churn_weights
-    if stored.exists():
-        weights = dict(stored.read().collect())
-    else:
+    weights = dict(stored.read().collect())
+    if weights.keys() <= {INTERCEPT}:
         weights = _train(snapshots, previous_month_end(run_date), stored)
     return current_base(snapshots, run_date).select(*LINE, "data_dt", churn_probability(weights))
 

@@ -42,7 +42,10 @@ def offer_recommender(
     recommended = warehouse.recommended_offers.replace(
         recommend(recharges.where(filled("offer_id")), taste_groups)
     )
-    score = F.col("score").cast(FIELD_TYPES["score"])
+    # The file has two decimals and no rank, so a hundredth per rank keeps close scores in order.
+    bonus = OFFERS_PER_SUBSCRIBER - F.col("offer_rank")
+    hundredths = F.floor(F.col("score") * (100 - OFFERS_PER_SUBSCRIBER)) + bonus
+    score = (hundredths / 100).cast(FIELD_TYPES["score"]).alias("score")
     offer_file = recommended.select("subscriber_id", "offer_id", score)
     write_extract(offer_file, warehouse.folder("extracts/published/offers"))
     return recommended

@@ -7,7 +7,7 @@ from datetime import timedelta
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DataType, DateType
 
 from subscriber_mart.functions.columns import all_of, any_of, filled
 from subscriber_mart.functions.days import micros
@@ -47,7 +47,8 @@ def keep_listed(rows: DataFrame, listed: DataFrame, max_keys: int = MAX_FILTER_K
 
     A short list becomes a filter that prunes the scan, and a long one a semi join.
     """
-    keys = _fetch_up_to(listed, max_keys)
+    # Keys travel as text, since Python cannot hold every date that Spark can.
+    keys = _fetch_up_to(listed.select([F.col(n).cast("string") for n in listed.columns]), max_keys)
     if keys is None:
         renamed = listed.toDF(*(f"_{name}" for name in listed.columns))
         same = all_of(F.equal_null(name, f"_{name}") for name in listed.columns)
@@ -58,15 +59,19 @@ def keep_listed(rows: DataFrame, listed: DataFrame, max_keys: int = MAX_FILTER_K
     for key in keys.to_pylist():
         endings[tuple(key[name] for name in leading)].append(key[last])
 
+    def is_among(name: str, texts: list[str | None]) -> Column:
+        return _is_among(name, texts, listed.schema[name].dataType)
+
     def matches(start: tuple) -> Column:
-        same_start = (_is_among(name, [value]) for name, value in zip(leading, start, strict=True))
-        return all_of(same_start) & _is_among(last, endings[start])
+        same_start = (is_among(name, [text]) for name, text in zip(leading, start, strict=True))
+        return all_of(same_start) & is_among(last, endings[start])
 
     return rows.where(any_of(map(matches, endings)))
 
 
-def _is_among(name: str, values: Sequence) -> Column:
-    is_listed = F.col(name).isin([value for value in values if value is not None])
+def _is_among(name: str, values: Sequence, data_type: DataType) -> Column:
+    known = [F.lit(value).cast(data_type.simpleString()) for value in values if value is not None]
+    is_listed = F.col(name).isin(known)
     return is_listed | F.isnull(name) if None in values else is_listed
 
 
@@ -84,7 +89,7 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence) -
     """
     if not hot:
         return rows.join(lookup, key, "left")
-    is_hot = _is_among(key, hot)
+    is_hot = _is_among(key, hot, rows.schema[key].dataType)
     salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), SALTS)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
     return (

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_mart import filesystem
@@ -53,21 +53,21 @@ def daily_refresh(
 
     ``FULL`` stages the new snapshot and derives everything from it. ``DERIVED_ONLY`` keeps the
     published subscribers and brings their features up to date. ``WAIT`` changes nothing: the
-    scheduler is to call again later. Markets run side by side, and a failure in any fails the run.
-    The next call, on whatever day, first finishes what that run left undone.
+    scheduler is to call again later. Markets run side by side. A failure in one fails the run, but
+    does not hold up the others, and the next call on whatever day first finishes what was left.
 
     Returns each market's check and action, and its date and size in the published table afterwards.
     A ``run_time`` without a time zone is taken as UTC.
     """
     if not markets or not set(markets) <= set(MARKETS):
         raise ValueError(f"Markets must be among {MARKETS}, not {markets}")
+    markets = sorted(set(markets))
     run_time = run_time.astimezone(UTC) if run_time.tzinfo else run_time.replace(tzinfo=UTC)
     lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
 
     adopt_published(warehouse.published, lake.read("published_view"))
-    _carry_out(lake, warehouse, _unfinished(warehouse, markets))
-    checks = warehouse.check_log.append(_check(lake, warehouse, markets, run_time, deadline))
-    _carry_out(lake, warehouse, _refreshes_due(checks))
+    runs = (partial(_run_market, lake, warehouse, name, run_time, deadline) for name in markets)
+    checks = reduce(DataFrame.union, run_together(spark, *runs))
 
     published = (
         filter_market(warehouse.published.read(), *markets)
@@ -81,6 +81,17 @@ def daily_refresh(
     )
 
 
+def _run_market(
+    lake: Lake, warehouse: Warehouse, market: str, run_time: datetime, deadline: str
+) -> DataFrame:
+    for refresh in _unfinished(warehouse, market):
+        _refresh(lake, warehouse, refresh)
+    check = warehouse.check_log.append(_check(lake, warehouse, [market], run_time, deadline))
+    for refresh in _refreshes_due(check):
+        _refresh(lake, warehouse, refresh)
+    return check
+
+
 def _check(
     lake: Lake, warehouse: Warehouse, markets: Sequence[str], run_time: datetime, deadline: str
 ) -> DataFrame:
@@ -108,23 +119,17 @@ def _refreshes_due(checks: DataFrame) -> list[_Refresh]:
     ]
 
 
-def _unfinished(warehouse: Warehouse, markets: Sequence[str]) -> list[_Refresh]:
+def _unfinished(warehouse: Warehouse, market: str) -> list[_Refresh]:
     """As every run first finishes the one before, only a market's last check can be open."""
-    if not warehouse.check_log.exists():
-        return []
-    checks = filter_market(warehouse.check_log.read(), *markets).where(F.col("job") == _JOB)
-    recency = F.rank().over(Window.partitionBy("market").orderBy(F.desc("checked_at")))
+    checks = filter_market(warehouse.check_log.read(), market).where(F.col("job") == _JOB)
+    last_checks = checks.where(F.col("checked_at") == checks.agg(F.max("checked_at")).scalar())
     return [
         refresh
-        for refresh in _refreshes_due(checks.withColumn("recency", recency).where("recency = 1"))
+        for refresh in _refreshes_due(last_checks)
         if not filesystem.exists(warehouse.spark, refresh.finished_marker(warehouse))
     ]
 
 
-def _carry_out(lake: Lake, warehouse: Warehouse, refreshes: list[_Refresh]) -> None:
-    run_together(lake.spark, *(partial(_refresh, lake, warehouse, each) for each in refreshes))
-
-
 def _refresh(lake: Lake, warehouse: Warehouse, refresh: _Refresh) -> None:
     market, run_date = refresh.market, refresh.checked_at.date()
     published = warehouse.published.read_partition(market)

@@ -44,6 +44,11 @@ class FileLoad:
             parsing.rejected(parsed), job=self.job, load=self.name
         )
 
+    def rejected_earlier(self) -> DataFrame:
+        """The deliveries of the lines that the job's loads with lower numbers have rejected."""
+        rejects = self.warehouse.rejected_lines.read_partition(job=self.job)
+        return rejects.where(F.col("load").cast("int") < self.name).select(*DELIVERY)
+
     def land(
         self, data_lines: DataFrame, parsed: DataFrame, landing: Table
     ) -> tuple[DataFrame, DataFrame]:
@@ -136,7 +141,7 @@ def land_scores(
         open_depot(spark, lake_dir, depot_dir),
         [feeds.SCORES],
         superseded=True,
-        except_for=landing.read().select(*DELIVERY).distinct(),
+        except_for=landing.read().select(*DELIVERY).union(load.rejected_earlier()).distinct(),
     ).where(parsing.is_json_data())
 
     with cached(parsing.parse_scores(lines)) as parsed:

@@ -10,14 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subscriber_mart.functions.columns import MONEY_TOTAL, as_money, filled, money_sum, or_zero
-from subscriber_mart.functions.days import (
-    as_day,
-    in_days_before,
-    micros,
-    micros_between,
-    midnight,
-    utc_day,
-)
+from subscriber_mart.functions.days import as_day, in_days_before, micros, micros_between, utc_day
 from subscriber_mart.functions.sketches import distinct_sketch, merged_count
 from subscriber_mart.operators.joins import as_of_join
 from subscriber_mart.operators.ranking import rank_by_value
@@ -123,7 +116,7 @@ def low_balance_conversion(spark: SparkSession, lake_dir: str, hours: int = 24)
     warnings = events.select("event_id", "subscriber_id", F.col("ts").alias("event_at")).distinct()
 
     # Recharges are kept for longer than events, and the older ones need not be read.
-    [(first_day,)] = events.agg(utc_day(F.min("ts"))).collect()
+    [(first_micros,)] = events.agg(F.unix_micros(F.min("ts"))).collect()
     first_of_instant = F.struct(
         F.min("recharge_id").alias("recharge_id"),
         F.col("ts").alias("recharged_at"),
@@ -131,7 +124,7 @@ def low_balance_conversion(spark: SparkSession, lake_dir: str, hours: int = 24)
     )
     recharges = (
         lake.read("recharges")
-        .where(F.col("ts") >= midnight(first_day))
+        .where(F.col("ts") >= F.timestamp_micros(F.lit(first_micros).cast("long")))
         .groupBy("subscriber_id", "ts")
         .agg(first_of_instant.alias("next"))
     )

@@ -5,7 +5,7 @@ last load it covers and takes in only later loads, so a stop between the two ste
 load nor counts it twice.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,15 +119,16 @@ def _land_or_set_aside(
 def _extend_episodes(episodes: VersionedTable, landing: AppendTable) -> None:
     """Merge the new loads into the episodes, rewriting only the days that they can reach."""
     events = landing.read(after_write=episodes.last_write())
-    earliest_end = F.timestamp_micros(F.min(F.unix_micros("ts")) - micros(EPISODE_GAP))
-    [(first_day,)] = events.agg(utc_day(earliest_end)).collect()
-    if first_day is None:
-        return
+    within_reach, days = episodes.read(), []
+    if episodes.exists():
+        earliest_end = F.timestamp_micros(F.min(F.unix_micros("ts")) - micros(EPISODE_GAP))
+        first_day = events.agg(utc_day(earliest_end)).scalar()
+        within_reach = within_reach.where(F.col("end_dt") >= first_day)
+        days = within_reach.select(F.col("end_dt").cast("string")).distinct().collect()
 
-    within_reach = episodes.read().where(F.col("end_dt") >= first_day)
     merged = add_to_episodes(within_reach, events, EPISODE_GAP)
     episodes.replace_partitions(
         merged.withColumn("end_dt", utc_day("ended_at")),
-        emptied=[day for day in episodes.partitions() if date.fromisoformat(day) >= first_day],
+        emptied=[day for (day,) in days],
         number=landing.last_write(),
     )

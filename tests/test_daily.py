@@ -3,7 +3,7 @@
 import pytest
 
 from subscriber_mart import plans
-from subscriber_mart.plans import marts
+from subscriber_mart.plans import daily, marts
 from subscriber_mart.sinks.warehouse import Warehouse
 from tests.support import Outage, at, fail, jan, money, rows, values
 
@@ -71,6 +71,16 @@ def test_the_next_call_finishes_a_failed_run(spark, lake, warehouse, monkeypatch
     assert backups == [(jan(30), 2), (jan(30), 3)]
 
 
+def test_a_market_that_keeps_failing_does_not_hold_up_others(spark, lake, warehouse, monkeypatch):
+    monkeypatch.setattr(daily, "build_prepaid_mart", fail)
+    lake.add_snapshot("PREPAID", jan(29), {1: {}})
+    lake.add_snapshot("FIXED", jan(31), {2: {}})
+    for day in (30, 31):
+        with pytest.raises(Outage):
+            plans.daily_refresh(spark, lake.root, warehouse.root, at(day))
+    assert values(warehouse.published.read(), "market") == ["FIXED"]
+
+
 def test_unknown_markets_are_refused(spark, lake):
     with pytest.raises(ValueError, match="SATELLITE"):
         plans.daily_refresh(spark, lake.root, markets=["SATELLITE"])

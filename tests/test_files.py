@@ -143,12 +143,13 @@ def test_a_score_file_overwritten_in_a_folder_adds_to_the_landed_scores(
     spark, lake, warehouse, tmp_path
 ):
     depot, uri = tmp_path / "depot", f"{HOST}/scores/scores_20240105.jsonl"
+    put_file(depot, f"{HOST}/scores/scores_20240104.jsonl", "?\n", at(4))
     for day in (29, 30, 30):
         score = {"score_id": 1, "subscriber_id": day, "scored_at": "2024-01-05T00:00:00Z"}
         put_file(depot, uri, f"{json.dumps(score)}\n?\n", at(day))
         landed = plans.land_scores(spark, lake.root, warehouse.root, depot_dir=str(depot))
     assert values(landed, "subscriber_id") == [29, 30]
-    assert values(warehouse.rejected_lines.read(), "delivered_at") == [at(29), at(30)]
+    assert values(warehouse.rejected_lines.read(), "delivered_at") == [at(4), at(29), at(30)]
 
 
 def test_any_feedback_feeds_and_days_can_be_scanned(spark, lake):

@@ -49,6 +49,14 @@ def test_a_stored_model_scores_without_training(spark, sample_lake, warehouse, m
     assert rows(scored.drop("data_dt")) == rows(trained.drop("churned"))
 
 
+def test_a_constant_model_is_replaced_once_there_are_examples(
+    spark, empty_lake, sample_lake, warehouse
+):
+    models.churn_risk(spark, empty_lake, warehouse.root)
+    risks = values(models.churn_risk(spark, sample_lake, warehouse.root), "churn_probability")
+    assert risks[0] < risks[-1]
+
+
 def purchases(lake_dir: str, period: str) -> dict[int, set[int]]:
     baskets = f"""
         SELECT subscriber_id, list(offer_id) FROM recharges
@@ -95,8 +103,11 @@ def test_recommendations_repeat_and_are_written_as_the_offer_file(spark, awkward
     files = Path(warehouse.folder("extracts/published/offers")).glob("*.csv")
     lines = [line for file in files for line in csv.DictReader(file.read_text().splitlines())]
     assert list(lines[0]) == ["subscriber_id", "offer_id", "score"]
-    written = sorted((int(line["subscriber_id"]), int(line["offer_id"])) for line in lines)
-    assert written == rows(recommended, "subscriber_id", "offer_id")
+    best_first = sorted(
+        (int(line["subscriber_id"]), -float(line["score"]), int(line["offer_id"])) for line in lines
+    )
+    ranked = rows(recommended, "subscriber_id", "offer_rank", "offer_id")
+    assert [line[::2] for line in best_first] == [row[::2] for row in ranked]
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from subscriber_mart import filesystem, streaming
+from subscriber_mart import filesystem, reports, streaming
 from subscriber_mart.sinks.tables import COMPLETE
 from subscriber_mart.streaming import inbox
 from tests.support import Outage, assert_same_table, at, fail, jan, rows, run_sql, values
@@ -90,6 +90,21 @@ def test_a_restored_file_is_streamed_however_old_it_looks(spark, lake, warehouse
     assert values(landed, "recharge_id") == [1, 2]
 
 
+def test_placeholder_times_neither_block_a_stream_nor_count_twice(spark, lake, warehouse):
+    micros_per_year = 31_556_952 * 10**6
+    years = (1, 1582.775, 12_024)
+    event = {"subscriber_id": 1, "kind": "LOWBALANCE"}
+    events = [
+        event | {"event_id": number, "ts": ts, "arrived_at": ts}
+        for number, ts in enumerate(int((year - 1970) * micros_per_year) for year in years)
+    ]
+    for _ in range(2):
+        lake.add("account_events", events)
+        episodes = streaming.stream_low_balance_episodes(spark, lake.root, warehouse.root)
+    assert values(episodes, "event_count") == [1, 1, 1]
+    assert reports.low_balance_conversion(spark, lake.root).count() == 3
+
+
 def test_an_event_out_of_order_unites_two_episodes(spark, lake, warehouse):
     def arrive(event_id: int, ts, arrived_at) -> list[tuple]:
         event = {"event_id": event_id, "subscriber_id": 1, "kind": "LOWBALANCE"}
