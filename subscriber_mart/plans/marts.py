@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_mart.functions.columns import filled, or_zero
+from subscriber_mart.functions.days import as_day
 from subscriber_mart.functions.text import clean_code
 from subscriber_mart.operators.history import narrow_ranges, stage_after, to_ranges, upsert
 from subscriber_mart.operators.offers import best_offers, current_batch, for_known_subscribers
@@ -167,24 +168,35 @@ def _update_history(
     tracked: list[str],
     up_to: date | None,
 ) -> DataFrame:
-    """Bring a market's ranges to the day ``up_to``, from the first snapshot that has changed on.
-
-    Corrections add rows, so a snapshot is new, late or corrected if its size is not the one that
-    was noted when it was last applied. Usually that is only the latest.
-    """
+    """Bring a market's ranges to the day ``up_to``, and note the snapshots that they now cover."""
     ranges = history.read_partition(market)
     if up_to is None:
         return ranges
     snapshots = filter_market(lake.read("subscriber_snapshots"), market).where(F.col("dt") <= up_to)
     sizes, applied = snapshot_sizes(snapshots), warehouse.applied_snapshots
 
-    changed = unseen(sizes, applied.read_partition(market), sizes.columns).select("dt")
-    # After a stop between the two writes below, the sizes may be of more days than the ranges.
-    last_change = ranges.agg(F.max("valid_from"))
-    [(since,)] = changed.union(last_change).agg(F.least(F.min("dt"), F.lit(up_to))).collect()
+    since = date.min
+    if market in applied.partitions():
+        since = _first_day_to_apply(ranges, sizes, applied.read_partition(market), up_to)
     staged = stage_after(
-        ranges.where(F.col("valid_from") < since), snapshots.where(F.col("dt") >= since)
+        ranges.where(F.col("valid_from") < as_day(since)),
+        snapshots.where(F.col("dt") >= as_day(since)),
     )
     updated = history.replace_partition(to_ranges(staged, tracked), market)
     applied.replace_partition(sizes, market)
     return updated
+
+
+def _first_day_to_apply(
+    ranges: DataFrame, sizes: DataFrame, applied_sizes: DataFrame, up_to: date
+) -> date:
+    """The first snapshot that a history may not reflect. Usually that is one of the last two.
+
+    Corrections add rows, so a snapshot is new, late or corrected if its size is not the one noted
+    when it was applied. The history's last change counts as well, in case a replay of an earlier
+    day stopped after cutting the ranges back but before noting so.
+    """
+    changed = unseen(sizes, applied_sizes, sizes.columns).select("dt")
+    candidates = changed.union(ranges.agg(F.max("valid_from")))
+    [(day,)] = candidates.agg(F.least(F.min("dt"), as_day(up_to))).collect()
+    return day
