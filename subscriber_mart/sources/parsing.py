@@ -40,7 +40,7 @@ _SCORE_OBJECT = "STRUCT<score_id: BIGINT, subscriber_id: BIGINT, score: DOUBLE,
 
 def is_csv_data() -> Column:
     """True for the lines of a CSV file that are neither its header nor empty."""
-    return (F.col("line_no") != 1) & is_json_data()
+    return (F.col("line_no") != 1) & (F.col("line_text") != "")
 
 
 def is_json_data() -> Column:
@@ -71,8 +71,7 @@ def parse_csv(lines: DataFrame, feeds: Sequence[Feed], required: Sequence[str] =
     for fields, names in layouts.items():
         record, members = f"_{names[0]}", (*fields, _UNREADABLE)
         schema = ", ".join(f"{member} STRING" for member in members)
-        split = _split_fields(schema)
-        records[record] = F.when(F.col("feed").isin(names), split)
+        records[record] = F.when(F.col("feed").isin(names), _split_fields(schema))
         for member in members:
             found_in[member].append(f"{record}.{member}")
 
