@@ -40,10 +40,10 @@ def measure(
     )
 
 
-def repeating_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
+def repeating_weights(rows: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``(source, weight)``: the sources by code point, null last, take the ``cycle`` in turn."""
     order = F.col("source").asc_nulls_last()
-    sources = sizes.select("source").distinct().repartitionByRange(order)
+    sources = rows.select("source").distinct().repartitionByRange(order)
     sources = store(sources.withColumn("range", F.spark_partition_id()))
     ranked = with_prefix_sum(
         sources, "rank", F.lit(1), group=F.lit(0), key_range=F.col("range"), order=[order]
@@ -91,13 +91,13 @@ def mix(
     source_col: str = "source",
     seed: int = 0,
 ) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` once per ``epoch`` in which `allot` takes it.
+    """The mixed corpus: each row of ``docs`` once for every epoch in which `allot` takes it.
 
     The text at which a source's budget ends is cut after the last word that fits. Rows without
-    words are left out. Other columns are kept, and one named ``epoch`` is replaced.
+    words are left out. All other columns are kept as they are.
     """
     text, key = F.col(text_col), _random_key(id_col, text_col, seed)
-    share = unused_name(docs, "share")
+    share, epoch = unused_name(docs, "share"), unused_name(docs, "epoch")
 
     def columns(cut: Column) -> dict[str, Column]:
         copies = cut["epochs"] + F.when(key <= cut["key"], 1).otherwise(0)
@@ -107,14 +107,14 @@ def mix(
     sizes = measure(docs, id_col=id_col, text_col=text_col, source_col=source_col, seed=seed)
     cuts = _cut_points(sizes, weights, budget, max_epochs)
     copies, last_words = F.col(share)["copies"], F.col(share)["last_words"]
-    is_cut = last_words.isNotNull() & (F.col("epoch") == copies - 1)
+    is_cut = last_words.isNotNull() & (F.col(epoch) == copies - 1)
     return (
         with_lookup(docs.where(text.rlike(WORD)), cuts, {"source": F.col(source_col)}, columns)
         .where(copies > 0)
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), copies - 1)))
+        .withColumn(epoch, F.explode(F.sequence(F.lit(0), copies - 1)))
         .where(~is_cut | (last_words > 0))
         .withColumn(text_col, F.when(is_cut, _first_words(text, last_words)).otherwise(text))
-        .drop(share)
+        .drop(share, epoch)
     )
 
 

@@ -13,14 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_mart.llm import mixing
+from subscriber_mart.llm.decontamination import with_benchmark_matches
 from subscriber_mart.llm.embedding_dedup import near_duplicate_vectors
 from subscriber_mart.llm.frames import named, store
+from subscriber_mart.llm.html_extraction import with_main_text
 from subscriber_mart.llm.line_dedup import drop_repeated_lines
+from subscriber_mart.llm.pii import PATTERN_KINDS, with_personal_data
 from subscriber_mart.llm.sharding import assign_shards
 from subscriber_mart.llm.simhash import near_duplicate_groups
+from subscriber_mart.llm.substring_dedup import drop_repeated_passages
+from subscriber_mart.llm.toxicity import ClassifierChain, fit_chain, with_toxicity
 
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 8
+REJECTED_CATEGORIES = ("toxic",)
 
 
 def read_table(spark: SparkSession, corpus_dir: str, table: str) -> DataFrame:
@@ -43,6 +49,25 @@ def text_metadata(text: Column) -> dict[str, Column]:
     }
 
 
+def toxicity_chain(spark: SparkSession, corpus_dir: str) -> ClassifierChain:
+    """The chain that the corpus's own labels teach: first spam, then toxicity."""
+    labels = read_table(spark, corpus_dir, "labels")
+    categories = labels.selectExpr("doc_id", "1 - quality AS spam", "toxic")
+    return fit_chain(read_table(spark, corpus_dir, "documents"), categories, ("spam", "toxic"))
+
+
+def decontamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, and the closest with its edits in words."""
+    docs, benchmark = (read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    return with_benchmark_matches(docs, benchmark).selectExpr(
+        "doc_id",
+        "size(matches) > 0 AS contaminated",
+        "CAST(size(matches) AS BIGINT) AS n_items",
+        "get(matches, 0).item_id AS closest_item",
+        "get(matches, 0).edit_distance AS edit_distance",
+    )
+
+
 def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The words taken from each document when sources weigh 1, 2, 3 in turn, for three epochs."""
     sizes = mixing.measure(read_table(spark, corpus_dir, "documents"))
@@ -50,11 +75,35 @@ def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those of fixed form."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    return with_personal_data(read_table(spark, corpus_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def embedding_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each vector's number of neighbours at cosine 0.9 or more, and its component."""
     return near_duplicate_vectors(read_table(spark, corpus_dir, "embeddings"))
 
 
+def html_extraction(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each page's article, without menus, adverts, comments and the like."""
+    extracted = with_main_text(read_table(spark, corpus_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def sharding(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's place in eight shards of near equal bytes."""
     text = F.col("text")
@@ -81,6 +130,28 @@ def sharding(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def toxicity(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's probabilities of being spam and toxic, and whether it is rejected."""
+    docs = read_table(spark, corpus_dir, "documents")
+    return with_toxicity(docs, toxicity_chain(spark, corpus_dir), REJECTED_CATEGORIES).selectExpr(
+        "doc_id",
+        "rejected AS toxic",
+        "scores.toxic AS toxic_probability",
+        "scores.spam AS spam_probability",
+    )
+
+
+def substring_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's text without the passages of 50 words or more that an earlier one has."""
+    return drop_repeated_passages(read_table(spark, corpus_dir, "documents")).selectExpr(
+        "doc_id",
+        "text",
+        "CAST(size(removed_spans) AS BIGINT) AS n_passages",
+        "aggregate(removed_spans, 0L, (sum, span) -> sum + span.end - span.start) AS removed_chars",
+        "source_ids AS source_doc_ids",
+    )
+
+
 def line_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's text without the lines that nearly repeat an earlier line of the corpus."""
     cleaned = drop_repeated_lines(read_table(spark, corpus_dir, "documents"))
