@@ -2,8 +2,9 @@
 
 Chain edges join neighbouring words. Skip edges join a capitalised or code-like word to the next one
 with the same stem, however far away in the text, and all share one potential. Evidence at one
-mention thus reaches the others. The graph has loops, so beliefs come from loopy message passing,
-done for a whole batch of texts at once.
+mention thus reaches the others. Mentions only a few words apart get no skip edge, as such short
+loops would let a stammer convince itself. Beliefs come from loopy message passing, done for a whole
+batch of texts at once.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,6 +19,7 @@ from subscriber_mart.llm.words import CAPITAL, DIGIT, Words
 # The same number for every text, so that its labels do not depend on the others in its batch.
 SWEEPS = 8
 STEM_CHARS = 6
+MIN_SKIP_WORDS = 5
 LENGTH_STEPS = (3, 8, 16)
 TRAINING_STEPS, LEARNING_RATE, L2_PENALTY = 120, 0.7, 0.05
 
@@ -39,7 +41,6 @@ class Graph:
         self.words = words = Words(texts)
         kinds = np.bitwise_or.reduceat(words.kinds, words.starts)
         is_capitalised = words.kinds[words.starts] == CAPITAL
-        shape = kinds * 2 + is_capitalised
         crossing = np.flatnonzero(words.text_of[:-1] != words.text_of[1:])
 
         def before(values: np.ndarray) -> np.ndarray:
@@ -52,9 +53,11 @@ class Graph:
             moved[-1:] = moved[crossing] = 0
             return moved
 
+        previous, following = before(words.hashes), after(words.hashes)
+        is_echo = (words.hashes == previous) | (words.hashes == following)
+        shape = (kinds * 2 + is_echo) * 2 + is_capitalised
         gap_before = before(words.characters.of(words.ends, np.roll(words.starts, -1)))
         opened, closed = combine(0, gap_before + shape), combine(1, after(gap_before) + shape)
-        previous = before(words.hashes)
         self.features = (
             combine(2, shape * 4 + np.digitize(words.ends - words.starts, LENGTH_STEPS)),
             combine(3, words.hashes + shape),
@@ -62,14 +65,17 @@ class Graph:
             combine(4, opened + previous),
             combine(5, opened + previous, before(previous)),
             combine(6, opened + before(shape)),
-            combine(7, closed + after(words.hashes)),
+            combine(7, closed + following),
             combine(8, closed + after(shape)),
+            combine(9, opened + before(previous), before(opened)),
+            combine(10, closed + after(following), after(closed)),
         )
 
         mentions = np.flatnonzero(is_capitalised | ((kinds & DIGIT != 0) & (kinds != DIGIT)))
-        stems = combine(9, words.stems(STEM_CHARS)[mentions], words.text_of[mentions])
+        stems = combine(11, words.stems(STEM_CHARS)[mentions], words.text_of[mentions])
         order = np.argsort(stems, kind="stable")
-        mentions, is_repeat = mentions[order], np.diff(stems[order]) == 0
+        mentions = mentions[order]
+        is_repeat = (np.diff(stems[order]) == 0) & (np.diff(mentions) >= MIN_SKIP_WORDS)
         self.edges = (
             Edges(slice(None, -1), slice(1, None), crossing),
             Edges(mentions[:-1][is_repeat], mentions[1:][is_repeat], crossing[:0]),

@@ -58,7 +58,7 @@ OTHER_MENTIONS = (
 )
 
 
-def made_up_examples(count: int = 500, seed: int = 0) -> list[tuple[str, list[Span]]]:
+def made_up_examples(count: int = 1_000, seed: int = 0) -> list[tuple[str, list[Span]]]:
     draw = random.Random(seed)
     return [_example(draw) for _ in range(count)]
 
@@ -83,8 +83,16 @@ def _example(draw: random.Random) -> tuple[str, list[Span]]:
         phrases += draw.choices(("{secret}", "{code}", "", ""))
     if draw.random() < 0.2:
         phrases.append(draw.choice(ADDRESSES))
-    if draw.random() < 0.1:
-        phrases.append(" ".join([thing] * draw.randint(3, 12)))
+    if draw.random() < 0.2:
+        refrain = [_word(draw).title() + _gap(draw) for _ in range(draw.randint(1, 6))]
+        phrases.append("".join(refrain * draw.randint(2, 6)).rstrip())
+    if draw.random() < 0.3:
+        lone = draw.choice(STREET_KINDS + SECRET_NAMES).title()
+        phrases.append(f"{_word(draw)}{_gap(draw)}{lone}{_gap(draw)}".rstrip())
+    if draw.random() < 0.15:
+        shouted = [*draw.sample(COMMON_WORDS, 4), *(_word(draw) for _ in range(12))]
+        case = draw.choice((str.upper, str.title))
+        phrases.append("".join(case(word) + _gap(draw) for word in draw.choices(shouted, k=40)))
     draw.shuffle(phrases)
 
     template = " ".join(_sentence(draw, phrase) for phrase in phrases)
@@ -113,6 +121,13 @@ def _word(draw: random.Random) -> str:
     return "".join(draw.choices(SYLLABLES, k=draw.randint(2, 4)))
 
 
+def _gap(draw: random.Random) -> str:
+    """Half of them are noise, which teaches that a word in unknown surroundings is ordinary."""
+    noise = "".join(draw.choices("!#$%&*+/;<>?^|~", k=3)) + " "
+    return noise if draw.random() < 0.5 else draw.choice((" ", ", ", ". ", ".\n"))
+
+
 def _code(draw: random.Random) -> str:
     letters = draw.choice(("abcdef", "ABCDEF", string.ascii_letters))
-    return "".join(draw.choices(letters + string.digits, k=draw.choice((8, 12, 20, 40))))
+    characters = draw.choices(letters + string.digits, k=draw.choice((7, 11, 19, 39)))
+    return "".join(characters) + draw.choice(string.digits)
