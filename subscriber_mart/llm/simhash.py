@@ -9,6 +9,7 @@ of their own, so flipping a bit changes just one of their distances relative to
 fingerprints therefore agree in most bands of those relative distances, and are shuffled by them.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, islice, repeat
@@ -32,6 +33,8 @@ SHINGLES_AT_ONCE = 2**15
 BLOCK_ROWS = 4_096
 
 GRID_PIVOTS = 32
+# How often unrelated fingerprints agree in one relative distance, and a copy's cost in meetings.
+CHANCE_AGREEMENT, MEETINGS_PER_COPY = 3 / 8, 40
 _SCATTERED = combine(0, np.arange(32))
 PIVOTS = np.concatenate(
     [_SCATTERED[0] ^ (np.uint64(3) << np.arange(0, 64, 2, dtype=np.uint64)), _SCATTERED]
@@ -102,14 +105,16 @@ def fingerprint_links(
     nodes: DataFrame,
     *,
     max_distance: int = MAX_DISTANCE,
-    agreeing_bands: int = 2,
+    agreeing_bands: int | None = None,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct fingerprints ``node`` within ``max_distance``.
 
     The other options change only the cost. More ``agreeing_bands`` make smaller buckets from more
-    copies of each fingerprint: 2 make 10 copies, and 5, for billions of documents, make 56.
+    copies of each fingerprint. By default their number grows with that of the fingerprints.
     """
+    count = nodes.count()
+    agreeing_bands = agreeing_bands or cheapest_agreement(count, max_distance)
     bands = np.array_split(np.arange(GRID_PIVOTS), max_distance + agreeing_bands)
     choices = [np.concatenate(chosen) for chosen in combinations(bands, agreeing_bands)]
 
@@ -122,12 +127,23 @@ def fingerprint_links(
                 yield pa.record_batch({"node": batch["node"], "bucket": buckets})
 
     # Most buckets hold a row or two, so a cell takes enough of them to fill half a block.
-    cells = 1 + 2 * nodes.count() * len(choices) // block_rows
+    cells = 1 + 2 * count * len(choices) // block_rows
     members = nodes.select("node").mapInArrow(to_buckets, "node long, bucket long")
     members = members.withColumns({"cell": F.pmod("bucket", cells), "is_guest": F.lit(False)})
     return compare_in_tiles(members, partial(_link, max_distance), "a long, b long", block_rows)
 
 
+def cheapest_agreement(fingerprints: int, max_distance: int) -> int:
+    """The number of agreeing bands that best balances copies against chance meetings."""
+
+    def cost(agreeing: int) -> float:
+        bands = max_distance + agreeing
+        meetings = fingerprints * CHANCE_AGREEMENT ** (GRID_PIVOTS * agreeing / bands)
+        return math.comb(bands, agreeing) * (MEETINGS_PER_COPY + meetings)
+
+    return min(range(1, 9), key=cost)
+
+
 def pivot_distances(fingerprints: np.ndarray) -> np.ndarray:
     """The table of Hamming distances, with a row per fingerprint and a column per pivot."""
     return np.bitwise_count(fingerprints.view(np.uint64)[:, None] ^ PIVOTS).view(np.int8)
