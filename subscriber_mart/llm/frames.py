@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from subscriber_mart.functions.columns import all_of
 from subscriber_mart.session import materialize
@@ -12,6 +13,7 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 DOCUMENT = ("doc_order", "doc_digest")
 LAST = 2**63 - 1
 RANGE_BITS = 12
+MAX_BROADCAST_NUMBERS = 2_000_000
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -29,6 +31,25 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store a table of numbers, or arrays of them, that the corpus is to be joined with.
+
+    Its numbers are counted. Up to `MAX_BROADCAST_NUMBERS`, or 16 MB, it is broadcast, which spares
+    shuffling the corpus. Beyond that it is joined like any other table.
+    """
+
+    def numbers(value: Column, kind: DataType) -> Column:
+        if not isinstance(kind, ArrayType):
+            return F.lit(1)
+        width = len(kind.elementType) if isinstance(kind.elementType, StructType) else 1
+        return 1 + width * F.coalesce(F.size(value), F.lit(0))
+
+    stored = store(rows)
+    per_row = sum(numbers(F.col(field.name), field.dataType) for field in stored.schema)
+    [count] = stored.agg(F.sum(per_row)).first()
+    return F.broadcast(stored) if (count or 0) <= MAX_BROADCAST_NUMBERS else stored
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that clashes with none of the caller's."""
     taken = {column.lower() for column in rows.columns}

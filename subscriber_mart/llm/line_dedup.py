@@ -6,31 +6,27 @@ Equal lines are one node, named by their 64-bit hash, so a line on every page we
 any other.
 """
 
-import random
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subscriber_mart.llm.frames import DOCUMENT, document_key, named, store, with_lookup
+from subscriber_mart.llm.frames import (
+    DOCUMENT,
+    document_key,
+    lookup_table,
+    named,
+    store,
+    with_lookup,
+)
+from subscriber_mart.llm.shingles import (
+    LineSimilarity,
+    band_keys,
+    may_reach,
+    parity_sketches,
+    with_jaccard,
+)
 from subscriber_mart.llm.union_find import smallest_in_component
 
-# Shingles are cut from UTF-32, where finding a character does not mean walking up to it.
-CHARACTER_BYTES = 4
-
-
-@dataclass(frozen=True)
-class LineSimilarity:
-    """When lines are alike, and how many MinHash bands of how many rows look for them."""
-
-    threshold: float = 0.8
-    shingle_chars: int = 8
-    bands: int = 8
-    rows: int = 4
-
-    def recall(self, similarity: float) -> float:
-        """The chance that two lines of this similarity share a band."""
-        return 1 - (1 - similarity**self.rows) ** self.bands
+BLOCK_LINES = 1_024
 
 
 def drop_repeated_lines(
@@ -53,15 +49,15 @@ def drop_repeated_lines(
     lines = (
         docs.select(*named(key), split.alias("lines"))
         .select(*DOCUMENT, F.posexplode_outer("lines").alias("position", "line"))
-        .where(F.col("line").rlike(r"\S"))
         .withColumn("node", F.xxhash64("line"))
     )
-    places = store(lines.select("node", F.struct(*DOCUMENT, "position").alias("place")))
-    repeated = store(places.groupBy("node").agg(F.count("*").alias("copies")).where("copies > 1"))
-    links = _similar_lines(lines.select("node", "line"), repeated, similarity)
+    signatures = store(band_keys(lines.where(F.col("line").rlike(r"\S")), similarity))
+    members = store(_shared_buckets(signatures))
+    contested = members.select("node").union(signatures.where("copies > 1").select("node"))
+    places = lines.join(lookup_table(contested.distinct()), "node", "left_semi")
+    places = store(places.select("node", "line", F.struct(*DOCUMENT, "position").alias("place")))
 
-    contested = links.select(F.explode(F.array("a", "b"))).union(repeated.select("node"))
-    places = store(places.join(contested.toDF("node"), "node", "left_semi"))
+    links = _similar_lines(members, store(places.select("node", "line").distinct()), similarity)
     firsts = places.groupBy("node").agg(F.min("place").alias("kept"))
     removed = (
         places.join(smallest_in_component(firsts, links, "kept"), "node")
@@ -78,107 +74,80 @@ def drop_repeated_lines(
             "removed_lines": F.coalesce(found["positions"], F.array().cast("array<int>")),
         }
 
-    return with_lookup(docs, store(removed), key, columns)
+    return with_lookup(docs, lookup_table(removed), key, columns)
+
+
+def _shared_buckets(signatures: DataFrame) -> DataFrame:
+    """The lines of the buckets that hold several, with their ``leader``: the most copied one."""
+    banded = signatures.select("node", "copies", F.explode("buckets").alias("bucket"))
+    shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
+    members = store(banded.join(lookup_table(shared), "bucket", "left_semi"))
+    rank = F.shiftleft("copies", 20) + F.col("node").bitwiseAND(2**20 - 1)
+    buckets = members.groupBy("bucket").agg(
+        F.max_by("node", rank).alias("leader"), F.count("*").alias("crowd")
+    )
+    return members.drop("copies").join(store(buckets), "bucket")
 
 
-def _similar_lines(lines: DataFrame, repeated: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _similar_lines(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Verified links ``(a, b)`` that connect all alike lines that share a band.
 
-    Each line of a bucket is first compared with its leader, the most copied one. That connects a
-    crowd of variants with one link each. A line unlike the leader is then compared with all others
-    in the bucket that it is not yet known to be connected with, so no connection is lost.
+    Each line of a bucket is first compared with its leader, which connects a crowd of variants with
+    one link each. A line unlike the leader is then tried against the others, so no link is lost.
     """
-    members = store(_shared_buckets(lines, repeated, similarity))
-    wanted = members.select("node").distinct()
-    texts = store(lines.dropDuplicates(["node"]).join(wanted, "node", "left_semi"))
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = pairs.toDF("a", "b").where("a != b").distinct()
         both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-        scored = _with_jaccard(both, similarity.shingle_chars)
-        return store(scored).where(F.col("jaccard") >= similarity.threshold).select("a", "b")
+        scored = store(with_jaccard(both, similarity.shingle_chars))
+        return scored.where(F.col("jaccard") >= similarity.threshold).select("a", "b")
 
     led = verified(members.select("node", "leader"))
-    return led.union(verified(_open_pairs(members, led)))
-
-
-def _shared_buckets(lines: DataFrame, repeated: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``(bucket, node, leader)`` for the buckets that hold more than one distinct line."""
-    signatures = store(_band_keys(lines, similarity))
-    banded = signatures.select("node", F.explode("buckets").alias("bucket"))
-    shared = store(banded.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = store(banded.join(shared, "bucket", "left_semi").join(repeated, "node", "left"))
-    leaders = members.groupBy("bucket").agg(F.max(F.struct("copies", "node")).node.alias("leader"))
-    return members.drop("copies").join(store(leaders), "bucket")
-
-
-def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each distinct line's ``buckets``. Shingles stream into running minima and are never stored."""
-    width, rows = similarity.shingle_chars, similarity.rows
-    characters = F.col("characters")
-    shingles = (
-        lines.select("node", F.encode("line", "UTF-32").alias("characters"))
-        .select("node", characters, F.explode(_offsets(characters, width)).alias("offset"))
-        .select("node", _shingle(characters, F.col("offset"), width).alias("shingle"))
-        .select("node", F.shiftrightunsigned("shingle", 33).alias("shingle"))
-    )
-    draw = random.Random(0)
-    factors = [draw.getrandbits(31) | 1 for _ in range(similarity.bands * rows)]
-    minima = [F.min((F.col("shingle") * factor).bitwiseAND(2**31 - 1)) for factor in factors]
-    bands = (F.xxhash64(F.lit(at), *minima[at : at + rows]) for at in range(0, len(minima), rows))
-    return shingles.groupBy("node").agg(F.array(*bands).alias("buckets"))
+    unsettled = store(_unsettled_buckets(members, led.toDF("node", "leader")))
+    sketches = parity_sketches(texts.join(unsettled, "node", "left_semi"), similarity.shingle_chars)
+    sketched = unsettled.join(store(sketches), "node")
+    return led.union(verified(_open_pairs(sketched, similarity.threshold)))
 
 
-def _open_pairs(members: DataFrame, led: DataFrame) -> DataFrame:
-    """Pair each line that is unlike its leader with the lines of other camps in its bucket.
+def _unsettled_buckets(members: DataFrame, led: DataFrame) -> DataFrame:
+    """The buckets in which a line ``is_stray``, that is, unlike the leader, and has others to try.
 
-    A line's camp is the most followed leader that it is linked with, itself included. Lines of one
-    camp are connected already.
+    A line's ``camp`` is the most followed leader that it is linked with, itself included. Lines of
+    one camp are connected already.
     """
-    led = led.toDF("node", "leader")
     followers = store(led.groupBy("leader").count())
     choices = led.union(followers.select("leader", "leader")).join(followers, "leader")
     camps = choices.groupBy("node").agg(F.max(F.struct("count", "leader")).leader.alias("camp"))
-    members = members.join(camps, "node", "left").withColumn("camp", F.coalesce("camp", "node"))
-    members = store(members)
 
-    strays = members.where("node != leader").join(led, ["node", "leader"], "left_anti")
-    present = store(members.select("bucket", "camp").distinct())
+    others = members.where("crowd > 2 AND node != leader")
+    others = others.join(led.withColumn("is_stray", F.lit(False)), ["node", "leader"], "left")
+    unsettled = others.where("is_stray IS NULL").select("bucket").distinct()
     return (
-        strays.select("bucket", F.col("node").alias("stray"), F.col("camp").alias("own_camp"))
-        .join(present, "bucket")
-        .where("camp != own_camp")
-        .join(members, ["bucket", "camp"])
-        .select(F.least("stray", "node"), F.greatest("stray", "node"))
+        others.join(unsettled, "bucket")
+        .join(camps, "node", "left")
+        .withColumns({"camp": F.coalesce("camp", "node"), "is_stray": F.isnull("is_stray")})
     )
 
 
-def _with_jaccard(pairs: DataFrame, width: int) -> DataFrame:
-    def shingle_set(name: str) -> Column:
-        characters = F.col(name)
-        shingles = F.transform(
-            _offsets(characters, width), lambda offset: _shingle(characters, offset, width)
-        )
-        return F.array_distinct(shingles).alias(name)
+def _open_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """Pair each stray with those of other camps in its bucket that the sketches cannot rule out.
 
-    sides = ("line_a", "line_b")
+    A crowded bucket is cut into blocks, which the strays visit in separate tasks.
+    """
+    blocks = F.ceil(F.col("crowd") / BLOCK_LINES)
+    line = F.struct("node", "camp", "is_stray", "sketch")
+    hosts = members.select("bucket", F.pmod("node", blocks).alias("block"), line.alias("host"))
+    strays = members.where("is_stray").select(
+        "bucket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), line.alias("stray")
+    )
     return (
-        pairs.select("a", "b", *(F.encode(side, "UTF-32").alias(side) for side in sides))
-        .select("a", "b", *map(shingle_set, sides))
-        .withColumn("common", F.size(F.array_intersect(*sides)))
-        .selectExpr("a", "b", "common / (size(line_a) + size(line_b) - common) AS jaccard")
+        strays.join(hosts, ["bucket", "block"])
+        .where("stray.camp != host.camp AND (stray.node < host.node OR NOT host.is_stray)")
+        .where(may_reach(threshold, F.col("stray.sketch"), F.col("host.sketch")))
+        .select(F.least("stray.node", "host.node"), F.greatest("stray.node", "host.node"))
     )
 
 
-def _offsets(characters: Column, width: int) -> Column:
-    last = F.greatest(F.length(characters) - width * CHARACTER_BYTES + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(CHARACTER_BYTES))
-
-
-def _shingle(characters: Column, offset: Column, width: int) -> Column:
-    return F.xxhash64(F.substring(characters, offset, width * CHARACTER_BYTES))
-
-
 def _without(items: Column, positions: Column) -> Column:
     """``items`` but for those at ``positions``. The outer transform evaluates them only once."""
 
