@@ -61,6 +61,16 @@ class Claim(NamedTuple):
     source_end: int = 0
 
 
+class Finding(NamedTuple):
+    """Characters that repeat a source, or a stretch of unknown source with its hash."""
+
+    start: int
+    end: int
+    source_order: int | None = None
+    source_digest: int | None = None
+    stretch: int | None = None
+
+
 def compact_windows(words: Words, similarity: PassageSimilarity) -> tuple[np.ndarray, ...]:
     """The min-hash, first stretch and last stretch of every window under every hash function."""
     shingles = RangeHashes(words.hashes).runs(similarity.shingle_words)
@@ -128,13 +138,8 @@ def join_intervals(
     return list(_merge_claims(claims, similarity.min_words))
 
 
-def verify(
-    text: str, claims: Sequence[dict], similarity: PassageSimilarity
-) -> Iterator[tuple[int, int, int | None, int | None]]:
-    """``(start, end, source_order, None)`` for each passage that the claims' excerpts confirm.
-
-    Stretches of an unknown source that those do not cover follow as ``(start, end, None, hash)``.
-    """
+def verify(text: str, claims: Sequence[dict], similarity: PassageSimilarity) -> Iterator[Finding]:
+    """The passages that the claims' excerpts confirm, and then the stretches that are still open."""
     sourced = [claim for claim in claims if claim["excerpt"] is not None]
     words = Words([text, *(claim["excerpt"] for claim in sourced)])
     sequence = RangeHashes(words.hashes)
@@ -152,12 +157,13 @@ def verify(
         firsts, ends = _alike_passages(shingles, stretches, own, theirs, similarity)
         if len(firsts):
             is_open[expand(firsts, ends - similarity.min_words + 1)[1]] = False
-            yield from ((*span, claim["source_order"], None) for span in spans(firsts, ends))
+            source = claim["source_order"], claim["source_digest"]
+            yield from (Finding(*span, *source) for span in spans(firsts, ends))
 
     firsts = np.flatnonzero(is_open)
     hashes = stretches[firsts].view(np.int64).tolist()
     for span, hashed in zip(spans(firsts, firsts + similarity.min_words), hashes, strict=True):
-        yield *span, None, hashed
+        yield Finding(*span, stretch=hashed)
 
 
 def _merge_claims(claims: list[Claim], reach: int) -> Iterator[Claim]:

@@ -149,6 +149,7 @@ def substring_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
         "CAST(size(removed_spans) AS BIGINT) AS n_passages",
         "aggregate(removed_spans, 0L, (sum, span) -> sum + span.end - span.start) AS removed_chars",
         "source_ids AS source_doc_ids",
+        "is_source OR size(removed_spans) > 0 AS shares_passage",
     )
 
 

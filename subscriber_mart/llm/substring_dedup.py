@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from subscriber_mart.llm.frames import DOCUMENT, LAST, document_key, named, store, with_lookup
+from subscriber_mart.llm.frames import (
+    DOCUMENT,
+    LAST,
+    document_key,
+    named,
+    store,
+    with_lookup,
+)
 from subscriber_mart.llm.passages import (
     Match,
     PassageSimilarity,
@@ -33,12 +40,13 @@ from subscriber_mart.llm.spans import NO_SPANS, merged, replace_spans
 from subscriber_mart.llm.words import Words, chunks
 
 ROWS_AT_ONCE = 10_000
-EXCERPT = ["source_order", "source_digest", "source_start", "source_end"]
+SOURCE = ["source_order", "source_digest"]
+EXCERPT = [*SOURCE, "source_start", "source_end"]
 
 _KEY = "doc_order long, doc_digest long"
 _WINDOWS = f"value long, {_KEY}, stretches long, characters long, salt long"
 _CLAIMS = f"{_KEY}, first int, last int, " + ", ".join(f"{name} long" for name in EXCERPT)
-_FINDINGS = f"{_KEY}, start int, end int, source_order long, stretch long"
+_FINDINGS = f"{_KEY}, start int, end int, source_order long, source_digest long, stretch long"
 
 
 def drop_repeated_passages(
@@ -56,27 +64,41 @@ def drop_repeated_passages(
     document stay, and rows equal in id and text are one document.
 
     ``removed_spans`` are the code points cut from the text, and ``source_ids`` the documents that
-    had them first. They replace columns of those names; others are kept. No row is dropped: null,
-    empty and short texts stay as they are, and a text may become empty.
+    had them first. ``is_source`` marks such documents. The three replace columns of their names;
+    others are kept. No row is dropped: null, empty and short texts stay as they are, and a text may
+    become empty. No rows give no rows.
     """
     key = document_key(id_col, text_col)
     texts = docs.select(*named(key), F.col(text_col).alias("text"))
     claims = _claims(_shared_windows(texts, similarity), similarity)
-    source_id = F.nullif(F.col("source_order"), F.lit(LAST))
-    removed = _verified(claims, texts, similarity).groupBy(*DOCUMENT).agg(
-        merged(F.collect_set(F.struct("start", "end"))).alias("spans"),
-        F.sort_array(F.collect_set(source_id)).alias("sources"),
-    )
+    changes = _changes(_verified(claims, texts, similarity))
 
     def columns(found: Column) -> dict[str, Column]:
         text = F.col(text_col)
+        shortened = F.when(F.size(found.spans) > 0, replace_spans(text, found.spans, ""))
         return {
-            text_col: F.when(found.isNull(), text).otherwise(replace_spans(text, found.spans, "")),
+            text_col: shortened.otherwise(text),
             "removed_spans": F.coalesce(found.spans, F.expr(NO_SPANS)),
             "source_ids": F.coalesce(found.sources, F.array().cast("array<long>")),
+            "is_source": F.coalesce(found.is_source, F.lit(False)),
         }
 
-    return with_lookup(docs, store(removed), key, columns)
+    return with_lookup(docs, store(changes), key, columns)
+
+
+def _changes(passages: DataFrame) -> DataFrame:
+    """A row for each document that loses passages or is their source."""
+    sources = passages.select(*SOURCE).distinct().toDF(*DOCUMENT)
+    is_source = F.isnull("start")
+    return (
+        passages.unionByName(sources, allowMissingColumns=True)
+        .groupBy(*DOCUMENT)
+        .agg(
+            merged(F.collect_set(F.when(~is_source, F.struct("start", "end")))).alias("spans"),
+            F.sort_array(F.collect_set(F.nullif("source_order", F.lit(LAST)))).alias("sources"),
+            F.bool_or(is_source).alias("is_source"),
+        )
+    )
 
 
 def _shared_windows(texts: DataFrame, similarity: PassageSimilarity) -> DataFrame:
@@ -158,25 +180,21 @@ def _verified(claims: DataFrame, texts: DataFrame, similarity: PassageSimilarity
                 yield *document, *finding
 
     start, end = F.col("source_start").cast("int"), F.col("source_end").cast("int")
+    excerpt = F.substring(F.make_valid_utf8("text"), start + 1, end - start)
     wanted = store(claims.select(*EXCERPT).dropna().distinct())
-    excerpts = store(
-        wanted.join(texts.toDF(*EXCERPT[:2], "text"), EXCERPT[:2])
-        .select(*EXCERPT, F.substring(F.make_valid_utf8("text"), start + 1, end - start).alias("excerpt"))
-        .dropDuplicates(EXCERPT)
-    )
-    claim = F.struct("first", "last", "source_order", "excerpt")
+    excerpts = texts.toDF(*SOURCE, "text").join(wanted, SOURCE).withColumn("excerpt", excerpt)
+    excerpts = store(excerpts.select(*EXCERPT, "excerpt").distinct())
+
+    claim = F.struct("first", "last", *SOURCE, "excerpt")
     quoted = claims.join(excerpts, EXCERPT).unionByName(claims.where("source_order IS NULL"), True)
     by_document = store(quoted.groupBy(*DOCUMENT).agg(F.collect_list(claim).alias("claims")))
     findings = store(_map_rows(texts.join(by_document, [*DOCUMENT]), verify_claims, _FINDINGS))
 
-    open_stretches = findings.where("stretch IS NOT NULL").drop("source_order")
-    firsts = store(open_stretches.groupBy("stretch").agg(F.min(F.struct(*DOCUMENT)).alias("source")))
-    copies = (
-        open_stretches.join(firsts, "stretch")
-        .where(F.struct(*DOCUMENT) != F.col("source"))
-        .withColumn("source_order", F.col("source.doc_order"))
-    )
-    return findings.where("stretch IS NULL").unionByName(copies.drop("source"))
+    still_open = findings.where("stretch IS NOT NULL").drop(*SOURCE)
+    firsts = store(still_open.groupBy("stretch").agg(F.min(F.struct(*DOCUMENT)).alias("source")))
+    copies = still_open.join(firsts, "stretch").where(F.struct(*DOCUMENT) != F.col("source"))
+    confirmed = findings.where("stretch IS NULL").drop("stretch")
+    return confirmed.union(copies.select(*DOCUMENT, "start", "end", "source.*"))
 
 
 def _map_rows(table: DataFrame, rows_of, schema: str) -> DataFrame:
