@@ -25,6 +25,7 @@ from subscriber_mart.llm.frames import (
     DOCUMENT,
     LAST,
     document_key,
+    lookup_table,
     named,
     store,
     with_lookup,
@@ -83,7 +84,7 @@ def drop_repeated_passages(
             "is_source": F.coalesce(found.is_source, F.lit(False)),
         }
 
-    return with_lookup(docs, store(changes), key, columns)
+    return with_lookup(docs, lookup_table(changes), key, columns)
 
 
 def _changes(passages: DataFrame) -> DataFrame:
@@ -181,7 +182,7 @@ def _verified(claims: DataFrame, texts: DataFrame, similarity: PassageSimilarity
 
     start, end = F.col("source_start").cast("int"), F.col("source_end").cast("int")
     excerpt = F.substring(F.make_valid_utf8("text"), start + 1, end - start)
-    wanted = store(claims.select(*EXCERPT).dropna().distinct())
+    wanted = lookup_table(claims.select(*EXCERPT).dropna().distinct())
     excerpts = texts.toDF(*SOURCE, "text").join(wanted, SOURCE).withColumn("excerpt", excerpt)
     excerpts = store(excerpts.select(*EXCERPT, "excerpt").distinct())
 
