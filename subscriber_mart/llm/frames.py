@@ -9,7 +9,12 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from subscriber_mart.functions.columns import all_of
 from subscriber_mart.session import materialize
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffles are released once their table is written. Python gets small batches, since it works
+# beside sorts and joins that fill the executor's heap.
+WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 DOCUMENT = ("doc_order", "doc_digest")
 LAST = 2**63 - 1
 RANGE_BITS = 12
@@ -19,16 +24,18 @@ MAX_BROADCAST_NUMBERS = 2_000_000
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
-    The table outlives any executor, so Spark is told to release the shuffles that made it. Spark
-    also knows its true size: it is broadcast only if small, and else skewed joins with it are split.
+    The table outlives any executor. Spark also knows its true size: it is broadcast only if small,
+    and else skewed joins with it are split.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in WHILE_STORING}
     try:
+        for name, value in WHILE_STORING.items():
+            settings.set(name, value)
         return materialize(rows)
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
