@@ -48,6 +48,7 @@ class Match(NamedTuple):
     source_last: int
     source_start: int
     source_end: int
+    value: int
 
 
 class Claim(NamedTuple):

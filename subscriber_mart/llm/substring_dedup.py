@@ -161,6 +161,7 @@ def _claims(shared: DataFrame, similarity: PassageSimilarity) -> DataFrame:
         *(f"source.{name}" for name in DOCUMENT),
         *ends("source.stretches"),
         *ends("source.characters"),
+        "value",
     )
     matches = (
         shared.join(sources, "value")
