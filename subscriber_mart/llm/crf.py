@@ -21,7 +21,7 @@ SWEEPS = 8
 STEM_CHARS = 6
 MIN_SKIP_WORDS = 5
 LENGTH_STEPS = (3, 8, 16)
-TRAINING_STEPS, LEARNING_RATE, L2_PENALTY = 120, 0.7, 0.05
+TRAINING_STEPS, LEARNING_RATE, L2_PENALTY = 100, 0.4, 1.0
 
 Span = tuple[str, int, int]
 

@@ -58,7 +58,7 @@ OTHER_MENTIONS = (
 )
 
 
-def made_up_examples(count: int = 1_000, seed: int = 0) -> list[tuple[str, list[Span]]]:
+def made_up_examples(count: int = 1_500, seed: int = 0) -> list[tuple[str, list[Span]]]:
     draw = random.Random(seed)
     return [_example(draw) for _ in range(count)]
 
