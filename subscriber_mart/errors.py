@@ -1,5 +1,9 @@
-"""Errors that stop a job."""
+"""Errors that stop a job, and warnings that do not."""
 
 
 class DataCheckError(RuntimeError):
     """Data failed a check, so the job stopped before publishing or removing anything."""
+
+
+class ConvergenceWarning(UserWarning):
+    """A model was still changing when its fit reached the limit on iterations."""

@@ -5,6 +5,7 @@ weights, and scoring is a column expression, so any later base can be scored wit
 """
 
 import math
+import warnings
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,6 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subscriber_mart.errors import ConvergenceWarning
 from subscriber_mart.functions.days import previous_month_end
 from subscriber_mart.operators.snapshots import LINE, base_with_churn, current_base
 from subscriber_mart.session import materialize
@@ -33,7 +35,11 @@ Weights = dict[str, float]
 
 
 def churn_model(
-    spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    lake_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn churn risk from last month, store the model, and try it on the current month.
 
@@ -42,7 +48,8 @@ def churn_model(
     """
     snapshots = Lake(spark, lake_dir).read("subscriber_snapshots")
     cut_off = previous_month_end(run_date)
-    weights = _train(snapshots, cut_off, Warehouse(spark, warehouse_dir).churn_weights)
+    stored = Warehouse(spark, warehouse_dir).churn_weights
+    weights = _train(snapshots, cut_off, stored, max_iterations)
     held_out = base_with_churn(snapshots, cut_off, run_date)
     return held_out.select(*LINE, "churned", churn_probability(weights))
 
@@ -82,7 +89,7 @@ def features() -> dict[str, Column]:
     return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in inputs.items()}
 
 
-def fit_weights(labelled: DataFrame) -> Weights:
+def fit_weights(labelled: DataFrame, max_iterations: int = MAX_ITERATIONS) -> Weights:
     """Learn from a base with the label ``churned``. Without both outcomes the risk is constant."""
     inputs = features()
     label = F.col("churned").cast("double").alias("label")
@@ -92,8 +99,11 @@ def fit_weights(labelled: DataFrame) -> Weights:
     if not (left and stayed):
         return {INTERCEPT: math.log((left + 1) / (stayed + 1))}
 
-    learner = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    learner = LogisticRegression(regParam=REGULARIZATION, maxIter=max_iterations, tol=TOLERANCE)
     model = learner.fit(examples.withColumn("features", array_to_vector("inputs")))
+    if model.summary.totalIterations >= max_iterations:
+        message = f"The churn model stopped at its limit of {max_iterations} iterations"
+        warnings.warn(message, ConvergenceWarning, stacklevel=2)
     weights = dict(zip(inputs, model.coefficients, strict=True)) | {INTERCEPT: model.intercept}
     return {name: round(float(weight), WEIGHT_DIGITS) for name, weight in weights.items()}
 
@@ -104,8 +114,14 @@ def churn_probability(weights: Weights) -> Column:
     return (1 / (1 + F.exp(-log_odds))).alias("churn_probability")
 
 
-def _train(snapshots: DataFrame, month_end: date, stored: VersionedTable) -> Weights:
-    weights = fit_weights(base_with_churn(snapshots, previous_month_end(month_end), month_end))
+def _train(
+    snapshots: DataFrame,
+    month_end: date,
+    stored: VersionedTable,
+    max_iterations: int = MAX_ITERATIONS,
+) -> Weights:
+    labelled = base_with_churn(snapshots, previous_month_end(month_end), month_end)
+    weights = fit_weights(labelled, max_iterations)
     entries = F.create_map(*(F.lit(item) for entry in weights.items() for item in entry))
     stored.replace(snapshots.sparkSession.tvf.explode(entries).toDF("feature", "weight"))
     return weights

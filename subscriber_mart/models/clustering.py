@@ -1,9 +1,13 @@
 """K-means over subscribers that gives the same clusters on every run."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subscriber_mart.errors import ConvergenceWarning
+
 MIN_TASKS = 8
 SUBSCRIBERS_PER_TASK = 200_000
 SEED = 1
@@ -25,4 +29,8 @@ def assign_clusters(points: DataFrame, clusters: int, max_iterations: int) -> Da
     tasks = max(MIN_TASKS, subscribers // SUBSCRIBERS_PER_TASK)
     in_order = points.repartition(tasks, "subscriber_id").sortWithinPartitions("subscriber_id")
     learner = KMeans(k=clusters, seed=SEED, maxIter=max_iterations, predictionCol="cluster")
-    return learner.fit(in_order).transform(points)
+    model = learner.fit(in_order)
+    if model.summary.numIter >= max_iterations:
+        message = f"K-means stopped at its limit of {max_iterations} iterations"
+        warnings.warn(message, ConvergenceWarning, stacklevel=2)
+    return model.transform(points)

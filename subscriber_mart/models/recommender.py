@@ -23,7 +23,7 @@ from subscriber_mart.sources.feeds import FIELD_TYPES
 from subscriber_mart.sources.lake import Lake
 
 HASHED_OFFERS = 4_096
-MAX_ITERATIONS = 15
+MAX_ITERATIONS = 100
 
 
 def offer_recommender(
@@ -32,15 +32,18 @@ def offer_recommender(
     warehouse_dir: str | None = None,
     learn_before: date = RUN_DATE.replace(day=1),
     taste_groups: int = 12,
+    max_iterations: int = MAX_ITERATIONS,
+    hashed_offers: int = HASHED_OFFERS,
 ) -> DataFrame:
     """Recommend new offers to everyone who has bought one, and write them as an offer file.
 
-    Only purchases before ``learn_before`` are used, so that later ones can judge the model.
+    Only purchases before ``learn_before`` are used, so that later ones can judge the model. For
+    finding the groups, offers are hashed to ``hashed_offers`` numbers; keep that above their count.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     recharges = recharges_before(Lake(spark, lake_dir).read("recharges"), learn_before)
     recommended = warehouse.recommended_offers.replace(
-        recommend(recharges.where(filled("offer_id")), taste_groups)
+        recommend(recharges.where(filled("offer_id")), taste_groups, max_iterations, hashed_offers)
     )
     # The file has two decimals and no rank, so a hundredth per rank keeps close scores in order.
     bonus = OFFERS_PER_SUBSCRIBER - F.col("offer_rank")
@@ -52,18 +55,22 @@ def offer_recommender(
 
 
 def recommend(
-    purchases: DataFrame, taste_groups: int, count: int = OFFERS_PER_SUBSCRIBER
+    purchases: DataFrame,
+    taste_groups: int,
+    max_iterations: int = MAX_ITERATIONS,
+    hashed_offers: int = HASHED_OFFERS,
+    count: int = OFFERS_PER_SUBSCRIBER,
 ) -> DataFrame:
     """Each buyer's ``count`` best unbought offers, ranked, with a ``score`` from 0 to 1."""
     # A basket holds each offer once, so the catalogue bounds it however often a line recharges.
     baskets = materialize(
         purchases.groupBy("subscriber_id").agg(F.collect_set("offer_id").alias("bought"))
     )
-    hasher = HashingTF(inputCol="bought", outputCol="hashed", numFeatures=HASHED_OFFERS)
+    hasher = HashingTF(inputCol="bought", outputCol="hashed", numFeatures=hashed_offers)
     normalizer = Normalizer(inputCol="hashed", outputCol="features")
     points = normalizer.transform(hasher.transform(baskets))
     members = materialize(
-        assign_clusters(points, taste_groups, MAX_ITERATIONS).select(*baskets.columns, "cluster")
+        assign_clusters(points, taste_groups, max_iterations).select(*baskets.columns, "cluster")
     )
 
     # Whoever owns n offers finds the best unbought ones among the group's first n + count.

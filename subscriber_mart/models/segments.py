@@ -14,11 +14,15 @@ from subscriber_mart.settings import RUN_DATE
 from subscriber_mart.sources.lake import Lake
 
 MEASURES = ("days_since", "topups", "total_amount")
-MAX_ITERATIONS = 30
 
 
 def recharge_segments(
-    spark: SparkSession, lake_dir: str, run_date: date = RUN_DATE, days: int = 90, segments: int = 5
+    spark: SparkSession,
+    lake_dir: str,
+    run_date: date = RUN_DATE,
+    days: int = 90,
+    segments: int = 5,
+    max_iterations: int = 100,
 ) -> DataFrame:
     """Segment subscribers by how recently, how often and how much they recharged in ``days``."""
     recent = Lake(spark, lake_dir).read("recharges").where(in_days_before("ts", run_date, days))
@@ -31,7 +35,7 @@ def recharge_segments(
         )
     )
     points = subscribers.withColumn("features", _standardized(subscribers))
-    clustered = assign_clusters(points, segments, MAX_ITERATIONS)
+    clustered = assign_clusters(points, segments, max_iterations)
     return clustered.select(*subscribers.columns, F.col("cluster").alias("segment"))
 
 
