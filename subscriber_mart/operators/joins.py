@@ -2,7 +2,6 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
-from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -10,18 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType
 
 from subscriber_mart.functions.columns import all_of, any_of, filled
-from subscriber_mart.functions.days import micros
 from subscriber_mart.session import materialize
 
 MAX_BROADCAST_ROWS = 50_000
 MAX_FILTER_KEYS = 200
 
 HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 1_000
+HOT_KEY_SHARE = 0.0002
 SALTS = 1_024
 
-AS_OF_SLICE = timedelta(hours=1)
-
 
 def _fetch_up_to(table: DataFrame, max_rows: int) -> pa.Table | None:
     """The whole table if it has at most ``max_rows`` rows, otherwise nothing."""
@@ -42,6 +38,12 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on ``key``, with null equal to null."""
+    renamed = right.withColumnRenamed(key, f"_{key}")
+    return left.join(renamed, F.equal_null(key, f"_{key}"), how).drop(f"_{key}")
+
+
 def keep_listed(rows: DataFrame, listed: DataFrame, max_keys: int = MAX_FILTER_KEYS) -> DataFrame:
     """The rows that equal one of ``listed`` in all of its columns, with null equal to null.
 
@@ -76,9 +78,10 @@ def _is_among(name: str, values: Sequence, data_type: DataType) -> Column:
 
 
 def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
-    """The most frequent values of ``key``, as far as they have too many rows for one task."""
-    sizes = rows.groupBy(key).count().where(F.col("count") >= min_rows)
-    return [row[key] for row in sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    """All values of ``key`` with ``min_rows`` and a share of the rows that only 5,000 can have."""
+    too_many = F.greatest(F.lit(min_rows), rows.agg(F.count("*") * HOT_KEY_SHARE).scalar())
+    sizes = rows.groupBy(key).count()
+    return [row[key] for row in sizes.where(F.col("count") >= too_many).collect()]
 
 
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence) -> DataFrame:
@@ -117,7 +120,7 @@ def as_of_join(
 
     ``right`` must have one row per key and time. Both sides are merged into one timeline per key,
     so no pairs of rows are formed. A timeline of dates is bounded by the calendar. One of instants
-    is not, so it is cut into slices that are processed apart.
+    is not, so it is cut into slices of equal size that are processed apart, even within a burst.
     """
     values = [name for name in right.columns if name not in (*keys, right_time)]
     by_day = isinstance(left.schema[left_time].dataType, DateType)
@@ -144,20 +147,15 @@ def as_of_join(
 
 def _slice_timeline(timeline: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Number the slices, and open each with a row of the values carried over from earlier ones."""
-    width = micros(AS_OF_SLICE)
-    slice_start = F.col("_at") - F.pmod("_at", width)
-    # Rows without a time sort first and match nothing, so any slice will do for them.
-    sliced = timeline.withColumn("_slice", F.coalesce(slice_start, F.xxhash64(*timeline.columns)))
+    in_order = timeline.repartitionByRange(*keys, "_at", "_asks", F.hash(*timeline.columns))
+    sliced = materialize(in_order.withColumn("_slice", F.spark_partition_id()))
 
     closing = (F.max_by(name, F.when(filled(name), F.col("_at"))).alias(name) for name in values)
-    slices = sliced.groupBy(*keys, "_slice").agg(
-        F.bool_or(F.col("_asks") & filled("_at")).alias("_asked"), *closing
-    )
+    slices = sliced.groupBy(*keys, "_slice").agg((F.min("_at") - 1).alias("_at"), *closing)
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         slices.withColumns({name: F.last(name, ignorenulls=True).over(earlier) for name in values})
-        .where(F.col("_asked") & any_of(filled(name) for name in values))
-        .withColumns({"_at": F.col("_slice") - 1, "_asks": F.lit(False)})
-        .drop("_asked")
+        .where(any_of(filled(name) for name in values))
+        .withColumn("_asks", F.lit(False))
     )
     return sliced.unionByName(openings, allowMissingColumns=True)

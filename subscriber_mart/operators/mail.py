@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subscriber_mart.functions.columns import filled
-from subscriber_mart.functions.days import before, in_days_before, utc_hour
+from subscriber_mart.functions.days import before, in_days_before
 from subscriber_mart.functions.text import clean_code
+from subscriber_mart.operators.joins import as_of_join
 
 SENT = "SENT"
 OPEN = "OPEN"
@@ -73,32 +74,28 @@ def funnel_steps(events: DataFrame) -> DataFrame:
     """Whether each recipient's mail was ``opened``, then ``clicked``, and whether it ``bounced``.
 
     An open counts from the first send on, and a click from that open on. A mail scanner can open
-    one mail without limit, so a recipient's events are first summarized hour by hour: only in the
-    hour of the first send do opens have to be told apart one by one.
+    one mail without limit, so that open is found by an as-of join, which splits such bursts.
     """
     recipient = ["market", "campaign_id", "subscriber_id"]
-    sent, opened, clicked, bounced = (
-        F.when(F.col("kind") == kind, F.col("ts")) for kind in (SENT, OPEN, CLICK, BOUNCE)
+    events = events.where(filled("campaign_id"))
+    sent, clicked, bounced = (
+        F.when(F.col("kind") == kind, F.col("ts")) for kind in (SENT, CLICK, BOUNCE)
     )
-    hours = (
-        mail_of_kind(events.where(filled("campaign_id")), SENT, OPEN, CLICK, BOUNCE)
-        .select(*recipient, utc_hour("ts").alias("hour"), "kind", "ts")
-        .distinct()
-        .withColumn("sent_at", F.min(sent).over(Window.partitionBy(*recipient, "hour")))
-        .groupBy(*recipient, "hour", "sent_at")
+    mails = (
+        mail_of_kind(events, SENT, CLICK, BOUNCE)
+        .groupBy(*recipient)
         .agg(
-            F.min(opened).alias("first_open"),
-            F.min(F.when(opened >= F.col("sent_at"), opened)).alias("first_open_after_send"),
+            F.min(sent).alias("sent_at"),
             F.max(clicked).alias("last_click"),
             F.max(bounced).alias("last_bounce"),
         )
-        .withColumn("first_sent_at", F.min("sent_at").over(Window.partitionBy(*recipient)))
-        .where(filled("first_sent_at"))
+        .where(filled("sent_at"))
     )
-    in_order = F.col("first_open") >= F.col("first_sent_at")
-    opened_at = F.min(F.coalesce(F.when(in_order, F.col("first_open")), "first_open_after_send"))
-    return hours.groupBy(*recipient).agg(
-        opened_at.isNotNull().alias("opened"),
-        (F.max("last_click") >= opened_at).eqNullSafe(True).alias("clicked"),
-        (F.max("last_bounce") >= F.min("first_sent_at")).eqNullSafe(True).alias("bounced"),
+    opens = mail_of_kind(events, OPEN).select(*recipient, "ts").distinct()
+    opens = opens.withColumn("opened_at", F.col("ts"))
+    return as_of_join(mails, opens, recipient, "sent_at", "ts", forward=True).select(
+        *recipient,
+        filled("opened_at").alias("opened"),
+        (F.col("last_click") >= F.col("opened_at")).eqNullSafe(True).alias("clicked"),
+        (F.col("last_bounce") >= F.col("sent_at")).eqNullSafe(True).alias("bounced"),
     )

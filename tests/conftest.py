@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample lakes sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -53,6 +55,14 @@ def empty_lake(tmp_path_factory) -> str:
     return SmallLake(tmp_path_factory.mktemp("empty")).root
 
 
+@pytest.fixture(scope="session")
+def uncoalesced(spark):
+    """A session that deals even a few rows out to many tasks, as it would a large table."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture
 def lake(tmp_path) -> SmallLake:
     return SmallLake(tmp_path / "lake")

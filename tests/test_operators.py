@@ -28,7 +28,8 @@ OBSERVATIONS = "market STRING, subscriber_id BIGINT, dt DATE, status STRING"
 @pytest.mark.parametrize("strict", [False, True])
 @pytest.mark.parametrize("forward", [False, True])
 @pytest.mark.parametrize("time_type", ["DATE", "TIMESTAMP"])
-def test_as_of_join_equals_a_search_of_all_pairs(spark, time_type, forward, strict):
+def test_as_of_join_equals_a_search_of_all_pairs(uncoalesced, time_type, forward, strict):
+    spark = uncoalesced
     pick = random.Random(3).choice
     if time_type == "DATE":
         times = [jan(day) for day in range(1, 25)]
