@@ -43,6 +43,26 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not taken yet."""
+    (system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def swap_in(spark: SparkSession, new: str, target: str, keep_old_at: str) -> None:
+    """Put the folder ``new`` in the place of ``target``, which stays if that fails."""
+    if is_taken := exists(spark, target):
+        move(spark, target, keep_old_at)
+    try:
+        move(spark, new, target)
+    except Exception:
+        if is_taken:
+            move(spark, keep_old_at, target)
+        raise
+
+
 class OwnFolder:
     """A folder created under a fresh name by this run. Nothing else is ever removed."""
 

@@ -29,6 +29,13 @@ def filled(*names: str) -> Column:
     return all_of(F.isnotnull(name) for name in names)
 
 
+def row_digest(names: Iterable[str]) -> Column:
+    """A 64-bit hash of some columns. Their sum ignores the order of rows, but not repeats."""
+    # The hash skips nulls, so without the flags a value could move to its neighbour unnoticed.
+    hashed = ", ".join(f"{name}, {name} IS NULL" for name in names)
+    return F.expr(f"xxhash64({hashed})")
+
+
 def or_zero(number: ColumnOrName) -> Column:
     return F.coalesce(number, F.lit(0))
 

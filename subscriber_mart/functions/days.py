@@ -4,7 +4,7 @@ Days are UTC days. Nothing here depends on the session's time zone, and text or
 calendar day become null instead of failing the job.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from typing import Literal
 
 from pyspark.sql import Column
@@ -29,6 +29,11 @@ def as_day(day: Day) -> Column:
     return F.lit(day and day.isoformat()).cast("date")
 
 
+def in_utc(moment: datetime) -> datetime:
+    """The same instant in UTC. A time without a zone is taken to be in UTC already."""
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def previous_month_end(day: date) -> date:
     return day.replace(day=1) - timedelta(days=1)
 

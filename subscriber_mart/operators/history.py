@@ -68,3 +68,12 @@ def stage_after(ranges: DataFrame, snapshots: DataFrame) -> DataFrame:
     starts = ranges.drop("valid_to").withColumnRenamed("valid_from", "dt")
     starts = starts.withColumn("row_id", F.lit(_BEFORE_ALL_ROWS))
     return stage(snapshots.select(*starts.columns).union(starts))
+
+
+def range_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ranges that only one of two histories holds, with ``difference`` REMOVED or ADDED."""
+    both = before.withColumn("difference", F.lit("REMOVED")).unionByName(
+        after.withColumn("difference", F.lit("ADDED"))
+    )
+    only_side = F.when(F.count("*") == 1, F.min("difference")).alias("difference")
+    return both.groupBy(*before.columns).agg(only_side).where("difference IS NOT NULL")

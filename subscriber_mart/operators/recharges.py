@@ -67,11 +67,5 @@ def no_recharge(
 
 def as_landed(recharges: DataFrame, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
     """Recharges as landing holds them: once each, with their booking day ``dt`` if it is valid."""
-    return recharges.select(
-        "recharge_id",
-        "subscriber_id",
-        parse_day_key("day_key").alias("dt"),
-        "ts",
-        "amount",
-        arrived_late(lateness).alias("late"),
-    ).distinct()
+    added = {"dt": parse_day_key("day_key"), "late": arrived_late(lateness)}
+    return recharges.distinct().withColumns(added)

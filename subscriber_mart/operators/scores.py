@@ -25,12 +25,17 @@ def scores_current_on(
     return latest_scores(scores.where(in_days_before("scored_at", next_day, max_age_days + 1)))
 
 
+def scores_current_for(base: DataFrame, scores: DataFrame) -> DataFrame:
+    """Like ``scores_current_on``, for subscribers that each have a ``data_dt`` of their own."""
+    dated = _last_of_each_day(scores).join(base.select("subscriber_id", "data_dt"), "subscriber_id")
+    return scores_current_on(dated, "data_dt")
+
+
 def attach_current_score(
     lines: DataFrame, scores: DataFrame, max_age_days: int = SCORE_MAX_AGE_DAYS
 ) -> DataFrame:
     """Add the score that was current on each row's own ``dt``, and its age; null if too old."""
-    dated = _usable(scores).withColumn("score_dt", utc_day("scored_at"))
-    daily = latest_per(dated, ["subscriber_id", "score_dt"], _RECENCY).select(
+    daily = _last_of_each_day(scores).select(
         "subscriber_id", "score_dt", F.struct("score_id", "score", "score_dt").alias("latest")
     )
     age = F.datediff("dt", "latest.score_dt")
@@ -42,6 +47,11 @@ def attach_current_score(
     )
 
 
+def _last_of_each_day(scores: DataFrame) -> DataFrame:
+    dated = _usable(scores).withColumn("score_dt", utc_day("scored_at"))
+    return latest_per(dated, ["subscriber_id", "score_dt"], _RECENCY)
+
+
 def _usable(scores: DataFrame) -> DataFrame:
     complete = scores.where(filled("subscriber_id", "score", "scored_at"))
     return complete.select("subscriber_id", "score_id", "score", "scored_at")

@@ -13,6 +13,7 @@ from subscriber_mart.operators.joins import broadcast_if_small, keep_listed
 from subscriber_mart.operators.rows import latest_per
 
 LINE = ["market", "subscriber_id"]
+SNAPSHOT = ["market", "dt"]
 
 _CLEANING = {"status": clean_code, "district": clean_text, "remark": clean_text}
 

@@ -8,7 +8,7 @@ from subscriber_mart.plans.backups import (
 )
 from subscriber_mart.plans.bases import fixed_base_refresh, mobile_base_refresh, stage_subscribers
 from subscriber_mart.plans.campaigns import mail_engagement, mail_suppression, winback_audience
-from subscriber_mart.plans.daily import daily_refresh
+from subscriber_mart.plans.daily import daily_refresh, next_day_refresh
 from subscriber_mart.plans.feedback import (
     fixed_feedback_history,
     postpaid_feedback_history,
@@ -23,13 +23,9 @@ from subscriber_mart.plans.file_loads import (
     scan_dated_feed,
     score_intake,
 )
-from subscriber_mart.plans.marts import (
-    postpaid_mart,
-    prepaid_mart,
-    status_history,
-    upsert_subscribers,
-)
-from subscriber_mart.plans.replication import copy_events, recharge_catch_up
+from subscriber_mart.plans.histories import restate_history, status_history
+from subscriber_mart.plans.marts import postpaid_mart, prepaid_mart, upsert_subscribers
+from subscriber_mart.plans.replication import compact_landing, copy_events, recharge_catch_up
 from subscriber_mart.plans.snapshot_intake import fixed_snapshot_intake, postpaid_snapshot_intake
 from subscriber_mart.plans.views import (
     fixed_view,
@@ -37,10 +33,12 @@ from subscriber_mart.plans.views import (
     publish_market,
     view_history_backfill,
 )
+from subscriber_mart.plans.whole_day import whole_day_run
 
 __all__ = [
     "archive_deliveries",
     "archive_events",
+    "compact_landing",
     "copy_events",
     "daily_refresh",
     "fixed_base_refresh",
@@ -53,6 +51,7 @@ __all__ = [
     "mail_engagement",
     "mail_suppression",
     "mobile_base_refresh",
+    "next_day_refresh",
     "offer_intake",
     "postpaid_backups",
     "postpaid_feedback_history",
@@ -64,6 +63,7 @@ __all__ = [
     "publish_market",
     "read_date_markers",
     "recharge_catch_up",
+    "restate_history",
     "scan_dated_feed",
     "score_intake",
     "stage_subscribers",
@@ -71,5 +71,6 @@ __all__ = [
     "unify_responses",
     "upsert_subscribers",
     "view_history_backfill",
+    "whole_day_run",
     "winback_audience",
 ]

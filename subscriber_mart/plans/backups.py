@@ -1,5 +1,6 @@
 """Verified backups and archives. Rows are kept as they are, repeats included."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -7,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_mart.functions.columns import money_sum
-from subscriber_mart.functions.days import before, in_days_before
+from subscriber_mart.functions.days import as_day, before, in_days_before
 from subscriber_mart.operators.events import with_event_day
-from subscriber_mart.operators.joins import broadcast_if_small, keep_listed
-from subscriber_mart.operators.snapshots import filter_market, served_snapshots, with_retention
-from subscriber_mart.session import run_together
+from subscriber_mart.operators.snapshots import filter_market, with_retention
+from subscriber_mart.plans.run import Run
+from subscriber_mart.session import cached, run_together
 from subscriber_mart.settings import EVENT_KINDS, KEEP_DAYS, POSTPAID, PREPAID, RUN_DATE
 from subscriber_mart.sinks.archives import archive_lines
-from subscriber_mart.sinks.backups import Copy, backup_table, days_that_differ, verify_copies
+from subscriber_mart.sinks.backups import Copy, backup_table, inspect_copy, verify_copies
 from subscriber_mart.sinks.warehouse import Warehouse
 from subscriber_mart.sources.depot import DELIVERY, open_depot
 from subscriber_mart.sources.lake import Lake
@@ -27,20 +28,24 @@ def prepaid_backups(
 
     Returns the row counts and checksums of the sources and their copies.
     """
-    lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
-    yesterday = lake.read("account_events").where(in_days_before("ts", run_date, 1))
+    return back_up_prepaid(Run.on(spark, lake_dir, warehouse_dir, run_date))
+
+
+def back_up_prepaid(run: Run) -> DataFrame:
+    yesterday = run.lake.read("account_events").where(in_days_before("ts", run.day, 1))
 
     def copy_events(kind: str) -> Copy:
         events = yesterday.where(F.col("kind") == kind)
-        return backup_table(kind.lower(), events, warehouse.event_backups, run_date, kind=kind)
+        return backup_table(kind.lower(), events, run.warehouse.event_backups, run.day, kind=kind)
 
-    copies = run_together(
-        spark,
-        lambda: _copy_snapshot(lake, warehouse, PREPAID, run_date),
-        lambda: _copy_plans(lake, warehouse, PREPAID, run_date),
-        *(partial(copy_events, kind) for kind in EVENT_KINDS),
-    )
-    return verify_copies(copies).withColumnRenamed("data_dt", "backup_dt")
+    with cached(yesterday):
+        copies = run_together(
+            run.spark,
+            lambda: _copy_snapshot(run, PREPAID),
+            lambda: _copy_plans(run, PREPAID),
+            *(partial(copy_events, kind) for kind in EVENT_KINDS),
+        )
+        return verify_copies(copies).withColumnRenamed("data_dt", "backup_dt")
 
 
 def postpaid_backups(
@@ -54,14 +59,18 @@ def postpaid_backups(
 
     Returns the row counts and checksums of the sources and their copies, by dataset and day.
     """
-    lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
-    copies = run_together(
-        spark,
-        lambda: _copy_snapshot(lake, warehouse, POSTPAID, run_date)._replace(day="dt"),
-        lambda: _copy_plans(lake, warehouse, POSTPAID, run_date),
-        lambda: _safekeep(lake, warehouse, POSTPAID, run_date, keep_days),
-    )
-    return verify_copies(copies).where(F.col("source_rows") > 0)
+    return back_up_postpaid(Run.on(spark, lake_dir, warehouse_dir, run_date), keep_days)
+
+
+def back_up_postpaid(run: Run, keep_days: int = KEEP_DAYS) -> DataFrame:
+    def copy_base() -> DataFrame:
+        snapshot, plans = run_together(
+            run.spark, lambda: _copy_snapshot(run, POSTPAID), lambda: _copy_plans(run, POSTPAID)
+        )
+        return verify_copies([snapshot._replace(day="dt"), plans])
+
+    base, safekept = run_together(run.spark, copy_base, lambda: _safekeep(run, keep_days))
+    return base.union(safekept).where(F.col("source_rows") > 0)
 
 
 def archive_events(
@@ -109,30 +118,36 @@ def archive_deliveries(
     )
 
 
-def _copy_snapshot(lake: Lake, warehouse: Warehouse, market: str, run_date: date) -> Copy:
-    snapshot = served_snapshots(filter_market(lake.read("subscriber_snapshots"), market), run_date)
-    return backup_table("snapshot", snapshot, warehouse.snapshot_backups, run_date, market=market)
+def _copy_snapshot(run: Run, market: str) -> Copy:
+    snapshot, backups = run.snapshot(market, run.served_day(market)), run.warehouse.snapshot_backups
+    return backup_table("snapshot", snapshot, backups, run.day, market=market)
 
 
-def _copy_plans(lake: Lake, warehouse: Warehouse, market: str, run_date: date) -> Copy:
-    plans = filter_market(lake.read("rate_plans"), market)
-    return backup_table("plans", plans, warehouse.plan_backups, run_date, market=market)
+def _copy_plans(run: Run, market: str) -> Copy:
+    plans = filter_market(run.lake.read("rate_plans"), market)
+    return backup_table("plans", plans, run.warehouse.plan_backups, run.day, market=market)
 
 
-def _safekeep(
-    lake: Lake, warehouse: Warehouse, market: str, run_date: date, keep_days: int
-) -> Copy:
-    """Store the snapshots worth keeping. Those that are stored soundly are not written again."""
-    archive = warehouse.safekept_snapshots
-    snapshots = filter_market(lake.read("subscriber_snapshots"), market)
-    days = with_retention(snapshots.select("market", "dt").distinct(), run_date, keep_days)
-    kept_days = broadcast_if_small(days.where("kept").select("dt"))
-    kept = keep_listed(snapshots, kept_days)
+def _safekeep(run: Run, keep_days: int) -> DataFrame:
+    """Make the archive hold exactly the postpaid snapshots worth keeping, and report on them.
 
-    def current_copy() -> Copy:
-        stored = keep_listed(archive.read_partition(market=market), kept_days)
-        return Copy("safekeeping", kept, stored, day="dt")
-
-    due = keep_listed(kept, days_that_differ(current_copy())) if archive.exists() else kept
-    archive.replace_partitions(due)
-    return current_copy()
+    The whole archive is compared with the lake once. Only the days that differ, expired ones
+    included, are then written and checked again.
+    """
+    archive = run.warehouse.safekept_snapshots
+
+    def source(days: Sequence[date]) -> DataFrame:
+        postpaid = filter_market(run.snapshots, POSTPAID)
+        return postpaid.where(F.col("dt").isin([as_day(day) for day in days]))
+
+    def rewrite(due: Sequence[date]) -> DataFrame:
+        rows = source([day for day in due if day in kept])
+        stored = archive.replace_partitions(rows, emptied=due)
+        return verify_copies([Copy("safekeeping", rows, stored, day="dt")])
+
+    retention = with_retention(run.stamps(POSTPAID), run.day, keep_days)
+    kept = [row.dt for row in retention.where("kept").collect()]
+    if not archive.exists():
+        return rewrite(kept)
+    sound, differing = inspect_copy(Copy("safekeeping", source(kept), archive.read(), day="dt"))
+    return sound.union(rewrite(differing)) if differing else sound

@@ -10,15 +10,10 @@ from pyspark.sql import functions as F
 
 from subscriber_mart.functions.columns import filled
 from subscriber_mart.functions.days import as_day, parse_day_key, to_day_key
+from subscriber_mart.functions.text import clean_code
 from subscriber_mart.operators.rows import compute_once, unseen
-from subscriber_mart.operators.snapshots import (
-    LINE,
-    as_base,
-    filter_market,
-    served_days,
-    snapshot_of,
-    stage,
-)
+from subscriber_mart.operators.snapshots import as_base, filter_market, served_days, stage
+from subscriber_mart.plans.run import Run
 from subscriber_mart.session import cached, run_together
 from subscriber_mart.settings import FIXED, MOBILE_MARKETS, RUN_DATE
 from subscriber_mart.sinks.warehouse import Warehouse
@@ -29,26 +24,47 @@ BASE_COLUMNS = ["subscriber_id", "account_id", "plan_id", "status", "balance", "
 
 @dataclass(frozen=True)
 class MarketBase:
-    """One row of ``BASE_COLUMNS`` per subscriber of a market, and the snapshot day they show."""
+    """One row of ``BASE_COLUMNS`` per subscriber of a market, and the last snapshot day they show.
 
+    A base that is not ``new`` is the published one, kept for want of a newer snapshot.
+    """
+
+    market: str
     rows: DataFrame
     day: date | None
+    is_new: bool = True
+
+
+def serve_base(run: Run, market: str) -> MarketBase:
+    """A market's base from its latest snapshot, for a step that reads it only once."""
+    day = run.served_day(market)
+    return MarketBase(market, as_base(run.snapshot(market, day)).select(BASE_COLUMNS), day)
+
+
+def stage_base(run: Run, market: str, day: date | None) -> MarketBase:
+    """Store one of the lake's snapshots as the market's staged base."""
+    return _stage(run, market, day, run.snapshot(market, day))
+
 
+def land_and_stage_base(run: Run, market: str, day: date | None) -> MarketBase:
+    """Land a snapshot with all its rows and columns, and stage the base from that copy."""
+    landed = run.warehouse.landed_snapshot.replace_partition(run.snapshot(market, day), market)
+    return _stage(run, market, day, landed)
 
-def serve_bases(lake: Lake, markets: Sequence[str], run_date: date) -> dict[str, MarketBase]:
-    """Each market's base, from its latest snapshot up to the run date."""
-    snapshots = lake.read("subscriber_snapshots")
-    return {
-        market: MarketBase(as_base(snapshot_of(snapshots, market, day)).select(BASE_COLUMNS), day)
-        for market, day in served_days(snapshots, markets, run_date).items()
-    }
 
+def kept_base(run: Run, market: str, day: date | None) -> MarketBase:
+    """The market's published subscribers, with clean codes."""
+    published = run.warehouse.published.read_partition(market)
+    rows = published.withColumn("status", clean_code("status")).select(BASE_COLUMNS)
+    return MarketBase(market, rows, day, is_new=False)
 
-def stage_base(lake: Lake, warehouse: Warehouse, market: str, day: date) -> MarketBase:
-    """Store one snapshot as the market's staged base."""
-    base = as_base(snapshot_of(lake.read("subscriber_snapshots"), market, day))
-    staged = warehouse.staged_bases.replace_partition(base, market=market)
-    return MarketBase(staged.select(BASE_COLUMNS), day)
+
+def stage_leavers(run: Run, base: MarketBase) -> DataFrame:
+    """Store the lines that were in the snapshot before that of ``base`` and are gone from it."""
+    previous_day = run.served_day(base.market, before=base.day or date.min)
+    previous = stage(run.snapshot(base.market, previous_day))
+    leavers = unseen(previous, base.rows, ["subscriber_id"]).withColumn("data_dt", as_day(base.day))
+    return run.warehouse.churned_lines.replace_partition(leavers, market=base.market)
 
 
 def fixed_base_refresh(
@@ -58,21 +74,9 @@ def fixed_base_refresh(
 
     Returns both. Churned lines show the values with which they were last seen.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    fixed = filter_market(Lake(spark, lake_dir).read("subscriber_snapshots"), FIXED)
-    days = fixed.where(F.col("dt") <= run_date).select("dt").distinct()
-    newest_first = (row.dt for row in days.orderBy(F.desc("dt")).take(2))
-    served_day, previous_day = next(newest_first, None), next(newest_first, None)
-
-    base = as_base(snapshot_of(fixed, FIXED, served_day))
-    previous = stage(snapshot_of(fixed, FIXED, previous_day))
-    leavers = unseen(previous, base, LINE).withColumn("data_dt", as_day(served_day))
-    staged, churned = run_together(
-        spark,
-        lambda: warehouse.staged_bases.replace_partition(base, market=FIXED),
-        lambda: warehouse.churned_lines.replace_partition(leavers, market=FIXED),
-    )
-
+    run = Run.on(spark, lake_dir, warehouse_dir, run_date)
+    churned = stage_leavers(run, stage_base(run, FIXED, run.served_day(FIXED)))
+    staged = run.warehouse.staged_bases.read_partition(market=FIXED)
     both = staged.withColumn("churned", F.lit(False)).union(
         churned.withColumn("churned", F.lit(True))
     )
@@ -131,3 +135,8 @@ def stage_subscribers(
     """Clean the whole snapshot history into staging, with one row per line and day."""
     snapshots = Lake(spark, lake_dir).read("subscriber_snapshots")
     return Warehouse(spark, warehouse_dir).staged_snapshots.replace(stage(snapshots))
+
+
+def _stage(run: Run, market: str, day: date | None, snapshot: DataFrame) -> MarketBase:
+    staged = run.warehouse.staged_bases.replace_partition(as_base(snapshot), market=market)
+    return MarketBase(market, staged.select(BASE_COLUMNS), day)

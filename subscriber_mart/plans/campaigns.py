@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from subscriber_mart.operators.mail import engagement, suppressions
-from subscriber_mart.operators.offers import best_offers, current_batch
 from subscriber_mart.operators.recharges import no_recharge
 from subscriber_mart.operators.snapshots import filter_market
-from subscriber_mart.plans.bases import serve_bases
+from subscriber_mart.plans.bases import serve_base
+from subscriber_mart.plans.run import Run
 from subscriber_mart.settings import PREPAID, RUN_DATE
 from subscriber_mart.sinks.warehouse import Warehouse
 from subscriber_mart.sources.lake import Lake
@@ -22,10 +22,10 @@ def mail_engagement(
     return Warehouse(spark, warehouse_dir).mail_engagement.replace(engagement(events, run_date))
 
 
-def stage_market_mail(lake: Lake, warehouse: Warehouse, market: str, run_date: date) -> None:
+def stage_market_mail(run: Run, market: str) -> None:
     """Do the work of ``mail_engagement`` for one market only."""
-    events = filter_market(lake.read("mail_events"), market)
-    warehouse.mail_engagement.replace_partition(engagement(events, run_date), market=market)
+    events = filter_market(run.lake.read("mail_events"), market)
+    run.warehouse.mail_engagement.replace_partition(engagement(events, run.day), market=market)
 
 
 def mail_suppression(
@@ -44,9 +44,7 @@ def winback_audience(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """List the prepaid subscribers with no recharge in four weeks, each with their best offer."""
-    lake = Lake(spark, lake_dir)
-    base = serve_bases(lake, [PREPAID], run_date)[PREPAID]
-    lapsed = no_recharge(base.rows, lake.read("recharges"), run_date)
-    offers = best_offers(current_batch(lake.read("offer_scores"), run_date), count=1)
-    audience = lapsed.join(offers, "subscriber_id", "left")
-    return Warehouse(spark, warehouse_dir).winback_audience.replace(audience)
+    run = Run.on(spark, lake_dir, warehouse_dir, run_date)
+    lapsed = no_recharge(serve_base(run, PREPAID).rows, run.recharges(), run_date)
+    offers = run.ranked_offers().where("offer_rank = 1")
+    return run.warehouse.winback_audience.replace(lapsed.join(offers, "subscriber_id", "left"))

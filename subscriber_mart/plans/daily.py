@@ -1,7 +1,7 @@
 """The daily run: check each market, decide, then refresh, publish and back up what is due."""
 
-from collections.abc import Sequence
-from datetime import UTC, date, datetime, time
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, time, timedelta
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -9,23 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscriber_mart import filesystem
-from subscriber_mart.functions.columns import or_zero
-from subscriber_mart.functions.days import past_deadline
-from subscriber_mart.functions.text import clean_code
+from subscriber_mart.functions.columns import filled, or_zero
+from subscriber_mart.functions.days import as_day, in_utc, past_deadline
 from subscriber_mart.operators import freshness
 from subscriber_mart.operators.snapshots import filter_market
-from subscriber_mart.plans.bases import BASE_COLUMNS, MarketBase, serve_bases, stage_base
-from subscriber_mart.plans.marts import build_postpaid_mart, build_prepaid_mart
-from subscriber_mart.plans.views import build_fixed_view
-from subscriber_mart.session import run_together
+from subscriber_mart.plans.bases import MarketBase, kept_base, serve_base, stage_base
+from subscriber_mart.plans.marts import build_fixed_mart, build_postpaid_mart, build_prepaid_mart
+from subscriber_mart.plans.run import Run
+from subscriber_mart.session import materialize, once, run_together
 from subscriber_mart.settings import DEADLINE, MARKETS, POSTPAID, PREPAID, RUN_DATE
-from subscriber_mart.sinks.publishing import adopt_published, publish, with_first_seen
 from subscriber_mart.sinks.warehouse import Warehouse
-from subscriber_mart.sources.lake import Lake
+from subscriber_mart.sources.lake import EarlierLake
 
 RUN_TIME = datetime.combine(RUN_DATE, time(14), UTC)
 
-_JOB = "daily_refresh"
+
+class Routine(NamedTuple):
+    """A job's name in the check log, how it stages a base, and what it builds beside the marts."""
+
+    job: str = "daily_refresh"
+    stage: Callable[[Run, str, date | None], MarketBase] = stage_base
+    build_more: Callable[[Run, MarketBase], None] = lambda run, base: None
 
 
 class _Refresh(NamedTuple):
@@ -61,16 +65,11 @@ def daily_refresh(
     """
     if not markets or not set(markets) <= set(MARKETS):
         raise ValueError(f"Markets must be among {MARKETS}, not {markets}")
-    markets = sorted(set(markets))
-    run_time = run_time.astimezone(UTC) if run_time.tzinfo else run_time.replace(tzinfo=UTC)
-    lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
-
-    adopt_published(warehouse.published, lake.read("published_view"))
-    runs = (partial(_run_market, lake, warehouse, name, run_time, deadline) for name in markets)
-    checks = reduce(DataFrame.union, run_together(spark, *runs))
+    run = Run.on(spark, lake_dir, warehouse_dir, in_utc(run_time).date())
+    checks = refresh_markets(run, run_time, deadline, sorted(set(markets)))
 
     published = (
-        filter_market(warehouse.published.read(), *markets)
+        filter_market(run.warehouse.published.read(), *markets)
         .groupBy("market")
         .agg(F.max("data_dt").alias("data_dt"), F.count("*").alias("subscribers"))
     )
@@ -81,31 +80,60 @@ def daily_refresh(
     )
 
 
-def _run_market(
-    lake: Lake, warehouse: Warehouse, market: str, run_time: datetime, deadline: str
+def next_day_refresh(
+    spark: SparkSession,
+    lake_dir: str,
+    warehouse_dir: str | None = None,
+    first_run_time: datetime = RUN_TIME - timedelta(days=1),
+    days: int = 2,
+    deadline: str = DEADLINE,
 ) -> DataFrame:
-    for refresh in _unfinished(warehouse, market):
-        _refresh(lake, warehouse, refresh)
-    check = warehouse.check_log.append(_check(lake, warehouse, [market], run_time, deadline))
-    for refresh in _refreshes_due(check):
-        _refresh(lake, warehouse, refresh)
-    return check
+    """Replay the daily refresh on consecutive days, and show what each of them left published.
+
+    Each run sees only the snapshots dated before its own day, and inherits nothing from the run
+    before but the warehouse. Returns the three markets' published rows after every run.
+    """
+    warehouse, states = Warehouse(spark, warehouse_dir), []
+    for number in range(days):
+        run_time = in_utc(first_run_time) + timedelta(days=number)
+        run = Run(EarlierLake(spark, lake_dir, run_time.date()), warehouse, run_time.date())
+        actions = refresh_markets(run, run_time, deadline).select("market", "action")
+        published = warehouse.published.read().join(F.broadcast(actions), "market")
+        states.append(materialize(published.withColumn("run_dt", as_day(run.day))))
+    values = ("data_dt", "account_id", "plan_id", "status", "balance", "first_seen")
+    return reduce(DataFrame.union, states).select(
+        "run_dt", "market", "subscriber_id", "action", *values
+    )
 
 
-def _check(
-    lake: Lake, warehouse: Warehouse, markets: Sequence[str], run_time: datetime, deadline: str
+def refresh_markets(
+    run: Run,
+    run_time: datetime,
+    deadline: str,
+    markets: Sequence[str] = MARKETS,
+    routine: Routine = Routine(),
 ) -> DataFrame:
-    delivered = lake.read("subscriber_snapshots").where(F.col("dt") <= run_time.date())
-    pairs = freshness.pair_watermarks(
-        freshness.market_watermarks(delivered, "dt", markets),
-        freshness.market_watermarks(warehouse.published.read(), "data_dt", markets),
-        by=["market"],
+    """Finish what earlier runs left, then log a check of each market and act on it."""
+    run.prepare_to_publish()
+    failures = _carry_out(run, _unfinished(run.warehouse, markets), routine)
+    if markets := [market for market in markets if market not in failures]:
+        checks = _check(run, markets, in_utc(run_time), deadline)
+        checks = run.warehouse.check_log.append(checks.withColumn("job", F.lit(routine.job)))
+        failures |= _carry_out(run, _refreshes_due(checks), routine)
+    if failures:
+        raise next(iter(failures.values()))
+    return checks
+
+
+def _check(run: Run, markets: Sequence[str], run_time: datetime, deadline: str) -> DataFrame:
+    served = (F.when(F.col("market") == name, as_day(run.served_day(name))) for name in markets)
+    pairs = freshness.market_watermarks(run.warehouse.published.read(), "data_dt", markets).select(
+        "market", F.coalesce(*served).alias("src"), F.col("watermark").alias("tgt")
     )
     checked_at = F.lit(run_time)
     action = freshness.action_for(F.col("state"), past_deadline(checked_at, deadline))
-    return freshness.market_states(pairs, run_time.date()).withColumns(
-        {"job": F.lit(_JOB), "checked_at": checked_at, "action": action}
-    )
+    states = freshness.market_states(pairs, run.day)
+    return states.withColumns({"checked_at": checked_at, "action": action})
 
 
 def _refreshes_due(checks: DataFrame) -> list[_Refresh]:
@@ -119,32 +147,52 @@ def _refreshes_due(checks: DataFrame) -> list[_Refresh]:
     ]
 
 
-def _unfinished(warehouse: Warehouse, market: str) -> list[_Refresh]:
+def _unfinished(warehouse: Warehouse, markets: Sequence[str]) -> list[_Refresh]:
     """As every run first finishes the one before, only a market's last check can be open."""
-    checks = filter_market(warehouse.check_log.read(), market).where(F.col("job") == _JOB)
-    last_checks = checks.where(F.col("checked_at") == checks.agg(F.max("checked_at")).scalar())
+    if not warehouse.check_log.exists():
+        return []
+    checks = filter_market(warehouse.check_log.read(), *markets).where(filled("action"))
+    last_times = checks.groupBy("market").agg(F.max("checked_at").alias("checked_at"))
     return [
         refresh
-        for refresh in _refreshes_due(last_checks)
+        for refresh in _refreshes_due(checks.join(last_times, ["market", "checked_at"]))
         if not filesystem.exists(warehouse.spark, refresh.finished_marker(warehouse))
     ]
 
 
-def _refresh(lake: Lake, warehouse: Warehouse, refresh: _Refresh) -> None:
-    market, run_date = refresh.market, refresh.checked_at.date()
-    published = warehouse.published.read_partition(market)
-    if refresh.action == freshness.FULL:
-        base = stage_base(lake, warehouse, market, refresh.day)
-    else:
-        kept = published.withColumn("status", clean_code("status")).select(BASE_COLUMNS)
-        base = MarketBase(kept, refresh.day)
-
-    if market == PREPAID:
-        build_prepaid_mart(lake, warehouse, base, run_date)
-    elif market == POSTPAID:
-        build_postpaid_mart(lake, warehouse, base, run_date)
-    else:
-        postpaid = serve_bases(lake, [POSTPAID], run_date)[POSTPAID]
-        view = build_fixed_view(lake, warehouse, base, postpaid.rows, run_date)
-        publish(with_first_seen(view, published), warehouse.published, market)
-    filesystem.touch(lake.spark, refresh.finished_marker(warehouse))
+def _carry_out(today: Run, refreshes: Sequence[_Refresh], routine: Routine) -> dict[str, Exception]:
+    """Refresh markets side by side, each as of the day of its check. Returns the failures."""
+    days = {refresh.checked_at.date() for refresh in refreshes}
+    runs = {day: Run(today.lake, today.warehouse, day) for day in days} | {today.day: today}
+    failures = {}
+
+    def open_base(refresh: _Refresh) -> MarketBase:
+        source = routine.stage if refresh.action == freshness.FULL else kept_base
+        return source(runs[refresh.checked_at.date()], refresh.market, refresh.day)
+
+    bases = {refresh: once(partial(open_base, refresh)) for refresh in refreshes}
+
+    def build_mart(run: Run, refresh: _Refresh, base: MarketBase) -> None:
+        if base.market == PREPAID:
+            build_prepaid_mart(run, base)
+        elif base.market == POSTPAID:
+            build_postpaid_mart(run, base)
+        else:
+            # Fixed lines need the latest postpaid base, which this run may be staging anyway.
+            day = run.served_day(POSTPAID)
+            latest = _Refresh(POSTPAID, refresh.checked_at, freshness.FULL, day)
+            postpaid = bases[latest]() if latest in bases else serve_base(run, POSTPAID)
+            build_fixed_mart(run, base, postpaid)
+
+    def attempt(refresh: _Refresh) -> None:
+        run = runs[refresh.checked_at.date()]
+        try:
+            base = bases[refresh]()
+            steps = partial(build_mart, run, refresh, base), partial(routine.build_more, run, base)
+            run_together(run.spark, *steps)
+            filesystem.touch(run.spark, refresh.finished_marker(run.warehouse))
+        except Exception as failure:
+            failures[refresh.market] = failure
+
+    run_together(today.spark, *(partial(attempt, refresh) for refresh in refreshes))
+    return failures

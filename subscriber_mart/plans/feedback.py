@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subscriber_mart.functions.columns import any_of
 from subscriber_mart.operators.responses import (
     FIXED_PRODUCT,
     POSTPAID_PRODUCT,
@@ -18,7 +19,7 @@ from subscriber_mart.operators.responses import (
 )
 from subscriber_mart.operators.rows import flag_added, require_all_accounted, unseen
 from subscriber_mart.plans.file_loads import FileLoad
-from subscriber_mart.session import cached, run_together
+from subscriber_mart.session import cached, materialize, run_together
 from subscriber_mart.settings import RUN_DATE
 from subscriber_mart.sinks.warehouse import Warehouse
 from subscriber_mart.sources import feeds
@@ -84,7 +85,9 @@ def unify_responses(
     A response that was sent again with other values appears once per version.
     """
     lines = open_depot(spark, lake_dir, depot_dir).feed_lines(feeds.RESPONSE_FEEDS)
-    parsed = parse_responses(lines, feeds.RESPONSE_FEEDS)
+    if_rejected = F.when(F.isnotnull("reject_reason"), F.col("line_text"))
+    parsed = parse_responses(lines, feeds.RESPONSE_FEEDS).withColumn("line_text", if_rejected)
+    parsed = materialize(parsed)
     FileLoad(Warehouse(spark, warehouse_dir), "all_feedback", run_date).set_aside(parsed)
     return land_responses(accepted(parsed)).select(*RESPONSE_KEY, *RESPONSE_VALUES).distinct()
 
@@ -109,6 +112,20 @@ def adopt_response_history(lake: Lake, warehouse: Warehouse) -> None:
         warehouse.response_history.append(with_response_columns(inherited))
 
 
+def add_unseen_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+    """Add the responses that the history lacks, and return those.
+
+    Feeds number their responses upwards, so a load's range of ids skips most of the history.
+    """
+    history = warehouse.response_history
+    ranges = responses.groupBy("feed").agg(F.min("response_id"), F.max("response_id")).collect()
+    is_near = any_of(
+        (F.col("feed") == feed) & F.col("response_id").between(low, high)
+        for feed, low, high in ranges
+    )
+    return history.append(unseen(responses, history.read().where(is_near), RESPONSE_KEY))
+
+
 def _load_day(
     lake: Lake,
     warehouse: Warehouse,
@@ -136,5 +153,4 @@ def _load_day(
         require_all_accounted(lines, accepted(parsed), rejects)
 
     earlier = warehouse.response_history.read()
-    new = unseen(staged, responses_of(earlier, product), RESPONSE_KEY)
-    return flag_added(earlier, warehouse.response_history.append(new)).drop("delivered_at")
+    return flag_added(earlier, add_unseen_responses(warehouse, staged)).drop("delivered_at")

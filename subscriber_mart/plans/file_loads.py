@@ -13,7 +13,7 @@ from subscriber_mart.functions.uris import uri_file_name
 from subscriber_mart.operators.offers import best_offers, for_known_subscribers
 from subscriber_mart.operators.rows import require_all_accounted
 from subscriber_mart.operators.scores import latest_scores
-from subscriber_mart.operators.snapshots import filter_market, served_snapshots
+from subscriber_mart.plans.run import Run
 from subscriber_mart.session import cached, run_together
 from subscriber_mart.settings import PREPAID, RUN_DATE
 from subscriber_mart.sinks.raw_files import read_raw_files, write_raw_files
@@ -21,7 +21,6 @@ from subscriber_mart.sinks.tables import Table
 from subscriber_mart.sinks.warehouse import Warehouse
 from subscriber_mart.sources import feeds, parsing
 from subscriber_mart.sources.depot import DELIVERY, Depot, open_depot
-from subscriber_mart.sources.lake import Lake
 
 
 @dataclass(frozen=True)
@@ -189,11 +188,13 @@ def offer_intake(
     depot_dir: str | None = None,
 ) -> DataFrame:
     """Land the current offer file and stage the best offers of each known prepaid subscriber."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    prepaid = filter_market(Lake(spark, lake_dir).read("subscriber_snapshots"), PREPAID)
+    return take_in_offers(Run.on(spark, lake_dir, warehouse_dir, run_date), depot_dir)
+
+
+def take_in_offers(run: Run, depot_dir: str | None) -> DataFrame:
     landed, known = run_together(
-        spark,
-        lambda: land_offers(spark, lake_dir, warehouse.root, run_date, depot_dir),
-        lambda: served_snapshots(prepaid, run_date),
+        run.spark,
+        lambda: land_offers(run.spark, run.lake.root, run.warehouse.root, run.day, depot_dir),
+        lambda: run.snapshot(PREPAID, run.served_day(PREPAID)),
     )
-    return warehouse.staged_offers.replace(for_known_subscribers(best_offers(landed), known))
+    return run.warehouse.staged_offers.replace(for_known_subscribers(best_offers(landed), known))

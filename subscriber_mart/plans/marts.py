@@ -1,7 +1,7 @@
-"""The mobile marts: subscriber profiles, their dimensions and histories, and the published market.
+"""The marts: subscriber profiles, their dimensions and histories, and the published market.
 
-Each mart ends by taking its market's backups. Every step replaces or merges, so a job that is
-repeated or restarted leaves the same tables.
+Each mobile mart ends by taking its market's backups. Every step replaces or merges, so a job that
+is repeated or restarted leaves the same tables.
 """
 
 from datetime import date
@@ -12,61 +12,86 @@ from pyspark.sql import functions as F
 from subscriber_mart.functions.columns import filled, or_zero
 from subscriber_mart.functions.days import as_day
 from subscriber_mart.functions.text import clean_code
-from subscriber_mart.operators.history import narrow_ranges, stage_after, to_ranges, upsert
-from subscriber_mart.operators.offers import best_offers, current_batch, for_known_subscribers
+from subscriber_mart.operators.history import narrow_ranges, upsert
+from subscriber_mart.operators.offers import for_known_subscribers
 from subscriber_mart.operators.profiles import postpaid_profile, prepaid_profile, subscriber_view
 from subscriber_mart.operators.rate_plans import plan_changes, plan_table, plans_in_force
-from subscriber_mart.operators.rows import unseen
-from subscriber_mart.operators.snapshots import LINE, filter_market, snapshot_sizes, stage
-from subscriber_mart.plans.backups import postpaid_backups, prepaid_backups
-from subscriber_mart.plans.bases import MarketBase, serve_bases
+from subscriber_mart.operators.snapshots import LINE, filter_market
+from subscriber_mart.plans.backups import back_up_postpaid, back_up_prepaid
+from subscriber_mart.plans.bases import MarketBase, stage_base
+from subscriber_mart.plans.histories import History
+from subscriber_mart.plans.run import Run
+from subscriber_mart.plans.views import build_fixed_view
 from subscriber_mart.session import run_together
 from subscriber_mart.settings import POSTPAID, PREPAID, RUN_DATE
-from subscriber_mart.sinks.publishing import adopt_published, publish, with_first_seen
+from subscriber_mart.sinks.publishing import publish, with_first_seen
 from subscriber_mart.sinks.tables import VersionedTable
 from subscriber_mart.sinks.warehouse import Warehouse
 from subscriber_mart.sources.lake import Lake
 
 
+class _Roster:
+    """A market's subscriber table, which starts from the published market.
+
+    Unlike the published market it keeps absent subscribers, and with them their ``first_seen``.
+    """
+
+    def __init__(self, run: Run, table: VersionedTable, base: MarketBase):
+        self._published, self._table, self._base = run.warehouse.published, table, base
+        self._known = table.read()
+        if not table.exists():
+            inherited = self._published.read_partition(base.market).drop("market")
+            self._known = self._known.unionByName(inherited, allowMissingColumns=True)
+
+    def dated_base(self) -> DataFrame:
+        """The base with ``first_seen``, which only a new snapshot can change."""
+        if self._base.is_new:
+            return with_first_seen(self._base.rows, self._known)
+        return subscriber_view(self._base.rows, self._known.select("subscriber_id", "first_seen"))
+
+    def update(self, profiles: DataFrame) -> None:
+        """Merge the profiles in, and publish them unless they are of the published base."""
+        self._table.replace(upsert(self._known, profiles, ["subscriber_id"]))
+        if self._base.is_new:
+            publish(profiles, self._published, self._base.market)
+
+
+def build_fixed_mart(run: Run, base: MarketBase, postpaid: MarketBase) -> None:
+    """Write the fixed-line view, and publish its subscribers in the shared table."""
+    build_fixed_view(run, base, postpaid)
+    roster = _Roster(run, run.warehouse.fixed_subscribers, base)
+    roster.update(roster.dated_base())
+
+
 def prepaid_mart(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Profile the prepaid base by top-ups, plan and events, update the mart and publish it."""
-    lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
-    base = _open_market(lake, warehouse, PREPAID, run_date)
-    return build_prepaid_mart(lake, warehouse, base, run_date).drop("account_id")
+    run = Run.on(spark, lake_dir, warehouse_dir, run_date).prepare_to_publish()
+    base = stage_base(run, PREPAID, run.served_day(PREPAID))
+    return build_prepaid_mart(run, base).drop("account_id")
 
 
-def build_prepaid_mart(
-    lake: Lake, warehouse: Warehouse, base: MarketBase, run_date: date
-) -> DataFrame:
+def build_prepaid_mart(run: Run, base: MarketBase) -> DataFrame:
     """The steps of ``prepaid_mart`` that follow from a given base. Returns the profiles."""
-    known = _known_subscribers(warehouse, warehouse.prepaid_subscribers, PREPAID)
-    history = warehouse.status_history
+    warehouse = run.warehouse
+    history = History(warehouse.status_history, warehouse.status_history_notes, ["status"], PREPAID)
+    roster = _Roster(run, warehouse.prepaid_subscribers, base)
 
     def stage_profiles() -> DataFrame:
-        profiles = prepaid_profile(
-            with_first_seen(base.rows, known),
-            lake.read("recharges"),
-            lake.read("account_events"),
-            plans_in_force(lake.read("rate_plans"), run_date),
-            run_date,
-        )
+        plans = plans_in_force(run.lake.read("rate_plans"), run.day)
+        lines = roster.dated_base()
+        profiles = prepaid_profile(lines, run.recharges(), run.events(), plans, run.day)
         return warehouse.prepaid_profiles.replace(profiles)
 
     def stage_offers() -> None:
-        offers = best_offers(current_batch(lake.read("offer_scores"), run_date))
-        warehouse.prepaid_offers.replace(for_known_subscribers(offers, base.rows))
+        warehouse.prepaid_offers.replace(for_known_subscribers(run.ranked_offers(), base.rows))
 
     profiles, *_ = run_together(
-        lake.spark,
-        stage_profiles,
-        stage_offers,
-        lambda: _update_history(lake, warehouse, history, PREPAID, ["status"], base.day),
+        run.spark, stage_profiles, stage_offers, lambda: _update_history(run, history, base)
     )
-    warehouse.prepaid_subscribers.replace(upsert(known, profiles, ["subscriber_id"]))
-    publish(profiles, warehouse.published, PREPAID)
-    prepaid_backups(lake.spark, lake.root, warehouse.root, run_date)
+    roster.update(profiles)
+    back_up_prepaid(run)
     return profiles
 
 
@@ -74,42 +99,41 @@ def postpaid_mart(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Profile the postpaid base by plan and history, update the mart and publish it."""
-    lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
-    base = _open_market(lake, warehouse, POSTPAID, run_date)
-    return build_postpaid_mart(lake, warehouse, base, run_date)
+    run = Run.on(spark, lake_dir, warehouse_dir, run_date).prepare_to_publish()
+    return build_postpaid_mart(run, stage_base(run, POSTPAID, run.served_day(POSTPAID)))
 
 
-def build_postpaid_mart(
-    lake: Lake, warehouse: Warehouse, base: MarketBase, run_date: date
-) -> DataFrame:
+def build_postpaid_mart(run: Run, base: MarketBase) -> DataFrame:
     """The steps of ``postpaid_mart`` that follow from a given base. Returns the profiles."""
-    versions = lake.read("rate_plans")
-    plans = plans_in_force(versions, run_date)
-    known = _known_subscribers(warehouse, warehouse.postpaid_subscribers, POSTPAID)
-    history, tracked = warehouse.postpaid_history, ["status", "plan_id"]
+    warehouse, versions = run.warehouse, run.lake.read("rate_plans")
+    plans = plans_in_force(versions, run.day)
+    notes = warehouse.postpaid_history_notes
+    history = History(warehouse.postpaid_history, notes, ["status", "plan_id"], POSTPAID)
+    roster = _Roster(run, warehouse.postpaid_subscribers, base)
     ranges, priced, _ = run_together(
-        lake.spark,
-        lambda: _update_history(lake, warehouse, history, POSTPAID, tracked, base.day),
-        lambda: postpaid_profile(base.rows, plans),
+        run.spark,
+        lambda: _update_history(run, history, base),
+        lambda: postpaid_profile(roster.dated_base(), plans),
         lambda: warehouse.postpaid_plans.replace(plan_table(base.rows, plans)),
     )
-    statuses = narrow_ranges(ranges, ["status"])
-    plan_ranges = narrow_ranges(ranges.where(filled("plan_id")), ["plan_id"])
 
-    with_history = subscriber_view(
-        with_first_seen(priced, known),
-        statuses.groupBy("subscriber_id").agg(F.max("valid_from").alias("status_since")),
-        plan_ranges.groupBy("subscriber_id").agg(F.count("valid_to").alias("plan_changes")),
-    ).withColumn("plan_changes", or_zero("plan_changes"))
-    profiles, *_ = run_together(
-        lake.spark,
-        lambda: warehouse.postpaid_profiles.replace(with_history),
-        lambda: warehouse.status_history.replace_partition(statuses, POSTPAID),
+    status_ranges = narrow_ranges(ranges, ["status"])
+    plan_ranges = narrow_ranges(ranges.where(filled("plan_id")), ["plan_id"])
+    statuses, moves = run_together(
+        run.spark,
+        lambda: warehouse.status_history.replace_partition(status_ranges, POSTPAID),
         lambda: warehouse.plan_changes.replace(plan_changes(plan_ranges, versions)),
     )
-    warehouse.postpaid_subscribers.replace(upsert(known, profiles, ["subscriber_id"]))
-    publish(profiles, warehouse.published, POSTPAID)
-    postpaid_backups(lake.spark, lake.root, warehouse.root, run_date)
+    current = statuses.where("valid_to IS NULL")
+    with_history = subscriber_view(
+        priced,
+        current.selectExpr("subscriber_id", "valid_from AS status_since"),
+        moves.groupBy("subscriber_id").agg(F.count("*").alias("plan_changes")),
+    ).withColumn("plan_changes", or_zero("plan_changes"))
+
+    profiles = warehouse.postpaid_profiles.replace(with_history)
+    roster.update(profiles)
+    back_up_postpaid(run)
     return profiles
 
 
@@ -132,71 +156,10 @@ def upsert_subscribers(
     return table.replace(upsert(current, incoming, LINE, tie_break=["row_id"]))
 
 
-def status_history(
-    spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Rebuild every line's status history from all snapshots, as ranges of days."""
-    staged = stage(Lake(spark, lake_dir).read("subscriber_snapshots"))
-    return Warehouse(spark, warehouse_dir).status_history.replace(to_ranges(staged, ["status"]))
-
-
-def _open_market(lake: Lake, warehouse: Warehouse, market: str, run_date: date) -> MarketBase:
-    bases, _ = run_together(
-        lake.spark,
-        lambda: serve_bases(lake, [market], run_date),
-        lambda: adopt_published(warehouse.published, lake.read("published_view")),
-    )
-    return bases[market]
-
-
-def _known_subscribers(warehouse: Warehouse, table: VersionedTable, market: str) -> DataFrame:
-    """A mart's subscriber table, which starts from the published market.
-
-    Unlike the published market it keeps absent subscribers, and with them their ``first_seen``.
-    """
-    if table.exists():
-        return table.read()
-    inherited = warehouse.published.read_partition(market).drop("market")
-    return table.read().unionByName(inherited, allowMissingColumns=True)
-
-
-def _update_history(
-    lake: Lake,
-    warehouse: Warehouse,
-    history: VersionedTable,
-    market: str,
-    tracked: list[str],
-    up_to: date | None,
-) -> DataFrame:
-    """Bring a market's ranges to the day ``up_to``, and note the snapshots that they now cover."""
-    ranges = history.read_partition(market)
-    if up_to is None:
-        return ranges
-    snapshots = filter_market(lake.read("subscriber_snapshots"), market).where(F.col("dt") <= up_to)
-    sizes, applied = snapshot_sizes(snapshots), warehouse.applied_snapshots
-
-    since = date.min
-    if market in applied.partitions():
-        since = _first_day_to_apply(ranges, sizes, applied.read_partition(market), up_to)
-    staged = stage_after(
-        ranges.where(F.col("valid_from") < as_day(since)),
-        snapshots.where(F.col("dt") >= as_day(since)),
-    )
-    updated = history.replace_partition(to_ranges(staged, tracked), market)
-    applied.replace_partition(sizes, market)
-    return updated
-
-
-def _first_day_to_apply(
-    ranges: DataFrame, sizes: DataFrame, applied_sizes: DataFrame, up_to: date
-) -> date:
-    """The first snapshot that a history may not reflect. Usually that is one of the last two.
-
-    Corrections add rows, so a snapshot is new, late or corrected if its size is not the one noted
-    when it was applied. The history's last change counts as well, in case a replay of an earlier
-    day stopped after cutting the ranges back but before noting so.
-    """
-    changed = unseen(sizes, applied_sizes, sizes.columns).select("dt")
-    candidates = changed.union(ranges.agg(F.max("valid_from")))
-    [(day,)] = candidates.agg(F.least(F.min("dt"), as_day(up_to))).collect()
-    return day
+def _update_history(run: Run, history: History, base: MarketBase) -> DataFrame:
+    """Bring a market's ranges to the day of its base."""
+    if base.day is None:
+        return history.ranges.read_partition(base.market)
+    so_far = F.col("dt") <= as_day(base.day)
+    snapshots = filter_market(run.snapshots, base.market)
+    return history.update(snapshots.where(so_far), run.stamps(base.market).where(so_far))

@@ -5,7 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscriber_mart.functions.days import in_days_before, parse_day_key
+from subscriber_mart.functions.columns import money_sum
+from subscriber_mart.functions.days import before, in_days_before, parse_day_key, utc_day
 from subscriber_mart.operators.events import with_event_day
 from subscriber_mart.operators.freshness import (
     pair_watermarks,
@@ -13,10 +14,12 @@ from subscriber_mart.operators.freshness import (
     watermark,
     with_replication_lag,
 )
+from subscriber_mart.operators.joins import join_null_safe
 from subscriber_mart.operators.recharges import as_landed
 from subscriber_mart.operators.rows import flag_added, no_rows, unseen
 from subscriber_mart.session import run_together
 from subscriber_mart.settings import RUN_DATE
+from subscriber_mart.sinks.compaction import TARGET_BYTES, compact
 from subscriber_mart.sinks.warehouse import Warehouse
 from subscriber_mart.sources.lake import Lake
 
@@ -50,7 +53,28 @@ def recharge_catch_up(
         load_missing_days,
         lambda: warehouse.undated_recharges.replace(recharges.where(booking_day.isNull())),
     )
-    return loaded.drop("late").withColumn("days_behind", F.lit(lag.days_behind).cast("int"))
+    days_behind = F.lit(lag.days_behind).cast("int").alias("days_behind")
+    return loaded.select("recharge_id", "subscriber_id", "dt", "ts", "amount", days_behind)
+
+
+def compact_landing(
+    spark: SparkSession, warehouse_dir: str, target_bytes: int = TARGET_BYTES
+) -> DataFrame:
+    """Merge the small files of the recharge landing table day by day, and verify every row is kept.
+
+    Days that are compact already are not rewritten. Returns each day's control totals, with its
+    files and checksum before and after. Its ``loads`` are the days on which its rows arrived.
+    """
+    landing = Warehouse(spark, warehouse_dir).landed_recharges
+    files = compact(landing, target_bytes)
+    by_day = landing.read().groupBy("dt")
+    totals = by_day.agg(
+        F.count_distinct(utc_day("arrived_at")).alias("loads"),
+        F.count("*").alias("row_count"),
+        money_sum("amount").alias("total_amount"),
+    )
+    figures = ("files_before", "files_after", "checksum_before", "checksum_after")
+    return join_null_safe(totals, files, "dt").select(*totals.columns, *figures)
 
 
 def copy_events(
@@ -62,11 +86,13 @@ def copy_events(
 ) -> DataFrame:
     """Copy unseen prepaid events into the mart, looking back some days to pick up late ones.
 
+    A warehouse's first copy takes all earlier days too, as profiles look back further than that.
     Returns all of the mart's events, with ``added`` true for the new ones.
     """
     target = Warehouse(spark, warehouse_dir).events
     source = Lake(spark, lake_dir).read("account_events")
-    recent = source.where(in_days_before("ts", run_date, lookback_days)).distinct()
+    is_recent = in_days_before("ts", run_date, lookback_days)
+    recent = source.where(is_recent if target.exists() else before("ts", run_date)).distinct()
 
     earlier = target.read()
     # Copies of an event share its time, so only the same days of the target can hold it.

@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subscriber_mart.errors import DataCheckError
 from subscriber_mart.functions.columns import money_sum, or_zero
 from subscriber_mart.functions.days import midnight
 from subscriber_mart.operators import freshness
 from subscriber_mart.operators.rows import require_all_accounted, rows_unaccounted
 from subscriber_mart.operators.snapshots import filter_market
+from subscriber_mart.session import materialize, run_together
 from subscriber_mart.settings import FIXED, POSTPAID, RUN_DATE
 from subscriber_mart.sinks import extracts
 from subscriber_mart.sinks.warehouse import Warehouse
@@ -82,16 +84,17 @@ def _land_through_extract(
     """Each run's own export stays as the dated backup. Its published copy is what gets landed."""
     spark, published = warehouse.spark, warehouse.folder(f"extracts/published/{name}")
     backup = extracts.export_csv(rows, warehouse.folder(f"backups/extracts/{run_date}/{name}"))
-    extracts.publish_extract(spark, backup, rows.columns, published)
-
-    records = extracts.read_extract(spark, published, SNAPSHOTS)
-    is_sound = F.isnull("raw_record")
-    landed = warehouse.landed_extracts.replace_partition(records.where(is_sound), market=market)
-
-    # The extract is parsed a second time only if there are rejects to be found.
-    is_complete = rows_unaccounted(rows, landed) == 0
-    malformed = records.limit(0) if is_complete else records.where(~is_sound)
-    rejects = warehouse.rejected_records.replace_partition(malformed, market=market)
-    if not is_complete:
-        require_all_accounted(rows, landed, rejects)
+    extracts.publish_extract(spark, backup, published, warehouse.folder("extracts/writes"))
+
+    records = materialize(extracts.read_extract(spark, published, SNAPSHOTS))
+    sound, malformed = (records.where(f"raw_record IS {state}") for state in ("NULL", "NOT NULL"))
+    landed, rejects, lost = run_together(
+        spark,
+        lambda: warehouse.landed_extracts.replace_partition(sound, market=market),
+        lambda: warehouse.rejected_records.replace_partition(malformed, market=market),
+        lambda: rows_unaccounted(rows, records),
+    )
+    if lost > 0:
+        raise DataCheckError(f"The extract lost {lost} rows of the lake")
+    require_all_accounted(records, landed, rejects)
     return landed

@@ -13,59 +13,52 @@ from subscriber_mart.operators.responses import (
     FIXED_PRODUCT,
     POSTPAID_PRODUCT,
     attach_responses_by_run,
-    responses_of,
     summarize_responses,
 )
 from subscriber_mart.operators.rows import require_unique
-from subscriber_mart.operators.scores import scores_current_on
+from subscriber_mart.operators.scores import scores_current_for, scores_current_on
 from subscriber_mart.operators.snapshots import (
     as_base,
+    current_base,
     filter_market,
-    served_days,
     snapshot_calendar,
-    snapshot_of,
     stage,
 )
-from subscriber_mart.plans.bases import BASE_COLUMNS, MarketBase, serve_bases
+from subscriber_mart.plans.bases import BASE_COLUMNS, MarketBase, serve_base
 from subscriber_mart.plans.campaigns import stage_market_mail
+from subscriber_mart.plans.run import Run
 from subscriber_mart.session import run_together
 from subscriber_mart.settings import FIXED, POSTPAID, RUN_DATE
 from subscriber_mart.sinks.publishing import adopt_published, publish, with_first_seen
-from subscriber_mart.sinks.warehouse import Warehouse
-from subscriber_mart.sources.lake import Lake
 
 
 def fixed_view(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Publish the fixed-line view: the base with postpaid lines, model score and feedback."""
-    lake = Lake(spark, lake_dir)
-    bases = serve_bases(lake, [FIXED, POSTPAID], run_date)
-    warehouse = Warehouse(spark, warehouse_dir)
-    return build_fixed_view(lake, warehouse, bases[FIXED], bases[POSTPAID].rows, run_date)
+    run = Run.on(spark, lake_dir, warehouse_dir, run_date)
+    return build_fixed_view(run, serve_base(run, FIXED), serve_base(run, POSTPAID))
 
 
-def build_fixed_view(
-    lake: Lake, warehouse: Warehouse, fixed: MarketBase, postpaid: DataFrame, run_date: date
-) -> DataFrame:
+def build_fixed_view(run: Run, fixed: MarketBase, postpaid: MarketBase) -> DataFrame:
     """The steps of ``fixed_view`` that follow from given bases."""
 
+    def stage_scores() -> DataFrame:
+        if fixed.is_new:
+            return run.warehouse.fixed_scores.replace(scores_current_on(run.scores(), fixed.day))
+        return run.warehouse.fixed_scores.replace(scores_current_for(fixed.rows, run.scores()))
+
     def publish_view() -> DataFrame:
-        current_scores = scores_current_on(lake.read("model_scores"), fixed.day)
         scores, lines = run_together(
-            lake.spark,
-            lambda: warehouse.fixed_scores.replace(current_scores),
-            lambda: attach_postpaid(fixed.rows, postpaid),
+            run.spark, stage_scores, lambda: attach_postpaid(fixed.rows, postpaid.rows)
         )
         view = attach_responses(
             subscriber_view(lines, scores.select("subscriber_id", "score")),
-            summarize_responses(_known_responses(lake, warehouse, FIXED_PRODUCT), run_date),
+            summarize_responses(run.responses(FIXED_PRODUCT), run.day),
         )
-        return warehouse.fixed_view.replace(view, audit=require_unique)
+        return run.warehouse.fixed_view.replace(view, audit=require_unique)
 
-    view, _ = run_together(
-        lake.spark, publish_view, lambda: stage_market_mail(lake, warehouse, FIXED, run_date)
-    )
+    view, _ = run_together(run.spark, publish_view, lambda: stage_market_mail(run, FIXED))
     return view
 
 
@@ -73,21 +66,23 @@ def postpaid_view(
     spark: SparkSession, lake_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Publish the postpaid view with its collections feedback, and keep a copy in its history."""
-    lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
+    run = Run.on(spark, lake_dir, warehouse_dir, run_date)
+    return build_postpaid_view(run, _land_if_newer(run, POSTPAID))
+
+
+def build_postpaid_view(run: Run, base: MarketBase) -> DataFrame:
+    """The steps of ``postpaid_view`` that follow from a given base."""
 
     def publish_view() -> DataFrame:
-        base = _land_if_newer(lake, warehouse, POSTPAID, run_date)
-        responses = _known_responses(lake, warehouse, POSTPAID_PRODUCT)
-        view = attach_responses(base.rows, summarize_responses(responses, run_date))
-        view = warehouse.postpaid_view.replace(view, audit=require_unique)
+        responses = summarize_responses(run.responses(POSTPAID_PRODUCT), run.day)
+        view = attach_responses(base.rows, responses)
+        view = run.warehouse.postpaid_view.replace(view, audit=require_unique)
         if base.day is not None:
-            dated_copy = view.withColumn("run_dt", as_day(run_date))
-            warehouse.postpaid_view_history.replace_partition(dated_copy, base.day)
+            dated_copy = view.withColumn("run_dt", as_day(run.day))
+            run.warehouse.postpaid_view_history.replace_partition(dated_copy, base.day)
         return view
 
-    view, _ = run_together(
-        spark, publish_view, lambda: stage_market_mail(lake, warehouse, POSTPAID, run_date)
-    )
+    view, _ = run_together(run.spark, publish_view, lambda: stage_market_mail(run, POSTPAID))
     return view
 
 
@@ -101,28 +96,28 @@ def view_history_backfill(
     """Fill the postpaid view's history as if the view had been built on each day of a range.
 
     Of the runs that serve one snapshot only the last leaves a trace, so all days are built in one
-    pass, and become visible together. Returns the whole history.
+    pass, and each becomes visible whole. Returns the whole history.
     """
     if first_run > last_run:
         raise ValueError(f"The first run date {first_run} is after the last, {last_run}")
-    lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
-    postpaid = filter_market(lake.read("subscriber_snapshots"), POSTPAID)
+    run = Run.on(spark, lake_dir, warehouse_dir, last_run)
+    postpaid, history = filter_market(run.snapshots, POSTPAID), run.warehouse.postpaid_view_history
 
     last_served_on = F.coalesce(F.date_sub("next_dt", 1), as_day(last_run))
     runs = broadcast_if_small(
-        snapshot_calendar(postpaid.where(F.col("dt") <= last_run))
+        snapshot_calendar(postpaid)
         .select("dt", last_served_on.alias("run_dt"))
         .where(F.col("run_dt") >= first_run)
     )
     bases = stage(keep_listed(postpaid, runs.select("dt"))).join(runs, "dt")
     copies = attach_responses_by_run(
         bases.withColumnRenamed("dt", "data_dt").select(*BASE_COLUMNS, "run_dt"),
-        _known_responses(lake, warehouse, POSTPAID_PRODUCT),
+        run.responses(POSTPAID_PRODUCT),
         first_run,
         last_run,
     )
-    warehouse.postpaid_view_history.replace_partitions(copies)
-    return warehouse.postpaid_view_history.read().select(
+    history.replace_partitions(copies)
+    return history.read().select(
         "data_dt", "subscriber_id", "run_dt", "plan_id", "status", "balance", "response_count"
     )
 
@@ -135,35 +130,27 @@ def publish_market(
     market: str = POSTPAID,
 ) -> DataFrame:
     """Replace one market of the shared table by its latest snapshot. Returns the whole table."""
-    lake, published = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir).published
-    bases, _ = run_together(
+    run = Run.on(spark, lake_dir, warehouse_dir, run_date)
+    published = run.warehouse.published
+    snapshots = filter_market(run.lake.read("subscriber_snapshots"), market)
+    base, _ = run_together(
         spark,
-        lambda: serve_bases(lake, [market], run_date),
-        lambda: adopt_published(published, lake.read("published_view")),
+        lambda: current_base(snapshots, run_date),
+        lambda: adopt_published(published, run.lake.read("published_view")),
     )
-    rows = with_first_seen(bases[market].rows, published.read_partition(market))
-    publish(rows, published, market)
+    publish(with_first_seen(base, published.read_partition(market)), published, market)
     return published.read()
 
 
-def _known_responses(lake: Lake, warehouse: Warehouse, product: str) -> DataFrame:
-    """A product's responses: the lake's, until feedback has been loaded into the warehouse."""
-    history = warehouse.response_history
-    return responses_of(
-        history.read() if history.exists() else lake.read("response_history"), product
-    )
-
-
-def _land_if_newer(lake: Lake, warehouse: Warehouse, market: str, run_date: date) -> MarketBase:
+def _land_if_newer(run: Run, market: str) -> MarketBase:
     """The base of the market's landed snapshot, which is first replaced if the lake has a newer."""
-    snapshots = lake.read("subscriber_snapshots")
-    landed = warehouse.landed_snapshot.read_partition(market)
+    landing = run.warehouse.landed_snapshot
+    landed = landing.read_partition(market)
     day = last_day(landed, "dt")
-    if day is not None and day > run_date:
-        raise ValueError(f"{day} is landed already; use the backfill to replay {run_date}")
+    if day is not None and day > run.day:
+        raise ValueError(f"{day} is landed already; use the backfill to replay {run.day}")
 
-    lake_day = served_days(snapshots, [market], run_date)[market]
+    lake_day = run.served_day(market)
     if (lake_day or date.min) > (day or date.min):
-        newest = snapshot_of(snapshots, market, lake_day)
-        landed, day = warehouse.landed_snapshot.replace_partition(newest, market), lake_day
-    return MarketBase(as_base(landed).select(BASE_COLUMNS), day)
+        landed, day = landing.replace_partition(run.snapshot(market, lake_day), market), lake_day
+    return MarketBase(market, as_base(landed).select(BASE_COLUMNS), day)

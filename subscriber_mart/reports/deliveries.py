@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from subscriber_mart.functions.columns import filled, or_zero
 from subscriber_mart.functions.days import as_day, at_time
 from subscriber_mart.functions.uris import make_uri, split_uri, uri_file_name, uri_folder, uri_host
+from subscriber_mart.operators.joins import broadcast_if_small, keep_listed
 from subscriber_mart.operators.rows import compute_once
 from subscriber_mart.settings import DEADLINE, RUN_DATE
 from subscriber_mart.sources.depot import DELIVERY, latest_deliveries, open_depot
@@ -80,7 +81,7 @@ def missing_deliveries(
     )
 
     delivered = (
-        depot.narrowed_to({feed.folder for feed in FEEDBACK_FEEDS.values()})
+        depot.narrowed_to(list(FEEDBACK_FEEDS.values()))
         .all_lines()
         .groupBy(*DELIVERY)
         .agg(F.bool_or(is_csv_data()).alias("has_data"))
@@ -109,13 +110,22 @@ def missing_deliveries(
 
 
 def delivery_quality(spark: SparkSession, lake_dir: str, depot_dir: str | None = None) -> DataFrame:
-    """The share of malformed lines in each current feedback file, to take up with its provider."""
+    """The share of malformed lines in each current feedback file, to take up with its provider.
+
+    A file without data lines has a null share.
+    """
     feeds = list(FEEDBACK_FEEDS.values())
-    parsed = parse_csv(open_depot(spark, lake_dir, depot_dir).feed_lines(feeds), feeds)
+    depot = open_depot(spark, lake_dir, depot_dir).narrowed_to(feeds)
+    files = broadcast_if_small(depot.feed_files(feeds))
     return (
-        parsed.groupBy("uri", "feed", "file_dt")
-        .agg(F.count("*").alias("data_lines"), F.count("reject_reason").alias("malformed_lines"))
-        .withColumn("malformed_share", F.col("malformed_lines") / F.col("data_lines"))
+        parse_csv(depot.lines_of(files), feeds)
+        .unionByName(files, allowMissingColumns=True)
+        .groupBy("uri", "feed", "file_dt")
+        .agg(
+            F.count("line_no").alias("data_lines"),
+            F.count("reject_reason").alias("malformed_lines"),
+        )
+        .withColumn("malformed_share", F.try_divide("malformed_lines", "data_lines"))
     )
 
 
@@ -124,7 +134,9 @@ def redelivery_changes(spark: SparkSession, lake_dir: str) -> DataFrame:
 
     Loads read only a name's latest delivery, so removed lines are data that may have been lost.
     """
-    lines = open_depot(spark, lake_dir).all_lines().select(*DELIVERY, "line_text").distinct()
+    depot = open_depot(spark, lake_dir)
+    repeated = depot.deliveries().groupBy("uri").count().where("count > 1").select("uri")
+    lines = keep_listed(depot.all_lines(), repeated).select(*DELIVERY, "line_text").distinct()
     same_line = Window.partitionBy("uri", "line_text").orderBy("delivered_at")
     by_origin = (
         lines.withColumn("last_seen", F.lag("delivered_at").over(same_line))

@@ -23,11 +23,12 @@ from subscriber_mart.settings import DEADLINE, FIXED, MARKETS, RUN_DATE
 from subscriber_mart.sources.database import Database, scan_market_watermarks
 from subscriber_mart.sources.lake import Lake
 
-# The column that dates the rows of each lake table that grows day by day.
+# The column that dates the rows of each lake table.
 DAY_COLUMNS = {
     "subscriber_snapshots": "dt",
     "published_view": "data_dt",
     "offer_scores": "batch_dt",
+    "rate_plans": "valid_from",
 }
 TIME_COLUMNS = {
     "recharges": "ts",
@@ -35,6 +36,8 @@ TIME_COLUMNS = {
     "mail_events": "ts",
     "response_history": "ts",
     "model_scores": "scored_at",
+    "feed_loads": "loaded_at",
+    "freshness_checks": "requested_at",
     "delivery_lines": "delivered_at",
 }
 
@@ -42,21 +45,20 @@ TIME_COLUMNS = {
 def lake_watermarks(spark: SparkSession, lake_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each lake table's last day up to the run date, its age, and its undated and future rows.
 
-    Future rows are counted apart, as a single one would make a stalled table look fresh.
+    Future rows are counted apart, as a single one would make a stalled table look fresh. An empty
+    table has its row too.
     """
     lake = Lake(spark, lake_dir)
     days = DAY_COLUMNS | {table: utc_day(column) for table, column in TIME_COLUMNS.items()}
-    dated = (
-        lake.read(table).select(F.lit(table).alias("table_name"), as_day(day).alias("day"))
-        for table, day in days.items()
-    )
+    names = spark.tvf.explode(F.lit(list(days))).select("col", as_day(None), F.lit(False))
+    dated = (lake.read(name).select(F.lit(name), as_day(days[name]), F.lit(True)) for name in days)
     day = F.col("day")
     return (
-        reduce(DataFrame.union, dated)
+        reduce(DataFrame.union, dated, names.toDF("table_name", "day", "is_row"))
         .groupBy("table_name")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(day.isNull()).alias("undated_rows"),
+            F.count_if("is_row").alias("row_count"),
+            F.count_if(F.col("is_row") & day.isNull()).alias("undated_rows"),
             F.count_if(day > run_date).alias("future_rows"),
             F.max(F.when(day <= run_date, day)).alias("watermark"),
         )

@@ -5,13 +5,17 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from functools import cache
+from threading import Lock
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+Result = TypeVar("Result")
+
 
 def build_session(app_name: str) -> SparkSession:
     """Start a session. Master, memory and parallelism come from ``spark-submit``."""
@@ -69,3 +73,14 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def once(step: Callable[[], Result]) -> Callable[[], Result]:
+    """``step`` for several threads to call. The first runs it, and the others share its result."""
+    lock, remembered = Lock(), cache(step)
+
+    def shared() -> Result:
+        with lock:
+            return remembered()
+
+    return shared

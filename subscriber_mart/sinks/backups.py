@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subscriber_mart.errors import DataCheckError
-from subscriber_mart.functions.columns import or_zero
+from subscriber_mart.functions.columns import or_zero, row_digest
 from subscriber_mart.functions.days import as_day
 from subscriber_mart.sinks.tables import Table
 
@@ -36,16 +36,17 @@ def verify_copies(copies: Sequence[Copy]) -> DataFrame:
 
     The report has one row per dataset and day, and all copies are checked in one pass.
     """
-    comparison = _compare(copies)
-    report = comparison.sparkSession.createDataFrame(comparison.toArrow(), comparison.schema)
+    report = _compare(copies)
     if (damaged := report.where(_DIFFERS).first()) is not None:
         raise DataCheckError(f"A backup differs from its source: {damaged.asDict()}")
     return report
 
 
-def days_that_differ(copy: Copy) -> DataFrame:
-    """The days ``dt`` that a backup lacks or holds in an outdated form."""
-    return _compare([copy]).where(_DIFFERS).select(F.col("data_dt").alias("dt"))
+def inspect_copy(copy: Copy) -> tuple[DataFrame, list[date]]:
+    """The report on a backup's sound days, and the days that are missing, outdated or surplus."""
+    report = _compare([copy])
+    differing = [row.data_dt for row in report.where(_DIFFERS).collect()]
+    return report.where(f"NOT ({_DIFFERS})"), differing
 
 
 def _compare(copies: Sequence[Copy]) -> DataFrame:
@@ -53,17 +54,16 @@ def _compare(copies: Sequence[Copy]) -> DataFrame:
     digests = reduce(DataFrame.union, (part for copy in copies for part in _digests(copy)))
     of_side = {side: F.when(F.col("side") == side, F.col("digest")) for side in _SIDES}
     checksum = {side: or_zero(F.sum(of_side[side].cast("decimal(28,0)"))) for side in _SIDES}
-    return digests.groupBy("dataset", "data_dt").agg(
+    report = digests.groupBy("dataset", "data_dt").agg(
         *(F.count(of_side[side]).alias(f"{side}_rows") for side in _SIDES),
         *(checksum[side].cast("string").alias(f"{side}_checksum") for side in _SIDES),
     )
+    return report.sparkSession.createDataFrame(report.toArrow(), report.schema)
 
 
 def _digests(copy: Copy) -> list[DataFrame]:
-    # The hash skips nulls, so without the flags a value could move to its neighbour unnoticed.
-    hashed = ", ".join(f"{name}, {name} IS NULL" for name in copy.source.columns)
     labels = [F.lit(copy.dataset).alias("dataset"), as_day(copy.day).alias("data_dt")]
-    digest = F.expr(f"xxhash64({hashed})").alias("digest")
+    digest = row_digest(copy.source.columns).alias("digest")
     parts = [
         rows.select(*labels, F.lit(side).alias("side"), digest)
         for side, rows in zip(_SIDES, (copy.source, copy.backup), strict=True)

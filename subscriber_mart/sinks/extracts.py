@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from subscriber_mart import filesystem
 from subscriber_mart.functions.days import format_day, parse_iso_day
 from subscriber_mart.sources.parsing import DOUBLED_QUOTES
 
@@ -38,9 +39,16 @@ def extract_name(name: str, day: date | None = None) -> str:
     return name if day is None else f"{name}_{day.isoformat()}"
 
 
-def publish_extract(spark: SparkSession, extract: str, columns: list[str], target: str) -> None:
-    """Copy an extract to ``target`` field by field, as text, replacing what was there."""
-    write_extract(_read(spark, extract, ", ".join(f"{name} STRING" for name in columns)), target)
+def publish_extract(spark: SparkSession, extract: str, target: str, workspace: str) -> None:
+    """Copy an extract byte for byte, and put the finished copy in the place of ``target``.
+
+    The executors copy a file each. What was published before is kept under ``workspace``, and stays
+    where it is if anything fails.
+    """
+    write = f"{workspace}/{uuid.uuid4().hex}"
+    lines = _file_per_task_session(spark).read.text(extract, lineSep="\n")
+    lines.write.option("maxRecordsPerFile", 0).text(f"{write}/new", lineSep="\n")
+    filesystem.swap_in(spark, f"{write}/new", target, keep_old_at=f"{write}/old")
 
 
 def read_extract(spark: SparkSession, extract: str, schema: str) -> DataFrame:
@@ -65,3 +73,14 @@ def _read(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     # With column pruning Spark would overlook records with a wrong number of fields.
     reader = spark.read.options(**_DIALECT, columnPruning=False).schema(schema)
     return reader.csv(folder, multiLine=True, columnNameOfCorruptRecord="raw_record")
+
+
+def _file_per_task_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` whose scans neither split a file nor combine several."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    for name in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf.set(f"spark.sql.files.{name}", 2**40)
+    return session

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subscriber_mart.operators.rows import require_unique
-from subscriber_mart.sinks.tables import VersionedTable
+from subscriber_mart.sinks.tables import PublishedTable
 
 
-def adopt_published(table: VersionedTable, inherited: DataFrame) -> None:
+def adopt_published(table: PublishedTable, inherited: DataFrame) -> None:
     """Start a new warehouse's table as a copy of the view that was published before it existed."""
+    table.finish_stopped_swaps()
     if not table.exists():
         table.replace(inherited)
 
@@ -21,6 +22,6 @@ def with_first_seen(base: DataFrame, published: DataFrame) -> DataFrame:
     )
 
 
-def publish(rows: DataFrame, table: VersionedTable, market: str) -> None:
+def publish(rows: DataFrame, table: PublishedTable, market: str) -> None:
     """Replace one market, all at once and only if it has one row per subscriber."""
     table.replace_partition(rows, market, audit=require_unique)

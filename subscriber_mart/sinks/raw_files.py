@@ -1,12 +1,10 @@
 """A job's own copy of delivered files.
 
 Providers replace their files at any time, so a load first copies what is due and then works from
-the copy. That copy also shows afterwards what was loaded. Files lie at
-
-    folder=<their folder>/piece=<delivery time>_<first line>_<their name>/part-*.txt
-
-so two deliveries under one name never meet. Long files are kept in pieces, which are written and
-read in parallel.
+the copy. That copy also shows afterwards what was loaded. Long files are kept in pieces of bounded
+size, which are written and read in parallel. Each lies at ``piece=<digest>/part-*.txt``, and above
+its unchanged lines has a label with their delivery time, first line number and address. So two
+deliveries under one name never meet, and no provider's name has to fit a file system.
 """
 
 from collections.abc import Sequence
@@ -16,30 +14,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from subscriber_mart import filesystem
-from subscriber_mart.functions.uris import uri_file_name, uri_folder
 from subscriber_mart.operators.rows import no_rows
 from subscriber_mart.sources.depot import DELIVERY
 from subscriber_mart.sources.feeds import Feed, files_of
 
 LINES_PER_PIECE = 100_000
-
-_PIECES = "value STRING, folder STRING, piece STRING"
-
-
-def write_raw_files(lines: DataFrame, root: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Write delivered lines as text files under ``root``, replacing what was there."""
-    piece = Window.partitionBy(*DELIVERY, F.floor((F.col("line_no") - 1) / lines_per_piece))
-    name = F.concat_ws(
-        "_",
-        F.unix_micros("delivered_at"),
-        F.min("line_no").over(piece),
-        _encode(uri_file_name("uri")),
-    )
+BYTES_PER_PIECE = 16 * 2**20
+
+_PIECES = "value STRING, piece STRING"
+
+
+def write_raw_files(
+    lines: DataFrame,
+    root: str,
+    lines_per_piece: int = LINES_PER_PIECE,
+    bytes_per_piece: int = BYTES_PER_PIECE,
+) -> None:
+    """Write delivered lines as text files under ``root``, replacing what was there.
+
+    A piece exceeds ``bytes_per_piece`` by its last line at most.
+    """
+    block = F.floor((F.col("line_no") - 1) / lines_per_piece)
+    size = F.octet_length("line_text") + 1
+    offset = F.sum(size).over(Window.partitionBy(*DELIVERY, "block").orderBy("line_no")) - size
+    first_line = F.min("line_no").over(Window.partitionBy(*DELIVERY, "block", "part"))
+    label = F.concat_ws(" ", F.unix_micros("delivered_at"), "first_line", _encode(F.col("uri")))
+    heading = F.when(F.col("line_no") == F.col("first_line"), F.col("label"))
     (
-        lines.withColumns({"folder": _encode(uri_folder("uri")), "piece": name})
-        .sortWithinPartitions("folder", "piece", "line_no")
-        .select("folder", "piece", "line_text")
-        .write.partitionBy("folder", "piece")
+        lines.withColumn("block", block)
+        .withColumn("part", F.floor(offset / bytes_per_piece))
+        .withColumn("first_line", first_line)
+        .withColumn("label", label)
+        .withColumn("piece", F.md5("label"))
+        .sortWithinPartitions("piece", "line_no")
+        .select("piece", F.concat_ws("\n", heading, "line_text"))
+        .write.partitionBy("piece")
         .options(partitionOverwriteMode="static", maxRecordsPerFile=0)
         .mode("overwrite")
         .text(root)
@@ -47,7 +56,7 @@ def write_raw_files(lines: DataFrame, root: str, lines_per_piece: int = LINES_PE
 
 
 def has_raw_files(spark: SparkSession, root: str) -> bool:
-    return bool(filesystem.glob(spark, f"{root}/folder=*"))
+    return bool(filesystem.glob(spark, f"{root}/piece=*"))
 
 
 def read_raw_files(spark: SparkSession, root: str, feeds: Sequence[Feed]) -> DataFrame:
@@ -65,30 +74,30 @@ def stream_raw_files(spark: SparkSession, root: str, feeds: Sequence[Feed]) -> D
 
 
 def _split_into_lines(pieces: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    delivered, first_line, name = (F.split("piece", "_", 3)[position] for position in range(3))
-    named = pieces.withColumns(
-        {
-            "uri": F.concat(_decode(F.col("folder")), _decode(name)),
-            "delivered_at": F.timestamp_micros(delivered.cast("long")),
-            "line_no": first_line.cast("long"),
-        }
+    label = F.split(F.substring_index("value", "\n", 1), " ")
+    named = pieces.withColumn("label", label).select(
+        "value",
+        _decode(F.col("label")[2]).alias("uri"),
+        F.timestamp_micros(F.col("label")[0].cast("long")).alias("delivered_at"),
+        F.col("label")[1].cast("long").alias("line_no"),
     )
     # Every line ends in a line break, so the last break opens no further line.
     text = F.left("value", F.length("value") - 1)
     return (
         files_of(named, feeds)
-        .select("*", F.posexplode(F.split(text, "\n")).alias("offset", "line_text"))
-        .withColumn("line_no", F.col("line_no") + F.col("offset"))
-        .drop("value", "folder", "piece", "offset")
+        .select("*", F.posexplode(F.split(text, "\n")).alias("position", "line_text"))
+        .where("position > 0")
+        .withColumn("line_no", F.col("line_no") + F.col("position") - 1)
+        .drop("value", "position")
     )
 
 
-def _encode(name: Column) -> Column:
-    """A name that any file system can hold: plain ones as they are, and others in Base64."""
-    packed = F.concat(F.lit("~"), F.translate(F.base64(name), "+/=\r\n", "-_"))
-    return F.when(name.rlike(r"\A[\w.:/=-]*\z"), name).otherwise(packed)
+def _encode(uri: Column) -> Column:
+    """An address without spaces or line breaks: plain ones as they are, and others in Base64."""
+    packed = F.concat(F.lit("~"), F.translate(F.base64(uri), "\r\n", ""))
+    return F.when(uri.rlike(r"\A[\w.:/=-]*\z"), uri).otherwise(packed)
 
 
-def _decode(name: Column) -> Column:
-    unpacked = F.unbase64(F.translate(name, "-_~", "+/")).cast("string")
-    return F.when(name.startswith("~"), unpacked).otherwise(name)
+def _decode(word: Column) -> Column:
+    unpacked = F.unbase64(F.substr(word, F.lit(2))).cast("string")
+    return F.when(word.startswith("~"), unpacked).otherwise(word)

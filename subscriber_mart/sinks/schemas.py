@@ -8,9 +8,7 @@ DELIVERED_SNAPSHOTS = """
     balance DECIMAL(12,2), remark STRING"""
 LANDED_SCORES = f"uri STRING, delivered_at TIMESTAMP, {lake.MODEL_SCORES}"
 LANDED_OFFERS = "uri STRING, subscriber_id BIGINT, offer_id BIGINT, score DECIMAL(3,2)"
-LANDED_RECHARGES = """
-    recharge_id BIGINT, subscriber_id BIGINT, dt DATE, ts TIMESTAMP, amount DECIMAL(12,2),
-    late BOOLEAN"""
+LANDED_RECHARGES = f"{lake.RECHARGES}, dt DATE, late BOOLEAN"
 DATED_EVENTS = f"{lake.ACCOUNT_EVENTS}, dt DATE"
 
 # Rejects
@@ -44,8 +42,10 @@ POSTPAID_PROFILES = f"""{_LINE},
 
 # Marts
 SUBSCRIBERS = f"market STRING, {_LINE}, first_seen DATE, outcome STRING"
+FIXED_SUBSCRIBERS = f"{_LINE}, first_seen DATE"
 _RANGE = "market STRING, subscriber_id BIGINT, valid_from DATE, valid_to DATE"
 STATUS_RANGES = f"{_RANGE}, status STRING"
+RESTATED_RANGES = f"repair INT, {STATUS_RANGES}, difference STRING"
 LINE_RANGES = f"{_RANGE}, status STRING, plan_id BIGINT"
 PLANS = """
     plan_id BIGINT, in_catalogue BOOLEAN, version_id BIGINT, valid_from DATE, plan_name STRING,
@@ -88,4 +88,4 @@ CHECK_LOG = """
     job STRING, checked_at TIMESTAMP, market STRING, src DATE, tgt DATE, state INT,
     action STRING"""
 FEED_STATES = "feed STRING, loads BIGINT, src DATE, tgt DATE, state INT"
-APPLIED_SNAPSHOTS = "market STRING, dt DATE, row_count BIGINT"
+SNAPSHOT_NOTES = "market STRING, dt DATE, file_stamp BIGINT, digest BIGINT"

@@ -1,41 +1,51 @@
-"""Parquet folders with a declared schema, and the three ways in which jobs write them.
+"""Parquet folders with a declared schema, and the four ways in which jobs write them.
 
 ``Table`` is overwritten in place, and is for what a rerun can rebuild. ``VersionedTable`` and
-``AppendTable`` are for what readers or later runs rely on: every write goes to a new folder that
-counts only once it is marked complete. A failed write is therefore never seen, on object stores as
-on HDFS, and a job may read the table that it is writing.
+``AppendTable`` are for what later runs rely on: every write goes to a new folder that counts only
+once it is marked complete. A failed write is therefore never seen, on object stores as on HDFS, and
+a job may read the table that it is writing. ``PublishedTable`` is for what other tools read.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from copy import copy
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from subscriber_mart import filesystem
 from subscriber_mart.operators.rows import no_rows
 
-Audit = Callable[[DataFrame], None]
+Audit = Callable[[DataFrame], object]
 PartitionValue = str | int | date
 
 COMPLETE = "_COMPLETE"
 
+_PLAIN = "[A-Za-z0-9][A-Za-z0-9_-]{0,63}"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_MERGED = "-merged"
+
 
 def _spelled(value: PartitionValue) -> str:
     """A partition value as it stands in a folder name, which it must not be able to leave."""
-    if not re.fullmatch(r"[\w-]+", str(value)):
+    if not re.fullmatch(_PLAIN, str(value)):
         raise ValueError(f"{value!r} cannot name a partition")
     return str(value)
 
 
 class _ParquetFolder:
-    """``rebalance`` is for tables that receive many days mixed up in one write.
+    """A folder name cannot hold every text, so a text column that partitions a table also stays in
+    the files. Its folders are ``<column>_folder=<the text if it is plain, else a digest>``.
 
-    It gathers each partition's rows first, as otherwise every task would write a file for every
-    day. Adaptive execution splits the days that are too large for one task.
+    ``rebalance`` is for tables that receive many days mixed up in one write. It gathers each
+    partition's rows first, as otherwise every task would write a file for every day. Adaptive
+    execution splits the days that are too large for one task. ``sort_by`` orders each file, so that
+    a filter on that column skips most of it.
     """
 
     def __init__(
@@ -45,50 +55,79 @@ class _ParquetFolder:
         schema: str,
         partition_by: Sequence[str] = (),
         rebalance: bool = False,
+        sort_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
         self._ddl = schema
         self._rebalance = rebalance
+        self._sort_by = sort_by
 
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self._ddl)
 
-    def _writer(self, rows: DataFrame, in_path: Iterable[str] = ()) -> DataFrameWriter:
-        """A writer of the declared columns, but for those that the target path spells out."""
-        stored = StructType([field for field in self.schema if field.name not in in_path])
-        rows = rows.selectExpr(*stored.names).to(stored)
-        partition_by = [name for name in self.partition_by if name in stored.names]
+    def folder_value(self, column: str) -> Column:
+        """Each row's value of a partition column, as spelled in folder names."""
+        value = F.col(column)
+        if self._is_text(column):
+            value = F.when(value.rlike(rf"\A{_PLAIN}\z"), value).otherwise(F.md5(value))
+        return F.coalesce(value.cast("string"), F.lit(_NULL_FOLDER))
+
+    def _is_text(self, column: str) -> bool:
+        return self.schema[column].dataType == StringType()
+
+    def _folder_key(self, column: str) -> str:
+        return f"{column}_folder" if self._is_text(column) else column
+
+    def _folder(self, root: str, partition: Mapping[str, PartitionValue]) -> str:
+        leading = self.partition_by[: len(partition)]
+        if set(leading) != set(partition):
+            raise ValueError(f"{list(partition)} do not lead the partitions {self.partition_by}")
+        names = (f"{self._folder_key(name)}={_spelled(partition[name])}" for name in leading)
+        return "/".join([root, *names])
+
+    def _writer(self, rows: DataFrame, **in_path: PartitionValue) -> DataFrameWriter:
+        """A writer of the declared columns, for a target path that names the given partition."""
+        texts = {name: F.lit(str(in_path[name])) for name in in_path if self._is_text(name)}
+        stored = StructType([f for f in self.schema if f.name in texts or f.name not in in_path])
+        rows = rows.withColumns(texts).selectExpr(*stored.names).to(stored)
+        keys = {self._folder_key(name): name for name in self.partition_by if name not in in_path}
+        for key, name in keys.items():
+            if key != name:
+                rows = rows.withColumn(key, self.folder_value(name))
         if self._rebalance:
-            rows = rows.hint("rebalance", *partition_by)
-        return rows.write.partitionBy(partition_by)
+            rows = rows.hint("rebalance", *keys)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*keys, self._sort_by)
+        return rows.write.partitionBy(*keys)
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], root: str | None = None) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-        # Spark stores empty text in a folder name as null.
-        texts = [name for name in self.partition_by if self.schema[name].dataType == StringType()]
-        return rows.selectExpr(
-            *(f"coalesce({n}, '') AS {n}" if n in texts else n for n in self.schema.names)
-        )
+        reader = self.spark.read.schema(self.schema).option("basePath", root or self.path)
+        return reader.parquet(*folders).selectExpr(*self.schema.names)
 
 
-class Table(_ParquetFolder):
-    """A plain Parquet table."""
-
+class _PlainFolder(_ParquetFolder):
     def exists(self) -> bool:
         return filesystem.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        return self.read_partition()
+        return self._read({})
+
+    def _read(self, partition: Mapping[str, PartitionValue]) -> DataFrame:
+        folder = self._folder(self.path, partition)
+        return self._scan([folder] if filesystem.exists(self.spark, folder) else [])
+
+
+class Table(_PlainFolder):
+    """A plain Parquet table."""
 
     def read_partition(self, **partition: PartitionValue) -> DataFrame:
         """One partition, without listing the files of the others."""
-        folder = self._folder(partition)
-        return self._scan([folder] if filesystem.exists(self.spark, folder) else [])
+        return self._read(partition)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return what it now holds."""
@@ -96,20 +135,68 @@ class Table(_ParquetFolder):
 
     def replace_partition(self, rows: DataFrame, **partition: PartitionValue) -> DataFrame:
         """Replace the named partition, even by nothing, and return what it now holds."""
-        writer = self._writer(rows, in_path=partition).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self._folder(partition))
-        return self.read_partition(**partition)
+        writer = self._writer(rows, **partition).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(self._folder(self.path, partition))
+        return self._read(partition)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions for which there are ``rows`` and leave the others alone."""
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def _folder(self, partition: dict[str, PartitionValue]) -> str:
-        leading = self.partition_by[: len(partition)]
-        if set(leading) != set(partition):
-            raise ValueError(f"{list(partition)} do not lead the partitions {self.partition_by}")
-        return "/".join([self.path, *(f"{name}={_spelled(partition[name])}" for name in leading)])
+
+class PublishedTable(_PlainFolder):
+    """A plain Parquet table in which any tool finds exactly the current rows.
+
+    A write is prepared and audited under ``<path>-writes``, and then changes places with what it
+    replaces, which is kept there. Where folders are renamed atomically, as on HDFS, a reader never
+    finds part of a partition. A write that fails, or whose ``audit`` does, changes nothing.
+    """
+
+    def read_partition(self, value: PartitionValue) -> DataFrame:
+        return self._read({self.partition_by[0]: value})
+
+    def replace(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
+        """Replace the whole table and return what it now holds."""
+        return self._replace(rows, {}, audit)
+
+    def replace_partition(
+        self, rows: DataFrame, value: PartitionValue, audit: Audit | None = None
+    ) -> DataFrame:
+        """Replace one partition, even by nothing, without touching the others."""
+        return self._replace(rows, {self.partition_by[0]: value}, audit)
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions for which there are ``rows``, each of them all at once."""
+        write = self._new_write()
+        self._writer(rows).parquet(f"{write}/new")
+        for folder in filesystem.glob(self.spark, f"{write}/new/*=*"):
+            name = folder.rpartition("/")[2]
+            filesystem.swap_in(self.spark, folder, f"{self.path}/{name}", f"{write}/old/{name}")
+
+    def finish_stopped_swaps(self) -> None:
+        """Bring in each partition whose writer was killed just after moving the old one out."""
+        moved_out = set(filesystem.glob(self.spark, f"{self.path}-writes/*/old/*=*"))
+        for folder in filesystem.glob(self.spark, f"{self.path}-writes/*/new/*=*"):
+            write, _, name = folder.rpartition("/new/")
+            if f"{write}/old/{name}" in moved_out:
+                filesystem.move(self.spark, folder, f"{self.path}/{name}")
+
+    def _new_write(self) -> str:
+        return f"{self.path}-writes/{uuid.uuid4().hex}"
+
+    def _replace(
+        self, rows: DataFrame, partition: Mapping[str, PartitionValue], audit: Audit | None
+    ) -> DataFrame:
+        write = self._new_write()
+        new, target, old = (
+            self._folder(root, partition) for root in (f"{write}/new", self.path, f"{write}/old")
+        )
+        self._writer(rows, **partition).parquet(new)
+        if audit is not None:
+            audit(self._scan([new], f"{write}/new"))
+        filesystem.swap_in(self.spark, new, target, old)
+        return self._read(partition)
 
 
 class _NumberedWrites(_ParquetFolder):
@@ -122,6 +209,50 @@ class _NumberedWrites(_ParquetFolder):
         """The number of the last complete write, or 0 before the first."""
         return max(map(_write_number, self._complete_folders()), default=0)
 
+    def read(self) -> DataFrame:
+        return self._read_current("*")
+
+    def read_partition(self, value: PartitionValue) -> DataFrame:
+        return self._read_current(_spelled(value))
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The partitions that ``rows`` fall into, without listing the files of the others."""
+        [column] = self.partition_by
+        values = rows.select(self.folder_value(column)).distinct().collect()
+        return self._read_current("{" + ",".join(value for (value,) in values) + "}")
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that no reader needs any longer, for housekeeping to expire."""
+        current = {folder for folders in self._current("*").values() for folder in folders}
+        return [folder for _, _, folder in self._versions("*") if folder not in current]
+
+    def _supersedes(self, write: str) -> bool:
+        """Whether a write takes the place of all earlier ones in the partitions that it has."""
+        return True
+
+    def _read_current(self, pattern: str) -> DataFrame:
+        return self._scan([one for folders in self._current(pattern).values() for one in folders])
+
+    def _current(self, pattern: str) -> dict[str, list[str]]:
+        current = defaultdict(list)
+        for write, value, folder in self._versions(pattern):
+            if self._supersedes(write):
+                current[value].clear()
+            current[value].append(folder)
+        return current
+
+    def _versions(self, pattern: str) -> list[tuple[str, str, str]]:
+        """Write, value and folder of each complete partition that matches, oldest first."""
+        if not self.partition_by:
+            return [(folder, "", folder) for folder in self._complete_folders()]
+        [key] = map(self._folder_key, self.partition_by)
+        complete, versions = set(self._complete_folders()), []
+        for folder in filesystem.glob(self.spark, f"{self.path}/write=*/{key}={pattern}"):
+            write, _, value = folder.rpartition(f"/{key}=")
+            if write in complete:
+                versions.append((write, value, folder))
+        return versions
+
     def _complete_folders(self) -> list[str]:
         markers = filesystem.glob(self.spark, f"{self.path}/write=*/{COMPLETE}")
         return [marker.rpartition("/")[0] for marker in markers]
@@ -144,11 +275,22 @@ def _write_number(folder: str) -> int:
 
 
 class AppendTable(_NumberedWrites):
-    """A table that grows by whole loads."""
+    """A table that grows by whole loads, which can be merged later."""
+
+    def read_loads(self, after_write: int) -> DataFrame:
+        """What the loads after that write have added, whether or not it has been merged since."""
+        loads = (folder for folder in self._complete_folders() if not self._supersedes(folder))
+        return self._scan([folder for folder in loads if _write_number(folder) > after_write])
 
-    def read(self, after_write: int = 0) -> DataFrame:
-        folders = self._complete_folders()
-        return self._scan([folder for folder in folders if _write_number(folder) > after_write])
+    def unmerged_loads(self) -> int:
+        """The most writes over which the rows of any partition are spread."""
+        return max(map(len, self._current("*").values()), default=0)
+
+    def without_rebalancing(self) -> "AppendTable":
+        """The same table for a caller that has itself decided which rows share a file."""
+        table = copy(self)
+        table._rebalance = False
+        return table
 
     def append(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
         """Add all ``rows``, or none if the write or its ``audit`` fails. Returns them as stored."""
@@ -156,6 +298,15 @@ class AppendTable(_NumberedWrites):
         self._writer(rows).parquet(folder)
         return self._complete(folder, audit)
 
+    def merge(self, rows: DataFrame, audit: Audit | None = None) -> DataFrame:
+        """Like ``append``, but ``rows`` take the place of all that their partitions held."""
+        folder = self._new_folder() + _MERGED
+        self._writer(rows).parquet(folder)
+        return self._complete(folder, audit)
+
+    def _supersedes(self, write: str) -> bool:
+        return write.endswith(_MERGED)
+
 
 class VersionedTable(_NumberedWrites):
     """A table that is replaced whole or, if it has a partition column, by partition.
@@ -164,21 +315,9 @@ class VersionedTable(_NumberedWrites):
     rows as stored, and leaves the table as it was if the write or its ``audit`` fails.
     """
 
-    def read(self) -> DataFrame:
-        return self._scan(list(self._current().values()))
-
-    def read_partition(self, value: PartitionValue) -> DataFrame:
-        folder = self._current().get(_spelled(value))
-        return self._scan([folder] if folder else [])
-
     def partitions(self) -> list[str]:
         """The values of the partition column, as spelled in folder names."""
-        return sorted(self._current()) if self.partition_by else []
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that no reader needs any longer, for housekeeping to expire."""
-        current = set(self._current().values())
-        return [folder for _, folder in self._versions() if folder not in current]
+        return sorted(self._current("*")) if self.partition_by else []
 
     def replace(
         self, rows: DataFrame, audit: Audit | None = None, number: int | None = None
@@ -189,9 +328,8 @@ class VersionedTable(_NumberedWrites):
         self, rows: DataFrame, value: PartitionValue, audit: Audit | None = None
     ) -> DataFrame:
         """Replace one partition, even by nothing, without rewriting the others."""
-        [column] = self.partition_by
-        folder = self._new_folder()
-        self._writer(rows, in_path=[column]).parquet(f"{folder}/{column}={_spelled(value)}")
+        folder, partition = self._new_folder(), {self.partition_by[0]: value}
+        self._writer(rows, **partition).parquet(self._folder(folder, partition))
         return self._complete(folder, audit)
 
     def replace_partitions(
@@ -209,20 +347,12 @@ class VersionedTable(_NumberedWrites):
         folder = self._new_folder(number)
         self._writer(rows).parquet(folder)
         for value in emptied:
-            filesystem.make_folder(self.spark, f"{folder}/{self.partition_by[0]}={value}")
+            key = self._folder_key(self.partition_by[0])
+            filesystem.make_folder(self.spark, f"{folder}/{key}={value}")
         return self._complete(folder, audit)
 
-    def _current(self) -> dict[str, str]:
-        return dict(self._versions())
-
-    def _versions(self) -> list[tuple[str, str]]:
-        """Partition value and folder of everything that was written completely, oldest first."""
-        if not self.partition_by:
-            return [("", folder) for folder in self._complete_folders()]
+    def rewrite(self, old: DataFrame, new: DataFrame, number: int | None = None) -> DataFrame:
+        """Put ``new`` in the place of ``old``, which must be whole partitions of the table."""
         [column] = self.partition_by
-        complete, versions = set(self._complete_folders()), []
-        for folder in filesystem.glob(self.spark, f"{self.path}/write=*/{column}=*"):
-            write, _, value = folder.rpartition(f"/{column}=")
-            if write in complete:
-                versions.append((value, folder))
-        return versions
+        values = old.select(self.folder_value(column)).distinct().collect() if self.exists() else []
+        return self.replace_partitions(new, [value for (value,) in values], number=number)

@@ -7,17 +7,17 @@ from pyspark.sql import SparkSession
 
 from subscriber_mart.session import scratch_folder
 from subscriber_mart.sinks import schemas
-from subscriber_mart.sinks.tables import AppendTable, Table, VersionedTable
+from subscriber_mart.sinks.tables import AppendTable, PublishedTable, Table, VersionedTable
 from subscriber_mart.sources import lake
 
-Kind = TypeVar("Kind", Table, AppendTable, VersionedTable)
+Kind = TypeVar("Kind", Table, AppendTable, VersionedTable, PublishedTable)
 
 
 def _table(
-    kind: type[Kind], name: str, schema: str, *partition_by: str, rebalance: bool = False
+    kind: type[Kind], name: str, schema: str, *partition_by: str, **layout: bool | str
 ) -> cached_property[Kind]:
     return cached_property(
-        lambda self: kind(self.spark, self.folder(name), schema, partition_by, rebalance)
+        lambda self: kind(self.spark, self.folder(name), schema, partition_by, **layout)
     )
 
 
@@ -64,19 +64,25 @@ class Warehouse:
     postpaid_profiles = _table(Table, "staging/postpaid_profiles", schemas.POSTPAID_PROFILES)
 
     subscribers = _table(VersionedTable, "mart/subscribers", schemas.SUBSCRIBERS)
+    fixed_subscribers = _table(VersionedTable, "mart/fixed", schemas.FIXED_SUBSCRIBERS)
     prepaid_subscribers = _table(VersionedTable, "mart/prepaid", schemas.PREPAID_PROFILES)
     postpaid_subscribers = _table(VersionedTable, "mart/postpaid", schemas.POSTPAID_PROFILES)
     status_history = _table(VersionedTable, "mart/status_history", schemas.STATUS_RANGES, "market")
-    line_history = _table(VersionedTable, "mart/line_history", schemas.LINE_RANGES, "market")
+    restated_ranges = _table(Table, "mart/restated_ranges", schemas.RESTATED_RANGES, "repair")
+    line_history = _table(
+        VersionedTable, "mart/line_history", schemas.LINE_RANGES, "valid_to", rebalance=True
+    )
     postpaid_history = _table(
         VersionedTable, "mart/postpaid_history", schemas.LINE_RANGES, "market"
     )
     postpaid_plans = _table(Table, "mart/postpaid_plans", schemas.PLANS)
     plan_changes = _table(Table, "mart/plan_changes", schemas.PLAN_CHANGES)
     prepaid_offers = _table(Table, "mart/prepaid_offers", schemas.RANKED_OFFERS)
-    response_history = _table(AppendTable, "mart/response_history", schemas.RESPONSES)
+    response_history = _table(
+        AppendTable, "mart/response_history", schemas.RESPONSES, "feed", sort_by="response_id"
+    )
     events = _table(AppendTable, "mart/events", schemas.DATED_EVENTS, "dt", rebalance=True)
-    latest_scores = _table(VersionedTable, "mart/latest_scores", lake.MODEL_SCORES)
+    latest_scores = _table(AppendTable, "mart/latest_scores", lake.MODEL_SCORES)
     event_totals = _table(VersionedTable, "mart/event_totals", schemas.EVENT_TOTALS)
     low_balance_episodes = _table(
         VersionedTable, "mart/episodes", schemas.EPISODES, "end_dt", rebalance=True
@@ -85,14 +91,14 @@ class Warehouse:
     churn_weights = _table(VersionedTable, "models/churn_weights", schemas.WEIGHTS)
     recommended_offers = _table(Table, "models/recommended_offers", schemas.RECOMMENDED_OFFERS)
 
-    published = _table(VersionedTable, "published/subscribers", lake.PUBLISHED_VIEW, "market")
-    fixed_view = _table(VersionedTable, "published/fixed_view", schemas.FIXED_VIEW)
-    postpaid_view = _table(VersionedTable, "published/postpaid_view", schemas.POSTPAID_VIEW)
+    published = _table(PublishedTable, "published/subscribers", lake.PUBLISHED_VIEW, "market")
+    fixed_view = _table(PublishedTable, "published/fixed_view", schemas.FIXED_VIEW)
+    postpaid_view = _table(PublishedTable, "published/postpaid_view", schemas.POSTPAID_VIEW)
     postpaid_view_history = _table(
-        VersionedTable, "published/postpaid_view_history", schemas.VIEW_HISTORY, "data_dt"
+        PublishedTable, "published/postpaid_view_history", schemas.VIEW_HISTORY, "data_dt"
     )
-    winback_audience = _table(VersionedTable, "published/winback", schemas.WINBACK_AUDIENCE)
-    mail_suppression = _table(VersionedTable, "published/mail_suppression", schemas.SUPPRESSIONS)
+    winback_audience = _table(PublishedTable, "published/winback", schemas.WINBACK_AUDIENCE)
+    mail_suppression = _table(PublishedTable, "published/mail_suppression", schemas.SUPPRESSIONS)
 
     snapshot_backups = _table(
         Table, "backups/snapshots", schemas.SNAPSHOT_COPY, "market", "backup_dt"
@@ -100,7 +106,7 @@ class Warehouse:
     plan_backups = _table(Table, "backups/rate_plans", schemas.PLANS_COPY, "market", "backup_dt")
     event_backups = _table(Table, "backups/events", schemas.EVENTS_COPY, "kind", "backup_dt")
 
-    safekept_snapshots = _table(Table, "archive/snapshots", lake.SNAPSHOTS, "market", "dt")
+    safekept_snapshots = _table(VersionedTable, "archive/postpaid_snapshots", lake.SNAPSHOTS, "dt")
     event_archive = _table(
         Table, "archive/events", schemas.DATED_EVENTS, "kind", "dt", rebalance=True
     )
@@ -108,8 +114,11 @@ class Warehouse:
 
     check_log = _table(AppendTable, "control/check_log", schemas.CHECK_LOG)
     feed_states = _table(VersionedTable, "control/feed_states", schemas.FEED_STATES)
-    applied_snapshots = _table(
-        VersionedTable, "control/applied_snapshots", schemas.APPLIED_SNAPSHOTS, "market"
+    status_history_notes = _table(
+        VersionedTable, "control/status_history_notes", schemas.SNAPSHOT_NOTES, "market"
+    )
+    postpaid_history_notes = _table(
+        VersionedTable, "control/postpaid_history_notes", schemas.SNAPSHOT_NOTES, "market"
     )
 
     def __init__(self, spark: SparkSession, root: str | None = None):

@@ -6,7 +6,7 @@ lines, whether those come from the lake's ``delivery_lines`` table or from a fol
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,33 +38,36 @@ class Depot(ABC):
     def lines_of(self, deliveries: DataFrame) -> DataFrame:
         """The lines of some deliveries, each with all the columns of its delivery."""
 
-    def narrowed_to(self, folders: set[str]) -> "Depot":
-        """A depot with at least the files under these top folders, and cheaper to scan."""
-        return self
+    @abstractmethod
+    def narrowed_to(self, feeds: Sequence[Feed], days: DayRange | None = None) -> "Depot":
+        """A depot with at least the files of these feeds and file days, and cheaper to scan."""
 
-    def feed_lines(
+    def feed_files(
         self,
         feeds: Sequence[Feed],
         days: DayRange | None = None,
         superseded: bool = False,
         except_for: DataFrame | None = None,
     ) -> DataFrame:
-        """The lines of the files of ``feeds``, each with its ``feed`` and ``file_dt``.
+        """The deliveries of ``feeds``, each with its ``feed`` and ``file_dt``.
 
-        ``days`` is the first and last file day wanted. Only the latest delivery of an address is
-        read unless the ``superseded`` ones are asked for. Deliveries listed in ``except_for`` are
-        not read at all.
+        ``days`` is the first and last file day wanted. Only the latest delivery of an address
+        counts unless the ``superseded`` ones are asked for. Those in ``except_for`` are left out.
         """
-        depot = self.narrowed_to({feed.folder for feed in feeds})
-        wanted = depot.deliveries()
+        wanted = self.narrowed_to(feeds, days).deliveries()
         if not superseded:
             wanted = latest_deliveries(wanted)
         wanted = files_of(wanted, feeds)
         if days is not None:
             wanted = wanted.where(F.col("file_dt").between(*days))
-        if except_for is not None:
-            wanted = unseen(wanted, except_for, DELIVERY)
-        return depot.lines_of(broadcast_if_small(wanted))
+        return wanted if except_for is None else unseen(wanted, except_for, DELIVERY)
+
+    def feed_lines(
+        self, feeds: Sequence[Feed], days: DayRange | None = None, **selection
+    ) -> DataFrame:
+        """The lines of the deliveries that ``feed_files`` selects, with all of its columns."""
+        wanted = broadcast_if_small(self.feed_files(feeds, days, **selection))
+        return self.narrowed_to(feeds, days).lines_of(wanted)
 
 
 class TableDepot(Depot):
@@ -82,24 +85,29 @@ class TableDepot(Depot):
     def lines_of(self, deliveries: DataFrame) -> DataFrame:
         return self._lines.join(deliveries, DELIVERY)
 
-    def narrowed_to(self, folders: set[str]) -> Depot:
-        in_folders = any_of(F.col("uri").contains(f"/{folder}/") for folder in sorted(folders))
+    def narrowed_to(self, feeds: Sequence[Feed], days: DayRange | None = None) -> Depot:
+        folders = sorted({feed.folder for feed in feeds})
+        in_folders = any_of(F.col("uri").contains(f"/{folder}/") for folder in folders)
         return TableDepot(self._lines.where(in_folders))
 
 
 class FolderDepot(Depot):
     """Files at ``<root>/<host>/<key>``, delivered when they were last modified.
 
-    A folder holds only the latest delivery of each name.
+    A folder holds only the latest delivery of each name. Files whose key does not match the regular
+    expression ``keys`` are struck from the listing, and so never opened.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keys: str | None = None):
         self._spark = spark
         self._root = root
+        self._is_wanted = F.lit(True)
+        if keys is not None:
+            self._is_wanted = F.col("uri").rlike(rf"\A{SCHEME}[^/]+/({keys})\z")
 
     def deliveries(self) -> DataFrame:
         listing = self._spark.read.load(self._root, "binaryFile", recursiveFileLookup=True)
-        return listing.select(*self._delivery_columns())
+        return listing.select(*self._delivery_columns()).where(self._is_wanted)
 
     def all_lines(self) -> DataFrame:
         return _number_lines(self._scan())
@@ -108,12 +116,20 @@ class FolderDepot(Depot):
         wanted = keep_listed(self._scan(), deliveries.select("uri"))
         return _number_lines(wanted).join(deliveries.drop("delivered_at"), "uri")
 
+    def narrowed_to(self, feeds: Sequence[Feed], days: DayRange | None = None) -> Depot:
+        each_day = [None]
+        if days is not None and days[0] <= days[1]:
+            each_day = [days[0] + timedelta(n) for n in range((days[1] - days[0]).days + 1)]
+        keys = {feed.key_pattern(day) for feed in feeds for day in each_day}
+        return FolderDepot(self._spark, self._root, "|".join(sorted(keys)))
+
     def _scan(self) -> DataFrame:
-        return self._spark.read.text(self._root, recursiveFileLookup=True).select(
+        lines = self._spark.read.text(self._root, recursiveFileLookup=True).select(
             *self._delivery_columns(),
             F.col("_metadata.file_block_start").alias("_block"),
             F.col("value").alias("line_text"),
         )
+        return lines.where(self._is_wanted)
 
     def _delivery_columns(self) -> list[Column]:
         encoded = F.parse_url("_metadata.file_path", F.lit("PATH"))

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +59,17 @@ class Feed:
                 key = F.replace(key, F.lit(placeholder), format_day(day, style))
         return key
 
+    def key_pattern(self, day: date | None = None) -> str:
+        """A regular expression for the keys of the feed's files of ``day``, or of any day."""
+        fillings = {
+            "<feed>": self.name,
+            "<name>": "[^/]+",
+            "<yyyy-MM-dd>": day.isoformat() if day else r"\d{4}-\d\d-\d\d",
+            "<yyyyMMdd>": day.isoformat().replace("-", "") if day else r"\d{8}",
+        }
+        parts = re.split("(<.*?>)", self.key)
+        return "".join(fillings.get(part, re.escape(part)) for part in parts)
+
     def owns(self, key: Column, file_day: Column) -> Column:
         """True if ``key``, whose file name carries ``file_day``, is one of the feed's files."""
         prefix, any_name, suffix = self.key.partition("<name>")

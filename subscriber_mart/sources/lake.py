@@ -1,6 +1,9 @@
 """The data lake: one Parquet file or folder per table, read with a declared schema."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -77,6 +80,20 @@ class Lake:
         return _load(reader, table, path)
 
 
+class EarlierLake(Lake):
+    """A lake as a run on ``day`` found it, with only the earlier snapshots and published rows."""
+
+    _DATED_BY = {"subscriber_snapshots": "dt", "published_view": "data_dt"}
+
+    def __init__(self, spark: SparkSession, root: str, day: date):
+        super().__init__(spark, root)
+        self._day = day
+
+    def read(self, table: str) -> DataFrame:
+        rows, column = super().read(table), self._DATED_BY.get(table)
+        return rows if column is None else rows.where(F.col(column) < self._day)
+
+
 def _load(reader: DataFrameReader | DataStreamReader, table: str, path: str) -> DataFrame:
     """The table's columns in their declared order, although Spark puts partition columns last."""
     schema = StructType.fromDDL(SCHEMAS[table])

@@ -21,6 +21,8 @@ DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _UNREADABLE = "_unreadable"
 _MAX_FIELDS = 20_000
+# A first field that holds neither quotes nor commas, as a date does not.
+_FIRST_FIELD = r'\A("[^",]*"|[^",]*)(?:,|\r?\z)'
 _CSV_OPTIONS = {
     **DOUBLED_QUOTES,
     "maxColumns": str(_MAX_FIELDS),
@@ -71,15 +73,16 @@ def parse_csv(lines: DataFrame, feeds: Sequence[Feed], required: Sequence[str] =
     for fields, names in layouts.items():
         record, members = f"_{names[0]}", (*fields, _UNREADABLE)
         schema = ", ".join(f"{member} STRING" for member in members)
-        records[record] = F.when(F.col("feed").isin(names), _split_fields(schema))
+        can_fit = F.col("feed").isin(names) & ~_is_too_wide()
+        records[record] = F.when(can_fit, F.from_csv("line_text", schema, _CSV_OPTIONS))
         for member in members:
             found_in[member].append(f"{record}.{member}")
 
-    unreadable = F.coalesce(*found_in.pop(_UNREADABLE))
+    is_unreadable = F.coalesce(*found_in.pop(_UNREADABLE)).isNotNull() | _is_too_wide()
     texts = {field: F.coalesce(*places) for field, places in found_in.items()}
     values = {field: _typed(text, FIELD_TYPES[field]) for field, text in texts.items()}
     reason = F.coalesce(
-        F.when(unreadable.isNotNull(), "wrong number of fields"), _field_fault(texts, required)
+        F.when(is_unreadable, "wrong number of fields"), _field_fault(texts, required)
     )
     typed = compute_once(compute_once(lines.where(is_csv_data()), records), values)
     return typed.withColumn("reject_reason", reason).drop(*records)
@@ -118,17 +121,15 @@ def parse_date_markers(lines: DataFrame) -> DataFrame:
     first_lines = lines.groupBy("uri", "delivered_at").agg(
         F.min_by("line_text", F.when(is_csv_data(), F.col("line_no"))).alias("line_text")
     )
-    first_cell = _split_fields("cell STRING")["cell"]
+    first_field = F.regexp_extract("line_text", _FIRST_FIELD, 1)
+    first_cell = F.from_csv(first_field, "cell STRING", _CSV_OPTIONS)["cell"]
     return first_lines.select("uri", "delivered_at", parse_iso_day(first_cell).alias("marker_dt"))
 
 
-def _split_fields(schema: str) -> Column:
-    # Beyond its limit on fields Spark fails the job instead of flagging the line, so it is given
-    # empty fields in that line's place: still far too many, but within the limit.
+def _is_too_wide() -> Column:
+    """True for lines with so many fields that Spark would fail the job instead of flagging them."""
     separators = F.regexp_count(F.regexp_replace("line_text", '"[^"]*"', ""), F.lit(","))
-    too_wide = (F.octet_length("line_text") >= _MAX_FIELDS) & (separators >= _MAX_FIELDS)
-    text = F.when(too_wide, F.repeat(F.lit(","), 100)).otherwise(F.col("line_text"))
-    return F.from_csv(text, schema, _CSV_OPTIONS)
+    return (F.octet_length("line_text") >= _MAX_FIELDS) & (separators >= _MAX_FIELDS)
 
 
 def _typed(text: Column, data_type: str) -> Column:

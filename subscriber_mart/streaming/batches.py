@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from subscriber_mart.operators.joins import keep_listed
 from subscriber_mart.operators.rows import unseen
 from subscriber_mart.sinks.tables import AppendTable
 from subscriber_mart.sinks.warehouse import Warehouse
@@ -41,9 +40,8 @@ def land_once(rows: DataFrame, landing: AppendTable, key: str) -> None:
     """Add those of the distinct ``rows`` that a landing table partitioned by ``dt`` lacks.
 
     Stream state would have to forget old ids, and so drop late rows or let late repeats through.
-    The table forgets nothing, and as repeats share their day only the batch's days are read.
+    The table forgets nothing, and as repeats share their day only the batch's days are listed.
     """
     if landing.exists():
-        same_days = keep_listed(landing.read(), rows.select("dt").distinct())
-        rows = unseen(rows, same_days, [key])
+        rows = unseen(rows, landing.read_partitions_of(rows), [key])
     landing.append(rows)

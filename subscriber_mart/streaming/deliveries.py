@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subscriber_mart.functions.columns import filled
 from subscriber_mart.operators.offers import best_offers, for_known_subscribers
-from subscriber_mart.operators.responses import RESPONSE_KEY, first_versions, land_responses
-from subscriber_mart.operators.rows import unseen
+from subscriber_mart.operators.responses import first_versions, land_responses
 from subscriber_mart.operators.snapshots import filter_market, served_snapshots
-from subscriber_mart.plans.feedback import adopt_response_history, parse_responses
+from subscriber_mart.plans.feedback import (
+    add_unseen_responses,
+    adopt_response_history,
+    parse_responses,
+)
 from subscriber_mart.plans.file_loads import FileLoad
 from subscriber_mart.session import cached, run_together
 from subscriber_mart.settings import PREPAID, RUN_DATE
@@ -18,7 +21,7 @@ from subscriber_mart.sources.depot import DELIVERY, open_depot
 from subscriber_mart.sources.feeds import OFFERS, RESPONSE_FEEDS
 from subscriber_mart.sources.lake import Lake
 from subscriber_mart.sources.parsing import accepted, parse_csv
-from subscriber_mart.streaming.inbox import Inbox
+from subscriber_mart.streaming.inbox import DELIVERIES_PER_BATCH, Inbox
 
 
 def ingest_on_arrival(
@@ -27,6 +30,7 @@ def ingest_on_arrival(
     warehouse_dir: str | None = None,
     run_date: date = RUN_DATE,
     depot_dir: str | None = None,
+    deliveries_per_batch: int = DELIVERIES_PER_BATCH,
 ) -> DataFrame:
     """Stage the best offers of every delivery of the offer file, once, as it arrives.
 
@@ -48,7 +52,7 @@ def ingest_on_arrival(
             )
 
     inbox = Inbox(warehouse, job, [OFFERS])
-    inbox.consume(open_depot(spark, lake_dir, depot_dir), stage_deliveries)
+    inbox.consume(open_depot(spark, lake_dir, depot_dir), stage_deliveries, deliveries_per_batch)
     return warehouse.delivered_offers.read().drop("load")
 
 
@@ -57,6 +61,7 @@ def stream_feedback_history(
     lake_dir: str,
     warehouse_dir: str | None = None,
     depot_dir: str | None = None,
+    deliveries_per_batch: int = DELIVERIES_PER_BATCH,
 ) -> DataFrame:
     """Merge the files of all five feedback feeds into the response history as they arrive.
 
@@ -74,10 +79,10 @@ def stream_feedback_history(
             )
             run_together(
                 spark,
-                lambda: history.append(unseen(responses, history.read(), RESPONSE_KEY)),
+                lambda: add_unseen_responses(warehouse, responses),
                 lambda: FileLoad(warehouse, job, batch_id).set_aside(parsed),
             )
 
     inbox = Inbox(warehouse, job, RESPONSE_FEEDS)
-    inbox.consume(open_depot(spark, lake_dir, depot_dir), merge_deliveries)
+    inbox.consume(open_depot(spark, lake_dir, depot_dir), merge_deliveries, deliveries_per_batch)
     return history.read().where(filled("delivered_at")).drop("promised_amount")

@@ -5,30 +5,27 @@ again and again. So a job first fetches new deliveries into an inbox of its own,
 path to itself, and streams that inbox.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subscriber_mart import filesystem
+from subscriber_mart.session import cached
 from subscriber_mart.sinks.archives import archive_lines, archived_deliveries
-from subscriber_mart.sinks.raw_files import (
-    has_raw_files,
-    read_raw_files,
-    stream_raw_files,
-    write_raw_files,
-)
+from subscriber_mart.sinks.raw_files import has_raw_files, stream_raw_files, write_raw_files
 from subscriber_mart.sinks.warehouse import Warehouse
 from subscriber_mart.sources.depot import Depot
 from subscriber_mart.sources.feeds import Feed
 from subscriber_mart.streaming.batches import BatchHandler, catch_up
 
+DELIVERIES_PER_BATCH = 200
+
 _FETCHED = "_FETCHED"
-_BACKED_UP = "_BACKED_UP"
 
 
 class Inbox:
-    """One job's inbox, with a folder ``fetch=<id>`` for each run that has files in it."""
+    """One job's inbox, with a folder ``fetch=<id>`` for the group of deliveries that is in hand."""
 
     def __init__(self, warehouse: Warehouse, job: str, feeds: Sequence[Feed]):
         self._warehouse = warehouse
@@ -38,42 +35,60 @@ class Inbox:
         self.path = warehouse.folder(f"inbox/{job}")
         self.backup = warehouse.consumed_deliveries(job)
 
-    def consume(self, depot: Depot, handle_batch: BatchHandler) -> None:
+    def consume(self, depot: Depot, handle_batch: BatchHandler, deliveries_per_batch: int) -> None:
         """Fetch, handle and back up every delivery that is not backed up yet, then drop the copies.
 
-        ``handle_batch`` gets the lines of whole deliveries, each with its ``feed``.
+        A backlog is worked off in groups, oldest first. ``handle_batch`` gets the lines of whole
+        deliveries, each with its ``feed``.
         """
         self._finish_stopped_runs(handle_batch)
-
-        fetch = filesystem.OwnFolder(self._spark, self.path, prefix="fetch=run-")
-        done = archived_deliveries(self.backup)
-        write_raw_files(depot.feed_lines(self._feeds, superseded=True, except_for=done), fetch.path)
-        if not has_raw_files(self._spark, fetch.path):
+        depot = depot.narrowed_to(self._feeds)
+        for group in self._waiting(depot, deliveries_per_batch):
+            fetch = filesystem.OwnFolder(self._spark, self.path, prefix="fetch=run-")
+            write_raw_files(depot.lines_of(F.broadcast(group)), fetch.path)
+            if has_raw_files(self._spark, fetch.path):
+                filesystem.touch(self._spark, f"{fetch.path}/{_FETCHED}")
+                self._stream(handle_batch)
             fetch.remove()
-            return
 
-        filesystem.touch(self._spark, f"{fetch.path}/{_FETCHED}")
-        self._stream(handle_batch)
-        archive_lines(self._read(fetch.path), self.backup, consume=fetch)
+    def _waiting(self, depot: Depot, group_size: int) -> Iterator[DataFrame]:
+        """The deliveries that are not backed up, oldest first, in groups of bounded size."""
+        done = archived_deliveries(self.backup)
+        waiting = depot.feed_files(self._feeds, superseded=True, except_for=done)
+        later = waiting = waiting.withColumn("micros", F.unix_micros("delivered_at"))
+        while group := later.sort("micros", "uri").limit(group_size).toArrow():
+            yield self._spark.createDataFrame(group, waiting.schema).drop("micros")
+            if len(group) < group_size:
+                break
+            last = (F.lit(group[name][-1].as_py()).alias(name) for name in ("micros", "uri"))
+            later = waiting.where(F.struct("micros", "uri") > F.struct(*last))
 
     def _finish_stopped_runs(self, handle_batch: BatchHandler) -> None:
-        """Their folders are marked as backed up but stay: a run removes only what it fetched."""
-        unfinished = self._folders_marked(_FETCHED) - self._folders_marked(_BACKED_UP)
-        if unfinished:
+        """A run removes only what it fetched itself, so their copies are kept among the backups."""
+
+        def shelve(folder: str) -> None:
+            name = f"backups/files/{self._job}/{folder.rpartition('=')[2]}"
+            filesystem.move(self._spark, folder, self._warehouse.folder(name))
+
+        whole = []
+        for folder in filesystem.glob(self._spark, f"{self.path}/fetch=*"):
+            if filesystem.exists(self._spark, f"{folder}/{_FETCHED}"):
+                whole.append(folder)
+            else:
+                # A fetch that was cut short may hold part of a delivery, which is fetched anew.
+                shelve(folder)
+        if whole:
             self._stream(handle_batch)
-        for folder in sorted(unfinished):
-            archive_lines(self._read(folder), self.backup)
-            filesystem.touch(self._spark, f"{folder}/{_BACKED_UP}")
+        for folder in whole:
+            shelve(folder)
 
     def _stream(self, handle_batch: BatchHandler) -> None:
-        # A fetch that was cut short may hold part of a delivery, which is fetched anew.
-        whole = [folder.rpartition("fetch=")[2] for folder in self._folders_marked(_FETCHED)]
-        lines = stream_raw_files(self._spark, self.path, self._feeds)
-        catch_up(lines.where(F.col("fetch").isin(whole)), self._warehouse, self._job, handle_batch)
+        """Return once all that is in the inbox is handled and its backup has been checked."""
 
-    def _read(self, folder: str) -> DataFrame:
-        return read_raw_files(self._spark, folder, self._feeds)
+        def handle_and_back_up(lines: DataFrame, batch_id: int) -> None:
+            with cached(lines):
+                handle_batch(lines, batch_id)
+                archive_lines(lines, self.backup)
 
-    def _folders_marked(self, marker: str) -> set[str]:
-        markers = filesystem.glob(self._spark, f"{self.path}/fetch=*/{marker}")
-        return {path.rpartition("/")[0] for path in markers}
+        lines = stream_raw_files(self._spark, self.path, self._feeds)
+        catch_up(lines, self._warehouse, self._job, handle_and_back_up)

@@ -46,8 +46,9 @@ def stream_recharges(
         land_once(as_landed(recharges), warehouse.landed_recharges, "recharge_id")
 
     stream = Lake(spark, lake_dir).stream("recharges", files_per_batch)
-    catch_up(stream.drop("channel", "offer_id"), warehouse, "recharges", land)
-    return warehouse.landed_recharges.read()
+    catch_up(stream, warehouse, "recharges", land)
+    landed = warehouse.landed_recharges.read()
+    return landed.select("recharge_id", "subscriber_id", "dt", "ts", "amount", "late")
 
 
 def stream_event_totals(
@@ -64,7 +65,7 @@ def stream_event_totals(
     def count_events(events: DataFrame, batch_id: int) -> None:
         _land_or_set_aside(events, filled("ts"), landing, warehouse, job, batch_id)
         if landing.last_write() > totals.last_write():
-            uncounted = landing.read(after_write=totals.last_write())
+            uncounted = landing.read_loads(after_write=totals.last_write())
             updated = add_to_hourly_totals(totals.read(), uncounted, ALLOWED_LATENESS)
             totals.replace(updated, number=landing.last_write())
 
@@ -118,17 +119,10 @@ def _land_or_set_aside(
 
 def _extend_episodes(episodes: VersionedTable, landing: AppendTable) -> None:
     """Merge the new loads into the episodes, rewriting only the days that they can reach."""
-    events = landing.read(after_write=episodes.last_write())
-    within_reach, days = episodes.read(), []
-    if episodes.exists():
-        earliest_end = F.timestamp_micros(F.min(F.unix_micros("ts")) - micros(EPISODE_GAP))
-        first_day = events.agg(utc_day(earliest_end)).scalar()
-        within_reach = within_reach.where(F.col("end_dt") >= first_day)
-        days = within_reach.select(F.col("end_dt").cast("string")).distinct().collect()
-
+    events = landing.read_loads(after_write=episodes.last_write())
+    earliest_end = F.timestamp_micros(F.min(F.unix_micros("ts")) - micros(EPISODE_GAP))
+    first_day = events.agg(utc_day(earliest_end)).scalar()
+    within_reach = episodes.read().where(F.col("end_dt") >= first_day)
     merged = add_to_episodes(within_reach, events, EPISODE_GAP)
-    episodes.replace_partitions(
-        merged.withColumn("end_dt", utc_day("ended_at")),
-        emptied=[day for (day,) in days],
-        number=landing.last_write(),
-    )
+    merged = merged.withColumn("end_dt", utc_day("ended_at"))
+    episodes.rewrite(within_reach, merged, number=landing.last_write())

@@ -1,9 +1,9 @@
 """Streams that maintain tables about subscribers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subscriber_mart.operators.history import stage_after, to_ranges
-from subscriber_mart.operators.joins import keep_listed
 from subscriber_mart.operators.scores import latest_scores
 from subscriber_mart.operators.snapshots import LINE
 from subscriber_mart.sinks.warehouse import Warehouse
@@ -16,21 +16,30 @@ def stream_status_history(
 ) -> DataFrame:
     """Maintain each line's history of status and plan as snapshots arrive.
 
-    Snapshots must arrive whole and in order of their days, so a batch takes all new files. It
-    rewrites only its own markets, and never reads an earlier snapshot.
+    Ranges are stored by the day on which they end, and those that ended before a batch's first day
+    are not touched. The others are rebuilt with all that the lake holds from that day on: usually
+    just the batch, but after a late or corrected snapshot also those that followed it.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
+    lake, warehouse = Lake(spark, lake_dir), Warehouse(spark, warehouse_dir)
     history, tracked = warehouse.line_history, ["status", "plan_id"]
 
     def apply_snapshots(snapshots: DataFrame, _batch_id: int) -> None:
         ranges = history.read()
-        if history.exists():
-            ranges = keep_listed(ranges, snapshots.select("market").distinct())
-        history.replace_partitions(to_ranges(stage_after(ranges, snapshots), tracked))
+        if not history.exists():
+            history.replace(to_ranges(stage_after(ranges, snapshots), tracked))
+            return
+        # The day travels as text, since Python cannot hold every date that Spark can.
+        [(first_day,)] = snapshots.agg(F.min("dt").cast("string")).collect()
+        if first_day is None:
+            return
+        since = F.lit(first_day).cast("date")
+        reached = ranges.where(F.isnull("valid_to") | (F.col("valid_to") >= since))
+        later = lake.read("subscriber_snapshots").where(F.col("dt") >= since)
+        staged = stage_after(reached.where(F.col("valid_from") < since), later)
+        history.rewrite(reached, to_ranges(staged, tracked))
 
-    stream = Lake(spark, lake_dir).stream("subscriber_snapshots")
-    needed = stream.select(*LINE, "dt", "row_id", *tracked)
-    catch_up(needed, warehouse, "line_history", apply_snapshots)
+    stream = lake.stream("subscriber_snapshots").select(*LINE, "dt", "row_id", *tracked)
+    catch_up(stream, warehouse, "line_history", apply_snapshots)
     return history.read()
 
 
@@ -39,14 +48,21 @@ def stream_latest_scores(
     lake_dir: str,
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
+    merge_after: int = 24,
 ) -> DataFrame:
-    """Keep each subscriber's latest model score current, in whatever order scores arrive."""
+    """Keep each subscriber's latest model score current, in whatever order scores arrive.
+
+    A batch adds only its own latest scores to the table, and a reader takes the latest of those.
+    After ``merge_after`` batches, the scores that have been overtaken are merged away.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.latest_scores
 
     def upsert_scores(scores: DataFrame, _batch_id: int) -> None:
-        table.replace(latest_scores(table.read().unionByName(scores)))
+        table.append(latest_scores(scores))
+        if table.unmerged_loads() > merge_after:
+            table.merge(latest_scores(table.read()))
 
     stream = Lake(spark, lake_dir).stream("model_scores", files_per_batch)
     catch_up(stream, warehouse, "latest_scores", upsert_scores)
-    return table.read()
+    return latest_scores(table.read())

@@ -1,7 +1,9 @@
 """Building small lakes, and comparing results."""
 
+import json
 import re
 from collections import Counter
+from collections.abc import Callable
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from itertools import count
@@ -101,6 +103,11 @@ class SmallLake:
         )
 
 
+def published_line(market: str, subscriber: int, day: int) -> dict:
+    line = {"market": market, "subscriber_id": subscriber}
+    return line | {"data_dt": jan(day), "first_seen": jan(2)}
+
+
 def run_sql(lake_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB, with the lake's tables as views."""
     with duckdb.connect() as connection:
@@ -131,6 +138,31 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert record == tuple(close)
 
 
+def executed_plans(spark: SparkSession, folder: Path, action: Callable[[], DataFrame]) -> list[str]:
+    """From Spark's event log, the plans of all that ``action`` runs, and then of its result."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        jvm.org.apache.spark.SparkConf(False)
+        .set("spark.eventLog.compress", "false")
+        .set("spark.eventLog.rolling.enabled", "false"),
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        action().write.format("noop").mode("overwrite").save()
+        context.listenerBus().waitUntilEmpty(120_000)
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / "events").open(encoding="utf-8") as events:
+        starts = (json.loads(line) for line in events if "SQLExecutionStart" in line[:100])
+        return [start["physicalPlanDescription"] for start in starts]
+
+
 class Outage(Exception):
     """Stands for anything that stops a job halfway."""
 

@@ -67,7 +67,7 @@ def test_a_rerun_replaces_only_its_own_days_backup(spark, lake, warehouse):
     lake.add_snapshot("POSTPAID", date(2023, 12, 2), {1: {}})
     lake.add_snapshot("POSTPAID", jan(29), {1: {}})
     plans.postpaid_backups(spark, lake.root, warehouse.root, jan(30))
-    month_end = warehouse.safekept_snapshots.read_partition(market="POSTPAID", dt=date(2023, 12, 2))
+    month_end = warehouse.safekept_snapshots.read_partition(date(2023, 12, 2))
     plans.postpaid_backups(spark, lake.root, warehouse.root, jan(31))
     lake.add_snapshot("POSTPAID", jan(29), {2: {}})
     plans.postpaid_backups(spark, lake.root, warehouse.root, jan(31))
@@ -79,6 +79,16 @@ def test_a_rerun_replaces_only_its_own_days_backup(spark, lake, warehouse):
     assert set(month_end.inputFiles()) < set(warehouse.safekept_snapshots.read().inputFiles())
 
 
+def test_safekeeping_lets_go_of_the_days_that_have_expired(spark, lake, warehouse):
+    for day in (date(2023, 12, 30), *map(jan, (18, 24, 25, 30))):
+        lake.add_snapshot("POSTPAID", day, {1: {}})
+    for run_day, kept in ((24, (18, 24)), (25, (24, 25)), (31, (25, 30))):
+        report = plans.postpaid_backups(spark, lake.root, warehouse.root, jan(run_day))
+        expected = [date(2023, 12, 30), *map(jan, kept)]
+        assert values(warehouse.safekept_snapshots.read(), "dt") == expected
+        assert values(report.where("dataset = 'safekeeping'"), "data_dt") == expected
+
+
 def test_archiving_one_day_again_leaves_the_other_days(spark, lake, warehouse):
     lake.add("account_events", [{"event_id": d, "kind": "TOPUP", "ts": at(d)} for d in (29, 30)])
     plans.archive_events(spark, lake.root, warehouse.root)

@@ -5,12 +5,7 @@ import pytest
 from subscriber_mart import plans
 from subscriber_mart.plans import daily, marts
 from subscriber_mart.sinks.warehouse import Warehouse
-from tests.support import Outage, at, fail, jan, money, rows, values
-
-
-def published_line(market: str, subscriber: int, day: int) -> dict:
-    line = {"market": market, "subscriber_id": subscriber}
-    return line | {"data_dt": jan(day), "first_seen": jan(2)}
+from tests.support import Outage, at, fail, jan, money, published_line, rows, values
 
 
 def test_each_market_gets_the_action_it_is_due(spark, lake, warehouse):
@@ -54,7 +49,7 @@ def test_a_run_waits_until_the_deadline_and_then_goes_on(spark, lake, warehouse)
     assert warehouse.check_log.read().count() == 2
 
 
-@pytest.mark.parametrize(("step", "visible"), [("publish", [1]), ("postpaid_backups", [2, 3])])
+@pytest.mark.parametrize(("step", "visible"), [("publish", [1]), ("back_up_postpaid", [2, 3])])
 def test_the_next_call_finishes_a_failed_run(spark, lake, warehouse, monkeypatch, step, visible):
     lake.add("published_view", [published_line("POSTPAID", 1, 20)])
     lake.add_snapshot("POSTPAID", jan(25), {2: {}, 3: {}})
@@ -144,3 +139,29 @@ def test_the_prepaid_mart_keeps_leavers_but_does_not_publish_them(spark, lake, w
         (2, jan(30), "ACTIVE"),
     ]
     assert rows(warehouse.prepaid_offers.read(), "subscriber_id", "offer_id") == [(2, 7)]
+
+
+def test_other_tools_find_exactly_the_current_rows(spark, lake, warehouse):
+    for day, lines in ((27, [1, 2]), (28, [2]), (29, [1, 3])):
+        lake.add_snapshot("FIXED", jan(day), dict.fromkeys(lines, {}))
+        plans.daily_refresh(spark, lake.root, warehouse.root, at(day + 2), markets=["FIXED"])
+
+    shared, view = map(spark.read.parquet, (warehouse.published.path, warehouse.fixed_view.path))
+    assert values(view, "subscriber_id") == [1, 3]
+    assert rows(shared, "market", "subscriber_id", "first_seen") == [
+        ("FIXED", 1, jan(27)),
+        ("FIXED", 3, jan(29)),
+    ]
+
+
+def test_a_market_without_a_new_snapshot_keeps_its_rows_exactly(spark, lake, warehouse):
+    kept = published_line("PREPAID", 1, 29) | {"status": " barred", "first_seen": None}
+    lake.add("published_view", [kept])
+    lake.add_snapshot("PREPAID", jan(30), {1: {}})
+
+    days = plans.next_day_refresh(spark, lake.root, warehouse.root)
+    assert rows(days, "run_dt", "action", "status", "first_seen") == [
+        (jan(30), "DERIVED_ONLY", " barred", None),
+        (jan(31), "FULL", "ACTIVE", jan(30)),
+    ]
+    assert warehouse.check_log.read().count() == 6

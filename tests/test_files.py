@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from subscriber_mart import plans, reports, streaming
+from subscriber_mart import filesystem, plans, reports, streaming
 from subscriber_mart.sinks import extracts
 from subscriber_mart.sinks.raw_files import read_raw_files, write_raw_files
 from subscriber_mart.sources import feeds
@@ -15,7 +15,7 @@ from subscriber_mart.sources.depot import FolderDepot
 from subscriber_mart.sources.lake import DELIVERY_LINES
 from subscriber_mart.sources.parsing import parse_csv, parse_scores
 from tests.awkward_lake import BROKEN_TEXTS, TEXTS
-from tests.support import HOST, at, frame, jan, money, rows, sql_rows, values
+from tests.support import HOST, Outage, at, fail, frame, jan, money, rows, sql_rows, values
 
 LINE_COLUMNS = ["uri", "delivered_at", "line_no", "line_text"]
 
@@ -92,6 +92,36 @@ def test_raw_files_keep_every_line_in_order_across_pieces(spark, tmp_path):
     assert rows(stored, *LINE_COLUMNS) == lines
 
 
+def test_pieces_are_bounded_in_bytes(spark, tmp_path):
+    lines = [(f"{HOST}/snapshots/a.csv", at(1), n, str(n) * 1_000) for n in range(1, 10)]
+    write_raw_files(frame(spark, DELIVERY_LINES, lines), str(tmp_path), bytes_per_piece=2_000)
+    assert max(file.stat().st_size for file in tmp_path.rglob("*.txt")) < 3_000
+    stored = read_raw_files(spark, str(tmp_path), [feeds.SNAPSHOT_EXTRACTS])
+    assert rows(stored, *LINE_COLUMNS) == lines
+
+
+def test_a_file_with_a_very_long_name_lands(spark, lake):
+    key = f"snapshots/{'año ' * 200}.csv"
+    lake.deliver(key, at(31), ["header", "1,2,2024-01-30,3,ACTIVE,4.00,"])
+    landed = plans.land_snapshot(spark, lake.root)
+    assert rows(landed, "uri", "rejected") == [(f"{HOST}/{key}", False)]
+
+
+def test_a_marker_keeps_its_date_however_many_fields_follow(spark, lake):
+    lake.deliver("markers/wide.csv", at(31), ["header", '"2024-01-29"' + ",x" * 20_000])
+    lake.deliver("markers/worded.csv", at(31), ["header", '"2024-01-29,or so"'])
+    markers = rows(plans.read_date_markers(spark, lake.root), "marker", "marker_dt")
+    assert markers == [("wide", jan(29)), ("worded", None)]
+
+
+def test_a_stray_file_is_not_opened_however_many_hosts_deliver(spark, lake, tmp_path):
+    depot = tmp_path / "depot"
+    for host in range(201):
+        put_file(depot, f"store://host{host}/offers/offers.csv", f"header\n{host},1,0.5\n")
+    put_file(depot, "store://host0/old/stray.csv.gz", "fails any job that opens it")
+    assert plans.land_offers(spark, lake.root, depot_dir=str(depot)).count() == 201
+
+
 def test_lines_of_a_file_read_in_many_blocks_are_numbered_in_order(spark, tmp_path):
     uri = f"{HOST}/snapshots/a b+c%20.csv"
     put_file(tmp_path, uri, "".join(f"line {number}\r\n" for number in range(1, 501)))
@@ -166,11 +196,30 @@ def test_a_published_extract_keeps_its_text_and_replaces_the_earlier_one(spark,
     texts = [text for text in TEXTS + BROKEN_TEXTS if text != ""]
     for content in (["stale"], texts):
         export = extracts.export_csv(frame(spark, schema, list(enumerate(content))), str(tmp_path))
-        extracts.publish_extract(spark, export, ["number", "text"], target)
+        extracts.publish_extract(spark, export, target, str(tmp_path / "writes"))
     published = extracts.read_extract(spark, target, schema)
     assert rows(published) == [(number, text, None) for number, text in enumerate(texts)]
 
 
+def test_an_extract_is_published_byte_for_byte_or_not_at_all(spark, tmp_path, monkeypatch):
+    def contents(folder: str) -> list[bytes]:
+        return sorted(file.read_bytes() for file in Path(folder).glob("part-*"))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 50)
+    records = frame(session, "n INT, text STRING", list(enumerate(TEXTS + BROKEN_TEXTS + [""])))
+    first, second = (extracts.export_csv(records.repartition(n), str(tmp_path)) for n in (3, 1))
+    target, workspace = str(tmp_path / "published"), str(tmp_path / "writes")
+    extracts.publish_extract(session, first, target, workspace)
+    assert contents(target) == contents(first)
+
+    move = filesystem.move
+    monkeypatch.setattr(filesystem, "move", lambda *a: (fail if a[1].endswith("new") else move)(*a))
+    with pytest.raises(Outage):
+        extracts.publish_extract(session, second, target, workspace)
+    assert contents(target) == contents(first)
+
+
 def test_a_malformed_record_of_an_extract_keeps_its_raw_text(spark, tmp_path):
     (tmp_path / "part.csv").write_text("number,text\n1,fine\nx,broken\n")
     records = extracts.read_extract(spark, str(tmp_path), "number INT, text STRING")

@@ -35,7 +35,7 @@ def test_records_damaged_in_an_extract_are_set_aside_and_lost_ones_fail_the_job(
     spark, lake, warehouse, monkeypatch
 ):
     def publish_altered(alter):
-        def publish(_spark, extract, _columns, target):
+        def publish(_spark, extract, target, _workspace):
             extracts.write_extract(alter(spark.read.csv(extract, header=True)), target)
 
         monkeypatch.setattr(extracts, "publish_extract", publish)
@@ -46,6 +46,11 @@ def test_records_damaged_in_an_extract_are_set_aside_and_lost_ones_fail_the_job(
     assert values(landed, "subscriber_id") == [1]
     assert "five" in values(warehouse.rejected_records.read(), "raw_record")[0]
 
+    publish_altered(lambda sound: sound.union(sound.replace("5", "six", "usage_mb")).distinct())
+    landed = plans.fixed_snapshot_intake(spark, lake.root, warehouse.root)
+    assert values(landed, "subscriber_id") == [1, 2]
+    assert "six" in values(warehouse.rejected_records.read(), "raw_record")[0]
+
     publish_altered(lambda records: records.limit(1))
     with pytest.raises(DataCheckError, match="lost 1 rows"):
         plans.fixed_snapshot_intake(spark, lake.root, warehouse.root)

@@ -1,14 +1,16 @@
-"""Properties of the physical plans on which the reports' scaling rests."""
+"""Properties of the physical plans on which the scaling of reports and jobs rests."""
 
 import re
 
 import pytest
 from pyspark.sql import DataFrame
 
-from subscriber_mart import reports
+from subscriber_mart import plans, reports, streaming
 from subscriber_mart.operators.freshness import rows_after_watermark
 from subscriber_mart.sources.lake import Lake
-from tests.support import jan, rows
+from tests.support import at, executed_plans, jan, rows
+
+PRODUCTS_OR_PYTHON = "CartesianProduct|NestedLoop|EvalPython|InPandas|InArrow"
 
 
 @pytest.fixture
@@ -21,10 +23,34 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("name", reports.__all__)
-def test_reports_stay_in_the_jvm_and_form_no_products(spark, sample_lake, plan_of, name):
-    plan = plan_of(getattr(reports, name)(spark, sample_lake))
-    assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas|SinglePartition", plan)
-    assert not re.search(r"ReadSchema: .*(remark|link_url)", plan)
+def test_reports_stay_in_the_jvm_and_form_no_products(spark, sample_lake, tmp_path, name):
+    ran = executed_plans(spark, tmp_path, lambda: getattr(reports, name)(spark, sample_lake))
+    assert not re.search(rf"{PRODUCTS_OR_PYTHON}|ReadSchema: .*(remark|link_url)", "".join(ran))
+    assert "SinglePartition" not in ran[-1]
+
+
+@pytest.mark.parametrize("job", [plans.whole_day_run, streaming.ingest_on_arrival])
+def test_jobs_and_streams_stay_in_the_jvm_and_form_no_products(spark, awkward_lake, tmp_path, job):
+    ran = executed_plans(spark, tmp_path, lambda: job(spark, awkward_lake))
+    assert len(ran) > 5 and not re.search(PRODUCTS_OR_PYTHON, "".join(ran))
+
+
+def test_a_later_daily_run_scans_the_whole_history_once(spark, lake, warehouse, tmp_path):
+    def next_run(day: int):
+        for market in ("FIXED", "POSTPAID", "PREPAID"):
+            lake.add_snapshot(market, jan(day), {1: {"status": str(day)}})
+        return plans.daily_refresh(spark, lake.root, warehouse.root, at(day + 1))
+
+    next_run(29)
+    ran = executed_plans(spark, tmp_path, lambda: next_run(30))
+
+    def scans(table: str, among: list[str] = ran) -> list[str]:
+        return re.findall(rf"Location: .*{table}.*\n((?:.+\n)+)", "".join(among))
+
+    undated = [s for s in scans("subscriber_snapshots") if not re.search(r"(EqualTo|In)\(dt", s)]
+    assert len(undated) == 1 and "struct<market:string,dt:date>" in undated[0]
+    assert len(scans("subscriber_snapshots", [p for p in ran if "max_by(balance" in p])) == 3
+    assert len(scans("archive/postpaid_snapshots/write=00000001")) == 1
 
 
 def test_the_served_days_reach_the_scan(spark, sample_lake, plan_of):

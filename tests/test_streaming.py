@@ -72,6 +72,17 @@ def test_a_snapshot_applied_twice_changes_nothing(spark, lake, warehouse):
     assert values(history, "valid_from") == [jan(1), jan(2), jan(3)]
 
 
+def test_a_late_correction_gives_the_batch_history(spark, lake, warehouse):
+    for day, status in ((1, "A"), (2, "A"), (3, "A"), (2, "B")):
+        lake.add_snapshot("FIXED", jan(day), {1: {"status": status}})
+        history = streaming.stream_status_history(spark, lake.root, warehouse.root)
+    assert rows(history, "valid_from", "valid_to", "status") == [
+        (jan(1), jan(2), "A"),
+        (jan(2), jan(3), "B"),
+        (jan(3), None, "A"),
+    ]
+
+
 def test_a_feed_turns_stale_even_if_nothing_at_all_is_loaded(spark, lake, warehouse):
     load = {"feed": "base", "data_day": "2024-01-20"}
     lake.add("feed_loads", [load | {"side": "SOURCE"}, load | {"side": "TARGET"}])
@@ -152,13 +163,22 @@ def test_each_delivery_under_one_name_is_staged_backed_up_and_removed(
 def test_a_failed_backup_leaves_the_delivery_in_the_inbox(
     spark, lake, warehouse, offer_inbox, monkeypatch
 ):
-    with monkeypatch.context() as patch, pytest.raises(Outage):
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated outage"):
         patch.setattr(inbox, "archive_lines", fail)
         streaming.ingest_on_arrival(spark, lake.root, warehouse.root)
     assert len(list(offer_inbox.rglob("*.txt"))) == 1
 
     assert values(streaming.ingest_on_arrival(spark, lake.root, warehouse.root), "offer_id") == [5]
     assert warehouse.consumed_deliveries("offer_stream").read().count() == 2
+    assert list(offer_inbox.iterdir()) == []
+
+
+def test_a_backlog_is_worked_off_in_groups_of_whole_deliveries(spark, lake, warehouse, offer_inbox):
+    for day in (30, 31):
+        lake.deliver("offers/offers.csv", at(day), ["header", f"1,{day},0.10"])
+    streaming.ingest_on_arrival(spark, lake.root, warehouse.root, deliveries_per_batch=2)
+    staged = rows(warehouse.delivered_offers.read(), "load", "offer_id")
+    assert staged == [("0", 5), ("0", 30), ("1", 31)]
 
 
 def test_a_half_done_batch_is_staged_once(spark, lake, warehouse, offer_inbox, monkeypatch):

@@ -3,7 +3,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from subscriber_mart.sinks.tables import AppendTable, Table, VersionedTable
+from subscriber_mart import filesystem
+from subscriber_mart.sinks.tables import AppendTable, PublishedTable, Table, VersionedTable
 from tests.support import Outage, fail, frame, jan, rows
 
 SCHEMA = "market STRING, value BIGINT"
@@ -22,7 +23,7 @@ def failing_rows(spark):
 
 
 def test_a_table_that_was_never_written_reads_as_empty(spark, tmp_path):
-    for kind in (Table, AppendTable, VersionedTable):
+    for kind in (Table, AppendTable, VersionedTable, PublishedTable):
         table = kind(spark, str(tmp_path / "missing"), SCHEMA, ["market"])
         assert (table.read().columns, table.read().count()) == (["market", "value"], 0)
 
@@ -57,7 +58,7 @@ def test_replacing_one_market_does_not_rewrite_the_others(spark, tmp_path, recor
     table.replace_partition(records(), "A")
     assert rows(table.read_partition("A")) == []
     assert table.read_partition("B").inputFiles() == files
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["market=A"] * 2
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["market_folder=A"] * 2
 
 
 def test_replacing_the_whole_table_drops_markets_that_are_gone(spark, tmp_path, records):
@@ -67,8 +68,28 @@ def test_replacing_the_whole_table_drops_markets_that_are_gone(spark, tmp_path,
     assert rows(table.read()) == [("C", 3)]
 
 
-def test_a_failed_write_or_audit_leaves_the_old_version(spark, tmp_path, records, failing_rows):
-    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["market"])
+@pytest.mark.parametrize("kind", [Table, VersionedTable, PublishedTable])
+def test_any_text_can_be_a_partitions_value(spark, tmp_path, records, kind):
+    pairs = [(text, 1) for text in ("", "__HIVE_DEFAULT_PARTITION__", "nul\0", "ñ" * 500)]
+    table = kind(spark, str(tmp_path / "table"), SCHEMA, ["market"])
+    assert rows(table.replace(records(*pairs))) == pairs
+
+
+def test_a_swap_that_was_killed_halfway_is_finished(spark, tmp_path, records, monkeypatch):
+    table = PublishedTable(spark, str(tmp_path / "table"), SCHEMA, ["market"])
+    move = filesystem.move
+    table.replace(records(("A", 1), ("B", 2)))
+    with monkeypatch.context() as patch, pytest.raises(Outage):
+        patch.setattr(filesystem, "move", lambda *arguments: fail(move(*arguments)))
+        table.replace_partition(records(("A", 3)), "A")
+    for _ in range(2):
+        table.finish_stopped_swaps()
+    assert rows(table.read()) == [("A", 3), ("B", 2)]
+
+
+@pytest.mark.parametrize("kind", [VersionedTable, PublishedTable])
+def test_a_failed_write_or_audit_changes_nothing(spark, tmp_path, records, failing_rows, kind):
+    table = kind(spark, str(tmp_path / "table"), SCHEMA, ["market"])
     table.replace(records(("A", 1)))
     with pytest.raises(Exception, match="disk on fire"):
         table.replace_partition(failing_rows, "A")
@@ -84,4 +105,4 @@ def test_a_failed_load_adds_nothing(spark, tmp_path, records, failing_rows):
         table.append(failing_rows)
     assert rows(table.append(records(("A", 2)))) == [("A", 2)]
     assert rows(table.read()) == [("A", 1), ("A", 2)]
-    assert rows(table.read(after_write=1)) == [("A", 2)]
+    assert rows(table.read_loads(after_write=1)) == [("A", 2)]
