@@ -41,7 +41,8 @@ def made_up_page(draw: random.Random, style: int) -> str:
         return draw.choice(
             [long] * 4
             + [f"<p>{short}</p>", f"<p>{short} {link}</p>", f"<h2>{short}</h2>{long}"]
-            + [f"<ul><li>{short}<li>{short} {link}</ul>", f"<div>{text(20, 90, ARTICLE_WORD)}</div>"]
+            + [f"<ul><li>{short}<li>{short} {link}</ul>"]
+            + [f"<div>{text(20, 90, ARTICLE_WORD)}</div>"]
             + marked_only
         )
 
@@ -49,7 +50,8 @@ def made_up_page(draw: random.Random, style: int) -> str:
         return part("div", "advert", text(2, 16))
 
     def comment() -> str:
-        return f'<div><div><a href="/">{text(1, 2)}</a> {text(0, 3)}</div><p>{text(3, 50)}</p></div>'
+        byline = f'<a href="/">{text(1, 2)}</a> {text(0, 3)}'
+        return f"<div><div>{byline}</div><p>{text(3, 50)}</p></div>"
 
     passages = [passage() for _ in range(draw.randint(0, 9))]
     passages.append(f"<p>{text(60 if style == 2 else 1, 150, ARTICLE_WORD)}</p>")

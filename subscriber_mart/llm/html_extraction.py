@@ -21,7 +21,9 @@ from subscriber_mart.llm.words import text_function
 MAX_DEPTH, MIN_LEAF_ROWS = 8, 3
 
 
-def with_main_text(pages: DataFrame, tree: Tree | None = None, *, html_col: str = "html") -> DataFrame:
+def with_main_text(
+    pages: DataFrame, tree: Tree | None = None, *, html_col: str = "html"
+) -> DataFrame:
     """``pages`` with their main ``text``: the blocks that the tree keeps, joined by single spaces.
 
     Character references are decoded. Null, empty and article-less pages give an empty text, and
@@ -52,11 +54,14 @@ def page_blocks(pages: DataFrame, *, id_col: str = "page_id", html_col: str = "h
     return numbered.select(id_col, "position", "block.*")
 
 
-def fit_tree(blocks: DataFrame, label_col: str = "is_main", max_training_rows: int = 50_000) -> Tree:
+def fit_tree(
+    blocks: DataFrame, label_col: str = "is_main", max_training_rows: int = 50_000
+) -> Tree:
     """Learn from at most ``max_training_rows`` of labelled `page_blocks`, drawn by their hashes."""
     labelled = blocks.dropna(subset=[*Features._fields, label_col])
     drawn = labelled.orderBy(F.xxhash64(*blocks.columns)).limit(max_training_rows)
-    return _fit([(row[:-1], row[-1]) for row in drawn.select(*Features._fields, label_col).collect()])
+    sample = drawn.select(*Features._fields, label_col).collect()
+    return _fit([(row[:-1], row[-1]) for row in sample])
 
 
 @cache

@@ -29,7 +29,7 @@ def measure(
     source_col: str = "source",
     seed: int = 0,
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``source``, random ``key`` and ``size`` in words, as a stored table."""
+    """Store each row's ``doc_id``, ``source``, random ``key`` and ``size`` in words."""
     return store(
         docs.select(
             F.col(id_col).alias("doc_id"),

@@ -140,7 +140,7 @@ def join_intervals(
 
 
 def verify(text: str, claims: Sequence[dict], similarity: PassageSimilarity) -> Iterator[Finding]:
-    """The passages that the claims' excerpts confirm, and then the stretches that are still open."""
+    """The passages that the claims' excerpts confirm, and then the stretches still open."""
     sourced = [claim for claim in claims if claim["excerpt"] is not None]
     words = Words([text, *(claim["excerpt"] for claim in sourced)])
     sequence = RangeHashes(words.hashes)

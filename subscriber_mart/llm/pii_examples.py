@@ -17,11 +17,12 @@ SYLLABLES = "ba cor del fi gan hol jo ka lem mi nor ok pa quin ros sa tev ul vin
 COMMON_WORDS = """
     a about and are as at be by for from in is it name new of on one that the this to was we with
     der die und von mit de la le les et un el los que y""".split()
+TITLES = "Mr Mr. Mrs. Ms. Dr Dr. Prof. Herr Frau Mme Señor".split()
 STREET_KINDS = "Street St Road Avenue Ave Lane Drive Boulevard".split()
 SECRET_NAMES = "password passwd pwd passphrase secret token api_key apikey access_token".split()
 
 INTRODUCTIONS = (
-    *(f"{title} {{person}}" for title in "Mr Mr. Mrs. Ms. Dr Dr. Prof. Herr Frau Mme Señor".split()),
+    *(f"{title} {{person}}" for title in TITLES),
     *(f"{field}: {{person}}\n" for field in "Name Author Patient Customer Contact Signed".split()),
     "my name is {person}",
     "their name is {person}",
@@ -37,7 +38,14 @@ INTRODUCTIONS = (
     "me llamo {person}",
 )
 ADDRESSES = ("lives at {address}", "Address: {address},", "ship to {address}", "{address}")
-ASSIGNMENTS = ("={secret}", ' = "{secret}"', ": {secret}", " = {secret}", '="{secret}"', " is {secret}")
+ASSIGNMENTS = (
+    "={secret}",
+    ' = "{secret}"',
+    ": {secret}",
+    " = {secret}",
+    '="{secret}"',
+    " is {secret}",
+)
 OTHER_MENTIONS = (
     "made by {thing}",
     "this is {thing}",
@@ -67,9 +75,10 @@ def _example(draw: random.Random) -> tuple[str, list[Span]]:
     given = draw.choice(GIVEN_NAMES) if draw.random() < 0.3 else _word(draw).title()
     family, thing = _word(draw).title(), _word(draw).title()
     secret, code = _code(draw), _code(draw)
+    things = (f"{_word(draw).title()} {thing}", thing, _word(draw).title(), _word(draw).upper())
     choices = {
         "person": (f"{given} {family}", family),
-        "thing": (f"{_word(draw).title()} {thing}", thing, _word(draw).title(), _word(draw).upper()),
+        "thing": things,
         "address": (f"{draw.randrange(999)} {_word(draw).title()} {draw.choice(STREET_KINDS)}",),
         "number": [str(draw.randrange(10**digits)) for digits in (1, 2, 3, 4, 16)],
         "secret": (secret,),

@@ -101,7 +101,7 @@ def embedding_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def html_extraction(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each page's article, without menus, adverts, comments and the like."""
     extracted = with_main_text(read_table(spark, corpus_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "CAST(length(text) AS BIGINT) AS n_chars")
 
 
 def sharding(spark: SparkSession, corpus_dir: str) -> DataFrame:

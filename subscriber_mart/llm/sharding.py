@@ -20,7 +20,7 @@ from subscriber_mart.llm.frames import hash_range, store, unused_name, with_pref
 MAX_SHARDS = 2**18
 HISTOGRAM_BITS = 12
 
-# Along a dimension a row's position is its coordinate, then a hash of its group, then one of its id.
+# A row's position along a dimension is its coordinate, then hashes of its group and of its id.
 COORDINATE_BITS, GROUP_BITS, ID_BITS = 20, 26, 16
 
 # As shares of a shard: how near a cut must come to the median, and the largest group kept whole.

@@ -64,9 +64,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id it can reach.
 
-    Rows are linked as by `fingerprint_links`, which takes the ``search`` options. All null and blank
-    texts share fingerprint 0 and so a component. Repeated rows each get a row. A null id links
-    like any other but names no component, so a component of null ids alone has a null id.
+    Rows are linked as by `fingerprint_links`, which takes the ``search`` options. All null and
+    blank texts share fingerprint 0 and so a component. Repeated rows each get a row. A null id
+    links like any other but names no component, so a component of null ids alone has a null id.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     prints = store(
         docs.select(

@@ -29,8 +29,8 @@ MAX_SWEEPS, STEP_TOLERANCE = 60, 0.005
 # How far, as a deviance, a feature's share of a category must exceed chance (about p = 0.001).
 MIN_EVIDENCE = 10.0
 
-# A column of a design matrix: its non-zero rows and their values.
-SparseColumn = tuple[np.ndarray, np.ndarray]
+# For each column of a design matrix, its non-zero rows and their values.
+SparseMatrix = Sequence[tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -91,8 +91,8 @@ def fit_chain(
     )
     hashes = _telling_features(sample, len(categories), max_features)
     features = KeyIndex(hashes)
-    columns_of = text_function(lambda texts: _lists(*_present(features, texts), texts), "array<long>")
-    matrix = sample.select(F.xxhash64("text").alias("key"), "flags", columns_of("text").alias("has"))
+    has = text_function(lambda texts: _lists(*_present(features, texts), texts), "array<long>")
+    matrix = sample.select(F.xxhash64("text").alias("key"), "flags", has("text").alias("has"))
     weights = _fit_links(matrix.toArrow().sort_by("key"), len(hashes), len(categories), folds)
     return ClassifierChain(tuple(categories), features, weights)
 
@@ -126,7 +126,7 @@ def drop_toxic(
     return docs.where(~_is_rejected(chain.scores(text_col), reject, threshold, text_col))
 
 
-def fit_logistic(columns: Sequence[SparseColumn], labels: np.ndarray, used: np.ndarray) -> np.ndarray:
+def fit_logistic(columns: SparseMatrix, labels: np.ndarray, used: np.ndarray) -> np.ndarray:
     """L1-penalised logistic regression on the ``used`` rows, by coordinate descent."""
     weights, margins = np.zeros(len(columns)), np.zeros(len(labels))
     for sweep in range(MAX_SWEEPS):
@@ -146,7 +146,7 @@ def fit_logistic(columns: Sequence[SparseColumn], labels: np.ndarray, used: np.n
     return weights
 
 
-def out_of_fold(columns: Sequence[SparseColumn], labels: np.ndarray, folds: np.ndarray) -> np.ndarray:
+def out_of_fold(columns: SparseMatrix, labels: np.ndarray, folds: np.ndarray) -> np.ndarray:
     """Each row's probability from a model that has seen no row of its fold."""
     margins = np.zeros(len(labels))
     for fold in np.unique(folds):
