@@ -20,6 +20,8 @@ STRETCHES_AT_ONCE = 2**12
 _SHUFFLE = np.uint32(GOLDEN >> 32)
 _UNSHUFFLE = np.uint32(pow(GOLDEN >> 32, -1, 2**32))
 
+Document = tuple[int, int]
+
 
 @dataclass(frozen=True)
 class PassageSimilarity:
@@ -38,17 +40,34 @@ class PassageSimilarity:
 
 
 class Match(NamedTuple):
-    """A window of a document, and the first window in the corpus that has the same min-hash."""
+    """A window of a document, and the first window in the corpus that has the same ``value``."""
 
     first: int
     last: int
+    start: int
+    end: int
+    value: int
     source_order: int
     source_digest: int
     source_first: int
     source_last: int
     source_start: int
     source_end: int
-    value: int
+
+    @property
+    def source(self) -> Document:
+        return self.source_order, self.source_digest
+
+    def agrees_with(self, other: "Match") -> bool:
+        """Whether both point to overlapping windows of one source."""
+        return (
+            self.source_digest == other.source_digest
+            and self.source_first <= other.source_last
+            and other.source_first <= self.source_last
+        )
+
+    def claim(self, last: int) -> "Claim":
+        return Claim(self.first, last, *self.source, self.source_start, self.source_end)
 
 
 class Claim(NamedTuple):
@@ -72,6 +91,11 @@ class Finding(NamedTuple):
     stretch: int | None = None
 
 
+def packed(low, high):
+    """Both ends of a range in one number, which halves the cost of shuffling them."""
+    return low << 32 | high
+
+
 def compact_windows(words: Words, similarity: PassageSimilarity) -> tuple[np.ndarray, ...]:
     """The min-hash, first stretch and last stretch of every window under every hash function."""
     shingles = RangeHashes(words.hashes).runs(similarity.shingle_words)
@@ -111,32 +135,51 @@ def cartesian_nodes(
 
 
 def join_intervals(
-    document: tuple[int, int], matches: Iterable[Match], similarity: PassageSimilarity
-) -> list[Claim]:
+    document: Document, matches: Iterable[Match], similarity: PassageSimilarity
+) -> tuple[list[Claim], list[tuple[int, int, int]]]:
     """Sweep a document's matches for stretches at which enough of them overlap in both texts.
 
-    Parts of a stretch may have been seen first in different places, so that the matches of its
-    copies point elsewhere. If all its min-hashes recur, it is claimed for an unknown source.
+    Parts of a stretch may have been seen first in different places, so that its matches disagree.
+    Each such overlap is returned as a joint window: a value, stretches and characters. If all the
+    stretch's min-hashes recur, it is also claimed for an unknown source.
     """
-    claims, active = [], []
+    claims, joint, active, needed = [], [], [], similarity.agreeing_hashes
     for match in sorted(matches):
-        active = [other for other in active if other.last >= match.first] + [match]
-        source = match[2:4]
-        agreeing = [
-            other.last
-            for other in active
-            if other[2:4] == source
-            and other.source_first <= match.source_last
-            and match.source_first <= other.source_last
-        ]
-        if source != document and len(agreeing) >= similarity.agreeing_hashes:
-            last = min(match.last, sorted(agreeing)[-similarity.agreeing_hashes])
-            claims.append(Claim(match.first, last, *source, match.source_start, match.source_end))
+        active = [other for other in active if other.last >= match.first]
+        agreeing = [match.last]
+        for other in active:
+            if match.agrees_with(other):
+                agreeing.append(other.last)
+            else:
+                stretches = packed(match.first, min(match.last, other.last))
+                characters = packed(match.start, min(match.end, other.end))
+                joint.append((match.value ^ other.value, stretches, characters))
+        active.append(match)
+
+        if len(agreeing) >= needed and match.source != document:
+            claims.append(match.claim(min(match.last, sorted(agreeing)[-needed])))
         if len(active) == similarity.hashes:
-            firsts = sum(other[2:5] == (*document, other.first) for other in active)
-            if firsts < similarity.agreeing_hashes:
+            firsts = [one for one in active if one.source_first == one.first]
+            if sum(one.source == document for one in firsts) < needed:
                 claims.append(Claim(match.first, min(other.last for other in active)))
-    return list(_merge_claims(claims, similarity.min_words))
+    return list(merge_claims(claims, similarity.min_words)), joint
+
+
+def merge_claims(claims: Iterable[Claim], reach: int) -> Iterator[Claim]:
+    """Of claims in order, unite those within ``reach`` whose excerpts of one source meet."""
+    latest = {}
+    for claim in claims:
+        source = claim.source_order, claim.source_digest
+        if (other := latest.get(source)) is not None:
+            start, end = other.source_start, other.source_end
+            sources_meet = claim.source_start <= end and start <= claim.source_end
+            if sources_meet and claim.first <= other.last + reach:
+                start, end = min(start, claim.source_start), max(end, claim.source_end)
+                claim = Claim(other.first, max(other.last, claim.last), *source, start, end)
+            else:
+                yield other
+        latest[source] = claim
+    yield from latest.values()
 
 
 def verify(text: str, claims: Sequence[dict], similarity: PassageSimilarity) -> Iterator[Finding]:
@@ -167,22 +210,6 @@ def verify(text: str, claims: Sequence[dict], similarity: PassageSimilarity) ->
         yield Finding(*span, stretch=hashed)
 
 
-def _merge_claims(claims: list[Claim], reach: int) -> Iterator[Claim]:
-    latest = {}
-    for claim in claims:
-        source = claim[2:4]
-        if (other := latest.get(source)) is not None:
-            start, end = other.source_start, other.source_end
-            sources_meet = claim.source_start <= end and start <= claim.source_end
-            if sources_meet and claim.first <= other.last + reach:
-                start, end = min(start, claim.source_start), max(end, claim.source_end)
-                claim = Claim(other.first, max(other.last, claim.last), *source, start, end)
-            else:
-                yield other
-        latest[source] = claim
-    yield from latest.values()
-
-
 def _alike_passages(
     shingles: np.ndarray,
     stretches: np.ndarray,

@@ -6,13 +6,14 @@ interval join finds the stretches that agree under enough hash functions, and th
 similarity decides.
 
 A window is joined only with the first that has its value, so a passage in a million documents makes
-a million rows. That first window may share just a part of a passage. Stretches left open in this
-way are settled by their full hashes.
+a million rows, and each is compared with the copy that stays. A common phrase may have been seen
+first in an unrelated text, so overlapping windows that point to different places are joined again
+on both their values. Stretches that are still open then are settled by their full hashes.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
+from itertools import islice, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +32,13 @@ from subscriber_mart.llm.frames import (
     with_lookup,
 )
 from subscriber_mart.llm.passages import (
+    Document,
     Match,
     PassageSimilarity,
     compact_windows,
     join_intervals,
+    merge_claims,
+    packed,
     verify,
 )
 from subscriber_mart.llm.spans import NO_SPANS, merged, replace_spans
@@ -46,7 +50,8 @@ EXCERPT = [*SOURCE, "source_start", "source_end"]
 
 _KEY = "doc_order long, doc_digest long"
 _WINDOWS = f"value long, {_KEY}, stretches long, characters long, salt long"
-_CLAIMS = f"{_KEY}, first int, last int, " + ", ".join(f"{name} long" for name in EXCERPT)
+_CLAIM = "struct<first int, last int, " + ", ".join(f"{name} long" for name in EXCERPT) + ">"
+_SWEPT = f"{_KEY}, claim {_CLAIM}, joint struct<value long, stretches long, characters long>"
 _FINDINGS = f"{_KEY}, start int, end int, source_order long, source_digest long, stretch long"
 
 
@@ -114,7 +119,7 @@ def _shared_windows(texts: DataFrame, similarity: PassageSimilarity) -> DataFram
 def _to_windows(
     similarity: PassageSimilarity, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Windows, with both ends of their stretches and of their characters packed into one number.
+    """Each window with its value, its stretches and their characters.
 
     A value that recurs within the batch is known to be shared. One of its windows has salt 0, to
     meet those of other batches, and the rest are scattered, so no value can crowd a task.
@@ -125,9 +130,9 @@ def _to_windows(
             words = Words(chunk)
             values, firsts, lasts = compact_windows(words, similarity)
             rows = words.text_of[firsts]
-            stretches = (firsts - words.bounds[rows]) << 32 | (lasts - words.bounds[rows])
+            stretches = packed(firsts - words.bounds[rows], lasts - words.bounds[rows])
             ends = words.end_in_text(lasts + similarity.min_words - 1)
-            characters = words.start_in_text(firsts) << 32 | ends
+            characters = packed(words.start_in_text(firsts), ends)
             parts.append(np.stack([values.view(np.int64), rows + done, stretches, characters]))
             done += len(chunk)
         values, rows, stretches, characters = np.concatenate(parts, axis=1)
@@ -144,31 +149,47 @@ def _to_windows(
 
 
 def _claims(shared: DataFrame, similarity: PassageSimilarity) -> DataFrame:
-    def ends(packed: str) -> list[Column]:
-        return [F.shiftright(packed, 32), F.col(packed).bitwiseAND(2**32 - 1)]
+    """What is to be verified: claims from matches that agree, and from matches of joint windows."""
 
-    def join_matches(batch: pa.RecordBatch) -> Iterator[tuple]:
-        documents = zip(*(batch[name].to_pylist() for name in DOCUMENT), strict=True)
-        for document, numbers in zip(documents, batch["matches"], strict=True):
-            rows = numbers.values.to_numpy().reshape(-1, len(Match._fields)).tolist()
-            for claim in join_intervals(document, map(Match._make, rows), similarity):
-                yield *document, *claim
+    def sweep(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for document, matches in _each_document(batch):
+            claims, joint = join_intervals(document, matches, similarity)
+            yield from ((*document, *pair) for pair in zip_longest(claims, joint))
+
+    def claim_each(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for document, matches in _each_document(batch):
+            claims = (one.claim(one.last) for one in sorted(matches) if one.source != document)
+            for claim in merge_claims(claims, similarity.min_words):
+                yield *document, claim, None
+
+    swept = store(_map_rows(_matches(shared), sweep, _SWEPT))
+    joint = swept.where("joint IS NOT NULL").select(*DOCUMENT, "joint.*")
+    further = store(_map_rows(_matches(joint), claim_each, _SWEPT))
+    return swept.union(further).where("claim IS NOT NULL").select(*DOCUMENT, "claim.*")
+
+
+def _matches(windows: DataFrame) -> DataFrame:
+    """For each document, the numbers of all its `Match`es end to end."""
+
+    def ends(prefix: str) -> Iterator[Column]:
+        for name in (f"{prefix}stretches", f"{prefix}characters"):
+            yield from (F.shiftright(name, 32), F.col(name).bitwiseAND(2**32 - 1))
 
     first = F.min(F.struct(*DOCUMENT, "stretches", "characters"))
-    sources = store(shared.groupBy("value").agg(first.alias("source")))
-    match = F.array(
-        *ends("stretches"),
-        *(f"source.{name}" for name in DOCUMENT),
-        *ends("source.stretches"),
-        *ends("source.characters"),
-        "value",
-    )
-    matches = (
-        shared.join(sources, "value")
+    sources = store(windows.groupBy("value").agg(first.alias("source")))
+    match = F.array(*ends(""), "value", *(f"source.{name}" for name in DOCUMENT), *ends("source."))
+    return (
+        windows.join(sources, "value")
         .groupBy(*DOCUMENT)
         .agg(F.flatten(F.collect_set(match)).alias("matches"))
     )
-    return store(_map_rows(matches, join_matches, _CLAIMS))
+
+
+def _each_document(batch: pa.RecordBatch) -> Iterator[tuple[Document, Iterator[Match]]]:
+    documents = zip(*(batch[name].to_pylist() for name in DOCUMENT), strict=True)
+    for document, numbers in zip(documents, batch["matches"], strict=True):
+        rows = numbers.values.to_numpy().reshape(-1, len(Match._fields)).tolist()
+        yield document, map(Match._make, rows)
 
 
 def _verified(claims: DataFrame, texts: DataFrame, similarity: PassageSimilarity) -> DataFrame:
