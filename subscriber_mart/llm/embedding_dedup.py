@@ -2,8 +2,9 @@
 
 A cosine threshold is a radius on the unit sphere. Each vector lives in the cell of its nearest
 pivot. By the triangle inequality, a neighbour can live in another cell only if that cell's pivot
-is at most two radii further away than its own, so only then is the vector copied there as a guest.
-The cells are then joined independently, and each pair is seen once.
+is at most two radii further away than its own, and the boundary between the two at most one radius.
+Only then is the vector copied there as a guest. The cells are joined independently, and each pair
+is seen once.
 
 How much that prunes depends on the data. Vectors spread evenly over many dimensions are about
 equally far from all pivots, and then any exact join compares nearly all pairs.
@@ -47,7 +48,8 @@ def near_duplicate_vectors(
 
     Vectors that are null, empty or zero, or that hold a null or non-finite number, link with
     nothing; neither do vectors of different lengths. Repeated rows each get a row and link with
-    each other. A null id names no component and is never kept. Other columns are ignored.
+    each other. A null id names no component and is never kept. Other columns are ignored, and no
+    rows give no rows.
     """
     vector = F.col(vector_col)
     rows = vectors.select(
@@ -126,15 +128,21 @@ def _to_cells(
 def _memberships(
     units: np.ndarray, centres: np.ndarray, radius: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    distances = np.sqrt(np.maximum(2 - 2 * units @ centres.T, 0))
+    distances = _distances(units, centres)
     homes = distances.argmin(axis=1)
-    is_near = distances <= distances.min(axis=1, keepdims=True) + 2 * radius
+    own = distances.min(axis=1, keepdims=True)
+    apart = _distances(centres[homes], centres) + SLACK
+    is_near = (distances - own <= 2 * radius) & (distances**2 - own**2 <= 2 * radius * apart)
     # Of two cells only one sends guests to the other. Parity shares the hosting evenly.
     steps = np.arange(len(centres)) - homes[:, None]
     is_host = (steps > 0) == (steps % 2 == 1)
     return homes, is_near & is_host
 
 
+def _distances(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * units @ centres.T, 0))
+
+
 def _link(min_cosine: float, rows: pa.Table, is_left: np.ndarray, is_right: np.ndarray) -> pa.Table:
     """For each linked node ``b`` of a tile, the rows that it links with and its root ``a``."""
     nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
