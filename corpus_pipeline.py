@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, corpus_dir)``. Its result is written as Parquet to the folder in
 ``spark.checkpoint.dir`` and read back for the next, so a lost executor repeats part of one stage.
+
+Every stage reads whole texts, carries extra columns along, and gives no rows for no rows. A null id
+counts as the last, a null source as a source of its own, and other nulls do not matter. Of repeated
+rows, one is left after the second stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession

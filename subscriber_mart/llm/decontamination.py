@@ -57,7 +57,8 @@ def with_benchmark_matches(
     null or shorter than ``min_item_words`` match nothing, nor do null and empty texts. Every row
     stays, repeats too. Other columns are kept, and one named ``matches`` is replaced.
 
-    The benchmark is indexed in blocks of ``block_chars``, and the corpus is scanned once for each.
+    The benchmark is indexed in blocks of ``block_chars``, and the whole texts, however long, are
+    scanned once for each. An empty benchmark matches nothing, and no rows give no rows.
     """
     finders = _finders(benchmark, tolerance, block_chars)
     matched = docs.withColumn("matches", next(finders)(text_col))

@@ -28,7 +28,8 @@ def with_main_text(
 
     Character references are decoded. Null, empty and article-less pages give an empty text, and
     broken markup is read as far as it makes sense. Every row stays, repeats too. Other columns are
-    kept, and one named ``text`` is replaced.
+    kept, and one named ``text`` is replaced. Pages of any length and depth are read whole, and no
+    rows give no rows.
     """
     tree = tree or default_tree()
 

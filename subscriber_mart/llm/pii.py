@@ -42,6 +42,7 @@ def with_personal_data(
     The `PATTERN_KINDS` come first, then the tagger's, each by start. Pattern spans of different
     kinds may overlap; a tagged span that lies within them is left out. Null and empty texts have
     no spans. Every row stays, repeats too. Other columns are kept, but ``spans`` is replaced.
+    Texts of any length are read whole, and no rows give no rows.
     """
     find = text_function(partial(_find, tagger or default_tagger()), SPANS)
     return docs.withColumn("spans", find(text_col))

@@ -65,7 +65,8 @@ def assign_shards(
     and get a slot each.
 
     Null and non-finite coordinates count as the lowest, and a null size as 0. With few rows some
-    shards stay empty. Other columns are kept, and those named ``shard`` or ``slot`` are replaced.
+    shards stay empty, and with none all do. Other columns are kept, and those named ``shard`` or
+    ``slot`` are replaced.
     """
     kinds = [field.dataType for field in rows.select(*dimensions).schema]
     values = F.array(*map(_as_number, dimensions, kinds))

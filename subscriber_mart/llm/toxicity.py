@@ -108,7 +108,8 @@ def with_toxicity(
     """``docs`` with ``scores``, and ``rejected`` if one named in ``reject`` is over ``threshold``.
 
     Every row stays, repeats too. Null and empty texts are scored but never rejected. Other columns
-    are kept, and those named ``scores`` or ``rejected`` are replaced.
+    are kept, and those named ``scores`` or ``rejected`` are replaced. Texts of any length are read
+    whole, and no rows give no rows.
     """
     scored = docs.withColumn("scores", chain.scores(text_col))
     return scored.withColumn("rejected", _is_rejected(F.col("scores"), reject, threshold, text_col))
