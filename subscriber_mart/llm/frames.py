@@ -10,10 +10,12 @@ from subscriber_mart.functions.columns import all_of
 from subscriber_mart.session import materialize
 
 # Shuffles are released once their table is written. Python gets small batches, since it works
-# beside sorts and joins that fill the executor's heap.
+# beside sorts and joins that fill the executor's heap. Aggregates over hashes have far more groups
+# than Spark's first, small hash map holds, so they do not look there.
 WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 DOCUMENT = ("doc_order", "doc_digest")
 LAST = 2**63 - 1

@@ -42,7 +42,7 @@ def drop_repeated_lines(
     replaces a column of that name; other columns are kept. No row is dropped: a null text stays
     null and a text may become empty. Blank lines always stay. A line shorter than a shingle only
     matches its equals. Null ids come last, and rows equal in id and text are one document, so they
-    keep the same lines.
+    keep the same lines. Lines of any length are compared whole, and no rows give no rows.
     """
     key = document_key(id_col, text_col)
     split = F.split(text_col, "\n")
@@ -51,13 +51,14 @@ def drop_repeated_lines(
         .select(*DOCUMENT, F.posexplode_outer("lines").alias("position", "line"))
         .withColumn("node", F.xxhash64("line"))
     )
-    signatures = store(band_keys(lines.where(F.col("line").rlike(r"\S")), similarity))
-    members = store(_shared_buckets(signatures))
-    contested = members.select("node").union(signatures.where("copies > 1").select("node"))
-    places = lines.join(lookup_table(contested.distinct()), "node", "left_semi")
-    places = store(places.select("node", "line", F.struct(*DOCUMENT, "position").alias("place")))
-
-    links = _similar_lines(members, store(places.select("node", "line").distinct()), similarity)
+    has_ink = (F.ascii("line") > 32) | F.col("line").rlike(r"\S")
+    signatures = store(band_keys(lines.where(has_ink), similarity))
+    repeated = signatures.where("copies > 1").select("node", "copies")
+    members = store(_shared_buckets(signatures, repeated))
+
+    places = store(_contested_places(lines, members, repeated))
+    texts = store(places.select("node", "line").dropna().distinct())
+    links = _similar_lines(members, texts, similarity)
     firsts = places.groupBy("node").agg(F.min("place").alias("kept"))
     removed = (
         places.join(smallest_in_component(firsts, links, "kept"), "node")
@@ -77,16 +78,32 @@ def drop_repeated_lines(
     return with_lookup(docs, lookup_table(removed), key, columns)
 
 
-def _shared_buckets(signatures: DataFrame) -> DataFrame:
+def _shared_buckets(signatures: DataFrame, repeated: DataFrame) -> DataFrame:
     """The lines of the buckets that hold several, with their ``leader``: the most copied one."""
-    banded = signatures.select("node", "copies", F.explode("buckets").alias("bucket"))
+    banded = signatures.select("node", F.explode("buckets").alias("bucket"))
     shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
     members = store(banded.join(lookup_table(shared), "bucket", "left_semi"))
-    rank = F.shiftleft("copies", 20) + F.col("node").bitwiseAND(2**20 - 1)
-    buckets = members.groupBy("bucket").agg(
-        F.max_by("node", rank).alias("leader"), F.count("*").alias("crowd")
+    rank = F.shiftleft(F.coalesce("copies", F.lit(1)), 20) + F.col("node").bitwiseAND(2**20 - 1)
+    buckets = (
+        members.join(repeated, "node", "left")
+        .groupBy("bucket")
+        .agg(F.max_by("node", rank).alias("leader"), F.count("*").alias("crowd"))
+    )
+    return members.join(store(buckets), "bucket")
+
+
+def _contested_places(lines: DataFrame, members: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each ``place`` of a line that is repeated or, and then with its text, shares a bucket."""
+    contested = (
+        members.unionByName(repeated, allowMissingColumns=True)
+        .groupBy("node")
+        .agg((F.count("bucket") > 0).alias("needs_text"))
+    )
+    return lines.join(lookup_table(contested), "node").select(
+        "node",
+        F.struct(*DOCUMENT, "position").alias("place"),
+        F.when(F.col("needs_text"), F.col("line")).alias("line"),
     )
-    return members.drop("copies").join(store(buckets), "bucket")
 
 
 def _similar_lines(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:

@@ -4,20 +4,21 @@ Shingles are cut from UTF-16, where finding a character does not mean walking up
 beyond the basic plane, such as an emoji, therefore counts as two.
 """
 
+import math
 from dataclasses import dataclass
-from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHARACTER_BYTES = 2
 HASH_RANGE = 2**31
+SECTION_BANDS = 2
 SKETCH_WORDS = 16
 
 # Of a long line, the shingles with the lowest hashes are tried as minima: this many for each bin.
 SHINGLES_PER_BIN = 4
-# Where, as shares of its length, a line is probed for repeating itself.
-PROBES = (0.3, 0.5, 0.7, 0.9)
+# A line repeats itself if two of three snippets of this size occur earlier in it.
+PROBE_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -30,45 +31,48 @@ class LineSimilarity:
     rows: int = 4
 
     def recall(self, similarity: float) -> float:
-        """The chance that two lines of this similarity share a band."""
+        """About the chance that two lines of this similarity share a band."""
         return 1 - (1 - similarity**self.rows) ** self.bands
 
 
 def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """For each distinct ``node``, its ``copies`` and the ``buckets`` of its ``line``.
+    """For each distinct ``node`` of ``line``, a row of ``buckets`` per section of its signature.
 
     This is one-permutation hashing: a shingle falls into one bin of the signature, and the smallest
     of a bin wins. High hashes of a long line next to never do, and are spared the running minima.
-    An empty bin takes the smallest of all shingles under a hash of its own.
+    An empty bin takes the smallest of its section under a hash of its own. One of a node's rows
+    counts its ``copies``, and the others have 0.
     """
-    bins, width = similarity.bands * similarity.rows, similarity.shingle_chars
+    width, rows = similarity.shingle_chars, similarity.rows
+    sections, bins = math.ceil(similarity.bands / SECTION_BANDS), SECTION_BANDS * rows
     characters, offset, shingle, value = map(F.col, ("characters", "offset", "shingle", "value"))
+    ceiling = _ceiling(F.col("line"), characters, sections * bins * SHINGLES_PER_BIN)
     contenders = (
-        lines.select("node", _characters("line").alias("characters"))
-        .withColumn("ceiling", _ceiling(characters, width, bins * SHINGLES_PER_BIN))
+        lines.withColumn("characters", _characters("line"))
+        .select("node", characters, ceiling.alias("ceiling"))
         .withColumn("offset", F.explode_outer(_offsets(characters, width)))
         .withColumn("shingle", _shingle(characters, offset, width))
         .withColumn("value", F.shiftrightunsigned(shingle, 33))
         .where("value <= ceiling OR offset = 1")
-        .withColumns({"bin": value % bins, "value": value.bitwiseOR(-HASH_RANGE)})
+        .withColumn("section", shingle.bitwiseAND(HASH_RANGE - 1) % sections)
+        .withColumn("bin", value % bins)
     )
 
     # Only bit operations are used here, since checked arithmetic is several times slower.
     def minimum(number: int) -> Column:
         turn = number * 64 // bins
         rotated = F.shiftleft(shingle, turn).bitwiseOR(F.shiftrightunsigned(shingle, 64 - turn))
-        rehashed = F.shiftrightunsigned(rotated, 33).bitwiseXOR(Random(number).getrandbits(31))
-        return F.min(F.call_function("if", F.col("bin") == number, value, rehashed))
+        own, other = value.bitwiseOR(-HASH_RANGE), F.shiftrightunsigned(rotated, 33)
+        return F.min(F.call_function("if", F.col("bin") == number, own, other))
 
-    bands = similarity.bands
-    keys = (F.xxhash64(F.lit(band), *map(minimum, range(band, bins, bands))) for band in range(bands))
-    return contenders.groupBy("node").agg(
+    keys = (F.xxhash64(*map(minimum, range(first, first + rows))) for first in range(0, bins, rows))
+    return contenders.groupBy("node", "section").agg(
         F.count_if(offset == 1).alias("copies"), F.array(*keys).alias("buckets")
     )
 
 
 def parity_sketches(texts: DataFrame, width: int) -> DataFrame:
-    """Each ``node``'s ``sketch``: its count of distinct shingles, and bits that each flips one of."""
+    """Each ``node``'s ``sketch``: how many distinct shingles it has, and the bits they flip."""
     shingles = texts.select("node", _shingles("line", width).alias("shingles")).select(
         "node", F.explode_outer(F.array_distinct("shingles")).alias("shingle")
     )
@@ -102,17 +106,19 @@ def with_jaccard(pairs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _ceiling(characters: Column, width: int, wanted: int) -> Column:
+def _ceiling(line: Column, characters: Column, wanted: int) -> Column:
     """The hash under which about ``wanted`` shingles fall, unless the line repeats itself."""
-    count = F.length(characters) / CHARACTER_BYTES
+    count, data = F.length(characters) / CHARACTER_BYTES, line.cast("binary")
 
     def recurs(share: float) -> Column:
-        start = F.floor((count - width) * share).cast("int") * CHARACTER_BYTES
-        earlier = F.substring(characters, 1, start + (width - 1) * CHARACTER_BYTES)
-        return F.contains(earlier, F.substring(characters, start + 1, width * CHARACTER_BYTES))
-
-    takes_all = (count <= wanted) | (sum(recurs(share).cast("int") for share in PROBES) > 1)
-    return F.when(takes_all, HASH_RANGE).otherwise(F.floor(wanted * HASH_RANGE / count))
+        start = (F.octet_length(line) * share).cast("int")
+        earlier = F.substring(data, 1, start + PROBE_BYTES - 1)
+        return F.contains(earlier, F.substring(data, start + 1, PROBE_BYTES))
+
+    early, middle, late = map(recurs, (0.35, 0.6, 0.85))
+    is_repetitive = F.when(early, middle | late).otherwise(middle & late)
+    share = F.when((count <= wanted) | is_repetitive, 1).otherwise(wanted / count)
+    return F.floor(share * HASH_RANGE)
 
 
 def _shingles(line: str, width: int) -> Column:
