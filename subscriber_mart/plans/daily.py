@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, time, timedelta
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from subscriber_mart.operators.snapshots import filter_market
 from subscriber_mart.plans.bases import MarketBase, kept_base, serve_base, stage_base
 from subscriber_mart.plans.marts import build_fixed_mart, build_postpaid_mart, build_prepaid_mart
 from subscriber_mart.plans.run import Run
-from subscriber_mart.session import materialize, once, run_together
+from subscriber_mart.session import once, run_together
 from subscriber_mart.settings import DEADLINE, MARKETS, POSTPAID, PREPAID, RUN_DATE
 from subscriber_mart.sinks.warehouse import Warehouse
 from subscriber_mart.sources.lake import EarlierLake
@@ -91,19 +91,23 @@ def next_day_refresh(
     """Replay the daily refresh on consecutive days, and show what each of them left published.
 
     Each run sees only the snapshots dated before its own day, and inherits nothing from the run
-    before but the warehouse. Returns the three markets' published rows after every run.
+    before but the warehouse. After a stop, the replay goes on with the day that it had reached.
+    Returns the three markets' published rows after every run.
     """
-    warehouse, states = Warehouse(spark, warehouse_dir), []
-    for number in range(days):
-        run_time = in_utc(first_run_time) + timedelta(days=number)
-        run = Run(EarlierLake(spark, lake_dir, run_time.date()), warehouse, run_time.date())
-        actions = refresh_markets(run, run_time, deadline).select("market", "action")
-        published = warehouse.published.read().join(F.broadcast(actions), "market")
-        states.append(materialize(published.withColumn("run_dt", as_day(run.day))))
-    values = ("data_dt", "account_id", "plan_id", "status", "balance", "first_seen")
-    return reduce(DataFrame.union, states).select(
-        "run_dt", "market", "subscriber_id", "action", *values
-    )
+    warehouse = Warehouse(spark, warehouse_dir)
+    replayed = warehouse.replayed_days
+    run_times = [in_utc(first_run_time) + timedelta(days=number) for number in range(days)]
+    for run_time in run_times:
+        day = run_time.date()
+        if day.isoformat() in replayed.partitions():
+            continue
+        refresh_markets(Run(EarlierLake(spark, lake_dir, day), warehouse, day), run_time, deadline)
+        # A restart finds a market current that the stopped attempt had refreshed in full.
+        checks = warehouse.check_log.read().where(F.col("checked_at") == run_time)
+        action = F.max_by("action", F.col("action") == freshness.FULL).alias("action")
+        actions = F.broadcast(checks.groupBy("market").agg(action))
+        replayed.replace_partition(warehouse.published.read().join(actions, "market"), day)
+    return replayed.read().where(F.col("run_dt").isin([moment.date() for moment in run_times]))
 
 
 def refresh_markets(

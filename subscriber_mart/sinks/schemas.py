@@ -87,5 +87,8 @@ RAW_LINES = f"{lake.DELIVERY_LINES}, delivery_dt DATE"
 CHECK_LOG = """
     job STRING, checked_at TIMESTAMP, market STRING, src DATE, tgt DATE, state INT,
     action STRING"""
+REPLAYED_DAYS = """
+    run_dt DATE, market STRING, subscriber_id BIGINT, action STRING, data_dt DATE,
+    account_id BIGINT, plan_id BIGINT, status STRING, balance DECIMAL(12,2), first_seen DATE"""
 FEED_STATES = "feed STRING, loads BIGINT, src DATE, tgt DATE, state INT"
 SNAPSHOT_NOTES = "market STRING, dt DATE, file_stamp BIGINT, digest BIGINT"

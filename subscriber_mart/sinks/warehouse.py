@@ -113,6 +113,7 @@ class Warehouse:
     delivery_archive = _table(AppendTable, "archive/deliveries", schemas.RAW_LINES, "delivery_dt")
 
     check_log = _table(AppendTable, "control/check_log", schemas.CHECK_LOG)
+    replayed_days = _table(VersionedTable, "control/replayed_days", schemas.REPLAYED_DAYS, "run_dt")
     feed_states = _table(VersionedTable, "control/feed_states", schemas.FEED_STATES)
     status_history_notes = _table(
         VersionedTable, "control/status_history_notes", schemas.SNAPSHOT_NOTES, "market"

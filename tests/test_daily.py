@@ -159,6 +159,7 @@ def test_a_market_without_a_new_snapshot_keeps_its_rows_exactly(spark, lake, war
     lake.add("published_view", [kept])
     lake.add_snapshot("PREPAID", jan(30), {1: {}})
 
+    plans.next_day_refresh(spark, lake.root, warehouse.root, days=1)
     days = plans.next_day_refresh(spark, lake.root, warehouse.root)
     assert rows(days, "run_dt", "action", "status", "first_seen") == [
         (jan(30), "DERIVED_ONLY", " barred", None),
