@@ -105,11 +105,13 @@ def orphan_records(spark: SparkSession, lake_dir: str) -> DataFrame:
         lake.read(table).select(F.lit(table).alias("table_name"), "subscriber_id")
         for table in SUBSCRIBER_FACTS
     )
+    every_table = spark.tvf.explode(F.lit(list(SUBSCRIBER_FACTS))).toDF("table_name")
     is_orphan = filled("subscriber_id") & F.isnull("known")
     return (
         reduce(DataFrame.union, facts)
         .groupBy("table_name", "subscriber_id")
         .count()
+        .unionByName(every_table.withColumn("count", F.lit(0)), allowMissingColumns=True)
         .join(known.distinct(), "subscriber_id", "left")
         .groupBy("table_name")
         .agg(

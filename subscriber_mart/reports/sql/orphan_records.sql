@@ -12,12 +12,19 @@ judged AS (
         FROM subscriber_snapshots s WHERE s.subscriber_id = facts.subscriber_id
     ) AS unknown
     FROM facts
+),
+names AS (
+    SELECT unnest([
+        'recharges', 'account_events', 'mail_events', 'response_history', 'model_scores',
+        'offer_scores'
+    ]) AS table_name
 )
 SELECT
     table_name,
-    count(*) AS row_count,
-    count(*) - count(subscriber_id) AS keyless_rows,
+    count(unknown) AS row_count,
+    row_count - count(subscriber_id) AS keyless_rows,
     count(subscriber_id) FILTER (unknown) AS orphan_rows,
     count(DISTINCT subscriber_id) FILTER (unknown) AS orphan_subscribers
-FROM judged
+FROM names
+LEFT JOIN judged USING (table_name)
 GROUP BY table_name

@@ -185,7 +185,8 @@ def test_score_drift_compares_a_week_with_the_one_before(spark, lake):
 def test_orphans_are_told_from_rows_without_a_subscriber(spark, lake):
     add_presence(lake, "FIXED", {jan(1): [1, None]})
     add(lake, "recharges", "subscriber_id", (1,), (None,), (2,), (2,), (3,))
-    assert rows(reports.orphan_records(spark, lake.root)) == [("recharges", 5, 1, 3, 2)]
+    report = rows(reports.orphan_records(spark, lake.root))
+    assert {("recharges", 5, 1, 3, 2), ("mail_events", 0, 0, 0, 0)} < set(report)
 
 
 def test_every_lake_table_has_a_watermark_row_even_if_empty(spark, lake):
