@@ -142,7 +142,7 @@ def cheapest_agreement(fingerprints: int, max_distance: int) -> int:
         meetings = fingerprints * CHANCE_AGREEMENT ** (GRID_PIVOTS * agreeing / bands)
         return math.comb(bands, agreeing) * (MEETINGS_PER_COPY + meetings)
 
-    return min(range(1, 9), key=cost)
+    return min(range(2, 9), key=cost)
 
 
 def pivot_distances(fingerprints: np.ndarray) -> np.ndarray:
