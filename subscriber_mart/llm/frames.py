@@ -9,13 +9,16 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from subscriber_mart.functions.columns import all_of
 from subscriber_mart.session import materialize
 
-# Shuffles are released once their table is written. Python gets small batches, since it works
-# beside sorts and joins that fill the executor's heap. Aggregates over hashes have far more groups
-# than Spark's first, small hash map holds, so they do not look there.
 WHILE_STORING = {
+    # Shuffles are released once their table is written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python works beside sorts and joins that fill the executor's heap, so it gets small batches.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+}
+# For aggregates by a hash: a task has very many groups, and dictionaries never pay.
+MANY_GROUPS = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+    "parquet.enable.dictionary": "false",
 }
 DOCUMENT = ("doc_order", "doc_digest")
 LAST = 2**63 - 1
@@ -23,24 +26,27 @@ RANGE_BITS = 12
 MAX_BROADCAST_NUMBERS = 2_000_000
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+def store(rows: DataFrame, tuning: Mapping[str, str] | None = None) -> DataFrame:
+    """Write ``rows`` to the shared folder, with some settings for that time, and read them back.
 
     The table outlives any executor. Spark also knows its true size: it is broadcast only if small,
     and else skewed joins with it are split.
     """
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in WHILE_STORING}
+    settings, wanted = rows.sparkSession.conf, {**WHILE_STORING, **(tuning or {})}
+    before = {name: settings.get(name, None) for name in wanted}
     try:
-        for name, value in WHILE_STORING.items():
+        for name, value in wanted.items():
             settings.set(name, value)
         return materialize(rows)
     finally:
         for name, value in before.items():
-            settings.set(name, value)
+            if value is None:
+                settings.unset(name)
+            else:
+                settings.set(name, value)
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
+def lookup_table(rows: DataFrame, tuning: Mapping[str, str] | None = None) -> DataFrame:
     """Store a table of numbers, or arrays of them, that the corpus is to be joined with.
 
     Its numbers are counted. Up to `MAX_BROADCAST_NUMBERS`, or 16 MB, it is broadcast, which spares
@@ -53,7 +59,7 @@ def lookup_table(rows: DataFrame) -> DataFrame:
         width = len(kind.elementType) if isinstance(kind.elementType, StructType) else 1
         return 1 + width * F.coalesce(F.size(value), F.lit(0))
 
-    stored = store(rows)
+    stored = store(rows, tuning)
     per_row = sum(numbers(F.col(field.name), field.dataType) for field in stored.schema)
     [count] = stored.agg(F.sum(per_row)).first()
     return F.broadcast(stored) if (count or 0) <= MAX_BROADCAST_NUMBERS else stored

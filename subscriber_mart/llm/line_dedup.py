@@ -6,11 +6,14 @@ Equal lines are one node, named by their 64-bit hash, so a line on every page we
 any other.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subscriber_mart.llm.frames import (
     DOCUMENT,
+    MANY_GROUPS,
     document_key,
     lookup_table,
     named,
@@ -18,6 +21,7 @@ from subscriber_mart.llm.frames import (
     with_lookup,
 )
 from subscriber_mart.llm.shingles import (
+    BUCKETS,
     LineSimilarity,
     band_keys,
     may_reach,
@@ -52,8 +56,8 @@ def drop_repeated_lines(
         .withColumn("node", F.xxhash64("line"))
     )
     has_ink = (F.ascii("line") > 32) | F.col("line").rlike(r"\S")
-    signatures = store(band_keys(lines.where(has_ink), similarity))
-    repeated = signatures.where("copies > 1").select("node", "copies")
+    signatures = store(band_keys(lines.where(has_ink), similarity), MANY_GROUPS)
+    repeated = store(signatures.where("copies > 1").select("node", "copies"))
     members = store(_shared_buckets(signatures, repeated))
 
     places = store(_contested_places(lines, members, repeated))
@@ -80,9 +84,10 @@ def drop_repeated_lines(
 
 def _shared_buckets(signatures: DataFrame, repeated: DataFrame) -> DataFrame:
     """The lines of the buckets that hold several, with their ``leader``: the most copied one."""
-    banded = signatures.select("node", F.explode("buckets").alias("bucket"))
+    bands = (signatures.select("node", F.col(name).alias("bucket")) for name in BUCKETS)
+    banded = reduce(DataFrame.union, bands)
     shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = store(banded.join(lookup_table(shared), "bucket", "left_semi"))
+    members = store(banded.join(lookup_table(shared, MANY_GROUPS), "bucket", "left_semi"))
     rank = F.shiftleft(F.coalesce("copies", F.lit(1)), 20) + F.col("node").bitwiseAND(2**20 - 1)
     buckets = (
         members.join(repeated, "node", "left")

@@ -10,9 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subscriber_mart.llm.frames import named
+
 CHARACTER_BYTES = 2
 HASH_RANGE = 2**31
-SECTION_BANDS = 2
+BUCKETS = ("first_bucket", "second_bucket")
 SKETCH_WORDS = 16
 
 # Of a long line, the shingles with the lowest hashes are tried as minima: this many for each bin.
@@ -36,7 +38,7 @@ class LineSimilarity:
 
 
 def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """For each distinct ``node`` of ``line``, a row of ``buckets`` per section of its signature.
+    """For each distinct ``node`` of ``line``, a row of `BUCKETS` per section of its signature.
 
     This is one-permutation hashing: a shingle falls into one bin of the signature, and the smallest
     of a bin wins. High hashes of a long line next to never do, and are spared the running minima.
@@ -44,7 +46,7 @@ def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     counts its ``copies``, and the others have 0.
     """
     width, rows = similarity.shingle_chars, similarity.rows
-    sections, bins = math.ceil(similarity.bands / SECTION_BANDS), SECTION_BANDS * rows
+    sections, bins = math.ceil(similarity.bands / len(BUCKETS)), len(BUCKETS) * rows
     characters, offset, shingle, value = map(F.col, ("characters", "offset", "shingle", "value"))
     ceiling = _ceiling(F.col("line"), characters, sections * bins * SHINGLES_PER_BIN)
     contenders = (
@@ -53,7 +55,8 @@ def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .withColumn("offset", F.explode_outer(_offsets(characters, width)))
         .withColumn("shingle", _shingle(characters, offset, width))
         .withColumn("value", F.shiftrightunsigned(shingle, 33))
-        .where("value <= ceiling OR offset = 1")
+        # Unlike a filter, this is not pushed down, which would hash every contender twice.
+        .selectExpr("*", "explode(if(value <= ceiling OR offset = 1, array(0), NULL))")
         .withColumn("section", shingle.bitwiseAND(HASH_RANGE - 1) % sections)
         .withColumn("bin", value % bins)
     )
@@ -67,7 +70,7 @@ def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     keys = (F.xxhash64(*map(minimum, range(first, first + rows))) for first in range(0, bins, rows))
     return contenders.groupBy("node", "section").agg(
-        F.count_if(offset == 1).alias("copies"), F.array(*keys).alias("buckets")
+        F.count_if(offset == 1).alias("copies"), *named(dict(zip(BUCKETS, keys, strict=True)))
     )
 
 
