@@ -18,6 +18,7 @@ WHILE_STORING = {
 # For aggregates by a hash: a task has very many groups, and dictionaries never pay.
 MANY_GROUPS = {
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+    "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
     "parquet.enable.dictionary": "false",
 }
 DOCUMENT = ("doc_order", "doc_digest")

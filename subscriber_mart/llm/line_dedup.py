@@ -28,7 +28,7 @@ from subscriber_mart.llm.shingles import (
     parity_sketches,
     with_jaccard,
 )
-from subscriber_mart.llm.union_find import smallest_in_component
+from subscriber_mart.llm.union_find import find_roots
 
 BLOCK_LINES = 1_024
 
@@ -62,15 +62,7 @@ def drop_repeated_lines(
 
     places = store(_contested_places(lines, members, repeated))
     texts = store(places.select("node", "line").dropna().distinct())
-    links = _similar_lines(members, texts, similarity)
-    firsts = places.groupBy("node").agg(F.min("place").alias("kept"))
-    removed = (
-        places.join(smallest_in_component(firsts, links, "kept"), "node")
-        .where("place != kept")
-        .select("place.*")
-        .groupBy(*DOCUMENT)
-        .agg(F.sort_array(F.collect_set("position")).alias("positions"))
-    )
+    removed = _surplus_positions(places, find_roots(_similar_lines(members, texts, similarity)))
 
     def columns(found: Column) -> dict[str, Column]:
         shortened = F.array_join(_without(split, found["positions"]), "\n")
@@ -126,8 +118,9 @@ def _similar_lines(members: DataFrame, texts: DataFrame, similarity: LineSimilar
 
     led = verified(members.select("node", "leader"))
     unsettled = store(_unsettled_buckets(members, led.toDF("node", "leader")))
-    sketches = parity_sketches(texts.join(unsettled, "node", "left_semi"), similarity.shingle_chars)
-    sketched = unsettled.join(store(sketches), "node")
+    involved = unsettled.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
+    sketches = parity_sketches(texts.join(involved, "node", "left_semi"), similarity.shingle_chars)
+    sketched = unsettled.join(store(sketches.join(involved, "node")), "node")
     return led.union(verified(_open_pairs(sketched, similarity.threshold)))
 
 
@@ -154,22 +147,41 @@ def _unsettled_buckets(members: DataFrame, led: DataFrame) -> DataFrame:
 def _open_pairs(members: DataFrame, threshold: float) -> DataFrame:
     """Pair each stray with those of other camps in its bucket that the sketches cannot rule out.
 
-    A crowded bucket is cut into blocks, which the strays visit in separate tasks.
+    A crowded bucket is cut into blocks, which the strays visit in separate tasks. Of the buckets
+    that two lines share, only one reports them.
     """
     blocks = F.ceil(F.col("crowd") / BLOCK_LINES)
-    line = F.struct("node", "camp", "is_stray", "sketch")
-    hosts = members.select("bucket", F.pmod("node", blocks).alias("block"), line.alias("host"))
-    strays = members.where("is_stray").select(
-        "bucket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), line.alias("stray")
-    )
+    hosts = members.withColumn("block", F.pmod("node", blocks))
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    strays = members.where("is_stray").withColumn("block", every_block)
     return (
-        strays.join(hosts, ["bucket", "block"])
+        strays.alias("stray")
+        .join(hosts.alias("host"), ["bucket", "block"])
         .where("stray.camp != host.camp AND (stray.node < host.node OR NOT host.is_stray)")
-        .where(may_reach(threshold, F.col("stray.sketch"), F.col("host.sketch")))
+        .where(may_reach(threshold, "stray", "host"))
+        .where("bucket = array_min(array_intersect(stray.buckets, host.buckets))")
         .select(F.least("stray.node", "host.node"), F.greatest("stray.node", "host.node"))
     )
 
 
+def _surplus_positions(places: DataFrame, roots: DataFrame) -> DataFrame:
+    """For each document that has any, the ``positions`` that are not first in their component."""
+    firsts = (
+        places.join(lookup_table(roots), "node", "left")
+        .groupBy(F.coalesce("root", "node"))
+        .agg(F.min("place").alias("place"))
+    )
+    kept = firsts.select("place.*").withColumnRenamed("position", "kept")
+    surplus = F.array_except(F.collect_set("position"), F.collect_set("kept"))
+    return (
+        places.select("place.*")
+        .unionByName(kept, allowMissingColumns=True)
+        .groupBy(*DOCUMENT)
+        .agg(F.sort_array(surplus).alias("positions"))
+        .where("size(positions) > 0")
+    )
+
+
 def _without(items: Column, positions: Column) -> Column:
     """``items`` but for those at ``positions``. The outer transform evaluates them only once."""
 

@@ -10,12 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subscriber_mart.llm.frames import named
-
 CHARACTER_BYTES = 2
 HASH_RANGE = 2**31
 BUCKETS = ("first_bucket", "second_bucket")
 SKETCH_WORDS = 16
+SKETCH = ("shingles", *(f"bits_{number}" for number in range(SKETCH_WORDS)))
 
 # Of a long line, the shingles with the lowest hashes are tried as minima: this many for each bin.
 SHINGLES_PER_BIN = 4
@@ -52,7 +51,7 @@ def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     contenders = (
         lines.withColumn("characters", _characters("line"))
         .select("node", characters, ceiling.alias("ceiling"))
-        .withColumn("offset", F.explode_outer(_offsets(characters, width)))
+        .withColumn("offset", F.explode(_offsets(characters, width)))
         .withColumn("shingle", _shingle(characters, offset, width))
         .withColumn("value", F.shiftrightunsigned(shingle, 33))
         # Unlike a filter, this is not pushed down, which would hash every contender twice.
@@ -69,13 +68,12 @@ def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         return F.min(F.call_function("if", F.col("bin") == number, own, other))
 
     keys = (F.xxhash64(*map(minimum, range(first, first + rows))) for first in range(0, bins, rows))
-    return contenders.groupBy("node", "section").agg(
-        F.count_if(offset == 1).alias("copies"), *named(dict(zip(BUCKETS, keys, strict=True)))
-    )
+    signatures = contenders.groupBy("section", "node").agg(F.count_if(offset == 1), *keys)
+    return signatures.drop("section").toDF("node", "copies", *BUCKETS)
 
 
 def parity_sketches(texts: DataFrame, width: int) -> DataFrame:
-    """Each ``node``'s ``sketch``: how many distinct shingles it has, and the bits they flip."""
+    """Each ``node``'s `SKETCH`: how many distinct shingles it has, and the bits they flip."""
     shingles = texts.select("node", _shingles("line", width).alias("shingles")).select(
         "node", F.explode_outer(F.array_distinct("shingles")).alias("shingle")
     )
@@ -85,14 +83,18 @@ def parity_sketches(texts: DataFrame, width: int) -> DataFrame:
         "shiftleft(1L, CAST(shingle & 63 AS INT)) AS flip",
     )
     words = (F.expr(f"bit_xor(if(word = {number}, flip, 0))") for number in range(SKETCH_WORDS))
-    return flips.groupBy("node").agg(F.array(F.count("*"), *words).alias("sketch"))
+    return flips.groupBy("node").agg(F.count("*"), *words).toDF("node", *SKETCH)
 
 
-def may_reach(threshold: float, left: Column, right: Column) -> Column:
-    """False if two sketches prove their lines less similar: each differing bit takes a shingle."""
-    flipped = sum(F.bit_count(left[n].bitwiseXOR(right[n])) for n in range(1, SKETCH_WORDS + 1))
-    allowed = (left[0] + right[0]) * ((1 - threshold) / (1 + threshold) + 1e-9)
-    return (F.abs(left[0] - right[0]) <= allowed) & (flipped <= allowed)
+def may_reach(threshold: float, left: str, right: str) -> Column:
+    """False if the sketches of two named tables prove their lines less similar than that.
+
+    Each bit in which they differ takes a shingle that only one of the lines has.
+    """
+    (size, other_size), *words = ((F.col(f"{left}.{n}"), F.col(f"{right}.{n}")) for n in SKETCH)
+    flipped = sum(F.bit_count(one.bitwiseXOR(other)).cast("double") for one, other in words)
+    allowed = (size + other_size) * ((1 - threshold) / (1 + threshold) + 1e-9)
+    return (F.abs(size - other_size) <= allowed) & (flipped <= allowed)
 
 
 def with_jaccard(pairs: DataFrame, width: int) -> DataFrame:

@@ -53,11 +53,11 @@ def test_similarities_are_exact_and_sketches_never_rule_out_a_true_pair(spark):
     assert rows(shingles.with_jaccard(both, 8)) == numbered(jaccard(*pair) for pair in pairs)
 
     left, right = (
-        shingles.parity_sketches(both.selectExpr("n AS node", f"{side} AS line"), 8).toDF("n", side)
+        shingles.parity_sketches(both.selectExpr("n AS node", f"{side} AS line"), 8).alias(side)
         for side in ("line_a", "line_b")
     )
-    is_possible = shingles.may_reach(0.8, F.col("line_a"), F.col("line_b"))
-    possible = [flag for _, flag in rows(left.join(right, "n").select("n", is_possible))]
+    is_possible = shingles.may_reach(0.8, "line_a", "line_b")
+    possible = [flag for _, flag in rows(left.join(right, "node").select("node", is_possible))]
     assert all(flag for flag, pair in zip(possible, pairs) if jaccard(*pair) >= 0.8)
     assert not possible[-1]
 
