@@ -15,12 +15,6 @@ WHILE_STORING = {
     # Python works beside sorts and joins that fill the executor's heap, so it gets small batches.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
-# For aggregates by a hash: a task has very many groups, and dictionaries never pay.
-MANY_GROUPS = {
-    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
-    "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
-    "parquet.enable.dictionary": "false",
-}
 DOCUMENT = ("doc_order", "doc_digest")
 LAST = 2**63 - 1
 RANGE_BITS = 12

@@ -6,14 +6,13 @@ Equal lines are one node, named by their 64-bit hash, so a line on every page we
 any other.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subscriber_mart.llm.frames import (
     DOCUMENT,
-    MANY_GROUPS,
     document_key,
     lookup_table,
     named,
@@ -32,6 +31,15 @@ from subscriber_mart.llm.union_find import find_roots
 
 BLOCK_LINES = 1_024
 
+# These tables hold hashes and distinct lines, for which dictionaries never pay. Spark's first hash
+# map is made to fit the two aggregates over all lines, and the small ones are spared its memory.
+NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
+MANY_GROUPS = NO_DICTIONARIES | {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
+FEW_GROUPS = NO_DICTIONARIES | {"spark.sql.codegen.aggregate.map.twolevel.enabled": "false"}
+
+_store = partial(store, tuning=FEW_GROUPS)
+_lookup_table = partial(lookup_table, tuning=FEW_GROUPS)
+
 
 def drop_repeated_lines(
     docs: DataFrame,
@@ -57,11 +65,11 @@ def drop_repeated_lines(
     )
     has_ink = (F.ascii("line") > 32) | F.col("line").rlike(r"\S")
     signatures = store(band_keys(lines.where(has_ink), similarity), MANY_GROUPS)
-    repeated = store(signatures.where("copies > 1").select("node", "copies"))
-    members = store(_shared_buckets(signatures, repeated))
+    repeated = _store(signatures.where("copies > 1").select("node", "copies"))
+    members = _store(_shared_buckets(signatures, repeated))
 
-    places = store(_contested_places(lines, members, repeated))
-    texts = store(places.select("node", "line").dropna().distinct())
+    places = _store(_contested_places(lines, members, repeated))
+    texts = _store(places.select("node", "line").dropna().distinct())
     removed = _surplus_positions(places, find_roots(_similar_lines(members, texts, similarity)))
 
     def columns(found: Column) -> dict[str, Column]:
@@ -71,7 +79,7 @@ def drop_repeated_lines(
             "removed_lines": F.coalesce(found["positions"], F.array().cast("array<int>")),
         }
 
-    return with_lookup(docs, lookup_table(removed), key, columns)
+    return with_lookup(docs, _lookup_table(removed), key, columns)
 
 
 def _shared_buckets(signatures: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -79,14 +87,14 @@ def _shared_buckets(signatures: DataFrame, repeated: DataFrame) -> DataFrame:
     bands = (signatures.select("node", F.col(name).alias("bucket")) for name in BUCKETS)
     banded = reduce(DataFrame.union, bands)
     shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = store(banded.join(lookup_table(shared, MANY_GROUPS), "bucket", "left_semi"))
+    members = _store(banded.join(lookup_table(shared, MANY_GROUPS), "bucket", "left_semi"))
     rank = F.shiftleft(F.coalesce("copies", F.lit(1)), 20) + F.col("node").bitwiseAND(2**20 - 1)
     buckets = (
         members.join(repeated, "node", "left")
         .groupBy("bucket")
         .agg(F.max_by("node", rank).alias("leader"), F.count("*").alias("crowd"))
     )
-    return members.join(store(buckets), "bucket")
+    return members.join(_store(buckets), "bucket")
 
 
 def _contested_places(lines: DataFrame, members: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -96,7 +104,7 @@ def _contested_places(lines: DataFrame, members: DataFrame, repeated: DataFrame)
         .groupBy("node")
         .agg((F.count("bucket") > 0).alias("needs_text"))
     )
-    return lines.join(lookup_table(contested), "node").select(
+    return lines.join(_lookup_table(contested), "node").select(
         "node",
         F.struct(*DOCUMENT, "position").alias("place"),
         F.when(F.col("needs_text"), F.col("line")).alias("line"),
@@ -113,14 +121,14 @@ def _similar_lines(members: DataFrame, texts: DataFrame, similarity: LineSimilar
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = pairs.toDF("a", "b").where("a != b").distinct()
         both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-        scored = store(with_jaccard(both, similarity.shingle_chars))
+        scored = _store(with_jaccard(both, similarity.shingle_chars))
         return scored.where(F.col("jaccard") >= similarity.threshold).select("a", "b")
 
     led = verified(members.select("node", "leader"))
-    unsettled = store(_unsettled_buckets(members, led.toDF("node", "leader")))
+    unsettled = _store(_unsettled_buckets(members, led.toDF("node", "leader")))
     involved = unsettled.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
     sketches = parity_sketches(texts.join(involved, "node", "left_semi"), similarity.shingle_chars)
-    sketched = unsettled.join(store(sketches.join(involved, "node")), "node")
+    sketched = unsettled.join(_store(sketches.join(involved, "node")), "node")
     return led.union(verified(_open_pairs(sketched, similarity.threshold)))
 
 
@@ -130,7 +138,7 @@ def _unsettled_buckets(members: DataFrame, led: DataFrame) -> DataFrame:
     A line's ``camp`` is the most followed leader that it is linked with, itself included. Lines of
     one camp are connected already.
     """
-    followers = store(led.groupBy("leader").count())
+    followers = _store(led.groupBy("leader").count())
     choices = led.union(followers.select("leader", "leader")).join(followers, "leader")
     camps = choices.groupBy("node").agg(F.max(F.struct("count", "leader")).leader.alias("camp"))
 
@@ -167,7 +175,7 @@ def _open_pairs(members: DataFrame, threshold: float) -> DataFrame:
 def _surplus_positions(places: DataFrame, roots: DataFrame) -> DataFrame:
     """For each document that has any, the ``positions`` that are not first in their component."""
     firsts = (
-        places.join(lookup_table(roots), "node", "left")
+        places.join(_lookup_table(roots), "node", "left")
         .groupBy(F.coalesce("root", "node"))
         .agg(F.min("place").alias("place"))
     )

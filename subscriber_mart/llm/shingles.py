@@ -77,13 +77,12 @@ def parity_sketches(texts: DataFrame, width: int) -> DataFrame:
     shingles = texts.select("node", _shingles("line", width).alias("shingles")).select(
         "node", F.explode_outer(F.array_distinct("shingles")).alias("shingle")
     )
-    flips = shingles.selectExpr(
-        "node",
-        f"pmod(shiftright(shingle, 6), {SKETCH_WORDS}) AS word",
-        "shiftleft(1L, CAST(shingle & 63 AS INT)) AS flip",
+    word = F.shiftrightunsigned("shingle", 6) % SKETCH_WORDS
+    words = shingles.groupBy("node", word.alias("word")).agg(
+        F.count("*").alias("size"), F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS bits")
     )
-    words = (F.expr(f"bit_xor(if(word = {number}, flip, 0))") for number in range(SKETCH_WORDS))
-    return flips.groupBy("node").agg(F.count("*"), *words).toDF("node", *SKETCH)
+    columns = (F.expr(f"bit_xor(if(word = {number}, bits, 0))") for number in range(SKETCH_WORDS))
+    return words.groupBy("node").agg(F.sum("size"), *columns).toDF("node", *SKETCH)
 
 
 def may_reach(threshold: float, left: str, right: str) -> Column:
@@ -99,12 +98,15 @@ def may_reach(threshold: float, left: str, right: str) -> Column:
 
 def with_jaccard(pairs: DataFrame, width: int) -> DataFrame:
     """``pairs`` with the ``jaccard`` similarity of ``line_a`` and ``line_b`` in place of those."""
-    # The distinct values keep their order, so a marker after the first line's shows their count.
-    marked = F.array_append(_shingles("line_a", width), F.lit(0).cast("long"))
+    is_a_longer = F.octet_length("line_a") > F.octet_length("line_b")
+    longer = F.when(is_a_longer, F.col("line_a")).otherwise(F.col("line_b"))
+    shorter = F.when(is_a_longer, F.col("line_b")).otherwise(F.col("line_a"))
+    # The distinct values keep their order, so a marker after the longer line's shows their count.
+    marked = F.concat(_shingles(longer, width), F.array(F.lit(0).cast("long")))
     union = F.size("both") - 1
     common = F.array_position("both", 0) - 1 + F.size("second") - union
     return (
-        pairs.withColumn("second", F.array_distinct(_shingles("line_b", width)))
+        pairs.withColumn("second", F.array_distinct(_shingles(shorter, width)))
         .withColumn("both", F.array_union(marked, "second"))
         .withColumn("jaccard", common / union)
         .drop("line_a", "line_b", "second", "both")
@@ -126,7 +128,7 @@ def _ceiling(line: Column, characters: Column, wanted: int) -> Column:
     return F.floor(share * HASH_RANGE)
 
 
-def _shingles(line: str, width: int) -> Column:
+def _shingles(line: Column | str, width: int) -> Column:
     """The outer transform holds the characters, which would else be copied for every shingle."""
 
     def cut(characters: Column) -> Column:
@@ -135,7 +137,7 @@ def _shingles(line: str, width: int) -> Column:
     return F.transform(F.array(_characters(line)), cut)[0]
 
 
-def _characters(line: str) -> Column:
+def _characters(line: Column | str) -> Column:
     return F.encode(line, "UTF-16LE")
 
 
