@@ -90,11 +90,11 @@ def _shared_buckets(signatures: DataFrame, repeated: DataFrame) -> DataFrame:
     members = _store(banded.join(lookup_table(shared, MANY_GROUPS), "bucket", "left_semi"))
     rank = F.shiftleft(F.coalesce("copies", F.lit(1)), 20) + F.col("node").bitwiseAND(2**20 - 1)
     buckets = (
-        members.join(repeated, "node", "left")
+        members.join(_lookup_table(repeated), "node", "left")
         .groupBy("bucket")
         .agg(F.max_by("node", rank).alias("leader"), F.count("*").alias("crowd"))
     )
-    return members.join(_store(buckets), "bucket")
+    return members.join(_lookup_table(buckets), "bucket")
 
 
 def _contested_places(lines: DataFrame, members: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -143,7 +143,8 @@ def _unsettled_buckets(members: DataFrame, led: DataFrame) -> DataFrame:
     camps = choices.groupBy("node").agg(F.max(F.struct("count", "leader")).leader.alias("camp"))
 
     others = members.where("crowd > 2 AND node != leader")
-    others = others.join(led.withColumn("is_stray", F.lit(False)), ["node", "leader"], "left")
+    following = _lookup_table(led.withColumn("is_stray", F.lit(False)))
+    others = others.join(following, ["node", "leader"], "left")
     unsettled = others.where("is_stray IS NULL").select("bucket").distinct()
     return (
         others.join(unsettled, "bucket")

@@ -68,7 +68,7 @@ def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         return F.min(F.call_function("if", F.col("bin") == number, own, other))
 
     keys = (F.xxhash64(*map(minimum, range(first, first + rows))) for first in range(0, bins, rows))
-    signatures = contenders.groupBy("section", "node").agg(F.count_if(offset == 1), *keys)
+    signatures = contenders.groupBy("node", "section").agg(F.count_if(offset == 1), *keys)
     return signatures.drop("section").toDF("node", "copies", *BUCKETS)
 
 
