@@ -15,6 +15,7 @@ from subscriber_mart.llm.arrays import GOLDEN, RangeHashes, combine, expand, mer
 from subscriber_mart.llm.words import Words
 
 STRETCHES_AT_ONCE = 2**12
+SHINGLES_AT_ONCE = 2**14
 
 # Ties between equal shingles are broken by a shuffled position, which keeps the trees shallow.
 _SHUFFLE = np.uint32(GOLDEN >> 32)
@@ -210,6 +211,109 @@ def verify(text: str, claims: Sequence[dict], similarity: PassageSimilarity) ->
         yield Finding(*span, stretch=hashed)
 
 
+class Holders:
+    """Excerpts that share min-hashes, in the order of their documents, to be compared in full.
+
+    ``earlier`` says for each excerpt how many belong to earlier documents. Counting shared shingles
+    rules out, without loss, the comparisons that cannot remove another word.
+    """
+
+    def __init__(self, excerpts: Sequence[str], earlier: np.ndarray, similarity: PassageSimilarity):
+        self.earlier, self.similarity = earlier, similarity
+        self.words = words = Words(excerpts)
+        sequence = RangeHashes(words.hashes)
+        self.shingles = sequence.runs(similarity.shingle_words)
+        self.stretches = sequence.runs(similarity.min_words)
+        self.lows, self.highs = words.bounds[:-1], words.bounds[1:] - similarity.shingle_words + 1
+
+        owners, places = expand(self.lows, self.highs)
+        _, firsts, numbers = np.unique(self.shingles[places], True, True)
+        self.numbers = np.zeros(len(words), int)
+        self.numbers[places] = numbers
+        self.first_holders = np.full(len(words), len(excerpts))
+        self.first_holders[places] = owners[firsts][numbers]
+        self.is_seen = self.first_holders < earlier[words.text_of]
+
+        held = np.sort(packed(owners, numbers))
+        repeats = np.bincount(held[1:][np.diff(held) == 0] >> 32, minlength=len(excerpts))
+        self.least_distinct = similarity.shingles - repeats
+
+    def suspects(self) -> list[int]:
+        """The excerpts with a stretch of which earlier documents have enough shingles."""
+        width, seen = self.similarity.shingles, np.append(0, np.cumsum(self.is_seen))
+        firsts = np.flatnonzero(seen[width:] - seen[:-width] >= self.similarity.threshold * width)
+        return np.unique(self.words.text_of[firsts]).tolist()
+
+    def repeats(self, row: int, removed: Iterable[Sequence[int]]) -> Iterator[tuple[int, int, int]]:
+        """Start, end and holder of an excerpt's repeated passages that go beyond ``removed``."""
+        words, low, min_words = self.words, self.lows[row], self.similarity.min_words
+        own = np.arange(low, words.bounds[row + 1])
+        starts, ends = words.start_in_text(own), words.end_in_text(own)
+        is_kept = np.ones(len(own), bool)
+        for span in removed:
+            is_kept[slice(*np.searchsorted(starts, span))] = False
+
+        def has_kept(reach: np.ndarray) -> np.ndarray:
+            kept = np.append(0, np.cumsum(is_kept))
+            return kept[reach[1]] > kept[reach[0]]
+
+        def stretches_of(excerpt: int) -> np.ndarray:
+            return np.arange(self.lows[excerpt], words.bounds[excerpt + 1] - min_words + 1)
+
+        is_seen = self.is_seen[None, low : self.highs[row]]
+        utmost = self._reach(row, is_seen, self.least_distinct.min(keepdims=True))
+        for holders in self._earlier_holders(row):
+            if not has_kept(utmost).any():
+                return
+            reach = self._reach(row, self._shared(row, holders), self.least_distinct[holders])
+            while len(useful := np.flatnonzero(has_kept(reach))):
+                holder = int(holders[useful[0]])
+                holders, reach = holders[useful[1:]], reach[:, useful[1:]]
+                compared = stretches_of(row), stretches_of(holder)
+                found = _alike_passages(self.shingles, self.stretches, *compared, self.similarity)
+                for first, end in np.transpose(found) - low:
+                    if is_kept[first:end].any():
+                        is_kept[first:end] = False
+                        yield int(starts[first]), int(ends[end - 1]), holder
+
+    def _earlier_holders(self, row: int) -> Iterator[np.ndarray]:
+        """All of them in portions, after the likeliest: the first to have one of its shingles."""
+        firsts, count = self.first_holders[self.lows[row] : self.highs[row]], self.earlier[row]
+        at_once = 1 + SHINGLES_AT_ONCE // len(firsts)
+        likeliest = np.unique(firsts[firsts < count])
+        for holders in (likeliest, np.delete(np.arange(count), likeliest)):
+            yield from (holders[at : at + at_once] for at in range(0, len(holders), at_once))
+
+    def _shared(self, row: int, holders: np.ndarray) -> np.ndarray:
+        """For each holder, which of an excerpt's shingles it has too."""
+        own, which = np.unique(self.numbers[self.lows[row] : self.highs[row]], return_inverse=True)
+        owners, places = expand(self.lows[holders], self.highs[holders])
+        nearest = np.searchsorted(own, self.numbers[places])
+        is_equal = own.take(nearest, mode="clip") == self.numbers[places]
+        is_shared = np.zeros((len(holders), len(own)), bool)
+        is_shared[owners[is_equal], nearest[is_equal]] = True
+        return is_shared[:, which]
+
+    def _reach(self, row: int, is_shared: np.ndarray, least_distinct: np.ndarray) -> np.ndarray:
+        """For each holder, a range of an excerpt's words that covers all it could confirm."""
+        width, threshold = self.similarity.shingles, self.similarity.threshold
+        sizes = self.least_distinct[row] + least_distinct[:, None]
+        needed = threshold * np.maximum(width, sizes / (1 + threshold)) - 1e-9
+        counts = np.cumsum(is_shared, axis=1)
+        ahead = counts[:, width - 1 :]
+        has_enough = ahead - (counts - is_shared)[:, : ahead.shape[1]] >= needed
+
+        def hull(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return marks.argmax(axis=1), marks.shape[1] - 1 - marks[:, ::-1].argmax(axis=1)
+
+        places, (firsts, lasts) = np.arange(is_shared.shape[1]), hull(has_enough)
+        is_inside = (places >= firsts[:, None]) & (places < lasts[:, None] + width)
+        firsts, lasts = hull(is_shared & is_inside)
+        ends = lasts + self.similarity.shingle_words
+        is_long = has_enough.any(axis=1) & (ends - firsts >= self.similarity.min_words)
+        return np.stack([firsts, ends]) * is_long
+
+
 def _alike_passages(
     shingles: np.ndarray,
     stretches: np.ndarray,

@@ -5,12 +5,16 @@ stretches into a few compact windows, each with one min-hash. Windows are joined
 interval join finds the stretches that agree under enough hash functions, and their exact Jaccard
 similarity decides.
 
-A window is joined only with the first that has its value, so a passage in a million documents makes
-a million rows, and each is compared with the copy that stays. A common phrase may have been seen
-first in an unrelated text, so overlapping windows that point to different places are joined again
-on both their values. Stretches that are still open then are settled by their full hashes.
+A window is first joined with the first that has its value, so a passage in a million documents
+makes a million rows, and each is compared with the copy that stays. A common phrase may have been
+seen first in an unrelated text, so overlapping windows that point to different places are joined
+again on both their values. Exact copies that are still open then are settled by their full hashes.
+
+The first holder may be a loose variant while a later one is a near copy. So whatever has words left
+after these steps meets every distinct earlier holder of its min-hashes, in tiles of bounded size.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
 from itertools import islice, zip_longest
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from subscriber_mart.llm.arrays import expand
 from subscriber_mart.llm.frames import (
     DOCUMENT,
     LAST,
@@ -33,6 +38,7 @@ from subscriber_mart.llm.frames import (
 )
 from subscriber_mart.llm.passages import (
     Document,
+    Holders,
     Match,
     PassageSimilarity,
     compact_windows,
@@ -42,9 +48,11 @@ from subscriber_mart.llm.passages import (
     verify,
 )
 from subscriber_mart.llm.spans import NO_SPANS, merged, replace_spans
+from subscriber_mart.llm.tiles import compare_in_tiles
 from subscriber_mart.llm.words import Words, chunks
 
 ROWS_AT_ONCE = 10_000
+BLOCK_ROWS = 2_048
 SOURCE = ["source_order", "source_digest"]
 EXCERPT = [*SOURCE, "source_start", "source_end"]
 
@@ -52,7 +60,9 @@ _KEY = "doc_order long, doc_digest long"
 _WINDOWS = f"value long, {_KEY}, stretches long, characters long, salt long"
 _CLAIM = "struct<first int, last int, " + ", ".join(f"{name} long" for name in EXCERPT) + ">"
 _SWEPT = f"{_KEY}, claim {_CLAIM}, joint struct<value long, stretches long, characters long>"
-_FINDINGS = f"{_KEY}, start int, end int, source_order long, source_digest long, stretch long"
+_PASSAGES = f"{_KEY}, start int, end int, source_order long, source_digest long"
+_FINDINGS = f"{_PASSAGES}, stretch long"
+_OVERLAPS = f"cell long, {_KEY}, characters long, is_open boolean"
 
 
 def drop_repeated_passages(
@@ -61,13 +71,15 @@ def drop_repeated_passages(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """``docs`` without the passages of ``min_words`` or more that an earlier document has too.
 
     Earlier means a smaller id, null last. Case, punctuation and spacing are ignored. No stretch is
     left whole in two documents. Inexact repeats are found by chance: with the default settings, a
     lone stretch just at the threshold agrees on enough hashes 97 times in 100. Repeats within one
-    document stay, and rows equal in id and text are one document.
+    document stay, and rows equal in id and text are one document. Holders of the same min-hashes
+    are compared in blocks of about ``block_rows``, which has no bearing on the text that is left.
 
     ``removed_spans`` are the code points cut from the text, and ``source_ids`` the documents that
     had them first. ``is_source`` marks such documents. The three replace columns of their names;
@@ -76,8 +88,10 @@ def drop_repeated_passages(
     """
     key = document_key(id_col, text_col)
     texts = docs.select(*named(key), F.col(text_col).alias("text"))
-    claims = _claims(_shared_windows(texts, similarity), similarity)
-    changes = _changes(_verified(claims, texts, similarity))
+    matches = store(_matches(_shared_windows(texts, similarity)))
+    passages = store(_verified(_claims(matches, similarity), texts, similarity))
+    holders = _holders(matches, passages, texts, similarity)
+    changes = _changes(passages.union(_further_passages(holders, similarity, block_rows)))
 
     def columns(found: Column) -> dict[str, Column]:
         text = F.col(text_col)
@@ -148,7 +162,7 @@ def _to_windows(
         yield from windows.to_batches(ROWS_AT_ONCE)
 
 
-def _claims(shared: DataFrame, similarity: PassageSimilarity) -> DataFrame:
+def _claims(matched: DataFrame, similarity: PassageSimilarity) -> DataFrame:
     """What is to be verified: claims from matches that agree, and from matches of joint windows."""
 
     def sweep(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -162,7 +176,7 @@ def _claims(shared: DataFrame, similarity: PassageSimilarity) -> DataFrame:
             for claim in merge_claims(claims, similarity.min_words):
                 yield *document, claim, None
 
-    swept = store(_map_rows(_matches(shared), sweep, _SWEPT))
+    swept = store(_map_rows(matched, sweep, _SWEPT))
     joint = swept.where("joint IS NOT NULL").select(*DOCUMENT, "joint.*")
     further = store(_map_rows(_matches(joint), claim_each, _SWEPT))
     return swept.union(further).where("claim IS NOT NULL").select(*DOCUMENT, "claim.*")
@@ -220,6 +234,105 @@ def _verified(claims: DataFrame, texts: DataFrame, similarity: PassageSimilarity
     return confirmed.union(copies.select(*DOCUMENT, "start", "end", "source.*"))
 
 
+def _holders(
+    matches: DataFrame, passages: DataFrame, texts: DataFrame, similarity: PassageSimilarity
+) -> DataFrame:
+    """The excerpts that ``passages`` leave open, and as guests the earlier ones of their cells.
+
+    A cell is left out if its first holder, which has been tried, is the only earlier one. Of guests
+    that are exact copies, the earliest stands for all.
+    """
+    spans = merged(F.collect_set(F.struct("start", "end")))
+    removed = store(passages.groupBy(*DOCUMENT).agg(spans.alias("removed")))
+    known = matches.join(removed, [*DOCUMENT], "left")
+    overlaps = store(known.mapInArrow(partial(_to_overlaps, similarity), _OVERLAPS))
+
+    document, is_open = F.struct(*DOCUMENT), F.col("is_open")
+    is_earlier = document < F.col("latest")
+    cells = store(overlaps.where(is_open).groupBy("cell").agg(F.max(document).alias("latest")))
+    members = store(overlaps.join(cells, "cell").where(is_open | is_earlier))
+    untried = store(members.where(is_earlier).groupBy("cell").count().where("count > 1"))
+    own = F.collect_list(F.struct("cell", "characters", "is_open")).alias("own")
+    wanted = members.join(untried, "cell").groupBy(*DOCUMENT).agg(own)
+    wanted = lookup_table(wanted.join(removed, [*DOCUMENT], "left"))
+
+    start = F.shiftright("characters", 32).cast("int")
+    end = F.col("characters").bitwiseAND(2**32 - 1).cast("int")
+    inside = F.filter("removed", lambda span: (span.start < end) & (span.end > start))
+    excerpts = store(
+        texts.join(wanted, [*DOCUMENT])
+        .select(*DOCUMENT, F.make_valid_utf8("text").alias("text"), "removed", "own")
+        .select(*DOCUMENT, "text", "removed", F.inline("own"))
+        .withColumns({"start": start, "excerpt": F.substring("text", start + 1, end - start)})
+        .withColumn("removed", F.when(is_open, F.coalesce(inside, F.expr(NO_SPANS))))
+        .drop("text", "characters")
+    )
+    guests = excerpts.where(~is_open).groupBy("cell", "excerpt").agg(F.min(document).alias("first"))
+    guests = guests.select("cell", "excerpt", "first.*")
+    holders = excerpts.where(is_open).drop("is_open").unionByName(guests, True)
+    node = F.xxhash64(*DOCUMENT, "start", "excerpt")
+    return store(holders).withColumns({"node": node, "is_guest": F.isnull("removed")})
+
+
+def _to_overlaps(
+    similarity: PassageSimilarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Where two shared windows overlap, or each window if one agreeing hash is enough.
+
+    The ``cell`` stands for the min-hashes. An overlap is open if earlier documents have each of
+    them, and some of its characters are not yet removed.
+    """
+    for batch in batches:
+        rows = batch["matches"].value_parent_indices().to_numpy().astype(np.int64)
+        numbers = batch["matches"].flatten().to_numpy().reshape(-1, len(Match._fields))
+        rows = rows[:: len(Match._fields)]
+        match = Match(*numbers[np.argsort(packed(rows, numbers[:, 0]))].T)
+        one = other = np.arange(len(rows))
+        if similarity.agreeing_hashes > 1:
+            stops = np.searchsorted(packed(rows, match.first), packed(rows, match.last), "right")
+            one, other = expand(one + 1, stops)
+        starts, ends = match.start[other], np.minimum(match.end[one], match.end[other])
+
+        spans = batch["removed"].flatten()
+        owners = batch["removed"].value_parent_indices().to_numpy().astype(np.int64)
+        lows, highs = (packed(owners, spans.field(name).to_numpy()) for name in ("start", "end"))
+        reach = np.append(0, highs)[np.searchsorted(lows, packed(rows[one], starts), "right")]
+        orders, digests = (batch[name].to_numpy()[rows] for name in DOCUMENT)
+        is_later = (match.source_order != orders) | (match.source_digest != digests)
+        is_open = is_later[one] & is_later[other] & (reach < packed(rows[one], ends))
+
+        cells = match.value[one] + match.value[other]
+        columns = [cells, orders[one], digests[one], packed(starts, ends), is_open]
+        overlaps = pa.table(columns, ["cell", *DOCUMENT, "characters", "is_open"])
+        yield from overlaps.to_batches(ROWS_AT_ONCE)
+
+
+def _further_passages(
+    holders: DataFrame, similarity: PassageSimilarity, block_rows: int
+) -> DataFrame:
+    """What the open excerpts repeat of any earlier holder in their cell."""
+    schema = to_arrow_schema(StructType.fromDDL(_PASSAGES))
+
+    def compare(rows: pa.Table, *_sides: np.ndarray) -> pa.Table:
+        rows = rows.sort_by([(name, "ascending") for name in (*DOCUMENT, "node")])
+        documents = list(zip(*(rows[name].to_pylist() for name in DOCUMENT), strict=True))
+        earlier = np.array([bisect_left(documents, document) for document in documents])
+        tile, found = Holders(rows["excerpt"].to_pylist(), earlier, similarity), []
+        for row in tile.suspects():
+            if (spans := rows["removed"][row].as_py()) is not None:
+                offset = rows["start"][row].as_py()
+                removed = [(span["start"] - offset, span["end"] - offset) for span in spans]
+                found += [
+                    (*documents[row], offset + start, offset + end, *documents[holder])
+                    for start, end, holder in tile.repeats(row, removed)
+                ]
+        return pa.Table.from_struct_array(pa.array(found, pa.struct(schema)))
+
+    found = compare_in_tiles(holders, compare, _PASSAGES, block_rows)
+    firsts = found.groupBy(*DOCUMENT, "start", "end").agg(F.min(F.struct(*SOURCE)).alias("source"))
+    return store(firsts.select(*DOCUMENT, "start", "end", "source.*"))
+
+
 def _map_rows(table: DataFrame, rows_of, schema: str) -> DataFrame:
     """The tuples that ``rows_of`` yields for each batch, sent on in batches of bounded size."""
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))

@@ -5,8 +5,10 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from subscriber_mart.llm.arrays import RangeHashes, combine
 from subscriber_mart.llm.passages import cartesian_nodes
 from subscriber_mart.llm.substring_dedup import drop_repeated_passages
+from subscriber_mart.llm.words import Words
 from tests.llm.support import Prose, assert_extras_kept, documents, numbered
 from tests.support import rows
 
@@ -77,6 +79,45 @@ def test_a_near_copy_is_found_although_all_its_phrases_were_seen_before(spark):
     assert rows(changed, "doc_id", "source_ids", "text") == [(len(earlier) + 1, [len(earlier)], "")]
 
 
+def test_a_near_copy_is_found_behind_a_family_of_loose_variants(spark):
+    prose = Prose()
+
+    def changed(words: list[str], places) -> list[str]:
+        return [prose.word() if at in places else word for at, word in enumerate(words)]
+
+    def described(words: list[str]) -> list[tuple[set, set]]:
+        """Each stretch's shingles and its four min-hashes."""
+        shingles = RangeHashes(Words([" ".join(words)]).hashes).runs(5)
+        sets = [shingles[at : at + 46] for at in range(len(words) - 49)]
+        return [(set(one.tolist()), {combine(n, one).min() for n in range(4)}) for one in sets]
+
+    def is_repeat(one: tuple[set, set], other: tuple[set, set]) -> bool:
+        is_tried = len(one[1] & other[1]) >= 2
+        return is_tried and len(one[0] & other[0]) >= 0.8 * len(one[0] | other[0])
+
+    # Made-up families: 20 loose variants, a passage, and a copy with no 50 words in a row intact.
+    texts, expected = [], {}
+    for _ in range(12):
+        passage, seen = prose.words(90).split(), []
+        family = [changed(passage, range(at, 90, 20)) for at in range(20)]
+        for words in (*family, passage, changed(passage, [45])):
+            own = described(words)
+            if any(is_repeat(one, other) for one in own for other in seen):
+                expected[len(texts)] = [len(texts) - 1]
+            seen += own
+            texts.append(" ".join(words))
+    # By chance, one of the copies agrees with its passage on a single min-hash throughout.
+    assert len(expected) == 11
+
+    docs = documents(spark, numbered(texts))
+    cleaned = drop_repeated_passages(docs)
+    shortened = cleaned.where("size(removed_spans) > 0").collect()
+    assert {row.doc_id: row.source_ids for row in shortened} == expected
+    assert sum(len(row.text.split()) for row in shortened) < 0.05 * len(expected) * 90
+    in_blocks = drop_repeated_passages(docs, block_rows=4)
+    assert rows(in_blocks, "doc_id", "text") == rows(cleaned, "doc_id", "text")
+
+
 def test_odd_rows_keep_their_place(spark):
     prose = Prose()
     passage, long, refrain = prose.words(60), prose.words(60_000), "la " * 200
