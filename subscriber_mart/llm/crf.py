@@ -1,10 +1,10 @@
 """A skip-chain conditional random field over words, after Sutton and McCallum (2004).
 
-Chain edges join neighbouring words. Skip edges join a capitalised or code-like word to the next one
-with the same stem, however far away in the text, and all share one potential. Evidence at one
-mention thus reaches the others. Mentions only a few words apart get no skip edge, as such short
-loops would let a stammer convince itself. Beliefs come from loopy message passing, done for a whole
-batch of texts at once.
+Chain edges join neighbouring words. Skip edges tie all capitalised or code-like words of a text
+that have one stem to a shared node, and all share one potential. The node passes on the evidence of
+its surest mention, which thus reaches all others in one step, however many and however far away.
+Evidence is not summed there: bare repeats would outvote an introduction, and a stammer convince
+itself. Beliefs come from loopy message passing, done for a whole batch of texts at once.
 """
 
 from collections.abc import Iterator, Sequence
@@ -24,15 +24,86 @@ LENGTH_STEPS = (3, 8, 16)
 TRAINING_STEPS, LEARNING_RATE, L2_PENALTY = 100, 0.4, 1.0
 
 Span = tuple[str, int, int]
+Messages = list[np.ndarray]
 
 
 class Edges(NamedTuple):
-    """Edges that share a potential. No word is twice on the left or twice on the right."""
+    """Edges that share a potential. To carry messages, they must have no word twice on a side."""
 
     left: np.ndarray | slice
     right: np.ndarray | slice
     absent: np.ndarray
 
+    @property
+    def receivers(self) -> tuple[np.ndarray | slice, ...]:
+        return self.left, self.right
+
+    def messages(self, beliefs: np.ndarray, potential: np.ndarray, sent: Messages) -> Messages:
+        """What follows on the messages ``sent`` to the left and to the right."""
+        from_left, from_right = beliefs[:, self.left] / sent[0], beliefs[:, self.right] / sent[1]
+        onward = potential @ from_right, potential.T @ from_left
+        return [_normalised(message, self.absent) for message in onward]
+
+    def gradient(
+        self, truth: np.ndarray, beliefs: np.ndarray, potential: np.ndarray, sent: Messages
+    ) -> np.ndarray:
+        """How much more often each pair of labels occurs on the edges than the field expects."""
+        left, right, absent = self
+        from_left, from_right = beliefs[:, left] / sent[0], beliefs[:, right] / sent[1]
+        is_edge = np.ones(from_left.shape[1])
+        is_edge[absent] = 0
+        share = is_edge / (from_left * (potential @ from_right)).sum(axis=0)
+        expected = potential * ((from_left * share) @ from_right.T)
+        return (truth[:, left] * is_edge) @ truth[:, right].T - expected
+
+
+class Stems:
+    """The shared nodes: the ``mentions`` of each stem that has several, one stem after another."""
+
+    def __init__(self, mentions: np.ndarray, stems: np.ndarray):
+        sizes = np.unique(stems, return_counts=True)[1]
+        self.mentions = mentions[np.argsort(stems, kind="stable")][np.repeat(sizes > 1, sizes)]
+        self.sizes = sizes[sizes > 1]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    @property
+    def receivers(self) -> tuple[np.ndarray]:
+        return (self.mentions,)
+
+    def messages(self, beliefs: np.ndarray, potential: np.ndarray, sent: Messages) -> Messages:
+        """What follows on the messages ``sent`` to the mentions."""
+        own = beliefs[:, self.mentions] / sent[0]
+        senders, absent = self._senders(own)
+        return [_normalised(potential.T @ own[:, senders], absent)]
+
+    def gradient(
+        self, truth: np.ndarray, beliefs: np.ndarray, potential: np.ndarray, sent: Messages
+    ) -> np.ndarray:
+        """That of an edge to each mention from the one it hears."""
+        [heard] = sent
+        senders, absent = self._senders(beliefs[:, self.mentions] / heard)
+        edges = Edges(self.mentions[senders], self.mentions, absent)
+        return edges.gradient(truth, beliefs, potential, [heard[:, senders], heard])
+
+    def _senders(self, beliefs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which mention each one hears, given their beliefs, and which of them hear none.
+
+        All hear the one least likely to be an ordinary word. That one hears the surest of those
+        that are far enough from it to close no short loop.
+        """
+        ordinary = beliefs[0] / beliefs.sum(axis=0)
+        surest = self._least(ordinary)
+        is_far = np.abs(self.mentions - self.mentions[surest]) >= MIN_SKIP_WORDS
+        second = self._least(np.where(is_far, ordinary, np.inf))
+        is_surest = surest == np.arange(len(surest))
+        return np.where(is_surest, second, surest), np.flatnonzero(is_surest & ~is_far[second])
+
+    def _least(self, values: np.ndarray) -> np.ndarray:
+        """For each mention, the first of its stem that has the least value."""
+        least = np.repeat(np.minimum.reduceat(values, self.starts), self.sizes)
+        places = np.flatnonzero(values == least)
+        return np.repeat(places[np.searchsorted(places, self.starts)], self.sizes)
+
 
 class Graph:
     """The words of some texts with their hashed features, their chain and their skip edges."""
@@ -73,13 +144,7 @@ class Graph:
 
         mentions = np.flatnonzero(is_capitalised | ((kinds & DIGIT != 0) & (kinds != DIGIT)))
         stems = combine(11, words.stems(STEM_CHARS)[mentions], words.text_of[mentions])
-        order = np.argsort(stems, kind="stable")
-        mentions = mentions[order]
-        is_repeat = (np.diff(stems[order]) == 0) & (np.diff(mentions) >= MIN_SKIP_WORDS)
-        self.edges = (
-            Edges(slice(None, -1), slice(1, None), crossing),
-            Edges(mentions[:-1][is_repeat], mentions[1:][is_repeat], crossing[:0]),
-        )
+        self.edges = (Edges(slice(None, -1), slice(1, None), crossing), Stems(mentions, stems))
 
 
 @dataclass(frozen=True)
@@ -109,22 +174,18 @@ class Tagger:
 
 
 def pass_messages(
-    scores: np.ndarray, edges: Sequence[Edges], edge_weights: np.ndarray
-) -> tuple[np.ndarray, list[list[np.ndarray]]]:
-    """Sum-product: each word's belief by label, and each edge's message to its left and right."""
+    scores: np.ndarray, edges: Sequence[Edges | Stems], edge_weights: np.ndarray
+) -> tuple[np.ndarray, list[Messages]]:
+    """Sum-product: each word's belief by label, and the messages to the edges' receivers."""
     evidence = np.exp(np.maximum(scores - scores.max(axis=0), -30), dtype=np.float32)
     potentials = np.exp(edge_weights, dtype=np.float32)
-    beliefs, messages = evidence, [[np.float32(1), np.float32(1)] for _ in edges]
+    beliefs, messages = evidence, [[np.float32(1)] * len(kind.receivers) for kind in edges]
     for _ in range(SWEEPS):
         updated = evidence.copy()
-        for (left, right, absent), potential, sent in zip(edges, potentials, messages, strict=True):
-            to_left = potential @ (beliefs[:, right] / sent[1])
-            to_right = potential.T @ (beliefs[:, left] / sent[0])
-            for receivers, message in ((left, to_left), (right, to_right)):
-                message /= message.sum(axis=0)
-                message[:, absent] = 1
+        for kind, potential, sent in zip(edges, potentials, messages, strict=True):
+            sent[:] = kind.messages(beliefs, potential, sent)
+            for receivers, message in zip(kind.receivers, sent, strict=True):
                 updated[:, receivers] *= message
-            sent[:] = to_left, to_right
         beliefs = updated
     return beliefs / beliefs.sum(axis=0), messages
 
@@ -154,9 +215,10 @@ def train(examples: Sequence[tuple[str, Sequence[Span]]]) -> Tagger:
     for _ in range(TRAINING_STEPS):
         scores = _scores(weights[0], places, numbers, len(words))
         beliefs, messages = pass_messages(scores, graph.edges, weights[1])
+        by_kind = zip(graph.edges, np.exp(weights[1]), messages, strict=True)
         gradients = (
             _scores(truth - beliefs, numbers, places, len(hashes)),
-            np.stack([*_edge_gradients(truth, beliefs, graph.edges, weights[1], messages)]),
+            np.stack([kind.gradient(truth, beliefs, *state) for kind, *state in by_kind]),
         )
         for part, gradient, square in zip(weights, gradients, squares, strict=True):
             gradient = gradient - L2_PENALTY * part
@@ -170,18 +232,7 @@ def _scores(values: np.ndarray, targets: np.ndarray, sources: np.ndarray, size:
     return np.stack([np.bincount(targets, row[sources], size) for row in values]).astype(float)
 
 
-def _edge_gradients(
-    truth: np.ndarray,
-    beliefs: np.ndarray,
-    edges: Sequence[Edges],
-    edge_weights: np.ndarray,
-    messages: list[list[np.ndarray]],
-) -> Iterator[np.ndarray]:
-    """How much more often each pair of labels occurs on the edges than the field expects."""
-    for (left, right, absent), potential, sent in zip(edges, np.exp(edge_weights), messages):
-        from_left, from_right = beliefs[:, left] / sent[0], beliefs[:, right] / sent[1]
-        is_edge = np.ones(from_left.shape[1])
-        is_edge[absent] = 0
-        share = is_edge / (from_left * (potential @ from_right)).sum(axis=0)
-        expected = potential * ((from_left * share) @ from_right.T)
-        yield (truth[:, left] * is_edge) @ truth[:, right].T - expected
+def _normalised(message: np.ndarray, absent: np.ndarray) -> np.ndarray:
+    message /= message.sum(axis=0)
+    message[:, absent] = 1
+    return message

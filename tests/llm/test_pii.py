@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -74,6 +75,22 @@ def test_a_label_reaches_a_distant_mention_in_the_same_text_only():
     assert pii.default_tagger().spans([introduced, later])[1] == []
 
 
+@pytest.mark.parametrize("introduced_at", [0, 25, 50])
+def test_a_name_introduced_once_is_labelled_in_all_its_repeats(introduced_at):
+    prose = Prose()
+    sentences = [f"In the end Brandvik left Oslo. {prose.words(20)}." for _ in range(50)]
+    assert tagged(" ".join(sentences)) == []
+    sentences.insert(introduced_at, "Then Dr. Helga Brandvik opened the ward.")
+    found = Counter(tagged(" ".join(sentences)))
+    assert found == {("person", "Helga Brandvik"): 1, ("person", "Brandvik"): 50}
+
+
+def test_close_mentions_do_not_cut_off_the_later_ones():
+    text = "Then Dr. Helga Brandvik opened the ward. We saw Brandvik and then Brandvik again."
+    text += " In the end Brandvik left Oslo." * 3
+    assert tagged(text) == [("person", "Helga Brandvik"), *[("person", "Brandvik")] * 5]
+
+
 def test_the_tagger_is_accurate_on_held_out_examples():
     texts, truths = zip(*made_up_examples(300, seed=1), strict=True)
     found, true = (
