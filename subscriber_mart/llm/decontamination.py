@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subscriber_mart.llm.arrays import KeyIndex, RangeHashes, expand, merge_ranges, scramble
+from subscriber_mart.llm.arrays import GOLDEN, KeyIndex, RangeHashes, expand, merge_ranges, scramble
 from subscriber_mart.llm.frames import hash_range, store, with_prefix_sum
 from subscriber_mart.llm.words import Words, text_function
 
@@ -31,6 +31,8 @@ WALKERS_AT_ONCE = 2**16
 
 # A key samples up to this many positions, but few enough to collide this often for a true match.
 MAX_SAMPLES, MIN_COLLISION_RATE = 8, 0.05
+# The word that pads a window before its text. After the text that is 0, which no walk ever leaves.
+BEFORE_TEXT = np.uint64(GOLDEN)
 
 
 @dataclass(frozen=True)
@@ -150,12 +152,20 @@ class _SameLength:
         return expand(*merge_ranges(lows[lows < highs], highs[lows < highs]))[1]
 
     def _collisions(self, words: Words, starts: np.ndarray) -> Iterator[list[int]]:
+        """Pairs of a start and an item that has a key in common with a window there.
+
+        A text may open with an item that lacks its first words. So its first word also gets the
+        windows that begin up to the allowed edits earlier, one of which lines up with the item.
+        """
+        is_first = starts == words.bounds[words.text_of[starts]]
+        owners, origins = expand(starts - self.edits * is_first, starts + 1)
         at_once = 1 + WALKERS_AT_ONCE // max(self.walks, self.length)
-        for at in range(0, len(starts), at_once):
-            some = starts[at : at + at_once]
-            places = some[:, None] + np.arange(self.length)
+        for at in range(0, len(origins), at_once):
+            some = starts[owners[at : at + at_once]]
+            places = origins[at : at + at_once, None] + np.arange(self.length)
             in_text = places < words.bounds[words.text_of[some] + 1][:, None]
             windows = words.hashes.take(places, mode="clip") * in_text
+            windows[places < some[:, None]] = BEFORE_TEXT
             window_keys, item_keys = self.tables.find(self._keys(windows))
             pairs = np.stack([some[window_keys // self.walks], item_keys // self.walks], axis=1)
             yield from np.unique(pairs, axis=0).tolist()

@@ -38,6 +38,18 @@ def test_edited_items_are_found_at_the_target_recall_with_exact_distances(spark)
     assert len(found) >= 0.98 * len(expected) > 200
 
 
+def test_a_text_that_opens_with_an_item_less_its_first_fifth_is_found(spark):
+    prose = Prose()
+    items = [prose.words(length) for length in (20, 40, 59) * 50]
+    missing = [len(item.split()) // 5 for item in items]
+    texts = [" ".join([*item.split()[cut:], prose.words(30)]) for item, cut in zip(items, missing)]
+    expected = {(number, number, cut) for number, cut in numbered(missing)}
+
+    found = found_in(documents(spark, numbered(texts)), table(spark, BENCHMARK, numbered(items)))
+    assert found <= expected
+    assert len(found) >= 0.98 * len(expected)
+
+
 def test_odd_rows_match_alike_in_one_block_and_in_several(spark):
     prose = Prose()
     item, essay = prose.words(20), prose.words(300)
