@@ -29,6 +29,8 @@ from subscriber_mart.sources.lake import Lake
 # Estimated quantiles are off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 1_000
 
+ROWS_PER_TASK = 500_000
+
 SUBSCRIBER_FACTS = (
     "recharges",
     "account_events",
@@ -39,9 +41,17 @@ SUBSCRIBER_FACTS = (
 )
 
 
-def snapshot_quality(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Each snapshot's repeats, corrections, missing keys and statuses, and unknown plans."""
+def snapshot_quality(
+    spark: SparkSession, lake_dir: str, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Each snapshot's repeats, corrections, missing keys and statuses, and unknown plans.
+
+    Nearly every row is a group of its own, so rows are dealt out before they are grouped, about
+    ``rows_per_task`` to a task. A longer history then takes more tasks, not larger ones.
+    """
     lake = Lake(spark, lake_dir)
+    snapshots = lake.read("subscriber_snapshots")
+    tasks = max(spark.sparkContext.defaultParallelism, 1 + snapshots.count() // rows_per_task)
     catalogue = lake.read("rate_plans").select("plan_id", F.lit(True).alias("listed")).distinct()
     faults = {
         "null_keys": F.isnull("subscriber_id"),
@@ -51,13 +61,17 @@ def snapshot_quality(spark: SparkSession, lake_dir: str) -> DataFrame:
     }
     line = [*LINE, "dt"]
     distinct_rows = (
-        lake.read("subscriber_snapshots")
-        .join(broadcast_if_small(catalogue), "plan_id", "left")
+        snapshots.join(broadcast_if_small(catalogue), "plan_id", "left")
         .withColumns(faults)
+        .repartition(tasks, "row_id")
         .groupBy(*line, "row_id", *faults)
         .agg(F.count("*").alias("copies"))
     )
-    lines = distinct_rows.groupBy(*line).agg(
+    # Rows without a subscriber need not meet, so they stay apart.
+    keyless_row = F.when(F.isnull("subscriber_id"), F.col("row_id"))
+    key = [*line, "keyless_row"]
+    dealt = distinct_rows.withColumn("keyless_row", keyless_row).repartition(tasks, *key)
+    lines = dealt.groupBy(*key).agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("versions"),
         *(F.count_if(fault).alias(fault) for fault in faults),

@@ -80,3 +80,17 @@ def test_offers_are_cut_to_the_best_before_the_window_shuffle(spark, sample_lake
 def test_each_line_is_parsed_once(spark, sample_lake, plan_of):
     layouts = 2
     assert plan_of(reports.call_response_rates(spark, sample_lake)).count("from_csv(") == layouts
+
+
+@pytest.mark.parametrize("subscribers", [200, 600])
+def test_snapshot_quality_groups_a_bounded_number_of_rows_per_task(
+    spark, lake, plan_of, subscribers
+):
+    lake.add_snapshot("FIXED", jan(3), dict.fromkeys(range(subscribers), {}))
+    for _ in range(2):
+        lake.add_snapshot("FIXED", jan(3), {0: {}, None: {}})
+    result = reports.snapshot_quality(spark, lake.root, rows_per_task=20)
+
+    shuffles = re.findall(r"hashpartitioning\(.*(?:row|subscriber)_id.*, (\d+)\)", plan_of(result))
+    assert len(shuffles) == 2 and all(int(tasks) >= subscribers / 20 for tasks in shuffles)
+    assert rows(result) == [("FIXED", jan(3), subscribers + 4, 0, subscribers, 1, 2, 0, 0, 0)]
