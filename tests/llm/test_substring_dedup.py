@@ -3,14 +3,15 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from subscriber_mart.llm.arrays import RangeHashes, combine
-from subscriber_mart.llm.passages import cartesian_nodes
+from subscriber_mart.llm.passages import Holders, PassageSimilarity, Shingled, cartesian_nodes
 from subscriber_mart.llm.substring_dedup import drop_repeated_passages
 from subscriber_mart.llm.words import Words
 from tests.llm.support import Prose, assert_extras_kept, documents, numbered
-from tests.support import rows
+from tests.support import executed_plans, rows
 
 
 def stretches(text: str) -> set[tuple]:
@@ -118,6 +119,45 @@ def test_a_near_copy_is_found_behind_a_family_of_loose_variants(spark):
     assert rows(in_blocks, "doc_id", "text") == rows(cleaned, "doc_id", "text")
 
 
+def test_tiles_compared_together_lose_what_every_pair_alone_would():
+    prose, similarity, size = Prose(), PassageSimilarity(), 25
+    # The first two tiles quote one made-up passage, and must not see each other.
+    passages = [prose.words(80)] * 2 + [f"{prose.words(7)} " * 11]
+    texts = [prose.edited(one, prose.draw.randrange(7)) for one in passages for _ in range(size)]
+    every = np.arange(len(texts))
+    tiles, is_open = every // size * size, every % 4 > 0
+
+    expected = set()
+    for row in every[is_open]:
+        for holder in range(tiles[row], row):
+            pair = Shingled([texts[row], texts[holder]], similarity)
+            _, *words = pair.alike_passages(*(pair.stretches_of(np.array([n])) for n in (0, 1)))
+            for _, start, end in zip(*pair.spans(*words)):
+                expected |= {(row, at) for at in range(start, end) if texts[row][at] != " "}
+
+    holders, found = Holders(texts, tiles, every - tiles, similarity), set()
+    for row, start, end, holder in zip(*holders.repeats(is_open, np.empty((3, 0), int))):
+        assert tiles[row] <= holder < row
+        found |= {(row, at) for at in range(start, end) if texts[row][at] != " "}
+    assert found == expected and {tiles[row] for row, _ in found} == set(tiles)
+
+
+@pytest.mark.parametrize("agreeing_hashes", [1, 2])
+def test_only_wanted_texts_are_shuffled_and_no_cell_costs_a_call(spark, tmp_path, agreeing_hashes):
+    prose, similarity, left = Prose(), PassageSimilarity(agreeing_hashes=agreeing_hashes), []
+    passage, other = prose.words(60), prose.words(60)
+    docs = documents(spark, numbered([passage, passage, other]))
+
+    def clean():
+        cleaned = drop_repeated_passages(docs, similarity)
+        left.extend(rows(cleaned, "doc_id", "text"))
+        return cleaned
+
+    ran = "".join(executed_plans(spark, tmp_path, clean))
+    assert "LeftSemi" in ran and "FlatMapGroupsInArrow" not in ran
+    assert left == numbered([passage, "", other])
+
+
 def test_odd_rows_keep_their_place(spark):
     prose = Prose()
     passage, long, refrain = prose.words(60), prose.words(60_000), "la " * 200
